@@ -1,0 +1,37 @@
+"""Many-to-one joins in which a single key may hold a large share of the rows.
+
+Both joins add a salt to the key. That splits a hot key, and it keeps Spark from running later per-key windows and
+aggregates in the join's tasks. Neither forces a broadcast: Spark chooses one when the side turns out to be small, and
+otherwise splits any partition that is still too large.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _salt(spread: Sequence[str], salts: int) -> Column:
+    return F.pmod(F.hash(*spread), F.lit(salts))
+
+
+def attach(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread: Sequence[str] = ("ts",),
+    salts: int = 16,
+) -> DataFrame:
+    """Join a much smaller table, such as one row per zone, to ``rows``; a key's rows are split by ``spread``."""
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.withColumn("_salt", _salt(spread, salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Sequence[str], how: str = "left", salts: int = 64
+) -> DataFrame:
+    """Join a table that is itself large. Only its rows that are asked for get copied, once per salt in use."""
+    salted = rows.withColumn("_salt", _salt(spread, salts))
+    asked = salted.select(*keys, "_salt").distinct()
+    return salted.join(table.join(asked, list(keys)), [*keys, "_salt"], how).drop("_salt")
