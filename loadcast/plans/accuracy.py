@@ -13,7 +13,7 @@ from loadcast.operators.features import LAGS, lag_features
 from loadcast.operators.market import wall_clock_load
 from loadcast.operators.rows import dedupe_first, drop_non_finite
 from loadcast.operators.timeseries import time_lags
-from loadcast.plans.dataset import read_observations
+from loadcast.plans.inputs import read_observations
 from loadcast.settings import BACKTEST_START, BASELINES, CANDIDATES, MODELS, TARGET, ZONE
 from loadcast.sources.landed import read_landed
 

@@ -1,7 +1,5 @@
 """Jobs and reports on the modelling table: hand-over, repair, origins, splits and levels."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,27 +7,20 @@ from loadcast.functions.numeric import finite_columns, null_count
 from loadcast.operators import dataset, timeseries
 from loadcast.operators.ordered import with_position
 from loadcast.operators.skew import attach
-from loadcast.settings import MARKET_COLUMNS, MARKET_HISTORY_START, MEASURES, TARGET, TRAINING_START, WEATHER_COLUMNS, ZONE
+from loadcast.plans.inputs import read_observations, read_origins, read_splits
+from loadcast.settings import (
+    MARKET_COLUMNS,
+    MARKET_HISTORY_START,
+    MEASURES,
+    TARGET,
+    TRAINING_START,
+    WEATHER_COLUMNS,
+    ZONE,
+)
 from loadcast.sources.landed import read_landed
 from loadcast.sources.stored import write_table
 
 
-def read_observations(spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The landed modelling table with one row per zone and time."""
-    return dataset.observations(read_landed(spark, data_dir, "load_dataset"), measures)
-
-
-def read_origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's forecast origin; only the target column is read."""
-    return dataset.forecast_origin(read_observations(spark, data_dir, [TARGET]))
-
-
-def read_splits(spark: SparkSession, data_dir: str, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The observations since the start of training, with their zone's ``origin`` and their ``split``."""
-    recent = timeseries.filter_history(read_observations(spark, data_dir, measures), TRAINING_START)
-    return dataset.split_holdout(recent, read_origins(spark, data_dir))
-
-
 def dataset_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every row as CSV, numbered and ordered within its zone, and return what is read back."""
     rows = read_landed(spark, data_dir, "load_dataset").withColumns(finite_columns(MEASURES))

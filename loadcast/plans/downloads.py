@@ -5,7 +5,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.operators.slices import completeness, plan_slices, resume_point, run_gaps, site_resume_points, unlanded_windows
+from loadcast.operators.slices import (
+    completeness,
+    plan_slices,
+    resume_point,
+    run_gaps,
+    site_resume_points,
+    unlanded_windows,
+)
 from loadcast.settings import AS_OF
 from loadcast.sources.landed import read_landed
 from loadcast.sources.stored import write_table

@@ -5,25 +5,14 @@ from pyspark.sql import functions as F
 
 from loadcast.operators import correlation, features
 from loadcast.operators.calendars import calendar_features, with_holiday_codes
-from loadcast.operators.dataset import TRAIN, UNUSED, split_holdout
+from loadcast.operators.dataset import TRAIN, split_holdout
 from loadcast.operators.rows import distinct_rows
 from loadcast.operators.weather import slot_arrays
-from loadcast.plans.dataset import read_observations, read_origins, read_splits
+from loadcast.plans.inputs import read_features, read_observations, read_origins, read_split_features, read_splits
 from loadcast.settings import MARKET_COLUMNS, MEASURES, TARGET, WEATHER_COLUMNS
 from loadcast.sources.landed import read_landed
 from loadcast.sources.stored import write_table
-from loadcast.sources.workspace import materialize, output_folder
-
-
-def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of the landed modelling table, one named column each."""
-    return features.build_features(read_observations(spark, data_dir), read_landed(spark, data_dir, "holidays"))
-
-
-def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature rows for training, holdout and horizon, computed once for the steps that follow."""
-    rows = split_holdout(read_features(spark, data_dir), read_origins(spark, data_dir))
-    return materialize(rows.where(F.col("split") != UNUSED))
+from loadcast.sources.workspace import materialize
 
 
 def _training_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +78,7 @@ def encoded_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
 
     ``feature_names`` is written with it: what each position of a zone's array holds, and which are categories.
     """
-    rows = split_features(spark, data_dir)
+    rows = read_split_features(spark, data_dir)
     selection = materialize(correlation.select_features(rows.where(F.col("split") == TRAIN)))
     names = selection.where("selected").select(
         "zone_id",

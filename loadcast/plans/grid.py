@@ -8,27 +8,40 @@ from pyspark.sql import functions as F
 from loadcast.functions.times import date_of
 from loadcast.operators import grid
 from loadcast.operators.rows import distinct_rows
+from loadcast.operators.skew import attach
+from loadcast.plans.inputs import read_central_rows
 from loadcast.settings import AS_OF, RAW_VARIABLES, WEATHER_HISTORY_START
-from loadcast.sources.files import scan_tolerant, unreadable_files
-from loadcast.sources.landed import landed_paths, landed_schema, read_landed
+from loadcast.sources.grib import decode_grib, scan_grib_files
+from loadcast.sources.landed import read_landed
 from loadcast.sources.stored import StoredTable, write_table
-from loadcast.sources.workspace import output_folder
+from loadcast.sources.workspace import materialize, output_folder
 
 
-def landed_central_rows(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    """The central cell's rows of every slice that landed. Failed slices and broken files go to ``skipped_input``."""
-    paths, schema = landed_paths(spark, data_dir, "weather_grid"), landed_schema("weather_grid")
-    slices = read_landed(spark, data_dir, "weather_slices", optional=True)
-    failed = slices.where(F.col("status") != "ok").withColumn("reason", F.lit("failed_slice"))
-    broken = unreadable_files(spark, paths, schema).withColumn("reason", F.lit("unreadable_file"))
-    write_table(failed.unionByName(broken, allowMissingColumns=True), output_dir, "skipped_input")
-    return grid.central_cell_rows(scan_tolerant(spark, paths, schema), slices)
+def grid_from_files(files: DataFrame, slices: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Decode GRIB files whose names start with a slice id into ``decoded_grid``, for the slices that landed whole.
+
+    Files that cannot be decoded go to ``undecoded_files`` with the reason.
+    """
+    output_dir = output_folder(files.sparkSession, output_dir)
+    decoded = materialize(decode_grib(files))
+    write_table(decoded.where(F.isnotnull("error")).select("file", "error"), output_dir, "undecoded_files")
+    slice_id = F.regexp_extract("file", r"/(\d+)[^/]*$", 1).try_cast("bigint")
+    rows = grid.derive_valid_time(decoded.where(F.isnull("error")).withColumn("slice_id", slice_id))
+    landed = attach(rows, grid.ok_slices(slices), ["slice_id"], spread=grid.CELL_AND_STEP)
+    columns = ["slice_id", "site_id", *grid.CELL_AND_STEP, "valid_time", *RAW_VARIABLES]
+    return write_table(landed.select(*columns), output_dir, "decoded_grid")
+
+
+def weather_file_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decode the binary forecast files in the folder ``weather_files`` into grid rows."""
+    files = scan_grib_files(spark, f"{data_dir}/weather_files")
+    return grid_from_files(files, read_landed(spark, data_dir, "weather_slices"), output_dir)
 
 
 def weather_slice_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each landed slice as one series at its central cell, under uniform variable names."""
     columns = ["slice_id", "run_time", "step_hours", "site_id", "valid_time", *grid.CELL, *RAW_VARIABLES]
-    return distinct_rows(landed_central_rows(spark, data_dir, output_dir), columns)
+    return distinct_rows(read_central_rows(spark, data_dir, output_dir), columns)
 
 
 def weather_grid_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF) -> DataFrame:

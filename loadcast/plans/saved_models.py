@@ -8,7 +8,7 @@ from loadcast.models.ensembles import Ensembles, feature_importance, saved_ensem
 from loadcast.models.forecasting import choose_winners, timeline
 from loadcast.operators.accuracy import wape_of
 from loadcast.operators.dataset import HOLDOUT, HORIZON, observations, split_holdout
-from loadcast.plans.dataset import read_observations, read_origins, read_splits
+from loadcast.plans.inputs import read_observations, read_origins, read_splits
 from loadcast.settings import CANDIDATES, TARGET, TRAINING_START, WEATHER_COLUMNS
 from loadcast.sources.landed import read_landed
 from loadcast.sources.stored import write_table

@@ -7,8 +7,9 @@ from loadcast.functions.times import date_of, storage_period, to_utc_clock
 from loadcast.operators.accuracy import align_predictions, wape_of
 from loadcast.operators.explain import answer_requests, current_issue, parse_requests
 from loadcast.operators.market import current_wall_clock_load, wall_clock_messages
+from loadcast.plans.inputs import read_explained
 from loadcast.settings import TARGET
-from loadcast.sources.landed import read_landed, stream_landed
+from loadcast.sources.landed import stream_landed
 from loadcast.sources.stored import StoredTable
 from loadcast.sources.workspace import output_folder
 from loadcast.streaming.runner import drain
@@ -52,7 +53,7 @@ def stream_explain_requests(spark: SparkSession, data_dir: str, output_dir: str
     answers = StoredTable(spark, f"{output_dir}/answers", period=storage_period(to_utc_clock("asked_at")))
 
     def answer(batch: DataFrame) -> None:
-        explained = current_issue(read_landed(spark, data_dir, "explained_forecasts"))
+        explained = read_explained(spark, data_dir)
         rows = answer_requests(parse_requests(batch), explained).withColumn("shap", F.map_from_entries("drivers"))
         answers.append_new(rows.select("request_id", "zone_id", "status", "forecast", "shap", "asked_at"), ["request_id"])
 
