@@ -50,12 +50,13 @@ def daily_commentary(explained: DataFrame, n: int = DRIVERS_NAMED) -> DataFrame:
         .withColumn("change", F.try_divide("mean_mw", F.max("mean_mw").over(yesterday)) - 1)
     )
     headline = F.format_string(
-        "Zone %d, %s: demand is forecast to average %,.0f MW, a total of %s over %d intervals.",
+        "Zone %d, %s: demand is forecast to average %,.0f MW, a total of %s over %d %s.",
         "zone_id",
         F.col("forecast_date").cast("string"),
         "mean_mw",
         F.format_number("forecast", 2),
         "n_rows",
+        F.when(F.col("n_rows") == 1, "interval").otherwise("intervals"),
     )
     percent = F.abs("change") * 100
     trend = (

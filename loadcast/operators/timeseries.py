@@ -94,24 +94,20 @@ def resample_grid(
 
 
 def interpolate_linear(
-    df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ZONE, block_rows: int = BLOCK_ROWS
+    df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ZONE, block_days: int = BLOCK_DAYS
 ) -> DataFrame:
     """Fill nulls along straight lines by row position. Leading nulls stay; trailing nulls take the last value."""
-    points = {name: F.when(F.isnotnull(name), F.struct("_x", F.col(name).alias("y"))) for name in cols}
-    around = with_neighbours(
-        with_position(df, keys, ["ts"], "_x"),
-        keys,
-        "_x",
-        F.floor(F.col("_x") / block_rows),
-        before={f"_before_{name}": point for name, point in points.items()},
-        after={f"_after_{name}": point for name, point in points.items()},
-    )
+
+    def known_points(side: int) -> dict[str, Column]:
+        positions = {f"_x{side}_{name}": F.when(F.isnotnull(name), F.col("_x")) for name in cols}
+        return positions | {f"_y{side}_{name}": F.col(name) for name in cols}
 
     def filled(name: str) -> Column:
-        left, right = F.col(f"_before_{name}"), F.col(f"_after_{name}")
-        on_line = left["y"] + (right["y"] - left["y"]) * (F.col("_x") - left["_x"]) / (right["_x"] - left["_x"])
-        return F.coalesce(name, on_line, left["y"])
+        x0, y0, x1, y1 = (F.col(f"_{coordinate}_{name}") for coordinate in ("x0", "y0", "x1", "y1"))
+        return F.coalesce(name, y0 + (y1 - y0) * (F.col("_x") - x0) / (x1 - x0), y0)
 
+    numbered = with_position(df, keys, ["ts"], "_x")
+    around = with_neighbours(numbered, keys, "_x", time_block("ts", block_days), known_points(0), known_points(1))
     return around.withColumns({name: filled(name) for name in cols}).select(*df.columns)
 
 

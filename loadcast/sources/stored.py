@@ -29,6 +29,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, format: str = "parquet", period: Column | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self._format = format
         self._period = period
 
@@ -43,13 +44,13 @@ class StoredTable:
     def superseded_paths(self) -> list[str]:
         """Folders that hold no current rows. A retention policy may expire them while no job is running."""
         current = {name.partition("/")[0] for names in self._manifest()["folders"].values() for name in names}
-        return [f"{self._folder.path}/{name}" for name in self._folder.names("data-*") if name not in current]
+        return [f"{self.path}/{name}" for name in self._folder.names("data-*") if name not in current]
 
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
         """The current rows under the schema they were written with; only those of some ISO dates, if given."""
         manifest = self._manifest()
         if not manifest["version"]:
-            raise FileNotFoundError(f"No finished write in {self._folder.path}")
+            raise FileNotFoundError(f"No finished write in {self.path}")
         paths = self._paths(manifest, periods)
         if not paths:
             return empty_table(self._spark, manifest["schema"])
@@ -92,7 +93,7 @@ class StoredTable:
     def _paths(self, manifest: dict, periods: Iterable[str] | None) -> list[str]:
         folders = manifest["folders"]
         wanted = folders if periods is None else periods
-        return [f"{self._folder.path}/{name}" for period in wanted for name in folders.get(period, ())]
+        return [f"{self.path}/{name}" for period in wanted for name in folders.get(period, ())]
 
     def _write(self, rows: DataFrame, previous: dict, replaced: set[str]) -> None:
         version = previous["version"] + 1
@@ -104,7 +105,7 @@ class StoredTable:
         self._folder.write_text(f"{_MANIFESTS}/{version:010d}.json", json.dumps(manifest))
 
     def _write_files(self, rows: DataFrame, name: str) -> dict[str, str]:
-        path, options = f"{self._folder.path}/{name}", FORMAT_OPTIONS[self._format]
+        path, options = f"{self.path}/{name}", FORMAT_OPTIONS[self._format]
         if self._period is None:
             rows.write.save(path, self._format, **options)
             return {_WHOLE_TABLE: name}

@@ -43,8 +43,7 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
         }
         errors.replace(_daily_errors(forecasts.read(periods), loads.read(periods)), periods)
 
-    drain(published.unionByName(measured, allowMissingColumns=True), output_dir, "daily_errors", merge)
-    return errors.read()
+    return drain(published.unionByName(measured, allowMissingColumns=True), errors, merge)
 
 
 def stream_explain_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,5 +56,4 @@ def stream_explain_requests(spark: SparkSession, data_dir: str, output_dir: str
         rows = answer_requests(parse_requests(batch), explained).withColumn("shap", F.map_from_entries("drivers"))
         answers.append_new(rows.select("request_id", "zone_id", "status", "forecast", "shap", "asked_at"), ["request_id"])
 
-    drain(stream_landed(spark, data_dir, "explain_requests"), output_dir, "answers", answer)
-    return answers.read().drop("asked_at")
+    return drain(stream_landed(spark, data_dir, "explain_requests"), answers, answer).drop("asked_at")

@@ -28,8 +28,7 @@ def _maintain(
         periods = values.upsert(batch, current_values)
         derived.replace(derive(values.read(periods)), periods)
 
-    drain(messages, output_dir, name, merge)
-    return derived.read()
+    return drain(messages, derived, merge)
 
 
 def stream_market_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,5 +55,4 @@ def stream_feed_freshness(spark: SparkSession, data_dir: str, output_dir: str |
         return dedupe_first(versions, ["zone_id", "series"], [F.desc("n_rows")])
 
     totals = feed_freshness(series_messages(stream_landed(spark, data_dir, "market_feed")))
-    drain(totals, output_dir, "feed_status", lambda changed: status.upsert(changed, newest))
-    return status.read()
+    return drain(totals, status, lambda changed: status.upsert(changed, newest))

@@ -4,16 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from loadcast.sources.files import empty_table
+from loadcast.sources.stored import StoredTable
 
-def drain(stream: DataFrame, output_dir: str, name: str, merge: Callable[[DataFrame], object]) -> None:
-    """Hand every batch that this stream has not seen yet to ``merge``, then return.
 
-    Progress is kept in the output folder, so calling the job again on a schedule, or after a stop, picks up only the
-    files that are new. The batch that was under way during a stop is handed over a second time.
+def drain(stream: DataFrame, table: StoredTable, merge: Callable[[DataFrame], object]) -> DataFrame:
+    """Let ``merge`` work every batch that the stream has not seen yet into ``table``, and return the table's rows.
+
+    Progress is kept with the table, so calling a job again on a schedule, or after a stop, picks up only the files
+    that are new. The batch that was under way during a stop is merged a second time.
     """
     query = (
         stream.writeStream.foreachBatch(lambda batch, _: merge(batch))
-        .option("checkpointLocation", f"{output_dir}/_streams/{name}")
+        .outputMode("update")
+        .option("checkpointLocation", f"{table.path}/_stream")
         .trigger(availableNow=True)
     )
-    query.outputMode("update").start().awaitTermination()
+    query.start().awaitTermination()
+    if not table.exists():
+        merge(empty_table(stream.sparkSession, stream.schema.toDDL()))
+    return table.read()

@@ -19,8 +19,7 @@ def stream_weather_history(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_folder(spark, output_dir)
     history = StoredTable(spark, f"{output_dir}/live_weather", period=storage_period("valid_time"))
     runs = stream_landed(spark, data_dir, "weather_runs").select("site_id", "valid_time", "run_time", "row_id", *RAW_VARIABLES)
-    drain(runs, output_dir, "live_weather", lambda batch: history.upsert(batch, newest_forecasts))
-    return history.read()
+    return drain(runs, history, lambda batch: history.upsert(batch, newest_forecasts))
 
 
 def stream_grid_to_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,5 +32,4 @@ def stream_grid_to_sites(spark: SparkSession, data_dir: str, output_dir: str | N
         in_boxes = grid_in_bbox(rows, read_landed(spark, data_dir, "sites"), spread=CELL_AND_STEP)
         routed.append_new(in_boxes.select(*_ROUTED_KEY, "valid_time", *RAW_VARIABLES), _ROUTED_KEY)
 
-    drain(stream_landed(spark, data_dir, "weather_grid"), output_dir, "site_cells", route)
-    return routed.read()
+    return drain(stream_landed(spark, data_dir, "weather_grid"), routed, route)

@@ -1,13 +1,19 @@
 """Landing small tables, querying them with DuckDB, and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from loadcast.sources.filesystem import Folder
 from loadcast.sources.schemas import SCHEMAS, TREE_NODES
+from loadcast.sources.stored import StoredTable
 
 NODE = pa.struct(
     {
@@ -102,9 +108,22 @@ def _close(actual, expected, tolerance: float) -> bool:
     return type(actual) is type(expected) and actual == expected
 
 
+def to_arrow(table) -> pa.Table:
+    """A Spark or pandas table as Arrow; NaN in pandas means null."""
+    if isinstance(table, pd.DataFrame):
+        return pa.Table.from_pandas(table, preserve_index=False)
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
+def to_spark(spark, rows: pd.DataFrame):
+    """A pandas table in Spark, its times on the wall clock."""
+    table = to_arrow(rows)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def assert_same(actual, expected, tolerance: float = 1e-9) -> None:
-    """Two tables, in Spark or Arrow, have the same columns and the same rows in any order."""
-    actual, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
+    """Two tables, in Spark, pandas or Arrow, have the same columns and the same rows in any order."""
+    actual, expected = to_arrow(actual), to_arrow(expected)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_rows(actual), _rows(expected)):
@@ -114,3 +133,29 @@ def assert_same(actual, expected, tolerance: float = 1e-9) -> None:
 def column(df, name: str, order: str = "ts") -> list:
     """One column of a small DataFrame as a list."""
     return [row[name] for row in df.orderBy(order).collect()]
+
+
+def csv_files(spark, output_dir: str, name: str) -> list[pd.DataFrame]:
+    """The files of a stored CSV table, each as another tool would read it."""
+    (folder,) = StoredTable(spark, f"{output_dir}/{name}").paths()
+    return [pd.read_csv(file) for file in Path(folder).glob("*.csv")]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(table: str, after_commit: bool = False):
+    """Stop a job when it has written the files of a table, just before or just after they become its content."""
+    write_text = Folder.write_text
+
+    def write_or_stop(folder: Folder, name: str, text: str) -> None:
+        stop = folder.path.endswith(f"/{table}")
+        if after_commit or not stop:
+            write_text(folder, name, text)
+        if stop:
+            raise Stopped(table)
+
+    with patch.object(Folder, "write_text", write_or_stop):
+        yield
