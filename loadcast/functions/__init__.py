@@ -1 +1 @@
-"""Column expressions: no shuffles, no Python in the row path."""
+"""Column expressions and other small helpers; nothing here shuffles."""

@@ -50,8 +50,3 @@ def row_median(names: Sequence[str]) -> Column:
     descending = F.sort_array(F.array(*names), asc=False)
     known = len(names) - null_count(names)
     return (F.get(descending, F.shiftright(known - 1, 1)) + F.get(descending, F.shiftright(known, 1))) / 2
-
-
-def magnitude_band(value: Column | str, bands_per_unit: int = 256) -> Column:
-    """An order-preserving bucket number, logarithmic in size, that splits values of any scale without a sample."""
-    return (F.signum(value) * F.log1p(F.abs(value)) * bands_per_unit).cast("int")

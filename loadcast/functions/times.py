@@ -88,6 +88,15 @@ def days_ahead(ts: Column | str, origin: Column | str) -> Column:
     return day_number(ts) - day_number(origin) + (time_of_day(ts) > time_of_day(origin)).cast("int")
 
 
+def easter_sunday(year: Column) -> Column:
+    """The date of Easter in a Gregorian year: the first Sunday after the church's spring full moon."""
+    century, lunar_year = F.floor(year / 100), year % 19
+    drift = F.floor((3 * century + 3) / 4) - F.floor((8 * century + 13) / 25)
+    moon = (19 * lunar_year + 15 + drift) % 30
+    after_equinox = moon - F.floor((moon + F.floor(lunar_year / 11)) / 29)
+    return F.next_day(F.date_add(F.make_date(year, F.lit(3), F.lit(21)), after_equinox.cast("int")), "Sunday")
+
+
 def parse_timestamp(text: Column | str) -> Column:
     """Parse exactly ``yyyy-MM-dd`` (midnight) or ``yyyy-MM-dd HH:mm:ss``; anything else is null."""
     text = as_column(text)

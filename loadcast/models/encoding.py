@@ -7,26 +7,21 @@ scales come from training rows only.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators.correlation import select_features
 from loadcast.operators.dataset import TRAIN
 from loadcast.operators.features import CATEGORIES, LAGS, coded_features, column_moments
-from loadcast.operators.skew import attach
+from loadcast.operators.joins import attach
 from loadcast.settings import TARGET, ZONE
 from loadcast.sources.workspace import materialize
 
 # A feature enters the shared model if the zones that select it hold at least this share of the training rows.
 MIN_SUPPORT = 0.1
 
-# Learners pass over the data hundreds of times: few rows per partition waste scheduling, too many fill the cache.
-_MIN_PARTITION_ROWS = 32_000
-_MAX_PARTITION_ROWS = 1_000_000
-
 # Labels are multiples of one over this, so their sums are exact and do not depend on the order in which tasks finish.
 _LABEL_RESOLUTION = 1024
 
@@ -37,13 +32,32 @@ class TrainingSet:
 
     predictors: Sequence[str]
     scales: DataFrame
-    examples: DataFrame
+    encoded: DataFrame
     n_rows: int
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the rows belong to."""
+        return self.encoded.sparkSession
+
     def encode(self, rows: DataFrame, *keep: str) -> DataFrame:
         """:func:`encode_features` with this set's predictors and scales."""
         return encode_features(rows, self.predictors, self.scales, keep)
 
+    def examples(self, partitions: int) -> DataFrame:
+        """``label`` and the vector ``features`` for Spark ML, checkpointed in a number of partitions.
+
+        Bootstrap samples are drawn per partition in row order, so both are fixed to make a rerun give the same model.
+        """
+        label = F.coalesce(F.try_divide(F.col(TARGET) - F.col("level"), "scale"), F.lit(0.0))
+        ordered = self.encoded.repartition(partitions, "zone_id", "ts").sortWithinPartitions("zone_id", "ts")
+        return materialize(
+            ordered.select(
+                (F.rint(label * _LABEL_RESOLUTION) / _LABEL_RESOLUTION).alias("label"),
+                array_to_vector("features").alias("features", metadata=_attributes(self.predictors, self.n_rows)),
+            )
+        )
+
 
 def shared_predictors(selection: DataFrame) -> tuple[list[str], int]:
     """The categories and the numeric features that enough zones select, and the number of training rows."""
@@ -63,10 +77,13 @@ def _scaled_columns(predictors: Sequence[str]) -> list[str]:
 def zone_scales(train: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """Each zone's means and deviations of load and weather; single precision hides the order of summation."""
     moments = column_moments(train, coded_features(_scaled_columns(predictors)))
-    return moments.withColumns({name: F.col(name).cast("array<float>").cast("array<double>") for name in ("means", "deviations")})
+    rounded = {name: F.col(name).cast("array<float>").cast("array<double>") for name in ("means", "deviations")}
+    return moments.withColumns(rounded)
 
 
-def encode_features(rows: DataFrame, predictors: Sequence[str], scales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def encode_features(
+    rows: DataFrame, predictors: Sequence[str], scales: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Zone, time, the ``keep`` columns, the zone's load ``level`` and ``scale``, and the array ``features``.
 
     Categories keep their fixed codes, lags are put on the scale of load, and a missing value becomes the zone's
@@ -110,18 +127,4 @@ def training_set(rows: DataFrame) -> TrainingSet:
     train = rows.where((F.col("split") == TRAIN) & F.isnotnull(TARGET))
     predictors, n_rows = shared_predictors(select_features(train))
     scales = materialize(zone_scales(train, predictors))
-
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(ceil(n_rows / _MIN_PARTITION_ROWS), cores), ceil(n_rows / _MAX_PARTITION_ROWS))
-    label = F.coalesce(F.try_divide(F.col(TARGET) - F.col("level"), "scale"), F.lit(0.0))
-    # Bootstrap samples are drawn per partition in row order, so both are fixed to make a rerun give the same model.
-    examples = (
-        encode_features(train, predictors, scales, [TARGET])
-        .repartition(partitions, "zone_id", "ts")
-        .sortWithinPartitions("zone_id", "ts")
-        .select(
-            (F.rint(label * _LABEL_RESOLUTION) / _LABEL_RESOLUTION).alias("label"),
-            array_to_vector("features").alias("features", metadata=_attributes(predictors, n_rows)),
-        )
-    )
-    return TrainingSet(predictors, scales, materialize(examples), n_rows)
+    return TrainingSet(predictors, scales, encode_features(train, predictors, scales, [TARGET]), n_rows)

@@ -1,27 +1,32 @@
-"""Scoring and explaining tree ensembles that are stored as a table with one row per tree.
+"""Scoring and explaining tree ensembles that are kept as a table with one row per tree.
 
-Every zone may have ensembles of its own, so the trees are data and are not broadcast. Rows are cut into blocks and
-trees into bundles; one task applies one bundle to one block, and Spark combines the bundles' results. Neither a long
-history nor a large ensemble ends up in one task.
+:class:`Ensembles` states the results. Its two kinds differ in how trees and rows meet: a fixed number of shared trees
+is broadcast, while trees that grow in number with the zones are joined like any other data.
 """
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from math import ceil
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadcast.functions.arrow import as_arrays, as_matrix
 from loadcast.functions.numeric import sorted_quantile
 from loadcast.functions.times import time_block
 from loadcast.models.tree import Tree
 from loadcast.operators.calendars import calendar_features
-from loadcast.operators.skew import attach
+from loadcast.operators.joins import attach
 from loadcast.operators.timeseries import BLOCK_DAYS
 from loadcast.settings import FOREST, WEATHER_COLUMNS, ZONE
 
@@ -30,36 +35,65 @@ BAND = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
 # What the saved per-zone ensembles split on.
 SAVED_MODEL_INPUTS = (*WEATHER_COLUMNS, "hour", "weekday", "month")
 
-# Takes the numbered trees of one model and yields sets of result columns, each with one value per row of the block.
-_Evaluation = Callable[[Iterable[tuple[int, Tree]]], Iterator[dict]]
+# Shared trees take about 64 bytes a node. The three default models have under 830,000 nodes, whatever they learn from.
+MAX_BROADCAST_NODES = 4_000_000
 
+# Rows explained at once: enough to outweigh the walk over a tree's nodes, few enough for the processor's cache.
+_BATCH_ROWS = 4096
+_MAX_SHARED_BUNDLES = 16
 
-def _totals(trees: Iterable[tuple[int, Tree]]) -> Iterator[dict]:
-    outputs = [tree.outputs() for _, tree in trees]
-    yield {"n_trees": np.full(len(outputs[0]), len(outputs), np.int32), "total": sum(outputs)}
+# Takes one model's trees by number and the rows' values; yields sets of result columns with one value per row.
+_Evaluation = Callable[[Mapping[int, Tree], np.ndarray], Iterator[dict]]
+# Takes some rows and some trees and gives their results.
+_Task = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def _outputs(trees: Iterable[tuple[int, Tree]]) -> Iterator[dict]:
-    matrix = np.column_stack([tree.outputs() for _, tree in trees])
-    yield {"outputs": pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())}
+def _totals(trees: Mapping[int, Tree], values: np.ndarray) -> Iterator[dict]:
+    yield {"n_trees": len(trees), "total": sum(tree.outputs(values) for tree in trees.values())}
 
 
-def _outputs_by_tree(trees: Iterable[tuple[int, Tree]]) -> Iterator[dict]:
-    for number, tree in trees:
-        yield {"tree_no": np.full(tree.n_rows, number, np.int32), "output": tree.outputs()}
+def _outputs(trees: Mapping[int, Tree], values: np.ndarray) -> Iterator[dict]:
+    yield {"outputs": as_arrays(np.column_stack([tree.outputs(values) for tree in trees.values()]))}
 
 
-def _contributions(trees: Iterable[tuple[int, Tree]]) -> Iterator[dict]:
-    shap, outputs, base = defaultdict(float), [], 0.0
-    for _, tree in trees:
-        outputs.append(tree.outputs())
-        base += tree.expected_output()
-        for feature, values in zip(tree.features, tree.shapley_values()):
-            shap[feature] += values
-    n = len(outputs[0])
-    yield {"n_trees": np.full(n, len(outputs), np.int32), "base": np.full(n, base), "total": sum(outputs)}
-    for feature, values in shap.items():
-        yield {"feature": pa.repeat(feature, n), "shap": values}
+def _outputs_by_tree(trees: Mapping[int, Tree], values: np.ndarray) -> Iterator[dict]:
+    for number, tree in trees.items():
+        yield {"tree_no": number, "output": tree.outputs(values)}
+
+
+def _contributions(trees: Mapping[int, Tree], values: np.ndarray) -> Iterator[dict]:
+    """The totals and the base value, and then each feature's Shapley values, all summed over the trees."""
+    yield next(_totals(trees, values)) | {"base": sum(tree.expected_output() for tree in trees.values())}
+    shap = defaultdict(lambda: np.zeros(values.shape[1]))
+    for start in range(0, values.shape[1], _BATCH_ROWS):
+        batch = slice(start, start + _BATCH_ROWS)
+        for tree in trees.values():
+            for feature, part in tree.shapley_values(values[:, batch]).items():
+                shap[feature][batch] += part
+    for feature, total in shap.items():
+        yield {"feature": feature, "shap": total}
+
+
+def _task(evaluation: _Evaluation, inputs: Sequence[str], passed: Sequence[str], schema: pa.Schema) -> _Task:
+    """Apply each model among some trees to the rows that name it, or to all rows if they name none."""
+
+    def column(value, field: pa.Field, length: int) -> pa.Array:
+        return pa.repeat(pa.scalar(value, field.type), length) if value is None or np.isscalar(value) else value
+
+    def run(block: pa.Table, bundle: pa.Table) -> pa.Table:
+        results = [schema.empty_table()]
+        for model in bundle["model"].unique().to_pylist():
+            rows = block.filter(pc.equal(block["model"], model)) if "model" in block.column_names else block
+            if not len(rows):
+                continue
+            members = zip(bundle["model"].to_pylist(), bundle["tree_no"].to_pylist(), bundle["nodes"])
+            trees = {number: Tree(nodes.values, inputs) for name, number, nodes in members if name == model}
+            for result in evaluation(dict(sorted(trees.items())), np.ascontiguousarray(as_matrix(rows["features"]).T)):
+                given = {name: rows[name] for name in passed} | {"model": model} | result
+                results.append(pa.table([column(given.get(f.name), f, len(rows)) for f in schema], schema=schema))
+        return pa.concat_tables(results)
+
+    return run
 
 
 def _per_model(total: Column, n_trees: Column) -> Column:
@@ -67,30 +101,38 @@ def _per_model(total: Column, n_trees: Column) -> Column:
     return F.when(F.col("model") == FOREST, total / n_trees).otherwise(total)
 
 
+def _tasks(rows: DataFrame) -> int:
+    """Walking trees is far more work than the rows' bytes suggest, so Spark is not left to merge small partitions."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
-class Ensembles:
-    """Trees (``model``, ``tree_no``, ``nodes``) that apply to the rows with equal ``keys``.
+class Ensembles(ABC):
+    """Trees (``model``, ``tree_no``, ``nodes``), and what they make of rows.
 
-    Rows are distinct and carry the values of ``inputs`` in the array ``features``; their other columns are passed
-    through. ``block`` maps a DataFrame of rows to a column that cuts those of one key into pieces of limited size.
+    Rows are distinct in ``zone_id`` and ``ts`` and carry the values of ``inputs`` in the array ``features``. A row
+    that has a ``model`` gets only that model's result. All other columns are passed through.
     """
 
     trees: DataFrame
     inputs: Sequence[str]
-    keys: Sequence[str]
-    block: Callable[[DataFrame], Column]
-    bundle_size: int = 128
 
-    def only(self, condition: Column) -> "Ensembles":
+    @abstractmethod
+    def _distribute(self, rows: DataFrame, task: _Task, schema: StructType) -> DataFrame:
+        """Run ``task`` so that every row meets each of its trees exactly once."""
+
+    def only(self, condition: Column) -> Self:
         """The same with only the trees that meet a condition."""
         return replace(self, trees=self.trees.where(condition))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``n_trees`` and ``prediction`` per row and model: the mean of a forest's trees, the sum of a booster's."""
+        n_trees = F.sum("n_trees").cast("int")
         return (
             self._evaluate(rows, _totals, "n_trees int, total double")
             .groupBy(*self._row_and_model(rows))
-            .agg(F.sum("n_trees").cast("int").alias("n_trees"), _per_model(F.sum("total"), F.sum("n_trees")).alias("prediction"))
+            .agg(n_trees.alias("n_trees"), _per_model(F.sum("total"), n_trees).alias("prediction"))
         )
 
     def tree_outputs(self, rows: DataFrame) -> DataFrame:
@@ -103,16 +145,17 @@ class Ensembles:
 
     def forest_quantile(self, rows: DataFrame, quantiles: Mapping[str, float] = BAND) -> DataFrame:
         """Named quantiles over the outputs of the forest's trees."""
-        outputs = self.only(F.col("model") == FOREST).tree_outputs(rows)
-        return outputs.withColumns({name: sorted_quantile("outputs", q) for name, q in quantiles.items()}).drop("model", "outputs")
+        named = {name: sorted_quantile("outputs", q) for name, q in quantiles.items()}
+        return self.only(F.col("model") == FOREST).tree_outputs(rows).withColumns(named).drop("model", "outputs")
 
     def forecast(self, rows: DataFrame) -> DataFrame:
-        """Per row and model, ``model_output`` as in :meth:`predict`, and ``forecast``, for a forest its trees' median."""
+        """Per row and model, ``model_output`` as in :meth:`predict`, and ``forecast``: for a forest, the median."""
         total = F.aggregate("outputs", F.lit(0.0), lambda so_far, output: so_far + output)
+        median = F.when(F.col("model") == FOREST, sorted_quantile("outputs", 0.5))
         return (
             self.tree_outputs(rows)
             .withColumn("model_output", _per_model(total, F.size("outputs")))
-            .withColumn("forecast", F.when(F.col("model") == FOREST, sorted_quantile("outputs", 0.5)).otherwise(F.col("model_output")))
+            .withColumn("forecast", median.otherwise(F.col("model_output")))
             .drop("outputs")
         )
 
@@ -128,14 +171,14 @@ class Ensembles:
         ``base_value`` plus those values is ``prediction``, as in :meth:`predict`.
         """
         ids = self._row_and_model(rows)
-        parts = ("shap", "n_trees", "base", "total")
+        totals = [F.sum(name).alias(name) for name in ("n_trees", "base", "total")]
         entries = F.collect_list(F.when(F.isnotnull("feature"), F.struct("feature", "shap")))
         return (
             self._evaluate(rows, _contributions, "feature string, shap double, n_trees int, base double, total double")
             .groupBy(*ids, "feature")
-            .agg(*(F.sum(name).alias(name) for name in parts))
+            .agg(F.sum("shap").alias("shap"), *totals)
             .groupBy(*ids)
-            .agg(F.map_from_entries(F.sort_array(entries)).alias("shap"), *(F.sum(name).alias(name) for name in parts[1:]))
+            .agg(F.map_from_entries(F.sort_array(entries)).alias("shap"), *totals)
             .select(
                 *ids,
                 F.transform_values("shap", lambda _, value: _per_model(value, F.col("n_trees"))).alias("shap"),
@@ -149,39 +192,63 @@ class Ensembles:
         return [*(name for name in rows.columns if name not in ("features", "model")), "model"]
 
     def _evaluate(self, rows: DataFrame, evaluation: _Evaluation, result_schema: str) -> DataFrame:
-        """Run ``evaluation`` for every block of rows, bundle of trees and model."""
-        passed, inputs, keys = self._row_and_model(rows)[:-1], list(self.inputs), list(self.keys)
-        schema = StructType([*rows.select(*passed).schema.toNullable(), *StructType.fromDDL(f"model string, {result_schema}")])
-        arrow_schema = to_arrow_schema(schema)
-
-        def run(block: pa.Table, bundle: pa.Table) -> pa.Table:
-            values = pc.list_flatten(block["features"]).to_numpy().reshape(len(block), len(inputs))
-            columns, results = dict(zip(inputs, values.T)), []
-            for model in bundle["model"].unique():
-                members = bundle.filter(pc.equal(bundle["model"], model)).sort_by("tree_no")
-                trees = (Tree(nodes.values, columns, len(block)) for nodes in members["nodes"])
-                for result in evaluation(zip(members["tree_no"].to_pylist(), trees)):
-                    given = {name: block[name] for name in passed} | {"model": pa.repeat(model, len(block))} | result
-                    arrays = [given.get(field.name, pa.nulls(len(block), field.type)) for field in arrow_schema]
-                    results.append(pa.table(arrays, schema=arrow_schema))
-            return pa.concat_tables(results)
-
-        blocks = rows.withColumn("_block", self.block(rows))
-        bundles = self.trees.select(
-            *dict.fromkeys([*keys, "model"]), "tree_no", "nodes", F.floor((F.col("tree_no") - 1) / self.bundle_size).alias("_bundle")
-        )
-        unit = [*keys, "_block", "_bundle"]
-        row_side = attach(blocks, bundles.select(*keys, "_bundle").distinct(), keys)
-        tree_side = attach(bundles, blocks.select(*keys, "_block").distinct(), keys, spread=["tree_no"])
-        # The work is far heavier than the bytes suggest, so Spark is not left to merge partitions by size.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        row_groups, tree_groups = (side.toDF(*side.columns).repartition(tasks, *unit).groupBy(*unit) for side in (row_side, tree_side))
-        return row_groups.cogroup(tree_groups).applyInArrow(run, schema)
+        passed = self._row_and_model(rows)[:-1]
+        results = StructType.fromDDL(f"model string, {result_schema}")
+        schema = StructType([*rows.select(*passed).schema.toNullable(), *results])
+        return self._distribute(rows, _task(evaluation, list(self.inputs), passed, to_arrow_schema(schema)), schema)
+
+
+@dataclass(frozen=True)
+class SharedEnsembles(Ensembles):
+    """Ensembles for all zones. Their size follows from the learners' settings, so they are sent to the rows."""
+
+    @cached_property
+    def _broadcast_trees(self) -> Broadcast:
+        nodes = self.trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
+        if nodes > MAX_BROADCAST_NODES:
+            raise ValueError(f"The models have {nodes:,} nodes; train fewer or shallower trees")
+        return self.trees.sparkSession.sparkContext.broadcast(self.trees.toArrow())
+
+    def _distribute(self, rows: DataFrame, task: _Task, schema: StructType) -> DataFrame:
+        trees, cores = self._broadcast_trees, rows.sparkSession.sparkContext.defaultParallelism
+        blocks = max(1, min(ceil(rows.count() / _BATCH_ROWS), _tasks(rows)))
+        # Where there are too few rows to keep every core busy, the trees are dealt out as well.
+        bundles = min(ceil(cores / blocks), _MAX_SHARED_BUNDLES)
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                dealt = trees.value["tree_no"].to_numpy() % bundles == batch["_bundle"][0].as_py()
+                yield from task(pa.table(batch), trees.value.filter(dealt)).to_batches()
+
+        copies = rows.withColumn("_bundle", F.explode(F.lit(list(range(bundles)))))
+        partition = F.pmod(F.hash("zone_id", "ts"), F.lit(blocks)) * bundles + F.col("_bundle")
+        return copies.repartitionById(blocks * bundles, partition).mapInArrow(run, schema)
 
 
-def saved_ensembles(trees: DataFrame) -> Ensembles:
-    """Per-zone ensembles that predict megawatts from :func:`saved_model_rows`."""
-    return Ensembles(trees, SAVED_MODEL_INPUTS, ZONE, block=lambda _: time_block("ts", BLOCK_DAYS))
+@dataclass(frozen=True)
+class ZoneEnsembles(Ensembles):
+    """Ensembles of each zone's own, by default the saved ones that predict megawatts from :func:`saved_model_rows`.
+
+    Rows are cut into time blocks and trees into bundles. One task applies one bundle to one block, and Spark combines
+    the bundles' results, so neither a long history nor a large ensemble ends up in one task.
+    """
+
+    inputs: Sequence[str] = SAVED_MODEL_INPUTS
+    bundle_trees: int = 128
+
+    def _distribute(self, rows: DataFrame, task: _Task, schema: StructType) -> DataFrame:
+        blocks = rows.withColumn("_block", time_block("ts", BLOCK_DAYS))
+        bundle = F.floor((F.col("tree_no") - 1) / self.bundle_trees)
+        bundles = self.trees.select(*ZONE, "model", "tree_no", "nodes", bundle.alias("_bundle"))
+        sides = (
+            attach(blocks, bundles.select(*ZONE, "_bundle").distinct(), ZONE),
+            attach(bundles, blocks.select(*ZONE, "_block").distinct(), ZONE, spread=["tree_no"]),
+        )
+        unit = [*ZONE, "_block", "_bundle"]
+        # Renaming gives each side's columns identities of their own, which a cogroup of related tables needs.
+        renamed = (side.toDF(*side.columns) for side in sides)
+        row_groups, tree_groups = (side.repartition(_tasks(rows), *unit).groupBy(*unit) for side in renamed)
+        return row_groups.cogroup(tree_groups).applyInArrow(task, schema)
 
 
 def saved_model_rows(observations: DataFrame, *keep: str) -> DataFrame:
@@ -195,10 +262,10 @@ def feature_importance(trees: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Trees without any gain have no shares and do not count towards the mean.
     """
-    splits = F.filter(F.arrays_zip(F.col("nodes.feature"), F.col("nodes.gain")), lambda node: node["feature"].isNotNull())
+    nodes = F.arrays_zip(F.col("nodes.feature"), F.col("nodes.gain"))
     tree_gain = F.aggregate("splits", F.lit(0.0), lambda so_far, split: so_far + F.coalesce(split["gain"], F.lit(0.0)))
     per_feature = (
-        trees.select(*by, splits.alias("splits"))
+        trees.select(*by, F.filter(nodes, lambda node: node["feature"].isNotNull()).alias("splits"))
         .withColumn("tree_gain", tree_gain)
         .select(*by, "tree_gain", F.posexplode("splits").alias("position", "split"))
         .groupBy(*by, F.col("split.feature").alias("feature"))

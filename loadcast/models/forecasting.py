@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.attributions import shap_columns
@@ -19,10 +20,9 @@ from loadcast.operators.accuracy import (
     wape_of,
     with_blends,
 )
-from loadcast.operators.dataset import HOLDOUT, HORIZON, TRAIN
-from loadcast.operators.skew import attach
-from loadcast.settings import BASELINES, CANDIDATES, FOREST, MODELS, TARGET, ZONE
-from loadcast.sources.workspace import materialize
+from loadcast.operators.dataset import HOLDOUT, HORIZON, TRAIN, forecast_origin, observations
+from loadcast.operators.joins import attach, join_large
+from loadcast.settings import BASELINES, CANDIDATES, MODELS, TARGET, ZONE
 
 # What the published timeline calls each split.
 STATUS = {TRAIN: "Train", HOLDOUT: "Val", HORIZON: "Forecast"}
@@ -32,32 +32,26 @@ STATUS = {TRAIN: "Train", HOLDOUT: "Val", HORIZON: "Forecast"}
 class Forecaster:
     """Fitted models that take feature rows and answer in megawatts, for the zones that had training rows."""
 
-    models: Sequence[str]
     data: TrainingSet
     ensembles: Ensembles
 
     @classmethod
-    def train(cls, rows: DataFrame, learners: Mapping[str, Learner] = LEARNERS) -> "Forecaster":
+    def train(cls, rows: DataFrame, learners: Mapping[str, Learner] = LEARNERS) -> Self:
         """Select features and fit the learners on the rows whose ``split`` is train."""
         data = training_set(rows)
-        return cls(list(learners), data, fit_ensembles(data, list(learners.values())))
-
-    def _encode(self, rows: DataFrame, keep: Sequence[str], model: Column) -> DataFrame:
-        return materialize(self.data.encode(rows, *keep)).withColumn("model", model)
+        return cls(data, fit_ensembles(data, list(learners.values())))
 
     def predict(self, rows: DataFrame, *keep: str) -> DataFrame:
         """Per row and ``model``: ``forecast`` and ``model_output``, for the forest its trees' median and mean."""
-        predicted = self.ensembles.forecast(self._encode(rows, keep, F.explode(F.lit(list(self.models)))))
-        return predicted.withColumns({name: in_megawatts(name) for name in ("forecast", "model_output")}).drop("level", "scale")
+        return _rescaled(self.ensembles.forecast(self.data.encode(rows, *keep)), ["forecast", "model_output"])
 
     def band(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The 10, 50 and 90 percent quantiles over the forest's trees."""
-        quantiles = self.ensembles.forest_quantile(self._encode(rows, keep, F.lit(FOREST)))
-        return quantiles.withColumns({name: in_megawatts(name) for name in BAND}).drop("level", "scale")
+        return _rescaled(self.ensembles.forest_quantile(self.data.encode(rows, *keep)), list(BAND))
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """``base_value`` and one ``<feature>_shap`` column per predictor, from the ``model`` that each row names."""
-        explained = self.ensembles.tree_shap(self._encode(rows, ["model"], F.col("model")))
+        explained = self.ensembles.tree_shap(self.data.encode(rows, "model"))
         shap = (
             (F.col("scale") * F.coalesce(F.col("shap")[feature], F.lit(0.0))).alias(name)
             for feature, name in zip(self.data.predictors, shap_columns(self.data.predictors))
@@ -65,6 +59,10 @@ class Forecaster:
         return explained.select("zone_id", "ts", in_megawatts("base_value").alias("base_value"), *shap)
 
 
+def _rescaled(results: DataFrame, names: Sequence[str]) -> DataFrame:
+    return results.withColumns({name: in_megawatts(name) for name in names}).drop("level", "scale")
+
+
 def leaderboard(predictions: DataFrame) -> DataFrame:
     """Score the three models, their blends and the baselines, all on the holdout rows that have last year's load.
 
@@ -121,3 +119,13 @@ def timeline(rows: DataFrame, predictions: DataFrame, winners: DataFrame) -> Dat
     status = F.coalesce(*(F.when(F.col("split") == split, name) for split, name in STATUS.items()))
     columns = ("zone_id", "ts", status.alias("status"), TARGET, "forecast", "model")
     return history.select(*columns).unionByName(predicted.select(*columns))
+
+
+def skipped_zones(dataset: DataFrame, rows: DataFrame) -> DataFrame:
+    """The zones of a modelling table that get no forecast, with the first ``reason`` that applies."""
+    splits = rows.groupBy(*ZONE).agg(F.collect_set("split").alias("splits"))
+    reason = F.when(F.isnull("origin"), "no_origin")
+    for split in STATUS:
+        reason = reason.when(~F.array_contains("splits", split).eqNullSafe(True), f"no_{split}_rows")
+    zones = join_large(forecast_origin(observations(dataset, [TARGET])), splits, ZONE, "left")
+    return zones.select(*ZONE, "origin", reason.alias("reason")).where(F.isnotnull("reason"))

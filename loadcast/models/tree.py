@@ -1,133 +1,109 @@
 """One decision tree applied to a batch of rows inside a task: its outputs and their Shapley values."""
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Nodes times rows explained at once; small enough for the working arrays to stay in the processor's cache.
-_SHAPLEY_BATCH_CELLS = 2**17
-
-
-@dataclass(frozen=True)
-class _Level:
-    """The edges from one depth of a tree to the next, all left ones before all right ones."""
-
-    parents: np.ndarray
-    parent_places: np.ndarray
-    children: np.ndarray
-    earlier_edges: np.ndarray
-
 
 class Tree:
-    """A tree's node list as arrays, together with the values of its features in a batch of rows."""
+    """A tree's node list as arrays. It applies to ``values`` with one row per name in ``inputs``; NaN is missing."""
 
-    def __init__(self, nodes: pa.StructArray, columns: Mapping[str, np.ndarray], n_rows: int):
+    def __init__(self, nodes: pa.StructArray, inputs: Sequence[str]):
         def field(name: str, default: float) -> np.ndarray:
             return nodes.field(name).fill_null(default).to_numpy(zero_copy_only=False)
 
-        coded = nodes.field("feature").dictionary_encode()
-        self.features = coded.dictionary.to_pylist()
-        self.n_rows = n_rows
-        self._feature = coded.indices.fill_null(-1).to_numpy()
-        self._is_leaf = self._feature < 0
+        names = nodes.field("feature")
+        self._inputs = list(dict.fromkeys([*inputs, *names.drop_null().unique().to_pylist()]))
+        self._is_leaf = names.is_null().to_numpy(zero_copy_only=False)
+        self._feature = pc.index_in(names, pa.array(self._inputs, pa.string())).fill_null(0).to_numpy().astype(np.intp)
         itself = np.arange(len(nodes))
         self._left = np.where(self._is_leaf, itself, field("left_child", 0))
         self._right = np.where(self._is_leaf, itself, field("right_child", 0))
         self._output = np.where(self._is_leaf, field("leaf_mw", 0), 0)
         self._cover = field("cover", 1).astype(float)
-        self._values = np.array([columns.get(name, np.full(n_rows, np.nan)) for name in self.features])
+        self._threshold = field("threshold", 0)
+        self._missing_left = field("missing_left", False)
 
-        # Category sets and missing values share a lookup table; its last two codes are "unlisted" and "missing".
         sets = nodes.field("categories")
+        self._is_categorical = sets.is_valid().to_numpy(zero_copy_only=False)
         categories, codes = np.unique(sets.flatten().to_numpy(zero_copy_only=False), return_inverse=True)
-        self._threshold = np.where(sets.is_valid().to_numpy(zero_copy_only=False), -np.inf, field("threshold", 0))
-        self._sends_left = np.zeros((len(nodes), len(categories) + 2), bool)
-        self._sends_left[np.repeat(itself, pc.list_value_length(sets).fill_null(0).to_numpy()), codes] = True
-        self._sends_left[:, -1] = field("missing_left", False)
-        nearest = np.searchsorted(categories, self._values)
-        listed = np.append(categories, np.nan)[nearest] == self._values
-        self._codes = np.where(listed, nearest, len(categories) + np.isnan(self._values))
-
-    def _goes_left(self, nodes: np.ndarray, cells: tuple) -> np.ndarray:
-        return (self._values[cells] <= self._threshold[nodes]) | self._sends_left[nodes, self._codes[cells]]
-
-    def outputs(self) -> np.ndarray:
-        """The value of the leaf that each row reaches."""
-        rows, at = np.arange(self.n_rows), np.zeros(self.n_rows, np.intp)
-        for _ in self._is_leaf:
-            if self._is_leaf[at].all():
-                return self._output[at]
-            at = np.where(self._goes_left(at, (self._feature[at], rows)), self._left[at], self._right[at])
+        self._categories = np.append(categories, np.nan)
+        self._listed = np.zeros((len(nodes), len(self._categories)), bool)
+        self._listed[np.repeat(itself, pc.list_value_length(sets).fill_null(0).to_numpy()), codes] = True
+
+    def depth(self) -> int:
+        """The most splits on the way to a leaf."""
+        level = np.zeros(1, np.intp)
+        for depth in range(len(self._is_leaf)):
+            if not len(splits := level[~self._is_leaf[level]]):
+                return depth
+            level = np.union1d(self._left[splits], self._right[splits])
         raise ValueError("The nodes of a tree form a cycle")
 
+    def _completed(self, values: np.ndarray) -> np.ndarray:
+        """A feature that the tree splits on but that is not among the inputs is missing in every row."""
+        absent = len(self._inputs) - len(values)
+        return np.pad(values, ((0, absent), (0, 0)), constant_values=np.nan) if absent else values
+
+    def _is_listed(self, node: np.ndarray | int, x: np.ndarray) -> np.ndarray:
+        code = np.searchsorted(self._categories, x)
+        return self._listed[node, code] & (self._categories[code] == x)
+
+    def outputs(self, values: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each row reaches. All rows go down one level at a time."""
+        values, rows = self._completed(values), np.arange(values.shape[1])
+        at = np.zeros_like(rows)
+        for _ in range(self.depth()):
+            x = values.take(self._feature[at] * len(rows) + rows)
+            left, by_category = x <= self._threshold[at], np.flatnonzero(self._is_categorical[at])
+            left[by_category] = self._is_listed(at[by_category], x[by_category])
+            at = np.where(left | (np.isnan(x) & self._missing_left[at]), self._left[at], self._right[at])
+        return self._output[at]
+
     def expected_output(self) -> float:
         """The mean output over the training rows."""
         return float(self._output @ self._cover / self._cover[0])
 
-    def _levels(self) -> Iterator[_Level]:
-        """Walk down by depth. An edge is named by its child; the root stands for "no earlier edge on this feature"."""
-        nodes, last_edge = np.zeros(1, np.intp), np.zeros((1, len(self.features)), np.intp)
-        while len(places := np.flatnonzero(~self._is_leaf[nodes])):
-            parents = nodes[places]
-            nodes = np.concatenate([self._left[parents], self._right[parents]])
-            last_edge = last_edge[np.tile(places, 2)]
-            own_feature = np.arange(len(nodes)), np.tile(self._feature[parents], 2)
-            yield _Level(parents, places, nodes, last_edge[own_feature])
-            last_edge[own_feature] = nodes
-
-    def shapley_values(self) -> np.ndarray:
-        """Exact path-dependent Shapley values, one row per name in ``features`` and one column per data row.
-
-        On the way to a leaf, let a feature's splits keep the share ``z`` of the training rows, and let ``o`` be 1 if
-        the data row passes them all, else 0. Give the feature the factor ``f(t) = z + (o - z) t``. Its Shapley value
-        from that leaf is the leaf's output times the integral from 0 to 1 of ``(o - z) / f`` times the product of all
-        the path's factors (Owen, 1972). That is a polynomial, so a few Gauss points integrate it exactly. Products are
-        shared on the way down and summed on the way up, which makes the cost nodes times depth (Yu et al., 2022).
+    def shapley_values(self, values: np.ndarray) -> dict[str, np.ndarray]:
+        """The rows' exact path-dependent Shapley values, for each feature that the tree splits on.
+
+        Let each feature be known with probability ``t``. A feature's Shapley value is the integral, over ``t`` from 0
+        to 1, of how fast the expected output changes with that feature's own probability (Owen, 1972). The integrand
+        is a polynomial of lower degree than the tree's depth, so a few Gauss points give it exactly, and one walk over
+        the nodes serves all points and rows.
         """
-        levels = list(self._levels())
-        result = np.zeros((len(self.features), self.n_rows))
-        points, weights = np.polynomial.legendre.leggauss(len(levels) // 2 + len(levels) % 2 or 1)
+        points, weights = np.polynomial.legendre.leggauss(max(1, (self.depth() + 1) // 2))
         t, weights = (points + 1) / 2, weights / 2
-
-        # An edge replaces the factor of the earlier edge on its feature. What it does to the product, and the credit
-        # it earns, are linear in (1, row passed the earlier edge, row passes this edge too).
-        share, steps = np.ones(len(self._cover)), []
-        for level in levels:
-            before = share[level.earlier_edges, None]
-            now = before * (self._cover[level.children] / np.tile(self._cover[level.parents], 2))[:, None]
-            share[level.children] = now[:, 0]
-            old, kept, lost = before + (1 - before) * t, now + (1 - now) * t, now * (1 - t)
-            change = np.stack(np.broadcast_arrays(now / before, lost / old - now / before, t / old), axis=2)
-            credit = np.stack([-1 / (1 - t) - (1 - before) / old, (1 - now) / kept + 1 / (1 - t)], axis=1) * weights
-            owner = np.arange(len(self.features))[:, None] == np.tile(self._feature[level.parents], 2)
-            steps.append((level, change, credit, owner.astype(float)))
-
-        batch = max(16, _SHAPLEY_BATCH_CELLS // len(self._cover))
-        for start in range(0, self.n_rows if levels else 0, batch):
-            self._add_shapley_values(steps, slice(start, start + batch), result[:, start : start + batch])
-        return result
-
-    def _add_shapley_values(self, steps: list[tuple], rows: slice, result: np.ndarray) -> None:
-        width = result.shape[1]
-        passes = np.ones((len(self._cover), width), bool)
-        product, descent = np.ones((1, 1, width)), []
-        for level, change, _, _ in steps:
-            left = self._goes_left(level.parents[:, None], (self._feature[level.parents], rows))
-            passed = passes[level.earlier_edges]
-            passes[level.children] = passing = passed & np.concatenate([left, ~left])
-            state = np.stack([np.ones_like(passed), passed, passing], axis=1).astype(float)
-            factors = change @ state
-            by_side = factors.reshape(2, len(level.parents), -1, width)
-            by_side *= product[level.parent_places]
-            product = factors
-            descent.append((state, product))
-
-        places, from_below = [], 0
-        for (level, _, credit, owner), (state, below) in zip(reversed(steps), reversed(descent)):
-            below *= self._output[level.children, None, None]
-            below[places] = from_below
-            result += owner @ np.einsum("esr,esr->er", credit @ below, state[:, 1:])
-            places, from_below = level.parent_places, below[: len(level.parents)] + below[len(level.parents) :]
+        values = self._completed(values)
+        shap, missing = defaultdict(float), np.isnan(values)
+
+        def expect(node: int, reach: np.ndarray, path: dict) -> np.ndarray | float:
+            """The expected output below a node that is reached with probability ``reach``.
+
+            ``path`` holds, for each feature split on above, the share of training rows that those splits let through
+            and which of the rows they let through.
+            """
+            if self._is_leaf[node]:
+                return self._output[node]
+            feature = self._feature[node]
+            x, (share, passed) = values[feature], path.get(feature, (1.0, True))
+            left = self._is_listed(node, x) if self._is_categorical[node] else x <= self._threshold[node]
+            if self._missing_left[node]:
+                left |= missing[feature]
+            by_cover = self._cover[self._left[node]] / self._cover[node]
+            # Knowing the feature pulls the way from the covers' to the row's own. Here it is known at ``t / came``.
+            came, pull = share + (1 - share) * t, (left - by_cover) * passed
+            to_left = by_cover + (t / came)[:, None] * pull
+            reach_left = reach * to_left
+            on_left = expect(self._left[node], reach_left, path | {feature: (share * by_cover, passed & left)})
+            right_path = path | {feature: (share * (1 - by_cover), passed & ~left)}
+            on_right = expect(self._right[node], reach - reach_left, right_path)
+            gap = on_left - on_right
+            shap[self._inputs[feature]] += pull * ((weights * share / came**2) @ (reach * gap))
+            return on_right + to_left * gap
+
+        expect(0, np.ones((len(t), values.shape[1])), {})
+        return dict(shap)

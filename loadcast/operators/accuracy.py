@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.blends import DEFAULT_WEIGHTS, blend_by_hour, blend_weighted
 from loadcast.functions.numeric import as_column, clip
+from loadcast.operators.joins import attach, join_large
 from loadcast.operators.ordered import weighted_median
-from loadcast.operators.skew import attach
 from loadcast.settings import BASELINES, FOREST, MEDIAN_GBT, MODELS, ZONE
 
 METHODS = (*MODELS, *BASELINES, "mean", "mix")
@@ -36,7 +36,7 @@ def pair_scores(prediction: str, truth: str) -> list[Column]:
 def align_predictions(truth: DataFrame, *predictions: DataFrame, keys: Sequence[str] = ZONE) -> DataFrame:
     """Put tables side by side at the series and times that all of them have."""
     for table in predictions:
-        truth = truth.join(table, ["ts", *keys])
+        truth = join_large(truth, table, ["ts", *keys])
     return truth
 
 
@@ -45,7 +45,9 @@ def with_blends(predictions: DataFrame) -> DataFrame:
     return predictions.withColumns({"mean": blend_weighted(), "mix": blend_by_hour()})
 
 
-def unpivot_models(df: DataFrame, ids: Sequence[str], models: Sequence[str], name: str = "model", value: str = "forecast") -> DataFrame:
+def unpivot_models(
+    df: DataFrame, ids: Sequence[str], models: Sequence[str], name: str = "model", value: str = "forecast"
+) -> DataFrame:
     """One row per model instead of one column; nulls are kept."""
     return df.unpivot(list(ids), list(models), name, value)
 

@@ -1,16 +1,13 @@
 """Holidays, bridge days and other calendar features."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 
-from dateutil.easter import easter
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.functions.times import date_of
+from loadcast.functions.times import date_of, easter_sunday
 from loadcast.operators.timeseries import same_time_on_day
 from loadcast.settings import ZONE
-from loadcast.sources.landed import landed_schema
 
 ORDINARY, HOLIDAY, BRIDGE = 0, 1, 2
 MONDAY, FRIDAY = 0, 4
@@ -33,29 +30,28 @@ FIXED_HOLIDAYS = {
 }
 
 
-def national_holidays(spark: SparkSession, years: Sequence[int]) -> DataFrame:
-    """A holiday table for Italy, for deployments that have none of their own."""
-    rows = [(date(year, month, day), name) for year in years for (month, day), name in FIXED_HOLIDAYS.items()]
-    rows += [(easter(year), "Easter Sunday") for year in years]
-    rows += [(easter(year) + timedelta(days=1), "Easter Monday") for year in years]
-    return spark.createDataFrame(sorted(rows), landed_schema("holidays"))
+def national_holidays(years: DataFrame) -> DataFrame:
+    """A holiday table for Italy over each ``year``, for deployments that have none of their own."""
+    year = F.col("year")
+    dates = {name: F.make_date(year, F.lit(month), F.lit(day)) for (month, day), name in FIXED_HOLIDAYS.items()}
+    dates |= {"Easter Sunday": F.col("easter"), "Easter Monday": F.date_add("easter", 1)}
+    holidays = (F.struct(day.alias("holiday_date"), F.lit(name).alias("holiday_name")) for name, day in dates.items())
+    return years.withColumn("easter", easter_sunday(year)).select(F.inline(F.array(*holidays)))
 
 
-def holiday_flag(df: DataFrame, holidays: DataFrame) -> DataFrame:
+def holiday_flag(df: DataFrame, holidays: DataFrame, ts: str = "ts") -> DataFrame:
     """Add ``listed``: 1 if the date of ``ts`` is in the holiday table, else 0.
 
     The table is broadcast as distinct dates, of which a year has at most 366.
     """
-    dates = F.broadcast(holidays.select("holiday_date").distinct())
-    flagged = df.join(dates, date_of("ts") == F.col("holiday_date"), "left")
-    return flagged.withColumn("listed", F.isnotnull("holiday_date").cast("int")).drop("holiday_date")
+    dates = F.broadcast(holidays.select(F.col("holiday_date").alias("_listed_date")).distinct())
+    flagged = df.join(dates, date_of(ts) == F.col("_listed_date"), "left")
+    return flagged.withColumn("listed", F.isnotnull("_listed_date").cast("int")).drop("_listed_date")
 
 
-def adjacent_holidays(df: DataFrame, keys: Sequence[str] = ZONE) -> DataFrame:
-    """Add ``listed`` of the series' rows one day earlier and later; null where there is no such row."""
-    return df.withColumns(
-        {"holiday_prev": same_time_on_day("listed", -1, keys), "holiday_next": same_time_on_day("listed", 1, keys)}
-    )
+def adjacent_holidays(keys: Sequence[str] = ZONE) -> dict[str, Column]:
+    """Columns for ``listed`` of the series' rows one day earlier and later; null where there is no such row."""
+    return {"holiday_prev": same_time_on_day("listed", -1, keys), "holiday_next": same_time_on_day("listed", 1, keys)}
 
 
 def bridge_days(df: DataFrame) -> DataFrame:
@@ -73,7 +69,7 @@ def holiday_overrides(df: DataFrame, dates: Sequence[tuple[int, int]] = UNLISTED
 
 def with_holiday_codes(df: DataFrame, holidays: DataFrame, keys: Sequence[str] = ZONE) -> DataFrame:
     """Add ``listed``, ``holiday_prev``, ``holiday_next`` and the final ``holiday`` code."""
-    return holiday_overrides(bridge_days(adjacent_holidays(holiday_flag(df, holidays), keys)))
+    return holiday_overrides(bridge_days(holiday_flag(df, holidays).withColumns(adjacent_holidays(keys))))
 
 
 def holiday_lag(df: DataFrame, name: str = "lag_364") -> DataFrame:

@@ -33,7 +33,9 @@ def _sentence(lead: str, ranked: Column, sign: int) -> Column:
     phrases = F.map_from_arrays(F.lit(list(FEATURE_PHRASES)), F.lit(list(FEATURE_PHRASES.values())))
     named = F.transform(
         F.filter(ranked, lambda entry: entry["shap"] * sign > 0),
-        lambda entry: F.format_string("%s (%+,.1f MW)", F.coalesce(phrases[entry["feature"]], entry["feature"]), entry["shap"]),
+        lambda entry: F.format_string(
+            "%s (%+,.1f MW)", F.coalesce(phrases[entry["feature"]], entry["feature"]), entry["shap"]
+        ),
     )
     return F.concat(F.lit(lead), F.nullif(F.array_join(named, ", "), F.lit("")), F.lit("."))
 

@@ -1,22 +1,24 @@
 """Rank correlations per series, and the choice of features that rests on them.
 
-Ranks come from counts of distinct values, so no series is sorted in one task and a frequent value costs one row. Each
-time block then looks its ranks up and multiplies them as a matrix, and Spark adds up the blocks' products.
+Series are counted first. One that fits a task is ranked there, after a single shuffle. A longer one is cut into time
+blocks: Spark ranks its distinct values, each block looks its ranks up, and Spark adds up the blocks' products.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.functions.arrow import as_matrix
 from loadcast.functions.numeric import clip
 from loadcast.functions.times import time_block
 from loadcast.operators.features import CATEGORIES, NUMERIC_FEATURES, numeric_view
-from loadcast.operators.ordered import with_weight_around
+from loadcast.operators.joins import attach
+from loadcast.operators.ordered import MAX_GROUP_ROWS, with_weight_around
 from loadcast.operators.timeseries import BLOCK_DAYS
 from loadcast.settings import TARGET, ZONE
 from loadcast.sources.workspace import materialize
@@ -26,51 +28,70 @@ SELECTION_THRESHOLD = 0.2
 # Ranks taken from this many quantiles move a correlation by about 0.01 at most, however the values tie.
 SKETCH_QUANTILES = 256
 
+_PRODUCTS = "column_a string, column_b string, n bigint, sum_a double, sum_b double, aa double, bb double, ab double"
 
-def _value_blocks(train: DataFrame, cols: Sequence[str], keys: Sequence[str], block_days: int) -> DataFrame:
-    return materialize(train.select(*keys, time_block("ts", block_days).alias("block"), numeric_view(cols).alias("values")))
 
+@dataclass(frozen=True)
+class _BlockRanking:
+    """How a long series is ranked: ``lookup`` gives each block some rows, from which ``ranks`` ranks its values."""
 
-def _matrix(arrays: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(arrays).to_numpy().reshape(len(arrays), -1)
+    lookup: Callable[[DataFrame, Sequence[str]], DataFrame]
+    ranks: Callable[[np.ndarray, pa.Table], np.ndarray]
 
 
-def _correlate(blocks: DataFrame, lookup: DataFrame, rank, cols: Sequence[str], against: str | None, keys) -> DataFrame:
-    """Pearson correlations of the ranks that ``rank(values, lookup rows)`` gives each block."""
-    pairs = [(against, name) for name in cols if name != against] if against else list(combinations(sorted(cols), 2))
-    a, b = (np.array([cols.index(name) for name in side], np.int32) for side in zip(*pairs))
+def _ranks_among(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Entries below minus entries above: the average rank, centred and doubled, and so exactly 0 for a constant."""
+    distinct, place = np.unique(values, return_inverse=True)
+    below, above = np.searchsorted(ascending, distinct), len(ascending) - np.searchsorted(ascending, distinct, "right")
+    return (below - above)[place]
 
-    def products(rows: pa.Table, lookup_rows: pa.Table) -> pa.Table:
-        ranks = rank(_matrix(rows["values"]), lookup_rows)
-        sums, gram = ranks.sum(axis=0), ranks.T @ ranks
-        series = {key: pa.repeat(rows[key][0], len(a)) for key in keys}
-        totals = {"sum_a": sums[a], "sum_b": sums[b], "aa": gram[a, a], "bb": gram[b, b], "ab": gram[a, b]}
-        return pa.table({**series, "a": a, "b": b, "n": np.full(len(a), len(ranks)), **totals})
 
-    def moment(product: str, first: str, second: str) -> Column:
-        return F.sum(product) - F.sum(first) / F.sum("n") * F.sum(second)
-
-    spread = F.sqrt(moment("aa", "sum_a", "sum_a") * moment("bb", "sum_b", "sum_b"))
-    schema = f"{blocks.select(*keys).schema.toNullable().toDDL()}, a int, b int, n bigint, " + (
-        "sum_a double, sum_b double, aa double, bb double, ab double"
+def _value_ranks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = (
+        blocks.select(*keys, "block", F.posexplode("values").alias("column", "value"))
+        .groupBy(*keys, "block", "column", "value")
+        .agg(F.count("*").alias("n"))
     )
-    names = F.lit(list(cols))
-    return (
-        blocks.groupBy(*keys, "block")
-        .cogroup(lookup.toDF(*lookup.columns).groupBy(*keys, "block"))
-        .applyInArrow(products, schema)
-        .groupBy(*keys, "a", "b")
-        .agg(F.sum("n").alias("n_rows"), clip(F.try_divide(moment("ab", "sum_a", "sum_b"), spread), -1.0, 1.0).alias("rho"))
-        .select(*keys, names[F.col("a")].alias("column_a"), names[F.col("b")].alias("column_b"), "n_rows", "rho")
+    return with_weight_around(counts, [*keys, "column"], "value", "n").select(
+        *keys, "block", "column", "value", (F.col("weight_below") - F.col("weight_above")).alias("rank")
     )
 
 
-def _exact_ranks(values: np.ndarray, ranked: pa.Table) -> np.ndarray:
+def _looked_up_ranks(values: np.ndarray, ranked: pa.Table) -> np.ndarray:
     ranked = ranked.sort_by([("column", "ascending"), ("value", "ascending")])
     column, value, rank = (ranked[name].to_numpy() for name in ("column", "value", "rank"))
     bounds = np.searchsorted(column, np.arange(values.shape[1] + 1))
     found = [start + np.searchsorted(value[start:end], x) for start, end, x in zip(bounds, bounds[1:], values.T)]
-    return rank[np.column_stack(found)].astype(float)
+    return rank[np.column_stack(found)]
+
+
+def _quantile_sketches(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    shares = F.expr(f"array({', '.join(f'{(i + 0.5) / SKETCH_QUANTILES}d' for i in range(SKETCH_QUANTILES))})")
+    sketches = (
+        blocks.select(*keys, F.posexplode("values").alias("column", "value"))
+        .groupBy(*keys, "column")
+        .agg(F.percentile_approx("value", shares, 4 * SKETCH_QUANTILES).alias("cuts"))
+    )
+    return attach(sketches, blocks.select(*keys, "block").distinct(), keys, spread=["column"])
+
+
+def _sketched_ranks(values: np.ndarray, sketches: pa.Table) -> np.ndarray:
+    cuts = as_matrix(sketches.sort_by("column")["cuts"])
+    return np.column_stack([_ranks_among(ascending, x) for ascending, x in zip(cuts, values.T)])
+
+
+EXACT = _BlockRanking(_value_ranks, _looked_up_ranks)
+# Reads a long series' ranks off a mergeable quantile sketch, so that none of its single values are shuffled.
+SKETCHED = _BlockRanking(_quantile_sketches, _sketched_ranks)
+
+
+def _pearson(products: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def moment(product: str, first: str, second: str) -> Column:
+        return F.sum(product) - F.sum(first) / F.sum("n") * F.sum(second)
+
+    spread = F.sqrt(moment("aa", "sum_a", "sum_a") * moment("bb", "sum_b", "sum_b"))
+    rho = clip(F.try_divide(moment("ab", "sum_a", "sum_b"), spread), -1.0, 1.0)
+    return products.groupBy(*keys, "column_a", "column_b").agg(F.sum("n").alias("n_rows"), rho.alias("rho"))
 
 
 def spearman_matrix(
@@ -78,48 +99,44 @@ def spearman_matrix(
     cols: Sequence[str],
     against: str | None = None,
     keys: Sequence[str] = ZONE,
-    block_days: int = BLOCK_DAYS,
+    long_series: _BlockRanking = EXACT,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Spearman's ``rho`` per series for all pairs of ``cols``, or for one of them ``against`` the others.
 
-    Nulls count as 0 and ties take their average rank. ``rho`` is null where either column is constant.
+    Nulls count as 0 and ties take their average rank. ``rho`` is null where either column is constant. Series with
+    more than ``max_group_rows`` rows are ranked block by block, in the way that ``long_series`` names.
     """
-    blocks = _value_blocks(train, cols, keys, block_days)
-    counts = (
-        blocks.select(*keys, "block", F.posexplode("values").alias("column", "value"))
-        .groupBy(*keys, "block", "column", "value")
-        .agg(F.count("*").alias("n"))
-    )
-    # Rows below minus rows above is the average rank, centred and doubled: a whole number, and 0 for a constant.
-    ranked = with_weight_around(counts, [*keys, "column"], "value", "n").select(
-        *keys, "block", "column", "value", (F.col("weight_below") - F.col("weight_above")).alias("rank")
-    )
-    return _correlate(blocks, ranked, _exact_ranks, list(cols), against, keys)
+    pairs = [(against, name) for name in cols if name != against] if against else combinations(sorted(cols), 2)
+    names_a, names_b = zip(*pairs)
+    a, b = (np.array([cols.index(name) for name in names]) for names in (names_a, names_b))
 
+    def products(rows: pa.Table, ranks: np.ndarray) -> pa.Table:
+        ranks = ranks.astype(float)
+        sums, gram = ranks.sum(axis=0), ranks.T @ ranks
+        ids = {key: pa.repeat(rows[key][0], len(a)) for key in keys} | {"column_a": names_a, "column_b": names_b}
+        totals = {"sum_a": sums[a], "sum_b": sums[b], "aa": gram[a, a], "bb": gram[b, b], "ab": gram[a, b]}
+        return pa.table({**ids, "n": np.full(len(a), len(ranks)), **totals})
 
-def _sketch_ranks(values: np.ndarray, sketches: pa.Table) -> np.ndarray:
-    cuts = _matrix(sketches.sort_by("column")["cuts"])
-    ranks = [np.searchsorted(cut, x, "left") + np.searchsorted(cut, x, "right") - len(cut) for cut, x in zip(cuts, values.T)]
-    return np.column_stack(ranks).astype(float)
+    def of_series(rows: pa.Table) -> pa.Table:
+        return products(rows, np.column_stack([_ranks_among(np.sort(x), x) for x in as_matrix(rows["values"]).T]))
 
+    def of_block(rows: pa.Table, lookup_rows: pa.Table) -> pa.Table:
+        return products(rows, block_ranks(as_matrix(rows["values"]), lookup_rows))
 
-def approx_spearman(
-    train: DataFrame,
-    cols: Sequence[str],
-    against: str | None = None,
-    keys: Sequence[str] = ZONE,
-    block_days: int = BLOCK_DAYS,
-) -> DataFrame:
-    """Like :func:`spearman_matrix`, with ranks read off a quantile sketch, so that no single values are shuffled."""
-    blocks = _value_blocks(train, cols, keys, block_days)
-    shares = F.expr(f"array({', '.join(f'{(i + 0.5) / SKETCH_QUANTILES}d' for i in range(SKETCH_QUANTILES))})")
-    sketches = (
-        blocks.select(*keys, F.posexplode("values").alias("column", "value"))
-        .groupBy(*keys, "column")
-        .agg(F.percentile_approx("value", shares, 4 * SKETCH_QUANTILES).alias("cuts"))
-    )
-    per_block = blocks.select(*keys, "block").distinct().join(sketches, list(keys))
-    return _correlate(blocks, per_block, _sketch_ranks, list(cols), against, keys)
+    values = train.select(*keys, time_block("ts", BLOCK_DAYS).alias("block"), numeric_view(cols).alias("values"))
+    schema = f"{values.select(*keys).schema.toNullable().toDDL()}, {_PRODUCTS}"
+    too_long = materialize(train.groupBy(*keys).count().where(F.col("count") > max_group_rows))
+    if too_long.isEmpty():
+        return _pearson(values.groupBy(*keys).applyInArrow(of_series, schema), keys)
+
+    values = materialize(attach(values, too_long, keys, "left", spread=["block"]))
+    short, blocks, block_ranks = values.where(F.isnull("count")), values.where(F.isnotnull("count")), long_series.ranks
+    lookup = long_series.lookup(blocks, keys)
+    # Renaming gives the lookup's columns identities of their own, which a cogroup of related tables needs.
+    by_block = blocks.groupBy(*keys, "block").cogroup(lookup.toDF(*lookup.columns).groupBy(*keys, "block"))
+    of_short = short.groupBy(*keys).applyInArrow(of_series, schema)
+    return _pearson(of_short.unionByName(by_block.applyInArrow(of_block, schema)), keys)
 
 
 def is_selected(rho: Column | str, threshold: float = SELECTION_THRESHOLD) -> Column:
@@ -129,8 +146,14 @@ def is_selected(rho: Column | str, threshold: float = SELECTION_THRESHOLD) -> Co
 
 def select_features(train: DataFrame, threshold: float = SELECTION_THRESHOLD, keys: Sequence[str] = ZONE) -> DataFrame:
     """Per series and feature, its rank correlation with load and whether it is selected. Categories always are."""
-    correlations = spearman_matrix(train, (TARGET, *NUMERIC_FEATURES), TARGET, keys)
     numeric = F.struct(F.col("column_b").alias("feature"), "rho", is_selected("rho", threshold).alias("selected"))
-    categories = F.array(*(F.struct(F.lit(name).alias("feature"), F.lit(None).cast("double").alias("rho"), F.lit(True).alias("selected")) for name in CATEGORIES))
-    per_series = correlations.groupBy(*keys, "n_rows").agg(F.concat(categories, F.collect_list(numeric)).alias("features"))
-    return per_series.select(*keys, "n_rows", F.inline("features"))
+    categories = F.transform(
+        F.lit(list(CATEGORIES)),
+        lambda name: F.struct(name.alias("feature"), F.expr("double(null) as rho"), F.lit(True).alias("selected")),
+    )
+    return (
+        spearman_matrix(train, (TARGET, *NUMERIC_FEATURES), TARGET, keys)
+        .groupBy(*keys, "n_rows")
+        .agg(F.concat(categories, F.collect_list(numeric)).alias("features"))
+        .select(*keys, "n_rows", F.inline("features"))
+    )

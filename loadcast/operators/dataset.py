@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.numeric import finite_columns
 from loadcast.functions.times import days, midnight, to_wall_clock
+from loadcast.operators.joins import attach, join_large
 from loadcast.operators.market import with_occurrence
-from loadcast.operators.rows import dedupe_first
-from loadcast.operators.skew import attach
+from loadcast.operators.rows import dedupe_first, first_by_id
 from loadcast.operators.spline import interpolate_cubic
 from loadcast.settings import (
     BACKTEST_START,
@@ -20,7 +20,6 @@ from loadcast.settings import (
     MARKET_HISTORY_START,
     MEASURES,
     TARGET,
-    WEATHER_COLUMNS,
     ZONE,
 )
 from loadcast.sources.workspace import materialize
@@ -32,9 +31,12 @@ REPAIRED_COLUMNS = tuple(name for name in MARKET_COLUMNS if name != "load_foreca
 
 
 def observations(dataset: DataFrame, measures: Sequence[str] = MEASURES, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per zone and time, the first in file order, with finite or null measures."""
-    first = dedupe_first(dataset.select("row_id", "zone_id", "ts", *keep, *measures), ["ts", "zone_id"], ["row_id"])
-    return first.drop("row_id").withColumns(finite_columns(measures))
+    """One row per zone and time, the first in file order, with the ``keep`` columns and finite or null measures."""
+    columns = ["zone_id", "ts", *keep, *measures]
+    rows, key = dataset.select(*dict.fromkeys(["row_id", *columns])), ["ts", "zone_id"]
+    narrow = len(measures) <= len(MARKET_COLUMNS)
+    first = first_by_id(rows, key, "row_id") if narrow else dedupe_first(rows, key, ["row_id"])
+    return first.select(*columns).withColumns(finite_columns(measures))
 
 
 def first_unknown_time(target: str = TARGET) -> Column:
@@ -68,7 +70,9 @@ def in_horizon(horizon_days: int = HORIZON_DAYS, include_origin: bool = False) -
     return started & (F.col("ts") < F.col("origin") + days(horizon_days))
 
 
-def holdout_rows(df: DataFrame, origins: DataFrame, holdout_days: int = HOLDOUT_DAYS, keys: Sequence[str] = ZONE) -> DataFrame:
+def holdout_rows(
+    df: DataFrame, origins: DataFrame, holdout_days: int = HOLDOUT_DAYS, keys: Sequence[str] = ZONE
+) -> DataFrame:
     """The rows on which each series' models are compared."""
     return attach(df, origins, keys).where(in_holdout(holdout_days))
 
@@ -84,7 +88,9 @@ def horizon_rows(
     return attach(df, origins, keys).where(in_horizon(horizon_days, include_origin))
 
 
-def holdout_split(holdout_days: int = HOLDOUT_DAYS, horizon_days: int = HORIZON_DAYS, include_origin: bool = False) -> Column:
+def holdout_split(
+    holdout_days: int = HOLDOUT_DAYS, horizon_days: int = HORIZON_DAYS, include_origin: bool = False
+) -> Column:
     """The part a row plays given its ``origin``: train, then holdout, then horizon; all else is unused."""
     return (
         F.when(F.col("ts") < F.col("origin") - days(holdout_days), TRAIN)
@@ -94,12 +100,16 @@ def holdout_split(holdout_days: int = HOLDOUT_DAYS, horizon_days: int = HORIZON_
     )
 
 
-def split_holdout(df: DataFrame, origins: DataFrame, split: Column | None = None, keys: Sequence[str] = ZONE) -> DataFrame:
+def split_holdout(
+    df: DataFrame, origins: DataFrame, split: Column | None = None, keys: Sequence[str] = ZONE
+) -> DataFrame:
     """Add each series' ``origin`` and each row's ``split``, by default the standard :func:`holdout_split`."""
     return attach(df, origins, keys, "left").withColumn("split", holdout_split() if split is None else split)
 
 
-def split_backtest(df: DataFrame, origins: DataFrame, cutoff: date = BACKTEST_START, keys: Sequence[str] = ZONE) -> DataFrame:
+def split_backtest(
+    df: DataFrame, origins: DataFrame, cutoff: date = BACKTEST_START, keys: Sequence[str] = ZONE
+) -> DataFrame:
     """Add ``split``: train before a fixed date and test from it up to the origin. Other rows are dropped."""
     split = F.when(F.col("ts") < midnight(cutoff), TRAIN).when(F.col("ts") < F.col("origin"), TEST)
     return attach(df, origins, keys, "left").withColumn("split", split).where(F.isnotnull("split"))
@@ -126,21 +136,21 @@ def join_weather(market: DataFrame, weather: DataFrame) -> DataFrame:
     """
     local = with_occurrence(market.withColumn("local_ts", to_wall_clock("ts")), "local_ts")
     on_clock = local.drop("ts").withColumnRenamed("local_ts", "ts")
-    return weather.join(on_clock, ["zone_id", "ts"], "left").fillna({"occurrence": 1})
+    return join_large(weather, on_clock, ["ts", "zone_id"], "left").fillna({"occurrence": 1})
 
 
 def modelling_table(market: DataFrame, weather: DataFrame) -> DataFrame:
     """The joined and repaired table. The repair moves only the market columns; the 72 weather columns join last."""
     narrow = materialize(join_weather(market, weather.select("zone_id", "ts")))
     repaired = repair_history(narrow, order=("ts", "occurrence"))
-    return weather.join(repaired, ["zone_id", "ts"]).select("zone_id", "ts", "occurrence", *MARKET_COLUMNS, *WEATHER_COLUMNS)
+    return join_large(weather, repaired, ["ts", "zone_id"]).select("zone_id", "ts", "occurrence", *MEASURES)
 
 
 def from_first_load(table: DataFrame) -> DataFrame:
-    """The :func:`observations` of a freshly built :func:`modelling_table`.
+    """A freshly built :func:`modelling_table` as the forecast job takes it, without the repeated autumn hour.
 
     Weather may start before load does. Those rows are cut, or the first of them would be taken for the origin.
     """
-    rows = table.where("occurrence = 1").drop("occurrence").withColumns(finite_columns(MEASURES))
+    rows = table.where("occurrence = 1").withColumnRenamed("occurrence", "row_id")
     starts = rows.where(F.isnotnull(TARGET)).groupBy(*ZONE).agg(F.min("ts").alias("first_load"))
     return attach(rows, starts, ZONE).where("ts >= first_load").drop("first_load")

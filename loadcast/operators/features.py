@@ -6,13 +6,21 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.functions.numeric import row_median
+from loadcast.functions.numeric import finite_columns, row_median
 from loadcast.functions.weather import COOLING_BASE, HEATING_BASE, ZERO_CELSIUS_K, cooling_degrees, heating_degrees
-from loadcast.operators.calendars import calendar_features, holiday_lag, with_holiday_codes
-from loadcast.operators.dataset import HORIZON, UNUSED
-from loadcast.operators.skew import attach
-from loadcast.operators.timeseries import filter_history, time_lags
+from loadcast.operators.calendars import (
+    adjacent_holidays,
+    bridge_days,
+    calendar_features,
+    holiday_flag,
+    holiday_lag,
+    holiday_overrides,
+)
+from loadcast.operators.dataset import HORIZON, UNUSED, forecast_origin, observations, split_holdout
+from loadcast.operators.joins import attach, join_large
+from loadcast.operators.timeseries import LAG_DAYS, filter_history, lag_columns
 from loadcast.settings import MEASURES, SLOTS, TARGET, TRAINING_START, UNREPRESENTATIVE_SLOT, WEATHER_COLUMNS, ZONE
+from loadcast.sources.workspace import materialize
 
 _SITE_TEMPERATURES = {str(slot): f"temp_k_{slot}" for slot in SLOTS if slot != UNREPRESENTATIVE_SLOT}
 _TEMPERATURES = {**_SITE_TEMPERATURES, "median": "temp_median"}
@@ -27,8 +35,6 @@ CATEGORIES = {"hour": 24, "weekday": 7, "month": 12, "is_august": 2, "holiday":
 NUMERIC_FEATURES = (*WEATHER_COLUMNS, *LAGS, "temp_median", *HDD_COLUMNS, *CDD_COLUMNS)
 FEATURES = (*CATEGORIES, *NUMERIC_FEATURES)
 
-_LONGEST_LAG = timedelta(days=365)
-
 
 def degree_days(
     df: DataFrame,
@@ -45,21 +51,34 @@ def degree_days(
     )
 
 
-def lag_features(observations: DataFrame, holidays: DataFrame, start: date) -> DataFrame:
-    """The rows from ``start`` on with holiday codes and load lags. Older rows only feed lags and bridge days."""
-    history = filter_history(observations, start - _LONGEST_LAG)
-    return filter_history(holiday_lag(time_lags(with_holiday_codes(history, holidays))), start)
+def lag_features(load: DataFrame, holidays: DataFrame, start: date) -> DataFrame:
+    """The observations from ``start`` on with holiday codes and load lags. Older rows only feed lags and bridges."""
+    history = holiday_flag(filter_history(load, start - timedelta(days=max(LAG_DAYS))), holidays)
+    looked_up = history.withColumns(adjacent_holidays() | lag_columns())
+    return holiday_lag(holiday_overrides(bridge_days(filter_history(looked_up, start))))
+
 
+def build_features(dataset: DataFrame, holidays: DataFrame, start: date = TRAINING_START) -> DataFrame:
+    """The feature table from ``start`` on: the first row of each zone and time, one named column per feature.
 
-def build_features(observations: DataFrame, holidays: DataFrame, start: date = TRAINING_START) -> DataFrame:
-    """The feature table from ``start`` on, one named column each."""
-    lagged = lag_features(observations, holidays, start)
-    with_median = calendar_features(lagged).withColumn("temp_median", row_median(list(_SITE_TEMPERATURES.values())))
+    Repeats and lags are worked out on load alone. The other measures are shuffled once, to meet the result.
+    """
+    row = ["row_id", "ts", "zone_id"]
+    lagged = lag_features(observations(dataset, [TARGET], keep=["row_id"]), holidays, start)
+    rows = join_large(filter_history(dataset, start), lagged.select(*row, "holiday", *LAGS), row)
+    cleaned = calendar_features(rows.withColumns(finite_columns(MEASURES)))
+    with_median = cleaned.withColumn("temp_median", row_median(list(_SITE_TEMPERATURES.values())))
     return degree_days(with_median, _TEMPERATURES).select(
         "zone_id", "ts", *CALENDAR_COLUMNS, *LAGS, "temp_median", *HDD_COLUMNS, *CDD_COLUMNS, *MEASURES
     )
 
 
+def split_features(dataset: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The feature rows for training, holdout and horizon, with their zone's ``origin`` and their ``split``."""
+    origins = forecast_origin(observations(dataset, [TARGET]))
+    return split_holdout(build_features(dataset, holidays), origins).where(F.col("split") != UNUSED)
+
+
 def numeric_view(cols: Sequence[str], fill: float = 0.0) -> Column:
     """Some numeric columns as one array, nulls filled. An array keeps plans small however many columns there are."""
     return F.expr(f"array({', '.join(f'coalesce(`{name}`, double({fill!r}))' for name in cols)})")
@@ -84,17 +103,20 @@ def column_moments(df: DataFrame, values: Column, keys: Sequence[str] = ZONE) ->
 
 
 def zscore(train: DataFrame, cols: Sequence[str], keys: Sequence[str] = ZONE) -> DataFrame:
-    """Standardise columns within each series, nulls counting as 0. A constant column becomes null."""
-    scores = {
-        name: F.expr(f"try_divide(coalesce(`{name}`, 0) - means[{at}], deviations[{at}])") for at, name in enumerate(cols)
-    }
-    return attach(train, column_moments(train, numeric_view(cols), keys), keys).withColumns(scores).select(*train.columns)
+    """Keys, time and the array ``scores``: ``cols`` standardised within each series, nulls counting as 0.
+
+    A column that is constant in a series has null scores.
+    """
+    rows = materialize(train.select(*keys, "ts", numeric_view(cols).alias("values")))
+    scores = F.transform("values", lambda value, at: F.try_divide(value - F.col("means")[at], F.col("deviations")[at]))
+    return attach(rows, column_moments(rows, F.col("values"), keys), keys).select(*keys, "ts", scores.alias("scores"))
 
 
 def feature_matrix(features: DataFrame, selection: DataFrame) -> DataFrame:
     """Each used row's ``label`` and, in name order, the coded values of the features selected for its zone."""
     names = sorted(FEATURES)
-    masks = selection.groupBy(*ZONE).agg(F.sort_array(F.collect_list(F.struct("feature", "selected")))["selected"].alias("mask"))
+    by_name = F.sort_array(F.collect_list(F.struct("feature", "selected")))
+    masks = selection.groupBy(*ZONE).agg(by_name["selected"].alias("mask"))
     return attach(features.where(F.col("split") != UNUSED), masks, ZONE).select(
         "zone_id",
         "ts",

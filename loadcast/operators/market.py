@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.numeric import finite, finite_columns
 from loadcast.functions.times import to_wall_clock, utc_hour_start
+from loadcast.operators.joins import join_large
 from loadcast.operators.ordered import with_neighbours
 from loadcast.operators.rows import dedupe_first
 from loadcast.operators.timeseries import BLOCK_DAYS
@@ -44,6 +45,8 @@ SHOWN_WITH = {
 }
 
 ZONE_TIME = ("zone_id", "ts")
+# Sorts settle most comparisons on their first column, so keys start with the one that varies most.
+_SORT_KEY = ("ts", "zone_id")
 
 _MICROS_PER_MINUTE = 60_000_000
 _MICROS_PER_DAY = 1440 * _MICROS_PER_MINUTE
@@ -94,9 +97,19 @@ def current_values(messages: DataFrame) -> DataFrame:
     return dedupe_first(messages, ["ts", "zone_id", "series"], _newest_first())
 
 
+def value_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each of the :func:`current_values` ``after`` a merge, with its ``old_mw`` and the merge's ``outcome`` for it."""
+    key = ["ts", "zone_id", "series"]
+    old = before.select(*key, F.col("mw").alias("old_mw"), F.lit(True).alias("was_stored"))
+    outcome = F.when(F.isnull("was_stored"), "inserted").when(F.equal_null("mw", "old_mw"), "unchanged")
+    return join_large(after, old, key, "left").select(
+        "zone_id", "series", "ts", "mw", "fetched_at", "old_mw", outcome.otherwise("updated").alias("outcome")
+    )
+
+
 def scan_market_series(feed: DataFrame, series: str) -> DataFrame:
     """One extract: the current value of a series per zone and time, in a column of its name."""
-    newest = dedupe_first(series_messages(feed, [series]), ["ts", "zone_id"], _newest_first())
+    newest = dedupe_first(series_messages(feed, [series]), _SORT_KEY, _newest_first())
     return newest.select(*ZONE_TIME, F.col("mw").alias(series))
 
 
@@ -128,17 +141,17 @@ def market_rows(messages: DataFrame) -> DataFrame:
 
 def join_actuals(load: DataFrame, wind: DataFrame, solar: DataFrame) -> DataFrame:
     """Separate extracts side by side: wind where there is load, and solar where there is both."""
-    return load.join(wind.join(solar, list(ZONE_TIME), "left"), list(ZONE_TIME), "left")
+    return join_large(load, join_large(wind, solar, _SORT_KEY, "left"), _SORT_KEY, "left")
 
 
 def join_forecasts(load_forecast: DataFrame, *renewables: DataFrame) -> DataFrame:
     """Separate forecast extracts side by side, at the times of the load forecast."""
-    return reduce(lambda joined, extract: joined.join(extract, list(ZONE_TIME), "left"), renewables, load_forecast)
+    return reduce(lambda joined, extract: join_large(joined, extract, _SORT_KEY, "left"), renewables, load_forecast)
 
 
 def join_market(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The market table from separate extracts; future rows have forecasts and no actuals."""
-    joined = actuals.join(forecasts, list(ZONE_TIME), "full")
+    joined = join_large(actuals, forecasts, _SORT_KEY, "full")
     return joined.select(*ZONE_TIME, *MARKET_COLUMNS).withColumns(finite_columns(MARKET_COLUMNS))
 
 
@@ -147,27 +160,28 @@ def with_occurrence(rows: DataFrame, local: str) -> DataFrame:
     return rows.withColumn("occurrence", F.row_number().over(Window.partitionBy("zone_id", local).orderBy("ts")))
 
 
-def wall_clock_messages(feed: DataFrame) -> DataFrame:
-    """The actual load messages with ``ts`` on the wall clock and their ``instant`` beside it."""
-    load = series_messages(feed, [TARGET]).drop("series").withColumnsRenamed({"ts": "instant", "mw": TARGET})
-    return load.withColumn("ts", to_wall_clock("instant"))
+def wall_clock_messages(feed: DataFrame, series: str = TARGET) -> DataFrame:
+    """One series' messages with ``ts`` on the wall clock and their ``instant`` beside it."""
+    messages = series_messages(feed, [series]).drop("series").withColumnsRenamed({"ts": "instant", "mw": series})
+    return messages.withColumn("ts", to_wall_clock("instant"))
 
 
 def current_wall_clock_load(messages: DataFrame) -> DataFrame:
     """Of :func:`wall_clock_messages`, the last word on the earliest instant of each zone and clock time."""
-    return dedupe_first(messages, ["ts", "zone_id"], ["instant", *_newest_first()])
+    return dedupe_first(messages, _SORT_KEY, ["instant", *_newest_first()])
 
 
-def wall_clock_load(feed: DataFrame) -> DataFrame:
-    """Each zone's actual load, once per wall-clock ``ts``."""
-    return current_wall_clock_load(wall_clock_messages(feed)).select(*ZONE_TIME, TARGET)
+def wall_clock_load(feed: DataFrame, series: str = TARGET) -> DataFrame:
+    """Each zone's actual load, or another series, once per wall-clock ``ts``."""
+    return current_wall_clock_load(wall_clock_messages(feed, series)).select(*ZONE_TIME, series)
 
 
 def load_gaps(load: DataFrame, longer_than_minutes: int = 60) -> DataFrame:
     """Pairs of consecutive known loads that lie further apart than any reporting interval."""
     known = load.where(F.isnotnull(TARGET))
     block = F.floor(F.unix_micros("ts") / (BLOCK_DAYS * _MICROS_PER_DAY))
-    paired = with_neighbours(known, ZONE, "ts", block, before={"last_before": F.col("ts"), "load_before": F.col(TARGET)})
+    before = {"last_before": F.col("ts"), "load_before": F.col(TARGET)}
+    paired = with_neighbours(known, ZONE, "ts", block, before)
     apart = F.unix_micros("ts") - F.unix_micros("last_before")
     return paired.where(apart > longer_than_minutes * _MICROS_PER_MINUTE).select(
         "zone_id",

@@ -9,32 +9,38 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadcast.functions.numeric import magnitude_band
+from loadcast.operators.joins import attach, join_large
 from loadcast.sources.workspace import materialize
 
+# The most rows of one group that a task may hold at once: a little over four years of quarter-hours.
+MAX_GROUP_ROWS = 150_000
+
 
 def _earlier(keys: Sequence[str], order: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 by ``order``, which must leave no ties.
+def _in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows sorted into ranges ``_block``, with an ``_id`` that counts up within each.
 
-    Blocks are sampled ranges of the data, so they stay even whatever repeats. They are checkpointed because a second
-    sample would cut them elsewhere.
+    The ranges come from a sample of the data, so they stay even however the values cluster. They are checkpointed
+    because a second sample would cut them elsewhere.
     """
-    ranges = materialize(
-        df.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    rows_before = F.coalesce(F.sum("_rows").over(_earlier(keys, "_block")), F.lit(0))
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumns({"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+
+
+def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1 by ``order``, which must leave no ties."""
+    ranges = _in_ranges(df, [*keys, *order])
+    rows_before = F.zeroifnull(F.sum("_rows").over(_earlier(keys, "_block")))
     shifts = (
         ranges.groupBy(*keys, "_block")
         .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
         .select(*keys, "_block", (rows_before - F.col("_first_id") + 1).alias("_shift"))
     )
-    return ranges.join(shifts, [*keys, "_block"]).select(*df.columns, (F.col("_id") + F.col("_shift")).alias(name))
+    shifted = attach(ranges, shifts, [*keys, "_block"], spread=["_id"])
+    return shifted.select(*df.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
 def with_neighbours(
@@ -60,7 +66,8 @@ def with_neighbours(
 
     blocks = df.withColumn("_block", block)
     from_other_blocks = blocks.groupBy(*block_keys).agg(*edges).select(*block_keys, *carried)
-    return blocks.join(from_other_blocks, block_keys).withColumns(nearest).drop("_block")
+    # The join brings each block's rows together, so the windows need no shuffle of their own.
+    return join_large(blocks, from_other_blocks, block_keys).withColumns(nearest).drop("_block")
 
 
 def with_weight_around(df: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -68,8 +75,8 @@ def with_weight_around(df: DataFrame, keys: Sequence[str], value: str, weight: s
 
     Add up the weights of equal values first, so that a frequent value is one row. Values must not be null.
     """
-    block_keys = [*keys, "_band"]
-    bands = df.withColumn("_band", magnitude_band(value))
+    block_keys = [*keys, "_block"]
+    ranges = _in_ranges(df, [*keys, value])
 
     def total_below(partition: Sequence[str], order: str) -> Column:
         ordered = Window.partitionBy(*partition).orderBy(order)
@@ -80,19 +87,21 @@ def with_weight_around(df: DataFrame, keys: Sequence[str], value: str, weight: s
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return F.sum(weight).over(whole) - F.sum(weight).over(ordered)
 
-    other_bands = (
-        bands.groupBy(*block_keys)
+    other_blocks = (
+        ranges.groupBy(*block_keys)
         .agg(F.sum(weight).alias(weight))
-        .select(*block_keys, total_below(keys, "_band").alias("_below"), total_above(keys, "_band").alias("_above"))
+        .select(*block_keys, total_below(keys, "_block").alias("_below"), total_above(keys, "_block").alias("_above"))
     )
-    return bands.join(other_bands, block_keys).select(
+    return join_large(ranges, other_blocks, block_keys).select(
         *df.columns,
         (F.col("_below") + total_below(block_keys, value)).alias("weight_below"),
         (F.col("_above") + total_above(block_keys, value)).alias("weight_above"),
     )
 
 
-def weighted_median(df: DataFrame, keys: Sequence[str], value: Column, name: str, weight: Column | None = None) -> DataFrame:
+def weighted_median(
+    df: DataFrame, keys: Sequence[str], value: Column, name: str, weight: Column | None = None
+) -> DataFrame:
     """The exact median of ``value`` per group, without gathering a group's values in one place.
 
     Where the weight splits evenly between two values, the result is their mean.
@@ -106,4 +115,23 @@ def weighted_median(df: DataFrame, keys: Sequence[str], value: Column, name: str
     excess = F.greatest(F.abs(F.col("weight_below") - F.col("weight_above")) - F.col("_weight"), F.lit(0))
     lowest = F.min_by("_value", F.struct(excess, F.col("_value")))
     highest = F.min_by("_value", F.struct(excess, -F.col("_value")))
-    return with_weight_around(totals, keys, "_value", "_weight").groupBy(*keys).agg(((lowest + highest) / 2).alias(name))
+    weighed = with_weight_around(totals, keys, "_value", "_weight")
+    return weighed.groupBy(*keys).agg(((lowest + highest) / 2).alias(name))
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Count the rows of the most frequent key."""
+    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
+def median_by(df: DataFrame, keys: Sequence[str], value: str, *others: Column, group_rows: int) -> DataFrame:
+    """Per group with known values: any ``others`` aggregates over those rows, and their exact ``median``.
+
+    ``group_rows`` is an upper bound on a group's size, as from :func:`largest_group`. Spark's own median keeps a whole
+    group in memory, so larger groups go through :func:`weighted_median`.
+    """
+    groups = df.where(F.isnotnull(value)).groupBy(*keys)
+    if group_rows <= MAX_GROUP_ROWS:
+        return groups.agg(*others, F.median(value).alias("median"))
+    medians = weighted_median(df, keys, F.col(value), "median")
+    return join_large(groups.agg(*others), medians, keys) if others else medians

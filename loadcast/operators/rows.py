@@ -20,6 +20,11 @@ def dedupe_first(df: DataFrame, on: Sequence[str], order: Sequence[Column | str]
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def first_by_id(df: DataFrame, on: Sequence[str], id_column: str) -> DataFrame:
+    """The row with the lowest id for each key. For a few numeric columns this beats :func:`dedupe_first`'s sorts."""
+    return df.groupBy(*on).agg(*(F.min_by(name, id_column).alias(name) for name in df.columns if name not in on))
+
+
 def distinct_rows(df: DataFrame, cols: Sequence[Column | str] | None = None) -> DataFrame:
     """Each row, or each combination of ``cols``, once."""
     return (df.select(*cols) if cols else df).distinct()

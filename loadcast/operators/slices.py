@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.times import date_of, time_block
 from loadcast.operators.grid import CELL, CELL_AND_STEP, is_requested_step
+from loadcast.operators.joins import attach
 from loadcast.operators.rows import distinct_rows
-from loadcast.operators.skew import attach
 from loadcast.settings import MAX_LEAD_HOURS, MIN_LEAD_HOURS, SITE, WEATHER_HISTORY_START
 
 WINDOW_DAYS = 3
@@ -40,7 +40,8 @@ def date_windows(ranges: DataFrame, start: Column, end: Column, step_days: int =
 
     Neighbouring windows share a day, the last is the end date alone, and a start after the end gives none.
     """
-    first_days = F.array_union(F.sequence(F.unix_date(start), F.unix_date(end), F.lit(step_days)), F.array(F.unix_date(end)))
+    steps = F.sequence(F.unix_date(start), F.unix_date(end), F.lit(step_days))
+    first_days = F.array_union(steps, F.array(F.unix_date(end)))
     return (
         ranges.withColumn("first_day", F.explode(F.when(start <= end, first_days)))
         .withColumn("first_day", F.date_from_unix_date("first_day"))

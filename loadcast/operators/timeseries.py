@@ -7,14 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.times import day_number, days, midnight, step_number, step_start, time_block, time_of_day
+from loadcast.operators.joins import attach, join_large
 from loadcast.operators.ordered import with_neighbours, with_position
-from loadcast.operators.skew import attach
 from loadcast.settings import STEP_MINUTES, TARGET, ZONE
+from loadcast.sources.workspace import materialize
 
 # The rows, grid steps or days in one block of a series.
 BLOCK_ROWS = 8192
 BLOCK_DAYS = 91
 
+LAG_DAYS = (3, 7, 364, 365)
+
 
 def filter_history(df: DataFrame, start: date) -> DataFrame:
     """The rows from a date on."""
@@ -24,17 +27,23 @@ def filter_history(df: DataFrame, start: date) -> DataFrame:
 def same_time_on_day(value: Column | str, offset_days: int, keys: Sequence[str] = ZONE) -> Column:
     """A value from the series' row at the same clock time on another day; null if there is no such row.
 
-    The window holds one clock time of one series, so at most one row per day, and all offsets share one shuffle.
+    The window holds one clock time of one series, so at most one row per day. Offsets that are added in one step
+    share one shuffle.
     """
     by_day = Window.partitionBy(*keys, time_of_day("ts")).orderBy(day_number("ts"))
     return F.max(value).over(by_day.rangeBetween(offset_days, offset_days))
 
 
+def lag_columns(col: str = TARGET, lag_days: Iterable[int] = LAG_DAYS, keys: Sequence[str] = ZONE) -> dict[str, Column]:
+    """``lag_<n>``: the value exactly ``n`` wall-clock days earlier, never that of a neighbouring row."""
+    return {f"lag_{n}": same_time_on_day(col, -n, keys) for n in lag_days}
+
+
 def time_lags(
-    df: DataFrame, col: str = TARGET, lag_days: Iterable[int] = (3, 7, 364, 365), keys: Sequence[str] = ZONE
+    df: DataFrame, col: str = TARGET, lag_days: Iterable[int] = LAG_DAYS, keys: Sequence[str] = ZONE
 ) -> DataFrame:
-    """Add ``lag_<n>``: the value exactly ``n`` wall-clock days earlier, never that of a neighbouring row."""
-    return df.withColumns({f"lag_{n}": same_time_on_day(col, -n, keys) for n in lag_days})
+    """Add the :func:`lag_columns`."""
+    return df.withColumns(lag_columns(col, lag_days, keys))
 
 
 def grid_rows(df: DataFrame, cols: Sequence[str], keys: Sequence[str], minutes: int = STEP_MINUTES) -> DataFrame:
@@ -54,7 +63,9 @@ def grid_blocks(df: DataFrame, keys: Sequence[str], minutes: int, block_rows: in
     )
 
 
-def forward_fill(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ZONE, block: Column | None = None) -> DataFrame:
+def forward_fill(
+    df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ZONE, block: Column | None = None
+) -> DataFrame:
     """Replace each null by the latest earlier value of its column, however old."""
     block = time_block("ts", BLOCK_DAYS) if block is None else block
     earlier = {f"_earlier_{name}": F.col(name) for name in cols}
@@ -75,6 +86,7 @@ def resample_grid(
     New rows have ``observed`` false and are null, or with ``fill`` carry the last known values. They are generated
     after the last shuffle, each from the given row or block start before it.
     """
+    df = materialize(df.select(*keys, "ts", *cols))
     block = F.floor(F.col("_x") / block_rows)
     known = grid_rows(df, cols, keys, minutes).withColumn("observed", F.lit(True))
     starts = grid_blocks(df, keys, minutes, block_rows).select(*keys, F.col("_first").alias("_x"), "_last")
@@ -126,7 +138,7 @@ def rolling_stat(df: DataFrame, col: str = TARGET, window_days: int = 365, keys:
     whole_days = (
         df.groupBy(*keys, day_number("ts").alias("_day"))
         .agg(F.count(col).alias("_count"), F.sum(col).alias("_sum"))
-        .withColumns({total: F.sum(total).over(between) if window_days > 1 else F.lit(0) for total in ("_count", "_sum")})
+        .withColumns({name: F.sum(name).over(between) if window_days > 1 else F.lit(0) for name in ("_count", "_sum")})
     )
     so_far = Window.partitionBy(*day_keys).orderBy("ts")
     # At equal times the real row sorts first, so the value that expires at that very moment is left out.
@@ -136,10 +148,9 @@ def rolling_stat(df: DataFrame, col: str = TARGET, window_days: int = 365, keys:
         parts = aggregate("_expiring").over(later), F.col(of_whole_days), aggregate(col).over(so_far)
         return sum(F.coalesce(part, F.lit(0)) for part in parts)
 
+    both = df.unionByName(expiring, allowMissingColumns=True).withColumn("_day", day_number("ts"))
     return (
-        df.unionByName(expiring, allowMissingColumns=True)
-        .withColumn("_day", day_number("ts"))
-        .join(whole_days, day_keys)
+        join_large(both, whole_days, day_keys)
         .withColumns({"n_known": total(F.count, "_count"), "_total": total(F.sum, "_sum")})
         .where(F.isnull("_expiring"))
         .select(
@@ -152,9 +163,14 @@ def rolling_stat(df: DataFrame, col: str = TARGET, window_days: int = 365, keys:
 
 
 def level_rescale(
-    df: DataFrame, origins: DataFrame, col: str = TARGET, window_days: int = 365, keys: Sequence[str] = ZONE
+    df: DataFrame,
+    origins: DataFrame,
+    col: str = TARGET,
+    name: str = "rescaled",
+    window_days: int = 365,
+    keys: Sequence[str] = ZONE,
 ) -> DataFrame:
-    """Add ``rescaled``: the value times its ``rolling_sum`` over ``anchor_sum``, that of the last row before origin."""
+    """Add ``name``: the value times its ``rolling_sum`` over ``anchor_sum``, that of the last row before origin."""
     before_origin = attach(df, origins, keys).where("ts < origin")
     anchors = before_origin.groupBy(*keys).agg(F.max("ts").alias("_anchor"))
     anchor_sums = (
@@ -164,5 +180,5 @@ def level_rescale(
         .agg(F.sum(col).alias("anchor_sum"))
     )
     return attach(rolling_stat(df, col, window_days, keys), anchor_sums, keys, "left").withColumn(
-        "rescaled", F.col(col) * F.try_divide("rolling_sum", "anchor_sum")
+        name, F.col(col) * F.try_divide("rolling_sum", "anchor_sum")
     )

@@ -10,10 +10,11 @@ from loadcast.operators.accuracy import METHODS
 from loadcast.operators.calendars import calendar_features
 from loadcast.operators.dataset import TEST, forecast_origin, holdout_rows, split_backtest
 from loadcast.operators.features import LAGS, lag_features
+from loadcast.operators.joins import join_large
 from loadcast.operators.market import wall_clock_load
 from loadcast.operators.rows import dedupe_first, drop_non_finite
 from loadcast.operators.timeseries import time_lags
-from loadcast.plans.inputs import read_observations
+from loadcast.plans.inputs import read_explained, read_observations
 from loadcast.settings import BACKTEST_START, BASELINES, CANDIDATES, MODELS, TARGET, ZONE
 from loadcast.sources.landed import read_landed
 
@@ -29,7 +30,8 @@ def _comparable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blended_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models, baselines, blends and the truth in long form, for charts that compare them."""
-    long = accuracy.unpivot_models(_comparable(spark, data_dir), ["row_id", "zone_id", "ts"], [*METHODS, TRUTH], "series", "mw")
+    logged = _comparable(spark, data_dir)
+    long = accuracy.unpivot_models(logged, ["row_id", "zone_id", "ts"], [*METHODS, TRUTH], "series", "mw")
     return long.select("row_id", "series", "zone_id", "ts", "mw")
 
 
@@ -40,7 +42,8 @@ def wape_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wape_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each method's error by month, against the month's load and as its contribution to the zone's error."""
-    months = accuracy.wape(calendar_features(_comparable(spark, data_dir)), TRUTH, METHODS, ["zone_id", "year", "month"])
+    logged = calendar_features(_comparable(spark, data_dir))
+    months = accuracy.wape(logged, TRUTH, METHODS, ["zone_id", "year", "month"])
     return accuracy.period_total(months, "total", ["zone_id", "method"], "zone_total").select(
         "zone_id",
         "year",
@@ -128,3 +131,13 @@ def published_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
         .groupBy("zone_id", days_ahead("ts", "origin").alias("lead_day"))
         .agg(*accuracy.pair_scores("forecast", TARGET))
     )
+
+
+def forecast_vs_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each published forecast value beside the grid operator's: the one check there is before the load is known."""
+    operator = wall_clock_load(read_landed(spark, data_dir, "market_feed"), "load_forecast")
+    return (
+        join_large(read_explained(spark, data_dir), operator, ["ts", "zone_id"], "left")
+        .select("zone_id", "ts", "origin", "forecast", "load_forecast")
+        .withColumn("difference_mw", F.col("forecast") - F.col("load_forecast"))
+    )

@@ -1,11 +1,12 @@
 """The accuracy reports in DuckDB SQL."""
 
-from loadcast.plans.common_sql import CLOCK_LOAD, OBSERVATIONS, SPLIT_OBSERVATIONS, each
+from loadcast.plans.common_sql import CLOCK_LOAD, CURRENT_ISSUE, MARKET_VALUES, OBSERVATIONS, SPLIT_OBSERVATIONS
 from loadcast.plans.features_sql import SPLIT_FEATURES
 
 COMPARABLE_PREDICTIONS = f"""(
     SELECT * FROM model_predictions
-    WHERE {each("isfinite({0})", ["y_true", "median_gbt", "squared_gbt", "forest", "load_forecast", "lag_364"], " AND ")}
+    WHERE isfinite(y_true) AND isfinite(median_gbt) AND isfinite(squared_gbt) AND isfinite(forest)
+        AND isfinite(load_forecast) AND isfinite(lag_364)
 )"""
 
 METHOD_PREDICTIONS = f"""(
@@ -71,3 +72,10 @@ SELECT zone_id, ceil((epoch_us(ts) - epoch_us(origin)) / 86400000000)::INT AS le
 FROM (SELECT zone_id, origin, ts, first(forecast ORDER BY row_id) AS mw FROM explained_forecasts GROUP BY ALL)
 JOIN {CLOCK_LOAD} USING (zone_id, ts)
 WHERE isfinite(mw) AND actual_load IS NOT NULL GROUP BY ALL"""
+
+FORECAST_VS_OPERATOR = f"""
+SELECT zone_id, ts, origin, forecast, load_forecast, forecast - load_forecast AS difference_mw
+FROM {CURRENT_ISSUE} LEFT JOIN (
+    SELECT zone_id, timezone('Europe/Rome', instant) AS ts, first(mw ORDER BY instant) AS load_forecast
+    FROM (SELECT zone_id, ts AS instant, mw FROM {MARKET_VALUES} WHERE series = 'load_forecast') GROUP BY ALL
+) USING (zone_id, ts)"""

@@ -19,7 +19,8 @@ def finite(names: Iterable[str]) -> str:
 def strict_time(text: str) -> str:
     """The time in a text that is exactly a date, or a date and a time to the second."""
     pattern = r"\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} >= '0001' THEN try_cast({text} AS TIMESTAMP) END"
+    well_formed = f"regexp_full_match({text}, '{pattern}') AND {text} >= '0001'"
+    return f"CASE WHEN {well_formed} THEN try_cast({text} AS TIMESTAMP) END"
 
 
 VARIABLES = ", ".join(RAW_VARIABLES)

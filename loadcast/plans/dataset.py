@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.numeric import finite_columns, null_count
 from loadcast.operators import dataset, timeseries
+from loadcast.operators.joins import attach
 from loadcast.operators.ordered import with_position
-from loadcast.operators.skew import attach
 from loadcast.plans.inputs import read_observations, read_origins, read_splits
 from loadcast.settings import (
     MARKET_COLUMNS,
@@ -19,14 +19,16 @@ from loadcast.settings import (
 )
 from loadcast.sources.landed import read_landed
 from loadcast.sources.stored import write_table
+from loadcast.sources.workspace import materialize
 
 
 def dataset_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every row as CSV, numbered and ordered within its zone, and return what is read back."""
-    rows = read_landed(spark, data_dir, "load_dataset").withColumns(finite_columns(MEASURES))
-    numbered = with_position(rows, ZONE, ["ts", "row_id"], "seq").select("row_id", "zone_id", "ts", "seq", *MEASURES)
-    exported = write_table(numbered.sortWithinPartitions("zone_id", "seq"), output_dir, "dataset_export", "csv")
-    return exported.select("row_id", "zone_id", "ts", "seq", *MARKET_COLUMNS, F.array(*WEATHER_COLUMNS).alias("weather"))
+    ids = ["row_id", "zone_id", "ts", "seq"]
+    numbered = with_position(read_landed(spark, data_dir, "load_dataset"), ZONE, ["ts", "row_id"], "seq")
+    rows = numbered.sortWithinPartitions("zone_id", "seq").select(*ids, *MEASURES).withColumns(finite_columns(MEASURES))
+    exported = write_table(rows, output_dir, "dataset_export", "csv")
+    return exported.select(*ids, *MARKET_COLUMNS, F.array(*WEATHER_COLUMNS).alias("weather"))
 
 
 def _with_hole_count(rows: DataFrame) -> DataFrame:
@@ -86,6 +88,6 @@ def rolling_year_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load rescaled by its trailing yearly level, relative to the level at the forecast origin."""
-    load = _load_history(spark, data_dir)
-    rescaled = timeseries.level_rescale(load, dataset.forecast_origin(load))
-    return rescaled.select("zone_id", "ts", TARGET, "rolling_sum", "anchor_sum", F.col("rescaled").alias("rescaled_load"))
+    load = materialize(_load_history(spark, data_dir))
+    rescaled = timeseries.level_rescale(load, dataset.forecast_origin(load), name="rescaled_load")
+    return rescaled.select("zone_id", "ts", TARGET, "rolling_sum", "anchor_sum", "rescaled_load")

@@ -12,9 +12,11 @@ _NEIGHBOURS = """
     last_value({0} IGNORE NULLS) OVER back AS {0}_y0, max(x) FILTER ({0} IS NOT NULL) OVER back AS {0}_x0,
     last_value({0} IGNORE NULLS) OVER ahead AS {0}_y1, min(x) FILTER ({0} IS NOT NULL) OVER ahead AS {0}_x1"""
 
+_ON_THE_LINE = "coalesce({0}, {0}_y0 + ({0}_y1 - {0}_y0) * (x - {0}_x0) / ({0}_x1 - {0}_x0), {0}_y0) AS {0}"
+
 INTERPOLATE_LINEAR = f"""
 SELECT zone_id, ts,
-    {each("coalesce({0}, {0}_y0 + ({0}_y1 - {0}_y0) * (x - {0}_x0) / ({0}_x1 - {0}_x0), {0}_y0) AS {0}", MARKET_COLUMNS)},
+    {each(_ON_THE_LINE, MARKET_COLUMNS)},
     {each("(around.{0} IS NULL AND {0}_y0 IS NOT NULL)::INT", MARKET_COLUMNS, " + ")} AS n_filled
 FROM (
     SELECT *, {each(_NEIGHBOURS, MARKET_COLUMNS)}
@@ -45,5 +47,6 @@ ROLLING_YEAR_LOAD = f"SELECT zone_id, ts, n_known, rolling_sum, rolling_mean FRO
 LEVEL_RESCALE = f"""
 WITH rolling AS {_TRAILING_YEAR},
 anchors AS (SELECT zone_id, last(rolling_sum ORDER BY ts) AS anchor_sum FROM rolling WHERE ts < origin GROUP BY ALL)
-SELECT zone_id, ts, actual_load, rolling_sum, anchor_sum, actual_load * rolling_sum / nullif(anchor_sum, 0) AS rescaled_load
+SELECT zone_id, ts, actual_load, rolling_sum, anchor_sum,
+    actual_load * rolling_sum / nullif(anchor_sum, 0) AS rescaled_load
 FROM rolling LEFT JOIN anchors USING (zone_id)"""

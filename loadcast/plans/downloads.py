@@ -34,7 +34,9 @@ def slice_manifest(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return plan_slices(sites, history, end=now.date() + timedelta(days=1))
 
 
-def missing_slices(spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF) -> DataFrame:
+def missing_slices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
     """Store the planned windows that have not landed as the work list of the next download."""
     missing = unlanded_windows(slice_manifest(spark, data_dir, now), read_landed(spark, data_dir, "weather_slices"))
     return write_table(missing, output_dir, "slice_work_list")

@@ -9,7 +9,8 @@ SELECT *, (overall_resume_day - resume_day)::INT AS days_behind FROM (
 
 SLICE_MANIFEST = f"""
 WITH days AS (
-    SELECT site_id, resume_day, unnest(generate_series(resume_day, DATE '2025-04-09', INTERVAL 1 DAY))::DATE AS first_day
+    SELECT site_id, resume_day,
+        unnest(generate_series(resume_day, DATE '2025-04-09', INTERVAL 1 DAY))::DATE AS first_day
     FROM ({RESUME_POINTS})
 )
 SELECT site_id, first_day, least(first_day + 3, DATE '2025-04-09') AS last_day,

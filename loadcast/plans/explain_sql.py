@@ -4,10 +4,14 @@ from loadcast.plans.common_sql import CURRENT_ISSUE, SHAP_COLUMNS, each, strict_
 from loadcast.sources.schemas import PUBLISHED_FEATURES
 
 _TOTALS = f"sum(forecast) AS forecast, {each('avg({0}) AS {0}', SHAP_COLUMNS)}"
-_BUCKET = "CASE grain WHEN 'quarter_hour' THEN ts WHEN 'hourly' THEN date_trunc('hour', ts) WHEN 'daily' THEN ts::DATE END"
+_BUCKET = """CASE grain
+    WHEN 'quarter_hour' THEN ts WHEN 'hourly' THEN date_trunc('hour', ts) WHEN 'daily' THEN ts::DATE
+END"""
 _ATTRIBUTION = f"unnest({list(PUBLISHED_FEATURES)}) AS feature, unnest([{', '.join(SHAP_COLUMNS)}]) AS shap"
 _ATTRIBUTIONS = f"(SELECT * FROM (SELECT zone_id, ts, {_ATTRIBUTION} FROM {CURRENT_ISSUE}) WHERE shap IS NOT NULL)"
-_TIMED_REQUESTS = f"(SELECT DISTINCT request_id, zone_id, grain, top_n, {strict_time('at_text')} AS ts FROM explain_requests)"
+_TIMED_REQUESTS = f"""(
+    SELECT DISTINCT request_id, zone_id, grain, top_n, {strict_time("at_text")} AS ts FROM explain_requests
+)"""
 
 REQUESTS = f"(SELECT *, {_BUCKET} AS bucket FROM {_TIMED_REQUESTS})"
 
@@ -64,7 +68,9 @@ QUALIFY place <= 5"""
 GLOBAL_DRIVER_RANKING = f"""
 SELECT *, mean_abs_shap / nullif(sum(mean_abs_shap) OVER (PARTITION BY zone_id), 0) AS share,
     row_number() OVER (PARTITION BY zone_id ORDER BY round(mean_abs_shap, 9) DESC, feature)::INT AS place
-FROM (SELECT zone_id, feature, count(*) AS n_values, avg(abs(shap)) AS mean_abs_shap FROM {_ATTRIBUTIONS} GROUP BY ALL)"""
+FROM (
+    SELECT zone_id, feature, count(*) AS n_values, avg(abs(shap)) AS mean_abs_shap FROM {_ATTRIBUTIONS} GROUP BY ALL
+)"""
 
 EXPLANATION_RECORDS = f"""
 SELECT zone_id, grain, bucket, forecast, format('{{:,.2f}}', forecast) AS forecast_text, shap_map AS shap,

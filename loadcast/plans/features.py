@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadcast.functions.times import date_of, to_wall_clock
 from loadcast.operators import correlation, features
-from loadcast.operators.calendars import calendar_features, with_holiday_codes
-from loadcast.operators.dataset import TRAIN, split_holdout
+from loadcast.operators.calendars import calendar_features, holiday_flag, national_holidays, with_holiday_codes
+from loadcast.operators.dataset import TRAIN
+from loadcast.operators.ordered import largest_group, median_by
 from loadcast.operators.rows import distinct_rows
-from loadcast.operators.weather import slot_arrays
-from loadcast.plans.inputs import read_features, read_observations, read_origins, read_split_features, read_splits
-from loadcast.settings import MARKET_COLUMNS, MEASURES, TARGET, WEATHER_COLUMNS
+from loadcast.plans.inputs import (
+    read_features,
+    read_observations,
+    read_split_features,
+    read_splits,
+    stage_split_features,
+)
+from loadcast.settings import MARKET_COLUMNS, MEASURES, SLOTS, TARGET, WEATHER_COLUMNS, WEATHER_VARIABLES
 from loadcast.sources.landed import read_landed
 from loadcast.sources.stored import write_table
 from loadcast.sources.workspace import materialize
@@ -21,7 +28,12 @@ def _training_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the holiday, calendar, lag and temperature features; returned with related columns as arrays."""
-    groups = {"hdd": features.HDD_COLUMNS, "cdd": features.CDD_COLUMNS, "market": MARKET_COLUMNS, "weather": WEATHER_COLUMNS}
+    groups = {
+        "hdd": features.HDD_COLUMNS,
+        "cdd": features.CDD_COLUMNS,
+        "market": MARKET_COLUMNS,
+        "weather": WEATHER_COLUMNS,
+    }
     return write_table(read_features(spark, data_dir), output_dir, "features").select(
         "zone_id",
         "ts",
@@ -38,20 +50,35 @@ def holiday_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_holiday_codes(times, read_landed(spark, data_dir, "holidays"))
 
 
+def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national holidays of every year that the market feed reaches, and whether the holiday table lists each.
+
+    A holiday that is not listed is forecast as a working day, so this shows when the table is about to run out.
+    """
+    year = F.year(date_of(to_wall_clock("ts"))).alias("year")
+    calendar = national_holidays(distinct_rows(read_landed(spark, data_dir, "market_feed"), [year]))
+    return holiday_flag(calendar, read_landed(spark, data_dir, "holidays"), ts="holiday_date")
+
+
 def calendar_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and median load by kind of day, weekday and hour. A group gains only a few rows for each week."""
+    """Each zone's mean and median load by kind of day, weekday and hour."""
     coded = with_holiday_codes(read_observations(spark, data_dir, [TARGET]), read_landed(spark, data_dir, "holidays"))
-    return (
-        calendar_features(coded.where(F.isnotnull(TARGET)))
-        .groupBy("zone_id", "holiday", "weekday", "hour")
-        .agg(F.count("*").alias("n_rows"), F.avg(TARGET).alias("mean_load"), F.median(TARGET).alias("median_load"))
-    )
+    slot = ["zone_id", "weekday", "hour"]
+    return median_by(
+        calendar_features(coded),
+        ["zone_id", "holiday", "weekday", "hour"],
+        TARGET,
+        F.count("*").alias("n_rows"),
+        F.avg(TARGET).alias("mean_load"),
+        group_rows=largest_group(calendar_features(read_landed(spark, data_dir, "load_dataset")), slot),
+    ).withColumnRenamed("median", "median_load")
 
 
 def training_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All measures standardised over each zone's training rows."""
-    scores = features.zscore(_training_measures(spark, data_dir), MEASURES)
-    return scores.select("zone_id", "ts", *MARKET_COLUMNS, *slot_arrays())
+    """All measures standardised over each zone's training rows, with each weather variable's slots as an array."""
+    market = (F.col("scores")[MEASURES.index(name)].alias(name) for name in MARKET_COLUMNS)
+    weather = (F.slice("scores", MEASURES.index(f"{name}_1") + 1, len(SLOTS)).alias(name) for name in WEATHER_VARIABLES)
+    return features.zscore(_training_measures(spark, data_dir), MEASURES).select("zone_id", "ts", *market, *weather)
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,16 +87,19 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each weather column's approximate rank correlation with load, for histories too long to rank exactly."""
-    screened = correlation.approx_spearman(_training_measures(spark, data_dir), (TARGET, *WEATHER_COLUMNS), TARGET)
-    return screened.where(F.isnotnull("rho")).select(
-        "zone_id", F.col("column_b").alias("feature"), "n_rows", "rho", correlation.is_selected("rho").alias("selected")
+    """Each weather column's rank correlation with load, estimated from sketches where a history is long."""
+    train, cols = _training_measures(spark, data_dir), (TARGET, *WEATHER_COLUMNS)
+    return (
+        correlation.spearman_matrix(train, cols, against=TARGET, long_series=correlation.SKETCHED)
+        .where(F.isnotnull("rho"))
+        .select("zone_id", F.col("column_b").alias("feature"), "n_rows", "rho")
+        .withColumn("selected", correlation.is_selected("rho"))
     )
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's choice of predictors, by rank correlation with load on its training rows."""
-    rows = split_holdout(read_features(spark, data_dir), read_origins(spark, data_dir))
+    rows = read_split_features(spark, data_dir)
     return correlation.select_features(rows.where(F.col("split") == TRAIN)).drop("n_rows")
 
 
@@ -78,7 +108,7 @@ def encoded_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
 
     ``feature_names`` is written with it: what each position of a zone's array holds, and which are categories.
     """
-    rows = read_split_features(spark, data_dir)
+    rows = stage_split_features(spark, data_dir)
     selection = materialize(correlation.select_features(rows.where(F.col("split") == TRAIN)))
     names = selection.where("selected").select(
         "zone_id",

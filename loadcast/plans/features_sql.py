@@ -61,7 +61,8 @@ def _zero_filled_training(rows: str, columns: tuple[str, ...]) -> str:
 def _training_ranks(rows: str, columns: tuple[str, ...]) -> str:
     return f"""(
         SELECT zone_id, ts, name,
-            rank() OVER (PARTITION BY zone_id, name ORDER BY x) + (count(*) OVER (PARTITION BY zone_id, name, x) - 1) / 2
+            rank() OVER (PARTITION BY zone_id, name ORDER BY x)
+                + (count(*) OVER (PARTITION BY zone_id, name, x) - 1) / 2
                 - (count(*) OVER (PARTITION BY zone_id, name) + 1) / 2 AS centred_rank
         FROM (
             SELECT zone_id, ts, unnest({list(columns)}) AS name, unnest([{", ".join(columns)}]) AS x
@@ -71,7 +72,8 @@ def _training_ranks(rows: str, columns: tuple[str, ...]) -> str:
 
 
 _RHO = "sum(a.centred_rank * b.centred_rank) / nullif(sqrt(sum(a.centred_rank ** 2) * sum(b.centred_rank ** 2)), 0)"
-_ZSCORE = "CASE WHEN min({0}) OVER z < max({0}) OVER z THEN ({0} - avg({0}) OVER z) / stddev_samp({0}) OVER z END AS {0}"
+_ZSCORE = """
+    CASE WHEN min({0}) OVER z < max({0}) OVER z THEN ({0} - avg({0}) OVER z) / stddev_samp({0}) OVER z END AS {0}"""
 
 TRAINING_ZSCORES = f"""
 SELECT zone_id, ts, {", ".join(MARKET_COLUMNS)},
@@ -95,7 +97,8 @@ UNION ALL
 SELECT zone_id, unnest({list(CATEGORIES)}), NULL, true FROM (SELECT DISTINCT zone_id FROM ranks)"""
 
 ENCODED_FEATURE_MATRIX = f"""
-SELECT zone_id, ts, split, CASE WHEN split <> 'horizon' THEN actual_load END AS label, list(x ORDER BY feature) AS features
+SELECT zone_id, ts, split, CASE WHEN split <> 'horizon' THEN actual_load END AS label,
+    list(x ORDER BY feature) AS features
 FROM (
     SELECT zone_id, ts, split, actual_load, unnest({list(FEATURES)}) AS feature,
         unnest([{each("{0}::DOUBLE", FEATURES)}]) AS x

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.times import date_of
 from loadcast.operators import grid
+from loadcast.operators.joins import attach
 from loadcast.operators.rows import distinct_rows
-from loadcast.operators.skew import attach
 from loadcast.plans.inputs import read_central_rows
 from loadcast.settings import AS_OF, RAW_VARIABLES, WEATHER_HISTORY_START
 from loadcast.sources.grib import decode_grib, scan_grib_files
@@ -44,7 +44,9 @@ def weather_slice_decode(spark: SparkSession, data_dir: str, output_dir: str | N
     return distinct_rows(read_central_rows(spark, data_dir, output_dir), columns)
 
 
-def weather_grid_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF) -> DataFrame:
+def weather_grid_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
     """Consolidate overlapping slices into one archive of the requested runs, with a folder for each run date."""
     cells, slices = read_landed(spark, data_dir, "weather_grid"), read_landed(spark, data_dir, "weather_slices")
     archive = StoredTable(spark, f"{output_folder(spark, output_dir)}/grid_archive", period=date_of("run_time"))
@@ -70,4 +72,5 @@ def nearest_grid_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_weather_from_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's newest forecasts, cut from the grid by position, so that neighbours can share downloads."""
-    return grid.site_series(*(read_landed(spark, data_dir, name) for name in ("weather_grid", "weather_slices", "sites")))
+    cells, slices, sites = (read_landed(spark, data_dir, name) for name in ("weather_grid", "weather_slices", "sites"))
+    return grid.site_series(cells, slices, sites)

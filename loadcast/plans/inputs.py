@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.operators.dataset import UNUSED, forecast_origin, observations, split_holdout
+from loadcast.operators.dataset import forecast_origin, observations, split_holdout
 from loadcast.operators.explain import current_issue
-from loadcast.operators.features import build_features
+from loadcast.operators.features import build_features, split_features
 from loadcast.operators.grid import central_cell_rows
 from loadcast.operators.timeseries import filter_history
 from loadcast.operators.weather import newest_forecasts
@@ -15,7 +15,7 @@ from loadcast.settings import MEASURES, TARGET, TRAINING_START
 from loadcast.sources.files import scan_tolerant, unreadable_files
 from loadcast.sources.landed import landed_paths, landed_schema, read_landed
 from loadcast.sources.stored import write_table
-from loadcast.sources.workspace import materialize
+from loadcast.sources.workspace import stage
 
 
 def read_central_rows(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
@@ -51,13 +51,17 @@ def read_splits(spark: SparkSession, data_dir: str, measures: Sequence[str] = ME
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the modelling table, one named column each."""
-    return build_features(read_observations(spark, data_dir), read_landed(spark, data_dir, "holidays"))
+    return build_features(read_landed(spark, data_dir, "load_dataset"), read_landed(spark, data_dir, "holidays"))
 
 
 def read_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature rows for training, holdout and horizon, computed once for the steps that follow."""
-    rows = split_holdout(read_features(spark, data_dir), read_origins(spark, data_dir))
-    return materialize(rows.where(F.col("split") != UNUSED))
+    """The feature rows for training, holdout and horizon."""
+    return split_features(read_landed(spark, data_dir, "load_dataset"), read_landed(spark, data_dir, "holidays"))
+
+
+def stage_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`read_split_features`, computed once for jobs that go over them several times."""
+    return stage(read_split_features(spark, data_dir), "split")
 
 
 def read_explained(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.functions.times import midnight
-from loadcast.models.ensembles import Ensembles, feature_importance, saved_ensembles, saved_model_rows
+from loadcast.models.ensembles import Ensembles, ZoneEnsembles, feature_importance, saved_model_rows
 from loadcast.models.forecasting import choose_winners, timeline
 from loadcast.operators.accuracy import wape_of
 from loadcast.operators.dataset import HOLDOUT, HORIZON, observations, split_holdout
@@ -19,7 +19,7 @@ _BAND_DECIMALS = 6
 
 
 def _ensembles(spark: SparkSession, data_dir: str) -> Ensembles:
-    return saved_ensembles(read_landed(spark, data_dir, "model_trees"))
+    return ZoneEnsembles(read_landed(spark, data_dir, "model_trees"))
 
 
 def _all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def _all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rows_near_origin(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
     """Model inputs with ``split`` and load. Repeats are dropped after the filter, so only these days are sorted."""
     rows = split_holdout(read_landed(spark, data_dir, "load_dataset"), read_origins(spark, data_dir)).where(wanted)
-    return materialize(saved_model_rows(observations(rows, [TARGET, *WEATHER_COLUMNS], keep=["split"]), "split", TARGET))
+    first = observations(rows, [TARGET, *WEATHER_COLUMNS], keep=["split"])
+    return materialize(saved_model_rows(first, "split", TARGET))
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,9 @@ def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Shapley value of each feature in every ensemble's prediction for every horizon row."""
     horizon = _rows_near_origin(spark, data_dir, F.col("split") == HORIZON).drop("split", TARGET)
     explained = _ensembles(spark, data_dir).tree_shap(horizon)
-    return explained.select("zone_id", "ts", "model", F.explode("shap").alias("feature", "shap"), "base_value", "prediction")
+    return explained.select(
+        "zone_id", "ts", "model", F.explode("shap").alias("feature", "shap"), "base_value", "prediction"
+    )
 
 
 def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +70,8 @@ def saved_model_timeline(spark: SparkSession, data_dir: str, output_dir: str | N
     candidates = _ensembles(spark, data_dir).only(F.col("model").isin(*CANDIDATES))
     predictions = materialize(candidates.forecast(_rows_near_origin(spark, data_dir, wanted)))
     series = timeline(read_splits(spark, data_dir, [TARGET]), predictions, choose_winners(predictions))
-    return write_table(series.select("zone_id", "ts", "status", "model", "forecast"), output_dir, "saved_model_timeline")
+    published = series.select("zone_id", "ts", "status", "model", "forecast")
+    return write_table(published, output_dir, "saved_model_timeline")
 
 
 def forest_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

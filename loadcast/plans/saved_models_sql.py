@@ -86,7 +86,8 @@ FROM {SPLIT_OBSERVATIONS} JOIN winners USING (zone_id) WHERE split = 'train' AND
 
 SAVED_MODEL_IMPORTANCE = """
 WITH splits AS (
-    SELECT zone_id, model, tree_id, node.feature, node.gain / nullif(sum(node.gain) OVER (PARTITION BY tree_id), 0) AS share
+    SELECT zone_id, model, tree_id, node.feature,
+        node.gain / nullif(sum(node.gain) OVER (PARTITION BY tree_id), 0) AS share
     FROM (SELECT zone_id, model, tree_id, unnest(nodes) AS node FROM model_trees) WHERE node.feature IS NOT NULL
 ),
 counted AS (SELECT zone_id, model, count(DISTINCT tree_id) AS n_trees FROM splits WHERE share IS NOT NULL GROUP BY ALL)

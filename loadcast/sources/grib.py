@@ -5,13 +5,13 @@ simple packing. A file with anything else, or a damaged one, is reported and giv
 """
 
 import struct
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadcast.settings import RAW_VARIABLES
@@ -26,8 +26,9 @@ PARAMETERS = {
 }
 
 _GROUND_LEVEL, _HOURS, _NO_BITMAP, _SOUTH_TO_NORTH = 1, 1, 255, 0x40
+_BIT_VALUES = 2.0 ** np.arange(64)[::-1]
 
-_VALUES = pa.schema(
+_ROWS = pa.schema(
     {
         "file": pa.string(),
         "error": pa.string(),
@@ -35,8 +36,7 @@ _VALUES = pa.schema(
         "step_hours": pa.int32(),
         "latitude": pa.float64(),
         "longitude": pa.float64(),
-        "variable": pa.string(),
-        "value": pa.float64(),
+        **dict.fromkeys(RAW_VARIABLES, pa.float64()),
     }
 )
 
@@ -47,6 +47,10 @@ def _signed(number: int, bits: int) -> int:
     return sign_bit - number if number & sign_bit else number
 
 
+def _bits(content: memoryview) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(content, np.uint8))
+
+
 def _fields(content: memoryview) -> Iterator[dict[int, memoryview]]:
     """The sections, by number, that are in force at each data section of a file."""
     while len(content):
@@ -63,7 +67,7 @@ def _fields(content: memoryview) -> Iterator[dict[int, memoryview]]:
                 yield sections
 
 
-def _cells(grid: memoryview) -> tuple[np.ndarray, np.ndarray]:
+def _cells(grid: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Latitude and longitude of each point of a grid section, longitudes from -180 to under 180."""
     points, template, columns, rows, *corners, scanning = struct.unpack_from(">6xI2xH16xII8xIIxII8xB", grid)
     if template != 0 or scanning & ~_SOUTH_TO_NORTH or points != rows * columns:
@@ -74,40 +78,59 @@ def _cells(grid: memoryview) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(latitudes.round(6), columns), np.tile(((longitudes + 180) % 360 - 180).round(6), rows)
 
 
-def _unpack(packing: memoryview, data: memoryview) -> np.ndarray:
-    count, template, minimum, binary_scale, decimal_scale, width = struct.unpack_from(">5xIHfHHB", packing)
+def _unpack(sections: dict[int, memoryview], points: int) -> np.ndarray:
+    """A field's value at each grid point; NaN where its bitmap says that there is none."""
+    count, template, minimum, binary_scale, decimal_scale, width = struct.unpack_from(">5xIHfHHB", sections[5])
     if template != 0:
         raise ValueError("not simple packing")
-    bits = np.unpackbits(np.frombuffer(data[5:], np.uint8))[: count * width].reshape(count, width)
-    packed = bits @ 2.0 ** np.arange(width)[::-1]
-    return (minimum + packed * 2.0 ** _signed(binary_scale, 16)) / 10.0 ** _signed(decimal_scale, 16)
-
-
-def _field_values(file: str, sections: dict[int, memoryview]) -> pa.RecordBatch | None:
-    template, category, number, unit, step, level, height = struct.unpack_from(">7xHBB6xBIBxI", sections[4])
-    variable = PARAMETERS.get((sections[0][6], category, number, level, 0 if level == _GROUND_LEVEL else height))
-    if variable is None:
-        return None
-    if template != 0 or unit != _HOURS:
-        raise ValueError("not a forecast for a whole hour")
-    latitude, longitude = _cells(sections[3])
-    if sections[6][5] != _NO_BITMAP:
-        present = np.unpackbits(np.frombuffer(sections[6][6:], np.uint8))[: len(latitude)].astype(bool)
-        latitude, longitude = latitude[present], longitude[present]
-    run_time = datetime(*struct.unpack_from(">12xHBBBBB", sections[1]))
-    constants = {"file": file, "error": None, "run_time": run_time, "step_hours": step, "variable": variable}
-    columns = {name: pa.repeat(pa.scalar(value, _VALUES.field(name).type), len(latitude)) for name, value in constants.items()}
-    return pa.record_batch(columns | {"latitude": latitude, "longitude": longitude, "value": _unpack(sections[5], sections[7])}, _VALUES)
+    packed = _bits(sections[7][5:])[: count * width].reshape(count, width) @ _BIT_VALUES[len(_BIT_VALUES) - width :]
+    present = slice(None) if sections[6][5] == _NO_BITMAP else _bits(sections[6][6:])[:points].view(bool)
+    values = np.full(points, np.nan)
+    values[present] = (minimum + packed * 2.0 ** _signed(binary_scale, 16)) / 10.0 ** _signed(decimal_scale, 16)
+    return values
+
+
+def _file_rows(file: str, content: memoryview) -> list[pa.RecordBatch]:
+    """A file's fields side by side, in one batch for each of its runs and grids."""
+    grids, cubes = {}, defaultdict(lambda: defaultdict(dict))
+    for sections in _fields(content):
+        template, category, number, unit, step, level, height = struct.unpack_from(">7xHBB6xBIBxI", sections[4])
+        variable = PARAMETERS.get((sections[0][6], category, number, level, 0 if level == _GROUND_LEVEL else height))
+        if variable is None:
+            continue
+        if template != 0 or unit != _HOURS:
+            raise ValueError("not a forecast for a whole hour")
+        run, grid = struct.unpack_from(">12xHBBBBB", sections[1]), bytes(sections[3])
+        if grid not in grids:
+            grids[grid] = _cells(grid)
+        cubes[run, grid][step][variable] = _unpack(sections, len(grids[grid][0]))
+    return [_cube_rows(file, datetime(*run), *grids[grid], steps) for (run, grid), steps in cubes.items()]
+
+
+def _cube_rows(file: str, run: datetime, latitude: np.ndarray, longitude: np.ndarray, steps: dict) -> pa.RecordBatch:
+    n_rows, absent = len(steps) * len(latitude), np.full(len(latitude), np.nan)
+    columns = {
+        "file": pa.repeat(file, n_rows),
+        "error": pa.nulls(n_rows, pa.string()),
+        "run_time": pa.repeat(run, n_rows),
+        "step_hours": np.repeat(list(steps), len(latitude)),
+        "latitude": np.tile(latitude, len(steps)),
+        "longitude": np.tile(longitude, len(steps)),
+    }
+    for name in RAW_VARIABLES:
+        values = np.concatenate([fields.get(name, absent) for fields in steps.values()])
+        columns[name] = pa.array(values, from_pandas=True)
+    return pa.record_batch(columns, schema=_ROWS)
 
 
 def _decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, content in zip(batch["path"].to_pylist(), batch["content"]):
             try:
-                fields = [_field_values(file, sections) for sections in _fields(memoryview(content.as_py()))]
+                rows = _file_rows(file, memoryview(content.as_py()))
             except (ValueError, LookupError, OverflowError, struct.error) as error:
-                fields = [pa.RecordBatch.from_pylist([{"file": file, "error": str(error)}], _VALUES)]
-            yield from filter(None, fields)
+                rows = [pa.RecordBatch.from_pylist([{"file": file, "error": str(error)}], _ROWS)]
+            yield from rows
 
 
 def scan_grib_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +141,4 @@ def scan_grib_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_grib(files: DataFrame) -> DataFrame:
     """One row per ``file``, run, step and cell with the five variables; one with just an ``error`` per bad file."""
-    values = files.mapInArrow(_decode_files, from_arrow_schema(_VALUES, prefer_timestamp_ntz=True))
-    return values.groupBy("file", "error", "run_time", "step_hours", "latitude", "longitude").agg(
-        *(F.max(F.when(F.col("variable") == name, F.col("value"))).alias(name) for name in RAW_VARIABLES)
-    )
+    return files.mapInArrow(_decode_files, from_arrow_schema(_ROWS, prefer_timestamp_ntz=True))

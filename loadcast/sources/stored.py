@@ -6,7 +6,8 @@ new, never a mix, and a job may replace a table that it is reading.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,36 @@ _MANIFESTS = "_manifests"
 _WHOLE_TABLE = "all"
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """A table's content as one write left it; later writes do not change it. Version 0 is before the first write."""
+
+    spark: SparkSession
+    path: str
+    version: int = 0
+    format: str = ""
+    schema: str = ""
+    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    @property
+    def periods(self) -> set[str]:
+        """The first dates, in ISO form, of the periods that hold rows."""
+        return set(self.folders)
+
+    def paths(self, periods: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold the rows; only those of some periods, if given."""
+        wanted = self.folders if periods is None else periods
+        return [f"{self.path}/{name}" for period in sorted(wanted) for name in self.folders.get(period, ())]
+
+    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
+        """The rows under the schema they were written with; only those of some periods, if given."""
+        if not self.version:
+            raise FileNotFoundError(f"No finished write in {self.path}")
+        if paths := self.paths(periods):
+            return scan_files(self.spark, paths, self.schema, self.format)
+        return empty_table(self.spark, self.schema)
+
+
 class StoredTable:
     """A table with one writer at a time.
 
@@ -33,71 +64,66 @@ class StoredTable:
         self._format = format
         self._period = period
 
+    def snapshot(self) -> Snapshot:
+        """The content after the last finished write."""
+        newest = self._folder.last_name(f"{_MANIFESTS}/*.json")
+        manifest = json.loads(self._folder.read_text(f"{_MANIFESTS}/{newest}")) if newest else {}
+        return Snapshot(self._spark, self.path, **manifest)
+
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._manifest()["version"] > 0
+        return self.snapshot().version > 0
 
     def paths(self, periods: Iterable[str] | None = None) -> list[str]:
         """The folders that hold the current rows, for hand-over to other tools."""
-        return self._paths(self._manifest(), periods)
+        return self.snapshot().paths(periods)
 
     def superseded_paths(self) -> list[str]:
         """Folders that hold no current rows. A retention policy may expire them while no job is running."""
-        current = {name.partition("/")[0] for names in self._manifest()["folders"].values() for name in names}
+        current = {name.partition("/")[0] for names in self.snapshot().folders.values() for name in names}
         return [f"{self.path}/{name}" for name in self._folder.names("data-*") if name not in current]
 
     def read(self, periods: Iterable[str] | None = None) -> DataFrame:
-        """The current rows under the schema they were written with; only those of some ISO dates, if given."""
-        manifest = self._manifest()
-        if not manifest["version"]:
-            raise FileNotFoundError(f"No finished write in {self.path}")
-        paths = self._paths(manifest, periods)
-        if not paths:
-            return empty_table(self._spark, manifest["schema"])
-        return scan_files(self._spark, paths, manifest["schema"], manifest["format"])
+        """The current rows; only those of some periods, if given."""
+        return self.snapshot().read(periods)
 
     def replace(self, rows: DataFrame, periods: Iterable[str] | None = None) -> None:
         """Make ``rows`` the content of the table, or of just the given periods."""
-        manifest = self._manifest()
-        self._write(rows, manifest, replaced=set(manifest["folders"] if periods is None else periods))
+        stored = self.snapshot()
+        self._write(rows, stored, replaced=stored.periods if periods is None else set(periods))
 
     def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Merge ``rows`` in, ``resolve`` choosing among the rows of each key. Returns the periods rewritten."""
-        if not self.exists():
-            self.replace(resolve(rows))
-            return list(self._manifest()["folders"])
+        stored = self.snapshot()
+        if not stored.version:
+            self._write(resolve(rows), stored, replaced=set())
+            return sorted(self.snapshot().periods)
         arrived = materialize(resolve(rows))
         periods = self._periods_of(arrived)
         if periods:
-            self.replace(resolve(self.read(periods).select(*arrived.columns).unionByName(arrived)), periods)
+            merged = resolve(stored.read(periods).select(*arrived.columns).unionByName(arrived))
+            self._write(merged, stored, replaced=set(periods))
         return periods
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet. ``rows`` must hold each key once."""
-        manifest = self._manifest()
-        if manifest["version"]:
+        stored = self.snapshot()
+        if stored.version:
             rows = materialize(rows)
-            rows = rows.join(self.read(self._periods_of(rows)), list(keys), "left_anti").select(*rows.columns)
-        self._write(rows, manifest, replaced=set())
+            known = stored.read(self._periods_of(rows)).hint("merge")
+            rows = rows.join(known, list(keys), "left_anti").select(*rows.columns)
+        self._write(rows, stored, replaced=set())
 
     def _periods_of(self, rows: DataFrame) -> list[str]:
         """The periods in which there are rows: a list that grows with the calendar, not with the data."""
         if self._period is None:
             return [_WHOLE_TABLE]
-        return [period for (period,) in rows.select(self._period.cast("string")).distinct().collect()]
-
-    def _manifest(self) -> dict:
-        newest = self._folder.last_name(f"{_MANIFESTS}/*.json")
-        return json.loads(self._folder.read_text(f"{_MANIFESTS}/{newest}")) if newest else {"version": 0, "folders": {}}
-
-    def _paths(self, manifest: dict, periods: Iterable[str] | None) -> list[str]:
-        folders = manifest["folders"]
-        wanted = folders if periods is None else periods
-        return [f"{self.path}/{name}" for period in wanted for name in folders.get(period, ())]
+        return sorted(period for (period,) in rows.select(self._period.cast("string")).distinct().collect())
 
-    def _write(self, rows: DataFrame, previous: dict, replaced: set[str]) -> None:
-        version = previous["version"] + 1
-        folders = {period: names for period, names in previous["folders"].items() if period not in replaced}
+    def _write(self, rows: DataFrame, previous: Snapshot, replaced: set[str]) -> None:
+        """Commit the version after ``previous``. This fails if another writer has got there first."""
+        version = previous.version + 1
+        folders = {period: names for period, names in previous.folders.items() if period not in replaced}
         for period, name in self._write_files(rows, f"data-{version:010d}-{uuid4().hex[:8]}").items():
             folders[period] = [*folders.get(period, ()), name]
         schema = rows.schema.toNullable().toDDL()

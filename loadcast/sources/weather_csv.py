@@ -64,6 +64,8 @@ def parse_weather_lines(lines: DataFrame) -> DataFrame:
         .withColumns(finite_columns(measures))
         .withColumn("status", status)
         .select(
-            *lines.columns, "status", *(F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in WEATHER_CSV)
+            *lines.columns, "status", *(
+                F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in WEATHER_CSV
+            )
         )
     )

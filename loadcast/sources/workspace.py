@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="loadcast-")
     if not context.getCheckpointDir():
@@ -33,3 +33,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into a reliable checkpoint, for results that several later steps read."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for wide results of which each later step reads only a part."""
+    path = output_folder(df.sparkSession)
+    df.write.parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

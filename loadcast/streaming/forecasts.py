@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from loadcast.functions.times import date_of, storage_period, to_utc_clock
 from loadcast.operators.accuracy import align_predictions, wape_of
 from loadcast.operators.explain import answer_requests, current_issue, parse_requests
+from loadcast.operators.joins import narrow_down
 from loadcast.operators.market import current_wall_clock_load, wall_clock_messages
-from loadcast.plans.inputs import read_explained
 from loadcast.settings import TARGET
-from loadcast.sources.landed import stream_landed
+from loadcast.sources.landed import read_landed, stream_landed
 from loadcast.sources.stored import StoredTable
-from loadcast.sources.workspace import output_folder
+from loadcast.sources.workspace import materialize, output_folder
 from loadcast.streaming.runner import drain
 
 
@@ -33,7 +33,9 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
     forecasts = StoredTable(spark, f"{output_dir}/daily_errors_forecasts", period=storage_period("ts"))
     loads = StoredTable(spark, f"{output_dir}/daily_errors_loads", period=storage_period("ts"))
     errors = StoredTable(spark, f"{output_dir}/daily_errors", period=storage_period("forecast_date"))
-    published = stream_landed(spark, data_dir, "explained_forecasts").select("zone_id", "ts", "origin", "row_id", "forecast")
+    published = stream_landed(spark, data_dir, "explained_forecasts").select(
+        "zone_id", "ts", "origin", "row_id", "forecast"
+    )
     measured = wall_clock_messages(stream_landed(spark, data_dir, "market_feed"))
 
     def merge(batch: DataFrame) -> None:
@@ -52,8 +54,12 @@ def stream_explain_requests(spark: SparkSession, data_dir: str, output_dir: str
     answers = StoredTable(spark, f"{output_dir}/answers", period=storage_period(to_utc_clock("asked_at")))
 
     def answer(batch: DataFrame) -> None:
-        explained = read_explained(spark, data_dir)
-        rows = answer_requests(parse_requests(batch), explained).withColumn("shap", F.map_from_entries("drivers"))
-        answers.append_new(rows.select("request_id", "zone_id", "status", "forecast", "shap", "asked_at"), ["request_id"])
+        requests = materialize(parse_requests(batch))
+        published = read_landed(spark, data_dir, "explained_forecasts").withColumn("day", date_of("ts"))
+        asked_about = narrow_down(published, requests.select("zone_id", date_of("at_time").alias("day")))
+        rows = answer_requests(requests, current_issue(asked_about)).select(
+            "request_id", "zone_id", "status", "forecast", F.map_from_entries("drivers").alias("shap"), "asked_at"
+        )
+        answers.append_new(rows, ["request_id"])
 
     return drain(stream_landed(spark, data_dir, "explain_requests"), answers, answer).drop("asked_at")

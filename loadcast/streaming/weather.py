@@ -18,7 +18,9 @@ def stream_weather_history(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep ``live_weather`` at the newest usable forecast per site and time, in whatever order runs arrive."""
     output_dir = output_folder(spark, output_dir)
     history = StoredTable(spark, f"{output_dir}/live_weather", period=storage_period("valid_time"))
-    runs = stream_landed(spark, data_dir, "weather_runs").select("site_id", "valid_time", "run_time", "row_id", *RAW_VARIABLES)
+    runs = stream_landed(spark, data_dir, "weather_runs").select(
+        "site_id", "valid_time", "run_time", "row_id", *RAW_VARIABLES
+    )
     return drain(runs, history, lambda batch: history.upsert(batch, newest_forecasts))
 
 

@@ -29,14 +29,34 @@ EVENTFUL_DAYS = tuple(
     map(datetime.fromisoformat, ("2020-12-31", "2023-12-25", "2024-03-10", "2024-03-31", "2024-10-20", "2024-10-24"))
 ) + tuple(map(datetime.fromisoformat, ("2024-10-27", "2024-11-03", "2024-12-23", "2024-12-24", "2025-04-13")))
 
-SITE_TEXTS = ("Plain", '"With, comma"', '"Say ""hi"""', " spaced é ", '""', "", '"open', 'in"side', '"a"b', "x" * 30_000)
+SITE_TEXTS = (
+    "Plain",
+    '"With, comma"',
+    '"Say ""hi"""',
+    " spaced é ",
+    '""',
+    "",
+    '"open',
+    'in"side',
+    '"a"b',
+    "x" * 30_000,
+)
 TIME_TEXTS = (
     *("2024-03-10 02:30:00", "2024-03-31", "2024-10-27 02:00:00", "2024-10-27 02:00:30", "2024-10-27 00:00:09") * 4,
     *("2024-10-27 02:15:00", "2024-02-29", "2024-12-24 01:45:00") * 4,
     *("2023-02-29", "2024-10-27 24:00:00", "2024-10-27 02:00:60", "2024-10-27T02:00:00", "2024-10-27 02:00", ""),
     *(" 2024-10-27", "2024-10-27\n", "2024-1-2", "0000-01-01", "２０２４-10-27", "soon"),
 )
-NUMBER_TEXTS = (*("1.5", "-2", "+.5", "7.", "1e3", "2.5E-2", '"3"', "", "NaN") * 8, "nan", "inf", "1e999", "1d", " 1", "0x1", ".")
+NUMBER_TEXTS = (
+    *("1.5", "-2", "+.5", "7.", "1e3", "2.5E-2", '"3"', "", "NaN") * 8,
+    "nan",
+    "inf",
+    "1e999",
+    "1d",
+    " 1",
+    "0x1",
+    ".",
+)
 
 
 def _numbered(rows: list[dict], name: str, random: Random) -> list[dict]:
@@ -73,7 +93,14 @@ def market_feed(random: Random) -> list[dict]:
 
 
 def sites() -> list[dict]:
-    places = [(1, 1, 0.0, 0.125), (1, 1, 0.125, 0.1875), (1, 3, -0.25, -0.5), (1, 9, 0.3, 0.3), (2, 2, 0.75, 1.0), (7, 1, 50.0, 179.9)]
+    places = [
+        (1, 1, 0.0, 0.125),
+        (1, 1, 0.125, 0.1875),
+        (1, 3, -0.25, -0.5),
+        (1, 9, 0.3, 0.3),
+        (2, 2, 0.75, 1.0),
+        (7, 1, 50.0, 179.9),
+    ]
     return [
         {"site_id": number, "zone_id": zone, "slot": slot, "site": f'Sité_{number}, "old"', "lat": lat, "lon": lon}
         for number, (zone, slot, lat, lon) in enumerate(places, 1)
@@ -83,7 +110,9 @@ def sites() -> list[dict]:
 def weather_slices(random: Random) -> list[dict]:
     rows = []
     for _ in range(60):
-        first_day = random.choice([date(2024, 10, 22), date(2024, 10, 24), date(2024, 11, 2), date(2023, 1, 4), date(2025, 4, 9)])
+        first_day = random.choice(
+            [date(2024, 10, 22), date(2024, 10, 24), date(2024, 11, 2), date(2023, 1, 4), date(2025, 4, 9)]
+        )
         rows.append(
             {
                 "site_id": random.choice((1, 2, 3, 4, 6, 99)),
@@ -104,9 +133,17 @@ def weather_grid(random: Random) -> list[dict]:
         run_time = datetime(2024, 10, random.choice((24, 25, 26)), random.choice((0, 0, 0, 12)))
         step = random.choice((23, 24, 25, 26, 48, 49, 50, 119, 120))
         cell = 0.25 * random.randint(-1, slice_id % 3), 0.375 * random.randint(-1, slice_id % 4 - 1)
-        row = dict(zip(("slice_id", "run_time", "step_hours", "latitude", "longitude"), (slice_id, run_time, step, *cell)))
-        values = {alias: _value(random, TYPICAL[name], 0.4) for name, aliases in GRID_ALIASES.items() for alias in aliases}
-        rows[tuple(row.values())] = {**row, "valid_time": random.choice((None, run_time + (step // 2 * 2) * HOUR)), **values}
+        row = dict(
+            zip(("slice_id", "run_time", "step_hours", "latitude", "longitude"), (slice_id, run_time, step, *cell))
+        )
+        values = {
+            alias: _value(random, TYPICAL[name], 0.4) for name, aliases in GRID_ALIASES.items() for alias in aliases
+        }
+        rows[tuple(row.values())] = {
+            **row,
+            "valid_time": random.choice((None, run_time + (step // 2 * 2) * HOUR)),
+            **values,
+        }
     return _with_copies(list(rows.values()), random)
 
 
@@ -115,7 +152,10 @@ def weather_runs(random: Random) -> list[dict]:
     for site in [*random.choices((1, 2, 3, 4, 99), k=900), 5, 5, 5]:
         run_time = datetime(2024, 10, 10) + random.choice((0, 1, 13, 14, 15, 16, 16.5, 22)) * DAY
         lead = random.choice([*range(22, 30), 24.25, 25.1, 47, 48, 49, 50, 72, 73, 74, 119, 119.25]) * HOUR
-        values = {name: _value(random, TYPICAL[name], 1 if (site, name) == (4, "dewpoint_k") else 0.15) for name in RAW_VARIABLES}
+        values = {
+            name: _value(random, TYPICAL[name], 1 if (site, name) == (4, "dewpoint_k") else 0.15)
+            for name in RAW_VARIABLES
+        }
         rows.append({"site_id": site, "valid_time": run_time + lead, "run_time": run_time, **values})
     return _numbered(rows, "row_id", random)
 
@@ -125,7 +165,9 @@ def weather_lines(random: Random) -> list[dict]:
     for _ in range(1500):
         site = random.choices(SITE_TEXTS, [30] * (len(SITE_TEXTS) - 1) + [1])
         line = ",".join(site + random.choices(TIME_TEXTS, k=2) + random.choices(NUMBER_TEXTS, k=5))
-        lines.append(random.choice([line] * 8 + [line[: random.randrange(len(line))], line + random.choice(lines), line + ","]))
+        lines.append(
+            random.choice([line] * 8 + [line[: random.randrange(len(line))], line + random.choice(lines), line + ","])
+        )
     return _numbered([{"file_name": "made_up.csv", "line_text": line} for line in lines], "line_id", random)
 
 
@@ -155,7 +197,9 @@ def load_dataset(random: Random) -> list[dict]:
     return _numbered(rows, "row_id", random)
 
 
-def random_tree(random: Random, depth: int, features=("hour", "weekday", "month", "temp_k_1", "u10_1", "temp_k_8")) -> list[dict]:
+def random_tree(
+    random: Random, depth: int, features=("hour", "weekday", "month", "temp_k_1", "u10_1", "temp_k_8")
+) -> list[dict]:
     nodes = []
 
     def grow(levels: int) -> int:
@@ -180,10 +224,18 @@ def random_tree(random: Random, depth: int, features=("hour", "weekday", "month"
 
 
 def model_trees(random: Random) -> list[dict]:
-    sizes = {(zone, model): random.choice((1, 3, 6)) for zone, model in product((1, 2, 3, 4, 7, 99), ("median_gbt", "squared_gbt", "forest"))}
+    sizes = {
+        (zone, model): random.choice((1, 3, 6))
+        for zone, model in product((1, 2, 3, 4, 7, 99), ("median_gbt", "squared_gbt", "forest"))
+    }
     sizes |= {(2, "forest"): 0, (4, "squared_gbt"): 0, (6, "median_gbt"): 140, (6, "forest"): 135}
     rows = [
-        {"zone_id": zone, "model": model, "tree_no": number + 1, "nodes": random_tree(random, random.choice((0, 1, 2 if size > 9 else 12)))}
+        {
+            "zone_id": zone,
+            "model": model,
+            "tree_no": number + 1,
+            "nodes": random_tree(random, random.choice((0, 1, 2 if size > 9 else 12))),
+        }
         for (zone, model), size in sizes.items()
         for number in range(size)
     ]
@@ -194,7 +246,10 @@ def model_predictions(random: Random) -> list[dict]:
     truths = {1: (90.0, 100.0, 130.5), 2: (0.0,), 3: (-100.0, 20.0), 4: (90.0, 100.0), 5: (500.0,)}
     rows = []
     for zone in random.choices(list(truths), k=900):
-        row = {name: _value(random, (80.0, 100.0, 104.5, 140.0), 0.04) for name in ("median_gbt", "squared_gbt", "forest", "load_forecast", "lag_364")}
+        row = {
+            name: _value(random, (80.0, 100.0, 104.5, 140.0), 0.04)
+            for name in ("median_gbt", "squared_gbt", "forest", "load_forecast", "lag_364")
+        }
         if zone == 4:
             row["forest"] = row["median_gbt"] = row["squared_gbt"]
         ts = random.choice(EVENTFUL_DAYS) + random.choice((2.5, 9.75, 10, 13.75, 14)) * HOUR
@@ -207,9 +262,20 @@ def explained_forecasts(random: Random) -> list[dict]:
     for zone in random.choices((1, 2, 3, 4), k=1200):
         ts = _eventful_time(random)
         unknown = {1: 0.1, 2: 0.8, 3: 1, 4: 0.1}[zone]
-        shap = {f"{name}_shap": _value(random, (0.0,) if zone == 4 else (-8.0, -0.0, 0.0, 0.5, 8.0), unknown) for name in PUBLISHED_FEATURES}
+        shap = {
+            f"{name}_shap": _value(random, (0.0,) if zone == 4 else (-8.0, -0.0, 0.0, 0.5, 8.0), unknown)
+            for name in PUBLISHED_FEATURES
+        }
         forecast = _value(random, (-1234.5, 0.125, 0.375, 1_234_567.0), unknown)
-        rows.append({"zone_id": zone, "origin": ts - random.choice((-1, 0, 0.25, 24, 24.25)) * HOUR, "ts": ts, "forecast": forecast, **shap})
+        rows.append(
+            {
+                "zone_id": zone,
+                "origin": ts - random.choice((-1, 0, 0.25, 24, 24.25)) * HOUR,
+                "ts": ts,
+                "forecast": forecast,
+                **shap,
+            }
+        )
     return _numbered(rows, "row_id", random)
 
 
@@ -228,7 +294,16 @@ def explain_requests(random: Random) -> list[dict]:
 
 
 def holidays() -> list[dict]:
-    days = ("2023-12-25", "2023-12-26", "2024-04-25", "2024-04-25", "2024-12-25", "2024-12-26", "2024-12-31", "2021-01-05")
+    days = (
+        "2023-12-25",
+        "2023-12-26",
+        "2024-04-25",
+        "2024-04-25",
+        "2024-12-25",
+        "2024-12-26",
+        "2024-12-31",
+        "2021-01-05",
+    )
     return [{"holiday_date": date.fromisoformat(day)} for day in days]
 
 

@@ -56,7 +56,9 @@ class Landing:
     def add(self, name: str, rows: list[dict] | pa.Table) -> Path:
         """Land one more file. Columns that a row leaves out are null."""
         if not isinstance(rows, pa.Table):
-            rows = pa.Table.from_pylist(rows, pa.schema({column: ARROW_TYPES[kind] for column, kind in SCHEMAS[name].items()}))
+            rows = pa.Table.from_pylist(
+                rows, pa.schema({column: ARROW_TYPES[kind] for column, kind in SCHEMAS[name].items()})
+            )
         folder = self.table_folder(name)
         file = folder / f"part-{len(list(folder.iterdir())):04d}.parquet"
         pq.write_table(rows, file)
@@ -93,7 +95,7 @@ def _comparable(value):
 
 def _rows(table: pa.Table) -> list[tuple]:
     columns = [
-        [entries and sorted(entries) for entries in column.to_pylist()] if pa.types.is_map(column.type) else column.to_pylist()
+        [value and sorted(value) if pa.types.is_map(column.type) else value for value in column.to_pylist()]
         for column in table.columns
     ]
     exact_first = sorted(range(len(columns)), key=lambda at: "double" in str(table.schema[at].type))

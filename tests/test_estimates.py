@@ -2,9 +2,10 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pytest import approx
 
-from loadcast.operators.correlation import approx_spearman, spearman_matrix
+from loadcast.operators.correlation import EXACT, SKETCHED, spearman_matrix
 from loadcast.plans import accuracy, features, market
 from loadcast.plans.accuracy_sql import COMPARABLE_PREDICTIONS, METHOD_PREDICTIONS
 from loadcast.plans.common_sql import LOAD
@@ -52,7 +53,9 @@ def test_no_blend_weight_beats_the_one_found(spark, data_dir):
         weights = np.array([row.weight, 2 / 3, 0, 1, *kinks])[:, None]
         errors = np.abs(weights * booster + (1 - weights) * forest - truth).sum(axis=1) / truth.sum()
         assert 0 <= row.weight <= 1 and row.n_rows == len(truth)
-        assert (row.best_wape, row.best_wape, row.default_wape) == approx((errors.min(), errors[0], errors[1]), abs=1e-12)
+        assert (row.best_wape, row.best_wape, row.default_wape) == approx(
+            (errors.min(), errors[0], errors[1]), abs=1e-12
+        )
 
 
 def test_feature_screen_is_close_to_the_exact_correlations(spark, data_dir):
@@ -64,7 +67,12 @@ def test_feature_screen_is_close_to_the_exact_correlations(spark, data_dir):
     assert_same(screen.drop(columns="selected"), sql(data_dir, exact), tolerance=0.01)
 
 
-def test_rank_correlations_with_heavy_ties_and_narrow_ranges(spark):
+@pytest.mark.parametrize(
+    ("max_group_rows", "long_series", "tolerance"),
+    [(20_000, SKETCHED, 1e-12), (9000, EXACT, 1e-12), (9000, SKETCHED, 0.01)],
+    ids=["in one task", "by blocks", "by sketches"],
+)
+def test_rank_correlations_with_heavy_ties_and_narrow_ranges(spark, max_group_rows, long_series, tolerance):
     random, n = np.random.default_rng(11), 20_000
     signal = random.normal(size=n)
     columns = {
@@ -75,9 +83,11 @@ def test_rank_correlations_with_heavy_ties_and_narrow_ranges(spark):
         "binary": (signal + random.normal(size=n) > 0).astype(float),
     }
     ts = pd.date_range("2024-01-01", periods=n, freq="h", unit="us")
-    rows = to_spark(spark, pd.DataFrame({"zone_id": 1, "ts": ts, **columns}))
-    expected = pd.DataFrame(columns).rank().corr()
-    for correlate, tolerance in ((spearman_matrix, 1e-12), (approx_spearman, 0.01)):
-        result = {(row.column_a, row.column_b): row.rho for row in correlate(rows, list(columns)).collect()}
-        assert len(result) == 10
-        assert result == approx({pair: expected.loc[pair] for pair in result}, abs=tolerance)
+    long = pd.DataFrame({"zone_id": 1, "ts": ts, **columns})
+    zones = {1: long, 2: long.head(8000).assign(zone_id=2)}
+    expected = {zone: rows[list(columns)].rank().corr() for zone, rows in zones.items()}
+    rows = to_spark(spark, pd.concat(zones.values()))
+    matrix = spearman_matrix(rows, list(columns), long_series=long_series, max_group_rows=max_group_rows)
+    result = {(row.zone_id, row.column_a, row.column_b): row.rho for row in matrix.collect()}
+    assert len(result) == 20
+    assert result == approx({(zone, a, b): expected[zone].loc[a, b] for zone, a, b in result}, abs=tolerance)

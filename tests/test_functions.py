@@ -53,12 +53,6 @@ def test_sorted_quantile_interpolates(evaluate):
     assert evaluate(numeric.sorted_quantile("a", 0.5), "a array<double>", arrays) == [3, 5, None]
 
 
-def test_magnitude_bands_keep_the_order_of_values(evaluate):
-    values = [-1e308, -300.0, -1.0, -1e-300, 0.0, 1e-300, 0.5, 280.0, 290.0, 1e308]
-    bands = evaluate(numeric.magnitude_band("x"), "x double", values)
-    assert bands == sorted(bands) and len(set(bands)) == 8
-
-
 def test_blends(evaluate):
     rows = [(datetime(2025, 1, 1, hour), 90.0, 120.0) for hour in (9, 10, 13, 14)]
     schema = "ts timestamp_ntz, median_gbt double, forest double"

@@ -54,7 +54,9 @@ def test_history_is_the_same_in_whatever_order_its_inputs_land(spark, landing, a
         weather.weather_history_update(spark, landing.path, output_dir)
     assert_same(read_table(spark, output_dir, "weather_history").select(from_slices.column_names), from_slices)
     for _ in range(2):
-        assert_same(weather.weather_history_update(spark, landing.path, output_dir), sql(awkward_dir, WEATHER_HISTORY_UPDATE))
+        assert_same(
+            weather.weather_history_update(spark, landing.path, output_dir), sql(awkward_dir, WEATHER_HISTORY_UPDATE)
+        )
 
 
 def test_ingest_resumes_after_a_stop_and_writes_ordered_csv(spark, awkward_dir, output_dir):

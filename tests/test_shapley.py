@@ -17,22 +17,37 @@ from tests.brute_force import shapley_values, worth
 from tests.helpers import NODE, assert_same, landed, sql
 
 
-def applied(nodes: list[dict], rows: list[dict]) -> Tree:
-    return Tree(pa.array(nodes, NODE), {name: np.array([row[name] for row in rows]) for name in rows[0]}, len(rows))
+def applied(nodes: list[dict], rows: list[dict]) -> tuple[Tree, np.ndarray]:
+    names = list(rows[0])
+    return Tree(pa.array(nodes, NODE), names), np.array([[row[name] for row in rows] for name in names])
+
+
+def of_row(by_feature: dict[str, np.ndarray], index: int) -> dict[str, float]:
+    return {feature: values[index] for feature, values in by_feature.items()}
 
 
 def split(feature: str, left: int, right: int, cover: int) -> dict:
-    return {"feature": feature, "threshold": 0.5, "missing_left": True, "left_child": left, "right_child": right, "cover": cover}
+    return {
+        "feature": feature,
+        "threshold": 0.5,
+        "missing_left": True,
+        "left_child": left,
+        "right_child": right,
+        "cover": cover,
+    }
 
 
 def test_one_split():
-    tree = applied([split("x", 1, 2, 4), {"leaf_mw": 10.0, "cover": 3}, {"leaf_mw": 20.0, "cover": 1}], [{"x": 1.0}])
-    assert (tree.expected_output(), tree.outputs()[0], tree.shapley_values()[0, 0]) == approx((12.5, 20, 7.5))
+    nodes = [split("x", 1, 2, 4), {"leaf_mw": 10.0, "cover": 3}, {"leaf_mw": 20.0, "cover": 1}]
+    tree, values = applied(nodes, [{"x": 1.0}])
+    assert (tree.expected_output(), tree.outputs(values)[0]) == approx((12.5, 20))
+    assert of_row(tree.shapley_values(values), 0) == approx({"x": 7.5})
 
 
 def test_a_cycle_is_an_error_rather_than_a_hang():
+    tree, values = applied([split("x", 0, 0, 2)], [{"x": 1.0}])
     with pytest.raises(ValueError, match="cycle"):
-        applied([split("x", 0, 0, 2)], [{"x": 1.0}]).outputs()
+        tree.outputs(values)
 
 
 def test_a_path_with_twelve_different_features():
@@ -42,8 +57,8 @@ def test_a_path_with_twelve_different_features():
         nodes += [{"leaf_mw": 1000.0 * depth, "cover": 2 * 3 ** (11 - depth)}]
     nodes += [{"leaf_mw": -5000.0, "cover": 1}]
     row = {f"x{depth}": float(depth != 9) for depth in range(12)}
-    tree = applied(nodes, [row])
-    assert dict(zip(tree.features, tree.shapley_values()[:, 0])) == approx(shapley_values(nodes, row), abs=1e-9)
+    tree, values = applied(nodes, [row])
+    assert of_row(tree.shapley_values(values), 0) == approx(shapley_values(nodes, row), abs=1e-9)
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -51,10 +66,10 @@ def test_deep_trees_with_repeated_features_and_missing_values(seed):
     random, features = Random(seed), ("hour", "weekday", "a", "b", "absent")
     nodes = random_tree(random, 12, features)
     rows = [{name: random.choice((0.0, 2.0, 2.5, 6.0, 11.0, np.nan)) for name in features[:-1]} for _ in range(8)]
-    tree = applied(nodes, rows)
-    assert tree.outputs().tolist() == [worth(nodes, row, features) for row in rows]
-    for row, values in zip(rows, tree.shapley_values().T):
-        assert dict(zip(tree.features, values)) == approx(shapley_values(nodes, row), abs=1e-9)
+    tree, values = applied(nodes, rows)
+    assert tree.outputs(values).tolist() == [worth(nodes, row, features) for row in rows]
+    for index, row in enumerate(rows):
+        assert of_row(tree.shapley_values(values), index) == approx(shapley_values(nodes, row), abs=1e-9)
 
 
 def test_tree_shap(spark, data_dir):
@@ -71,6 +86,8 @@ def test_tree_shap(spark, data_dir):
             for nodes in trees:
                 shap.update(shapley_values(nodes, row))
             base, prediction = (weight * sum(worth(nodes, row, known) for nodes in trees) for known in ((), row))
-            expected += [(row["zone_id"], row["ts"], model, name, weight * shap[name], base, prediction) for name in shap]
+            expected += [
+                (row["zone_id"], row["ts"], model, name, weight * shap[name], base, prediction) for name in shap
+            ]
     result = saved_models.tree_shap(spark, data_dir)
     assert_same(result, pd.DataFrame(expected, columns=result.columns))

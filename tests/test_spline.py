@@ -31,7 +31,9 @@ def test_spline_equals_the_dense_solve(knots):
 
 def test_a_cubic_is_reproduced_but_not_extrapolated():
     x = np.array([0, 2, 3, 500, 501, 510])
-    np.testing.assert_allclose(spline_at(x, x**3.0, np.array([-1, 1, 250, 510, 511])), [np.nan, 1, 250**3, 510**3, np.nan])
+    np.testing.assert_allclose(
+        spline_at(x, x**3.0, np.array([-1, 1, 250, 510, 511])), [np.nan, 1, 250**3, 510**3, np.nan]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +61,9 @@ def test_blocks_do_not_show_in_the_result(spark, uneven, block_rows):
     assert_same(interpolate_cubic(to_spark(spark, rows), names, block_rows=block_rows), expected, TOLERANCE)
 
     observed = (rows.index < 400) | (rows.index > 900)
-    expected = rows.assign(observed=observed, **{name: dense_spline(rows.index, rows[name].where(observed)) for name in names})
+    expected = rows.assign(
+        observed=observed, **{name: dense_spline(rows.index, rows[name].where(observed)) for name in names}
+    )
     result = upsample_cubic(to_spark(spark, rows[observed]), names, block_rows=block_rows)
     assert_same(result, expected[result.columns], TOLERANCE)
 

@@ -10,12 +10,27 @@ from tests.helpers import assert_same, landed, sql, stopping_at
 # Per job: the table it keeps, that table's final state, its streamed inputs and its standing inputs.
 STREAMS = {
     weather.stream_weather_history: ("live_weather", final_state_sql.LIVE_WEATHER, ["weather_runs"], []),
-    weather.stream_grid_to_sites: ("site_cells", final_state_sql.SITE_CELLS, ["weather_grid"], ["weather_slices", "sites"]),
+    weather.stream_grid_to_sites: (
+        "site_cells",
+        final_state_sql.SITE_CELLS,
+        ["weather_grid"],
+        ["weather_slices", "sites"],
+    ),
     market.stream_market_table: ("live_market", final_state_sql.LIVE_MARKET, ["market_feed"], []),
     market.stream_hourly_load: ("hourly_load", final_state_sql.HOURLY_LOAD, ["market_feed"], []),
     market.stream_feed_freshness: ("feed_status", final_state_sql.FEED_STATUS, ["market_feed"], []),
-    forecasts.stream_forecast_errors: ("daily_errors", final_state_sql.DAILY_ERRORS, ["explained_forecasts", "market_feed"], []),
-    forecasts.stream_explain_requests: ("answers", final_state_sql.ANSWERS, ["explain_requests"], ["explained_forecasts"]),
+    forecasts.stream_forecast_errors: (
+        "daily_errors",
+        final_state_sql.DAILY_ERRORS,
+        ["explained_forecasts", "market_feed"],
+        [],
+    ),
+    forecasts.stream_explain_requests: (
+        "answers",
+        final_state_sql.ANSWERS,
+        ["explain_requests"],
+        ["explained_forecasts"],
+    ),
 }
 
 
@@ -32,7 +47,7 @@ def test_batches_and_stops_do_not_matter(spark, awkward_dir, landing, output_dir
         rows = landed(awkward_dir, name)
         for number, batch in enumerate(np.array_split(np.random.default_rng(2).permutation(rows.num_rows), 3)):
             landing.add(name, rows.take(batch))
-            # The first stop comes before the table's write is final, the second between that and the stream's own commit.
+            # The first stop comes before the table's write is final, the second before the stream's own commit.
             if number < 2:
                 with stopping_at(table, after_commit=number == 1), pytest.raises(StreamingQueryException):
                     job(spark, landing.path, output_dir)

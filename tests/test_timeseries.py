@@ -1,14 +1,16 @@
 """Block-wise series operators against whole-series pandas, with blocks so small that most work crosses their edges."""
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from dateutil.easter import easter
 from pyspark.sql import functions as F
 
 from loadcast.operators import calendars, dataset, ordered, slices, timeseries
 from loadcast.operators.features import degree_days
+from loadcast.plans.features import holiday_calendar
 from tests.helpers import assert_same, column, landed, to_spark
 
 SERIES = "zone_id bigint, ts timestamp_ntz, actual_load double"
@@ -32,12 +34,16 @@ def holey():
 
 
 def test_positions_count_through_a_time_that_most_rows_share(spark):
-    rows = spark.range(3000).select((F.col("id") % 2).alias("zone_id"), F.least(3000 - F.col("id"), F.lit(9)).alias("t"), "id")
+    rows = spark.range(3000).select(
+        (F.col("id") % 2).alias("zone_id"), F.least(3000 - F.col("id"), F.lit(9)).alias("t"), "id"
+    )
     expected = rows.toPandas().sort_values(["t", "id"])
     expected["seq"] = expected.groupby("zone_id").cumcount() + 1
     with_many_blocks = spark.newSession()
     with_many_blocks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    assert_same(ordered.with_position(to_spark(with_many_blocks, rows.toPandas()), ["zone_id"], ["t", "id"], "seq"), expected)
+    assert_same(
+        ordered.with_position(to_spark(with_many_blocks, rows.toPandas()), ["zone_id"], ["t", "id"], "seq"), expected
+    )
 
 
 def test_median_is_exact(spark):
@@ -59,7 +65,9 @@ def test_resample_grid(spark, holey, fill):
     for zone, rows in holey.groupby("zone_id"):
         grid = pd.date_range(rows["ts"].min().floor("15min"), rows["ts"].max(), freq="15min", unit="us", name="ts")
         values = rows.set_index("ts")[["a", "b"]].reindex(grid)
-        zones.append((values.ffill() if fill else values).reset_index().assign(zone_id=zone, observed=grid.isin(rows["ts"])))
+        zones.append(
+            (values.ffill() if fill else values).reset_index().assign(zone_id=zone, observed=grid.isin(rows["ts"]))
+        )
     resampled = timeseries.resample_grid(to_spark(spark, holey), ["a", "b"], fill=fill, block_rows=50)
     assert_same(resampled, pd.concat(zones)[resampled.columns])
 
@@ -101,7 +109,7 @@ def test_origin_is_the_first_null_and_horizon_may_include_it(spark):
 
 def test_bridges_and_christmas_eve(spark):
     rows = daily(spark, [float(day) for day in range(7 * 365)], datetime(2023, 1, 1))
-    coded = calendars.with_holiday_codes(rows, calendars.national_holidays(spark, range(2023, 2030)))
+    coded = calendars.with_holiday_codes(rows, calendars.national_holidays(spark.range(2023, 2030).toDF("year")))
     by_day = {str(row.ts.date()): row for row in calendars.holiday_lag(timeseries.time_lags(coded)).collect()}
     days = ["2023-04-24", "2024-04-26", "2024-12-23", "2024-12-27", "2029-12-24", "2025-04-21"]
     assert [by_day[day].holiday for day in days] == [2, 2, 0, 2, 1, 1]
@@ -110,8 +118,24 @@ def test_bridges_and_christmas_eve(spark):
 
 
 def test_national_holidays_agree_with_the_landed_calendar(spark, tiny_dir):
-    built = calendars.national_holidays(spark, range(2020, 2027))
-    assert set(column(built, "holiday_date", "holiday_date")) == set(landed(tiny_dir, "holidays")["holiday_date"].to_pylist())
+    built = calendars.national_holidays(spark.range(2020, 2027).toDF("year"))
+    listed = landed(tiny_dir, "holidays")["holiday_date"].to_pylist()
+    assert set(column(built, "holiday_date", "holiday_date")) == set(listed)
+
+
+def test_easter_over_many_centuries(spark):
+    holidays = calendars.national_holidays(spark.range(1583, 4100).toDF("year"))
+    sundays = column(holidays.where("holiday_name = 'Easter Sunday'"), "holiday_date", "holiday_date")
+    assert sundays == [easter(year) for year in range(1583, 4100)]
+
+
+def test_holiday_calendar_shows_what_the_table_lacks(spark, landing):
+    new_year_in_rome = datetime(2026, 12, 31, 23, tzinfo=UTC)
+    landing.add("market_feed", [{"ts": new_year_in_rome}] * 2)
+    landing.add("holidays", [{"holiday_date": date(2027, 3, 29)}] * 2)
+    calendar = holiday_calendar(spark, landing.path).collect()
+    assert len(calendar) == 12 and {row.holiday_date.year for row in calendar} == {2027}
+    assert [row.holiday_name for row in calendar if row.listed] == ["Easter Monday"]
 
 
 @pytest.mark.parametrize(

@@ -18,10 +18,10 @@ from loadcast.models.training import LEARNERS, fit_ensembles, tree_table
 from loadcast.operators.features import CATEGORIES, FEATURES, LAGS
 from loadcast.plans import daily, forecast, training
 from loadcast.plans.features_sql import SELECT_FEATURES, SPLIT_FEATURES
-from loadcast.plans.inputs import read_split_features
+from loadcast.plans.inputs import stage_split_features
 from loadcast.settings import CANDIDATES, FOREST, MODELS
 from loadcast.sources.stored import StoredTable, read_table
-from tests.helpers import Stopped, assert_same, csv_files, sql, stopping_at
+from tests.helpers import Stopped, assert_same, csv_files, landed, sql, stopping_at
 
 SMALL_LEARNERS = {name: partial(learner, trees=4) for name, learner in LEARNERS.items()}
 ROW = ["zone_id", "ts", "actual_load"]
@@ -74,7 +74,9 @@ def test_leaderboard_scores_all_methods_on_the_same_rows(spark, sample_dir, rows
     for zone, week in scored.groupby("zone_id"):
         methods, total = board[board["zone_id"] == zone].set_index("method"), week["actual_load"].sum()
         assert list(methods["n_rows"]) == [len(week)] * 7 and list(methods["total_load"]) == approx([total] * 7)
-        baselines = {name: (week[name] - week["actual_load"]).abs().sum() / total for name in ("load_forecast", "lag_364")}
+        baselines = {
+            name: (week[name] - week["actual_load"]).abs().sum() / total for name in ("load_forecast", "lag_364")
+        }
         assert methods["baseline_wape"].dropna().to_dict() == approx(baselines)
         assert methods["wape"]["mean"] <= (2 * methods["wape"]["median_gbt"] + methods["wape"]["forest"]) / 3 + 1e-12
 
@@ -82,7 +84,8 @@ def test_leaderboard_scores_all_methods_on_the_same_rows(spark, sample_dir, rows
 def test_backtest_error_is_under_five_percent(spark, sample_dir):
     expected = f"""
         SELECT zone_id, unnest({list(MODELS)}) AS model, * EXCLUDE (zone_id) FROM (
-            SELECT zone_id, n_train, count(*) AS n_test, sum(abs(level - actual_load)) / sum(actual_load) AS constant_wape
+            SELECT zone_id, n_train, count(*) AS n_test,
+                sum(abs(level - actual_load)) / sum(actual_load) AS constant_wape
             FROM {SPLIT_FEATURES} JOIN (
                 SELECT zone_id, count(*) AS n_train, median(actual_load) AS level
                 FROM {SPLIT_FEATURES} WHERE year(ts) < 2025 GROUP BY ALL
@@ -117,10 +120,18 @@ def test_forecast_is_explained_exactly_and_published(spark, sample_dir, rows, ou
     assert (boosted["forecast"] == boosted["model_output"]).all()
     assert (known["forecast"] - known["load_forecast"]).abs().sum() < 0.08 * known["load_forecast"].sum()
 
-    scores = read_table(spark, output_dir, "holdout_scores").toPandas().pivot(index="zone_id", columns="model", values="error")
+    reported = read_table(spark, output_dir, "holdout_scores").toPandas()
+    scores = reported.pivot(index="zone_id", columns="model", values="error")
     assert set(scores.columns) == set(MODELS)
     assert scores[list(CANDIDATES)].idxmin(axis=1).to_dict() == dict(zip(result["zone_id"], result["model"]))
-    assert list(csv_files(spark, output_dir, "explained_forecast")[0].columns[8:]) == [f"{name}_shap" for name in shap.columns]
+    header = csv_files(spark, output_dir, "explained_forecast")[0].columns
+    assert list(header[8:]) == [f"{name}_shap" for name in shap.columns]
+    importance = read_table(spark, output_dir, "feature_importance").toPandas().groupby("model")["importance"].sum()
+    assert importance.to_dict() == approx(dict.fromkeys(MODELS, 1))
+    assert set(read_table(spark, output_dir, "leaderboard").toPandas().groupby("zone_id").size()) == {7}
+    skipped = read_table(spark, output_dir, "skipped_zones").toPandas()
+    all_zones = landed(sample_dir, "load_dataset")["zone_id"].unique().to_pylist()
+    assert sorted([*skipped["zone_id"], *result["zone_id"].unique()]) == sorted(all_zones)
 
     timeline = read_table(spark, output_dir, "timeline").toPandas()
     statuses = rows.assign(status=rows["split"].map({"train": "Train", "holdout": "Val", "horizon": "Forecast"}))
@@ -142,7 +153,8 @@ def test_daily_run_goes_on_with_the_first_unfinished_job(spark, sample_dir, outp
 
     explained = read_table(spark, output_dir, "explained_forecast").toPandas()
     by_day = explained.groupby(["zone_id", explained["ts"].dt.date])
-    usual = read_table(spark, output_dir, "timeline").where("status = 'Val'").toPandas().groupby("zone_id")["actual_load"].median()
+    validation = read_table(spark, output_dir, "timeline").where("status = 'Val'").toPandas()
+    usual = validation.groupby("zone_id")["actual_load"].median()
     assert len(days) == len(by_day) and days.groupby("zone_id")["n_rows"].sum().max() <= 287
     for day in days.itertuples():
         values = by_day.get_group((day.zone_id, day.forecast_date))
@@ -155,15 +167,19 @@ def test_daily_run_goes_on_with_the_first_unfinished_job(spark, sample_dir, outp
 
 @pytest.fixture(scope="module")
 def features(spark, tiny_dir):
-    return read_split_features(spark, tiny_dir)
+    return stage_split_features(spark, tiny_dir)
 
 
 def test_nothing_outside_the_training_rows_reaches_the_models(features):
     outside = F.col("split") != "train"
     tampered = features.withColumns(
-        {name: F.when(outside, F.hash("ts") / 1e3).otherwise(F.col(name)) for name in ("actual_load", "lag_7", "temp_k_1", "u10_1")}
+        {
+            name: F.when(outside, F.hash("ts") / 1e3).otherwise(F.col(name))
+            for name in ("actual_load", "lag_7", "temp_k_1", "u10_1")
+        }
     )
-    first, second = Forecaster.train(features, SMALL_LEARNERS), Forecaster.train(tampered.repartition(5), SMALL_LEARNERS)
+    first = Forecaster.train(features, SMALL_LEARNERS)
+    second = Forecaster.train(tampered.repartition(5), SMALL_LEARNERS)
     assert first.data.predictors == second.data.predictors
     assert sorted(first.data.scales.collect()) == sorted(second.data.scales.collect())
     assert sorted(first.ensembles.trees.collect()) == sorted(second.ensembles.trees.collect())
@@ -177,10 +193,13 @@ def test_a_lone_zone_gets_exactly_its_own_selection(features, tiny_dir):
 @pytest.mark.parametrize("name", CANDIDATES)
 def test_tree_tables_predict_what_spark_ml_does(features, name):
     data = training_set(features)
-    model = (RandomForestRegressor(numTrees=5, maxDepth=12) if name == FOREST else GBTRegressor(maxIter=5)).fit(data.examples)
+    learner = RandomForestRegressor(numTrees=5, maxDepth=12) if name == FOREST else GBTRegressor(maxIter=5)
+    model = learner.fit(data.examples(partitions=2))
     ensembles = fit_ensembles(data, [partial(tree_table, model, name)])
     encoded = data.encode(features)
-    native = model.transform(encoded.withColumn("features", array_to_vector("features"))).select("zone_id", "ts", "prediction")
+    native = model.transform(encoded.withColumn("features", array_to_vector("features"))).select(
+        "zone_id", "ts", "prediction"
+    )
     assert_same(ensembles.predict(encoded.withColumn("model", F.lit(name))).select(native.columns), native)
     if name == FOREST:
         importance = {row.feature: row.importance for row in feature_importance(ensembles.trees, ["model"]).collect()}
