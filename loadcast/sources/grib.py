@@ -140,5 +140,6 @@ def scan_grib_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_grib(files: DataFrame) -> DataFrame:
-    """One row per ``file``, run, step and cell with the five variables; one with just an ``error`` per bad file."""
-    return files.mapInArrow(_decode_files, from_arrow_schema(_ROWS, prefer_timestamp_ntz=True))
+    """One row per ``file``, run, step and cell that has a value, and one with just an ``error`` per bad file."""
+    rows = files.mapInArrow(_decode_files, from_arrow_schema(_ROWS, prefer_timestamp_ntz=True))
+    return rows.dropna("all", subset=["error", *RAW_VARIABLES])

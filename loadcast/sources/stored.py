@@ -6,6 +6,7 @@ new, never a mix, and a job may replace a table that it is reading.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -19,6 +20,8 @@ from loadcast.sources.workspace import materialize, output_folder
 _MANIFESTS = "_manifests"
 _WHOLE_TABLE = "all"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -129,6 +132,7 @@ class StoredTable:
         schema = rows.schema.toNullable().toDDL()
         manifest = {"version": version, "format": self._format, "schema": schema, "folders": folders}
         self._folder.write_text(f"{_MANIFESTS}/{version:010d}.json", json.dumps(manifest))
+        log.info("Wrote version %d of %s", version, self.path)
 
     def _write_files(self, rows: DataFrame, name: str) -> dict[str, str]:
         path, options = f"{self.path}/{name}", FORMAT_OPTIONS[self._format]
