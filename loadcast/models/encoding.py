@@ -5,6 +5,7 @@ it. Each zone is first put on its own scale, which leaves the shape of demand fo
 scales come from training rows only.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -112,14 +113,14 @@ def in_megawatts(name: str) -> Column:
 
 
 def _attributes(predictors: Sequence[str], n_rows: int) -> dict:
-    """Vector metadata that marks the categories. Spark refuses one with more codes than there are rows."""
-    nominal, numeric = [], []
+    """Vector metadata that marks the categories. Spark refuses one with more codes than rows, and any empty list."""
+    attributes = defaultdict(list)
     for index, name in enumerate(predictors):
         if name in CATEGORIES and CATEGORIES[name] <= n_rows:
-            nominal.append({"idx": index, "name": name, "num_vals": CATEGORIES[name]})
+            attributes["nominal"].append({"idx": index, "name": name, "num_vals": CATEGORIES[name]})
         else:
-            numeric.append({"idx": index, "name": name})
-    return {"ml_attr": {"num_attrs": len(predictors), "attrs": {"nominal": nominal, "numeric": numeric}}}
+            attributes["numeric"].append({"idx": index, "name": name})
+    return {"ml_attr": {"num_attrs": len(predictors), "attrs": attributes}}
 
 
 def training_set(rows: DataFrame) -> TrainingSet:

@@ -27,6 +27,7 @@ from loadcast.functions.times import time_block
 from loadcast.models.tree import Tree
 from loadcast.operators.calendars import calendar_features
 from loadcast.operators.joins import attach
+from loadcast.operators.ordered import MAX_GROUP_ROWS
 from loadcast.operators.timeseries import BLOCK_DAYS
 from loadcast.settings import FOREST, WEATHER_COLUMNS, ZONE
 
@@ -36,7 +37,7 @@ BAND = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
 SAVED_MODEL_INPUTS = (*WEATHER_COLUMNS, "hour", "weekday", "month")
 
 # Shared trees take about 64 bytes a node. The three default models have under 830,000 nodes, whatever they learn from.
-MAX_BROADCAST_NODES = 4_000_000
+MAX_BROADCAST_NODES = 1_000_000
 
 # Rows explained at once: enough to outweigh the walk over a tree's nodes, few enough for the processor's cache.
 _BATCH_ROWS = 4096
@@ -198,32 +199,57 @@ class Ensembles(ABC):
         return self._distribute(rows, _task(evaluation, list(self.inputs), passed, to_arrow_schema(schema)), schema)
 
 
+def _cogrouped(rows: DataFrame, trees: DataFrame, unit: Sequence[str], task: _Task, schema: StructType) -> DataFrame:
+    # Renaming gives each side's columns identities of their own, which a cogroup of related tables needs.
+    renamed = (side.toDF(*side.columns) for side in (rows, trees))
+    row_groups, tree_groups = (side.repartition(_tasks(rows), *unit).groupBy(*unit) for side in renamed)
+    return row_groups.cogroup(tree_groups).applyInArrow(task, schema)
+
+
+def _copy_numbers(copies: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+
+
+def _hash_block(blocks: int) -> Column:
+    return F.pmod(F.hash("zone_id", "ts"), F.lit(blocks))
+
+
 @dataclass(frozen=True)
 class SharedEnsembles(Ensembles):
-    """Ensembles for all zones. Their size follows from the learners' settings, so they are sent to the rows."""
+    """Ensembles for all zones. They are broadcast to the rows, unless unusual settings have made them too large."""
+
+    @cached_property
+    def _n_nodes(self) -> int:
+        return self.trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
 
     @cached_property
     def _broadcast_trees(self) -> Broadcast:
-        nodes = self.trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
-        if nodes > MAX_BROADCAST_NODES:
-            raise ValueError(f"The models have {nodes:,} nodes; train fewer or shallower trees")
         return self.trees.sparkSession.sparkContext.broadcast(self.trees.toArrow())
 
     def _distribute(self, rows: DataFrame, task: _Task, schema: StructType) -> DataFrame:
-        trees, cores = self._broadcast_trees, rows.sparkSession.sparkContext.defaultParallelism
-        blocks = max(1, min(ceil(rows.count() / _BATCH_ROWS), _tasks(rows)))
+        distribute = self._by_broadcast if self._n_nodes <= MAX_BROADCAST_NODES else self._by_shuffle
+        return distribute(rows, max(1, rows.count()), task, schema)
+
+    def _by_broadcast(self, rows: DataFrame, n_rows: int, task: _Task, schema: StructType) -> DataFrame:
+        trees, blocks = self._broadcast_trees, min(ceil(n_rows / _BATCH_ROWS), _tasks(rows))
         # Where there are too few rows to keep every core busy, the trees are dealt out as well.
-        bundles = min(ceil(cores / blocks), _MAX_SHARED_BUNDLES)
+        bundles = min(ceil(rows.sparkSession.sparkContext.defaultParallelism / blocks), _MAX_SHARED_BUNDLES)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 dealt = trees.value["tree_no"].to_numpy() % bundles == batch["_bundle"][0].as_py()
                 yield from task(pa.table(batch), trees.value.filter(dealt)).to_batches()
 
-        copies = rows.withColumn("_bundle", F.explode(F.lit(list(range(bundles)))))
-        partition = F.pmod(F.hash("zone_id", "ts"), F.lit(blocks)) * bundles + F.col("_bundle")
+        copies = rows.withColumn("_bundle", _copy_numbers(bundles))
+        partition = _hash_block(blocks) * bundles + F.col("_bundle")
         return copies.repartitionById(blocks * bundles, partition).mapInArrow(run, schema)
 
+    def _by_shuffle(self, rows: DataFrame, n_rows: int, task: _Task, schema: StructType) -> DataFrame:
+        blocks, bundles = ceil(n_rows / MAX_GROUP_ROWS), ceil(self._n_nodes / MAX_BROADCAST_NODES)
+        copies = rows.withColumns({"_block": _hash_block(blocks), "_bundle": _copy_numbers(bundles)})
+        dealt = self.trees.withColumns({"_block": _copy_numbers(blocks), "_bundle": F.col("tree_no") % bundles})
+        return _cogrouped(copies, dealt, ["_block", "_bundle"], task, schema)
+
 
 @dataclass(frozen=True)
 class ZoneEnsembles(Ensembles):
@@ -240,15 +266,9 @@ class ZoneEnsembles(Ensembles):
         blocks = rows.withColumn("_block", time_block("ts", BLOCK_DAYS))
         bundle = F.floor((F.col("tree_no") - 1) / self.bundle_trees)
         bundles = self.trees.select(*ZONE, "model", "tree_no", "nodes", bundle.alias("_bundle"))
-        sides = (
-            attach(blocks, bundles.select(*ZONE, "_bundle").distinct(), ZONE),
-            attach(bundles, blocks.select(*ZONE, "_block").distinct(), ZONE, spread=["tree_no"]),
-        )
-        unit = [*ZONE, "_block", "_bundle"]
-        # Renaming gives each side's columns identities of their own, which a cogroup of related tables needs.
-        renamed = (side.toDF(*side.columns) for side in sides)
-        row_groups, tree_groups = (side.repartition(_tasks(rows), *unit).groupBy(*unit) for side in renamed)
-        return row_groups.cogroup(tree_groups).applyInArrow(task, schema)
+        row_copies = attach(blocks, bundles.select(*ZONE, "_bundle").distinct(), ZONE)
+        tree_copies = attach(bundles, blocks.select(*ZONE, "_block").distinct(), ZONE, spread=["tree_no"])
+        return _cogrouped(row_copies, tree_copies, [*ZONE, "_block", "_bundle"], task, schema)
 
 
 def saved_model_rows(observations: DataFrame, *keep: str) -> DataFrame:

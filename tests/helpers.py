@@ -113,7 +113,8 @@ def _close(actual, expected, tolerance: float) -> bool:
 def to_arrow(table) -> pa.Table:
     """A Spark or pandas table as Arrow; NaN in pandas means null."""
     if isinstance(table, pd.DataFrame):
-        return pa.Table.from_pandas(table, preserve_index=False)
+        in_microseconds = dict.fromkeys(table.select_dtypes("datetime").columns, "datetime64[us]")
+        return pa.Table.from_pandas(table.astype(in_microseconds), preserve_index=False)
     return table if isinstance(table, pa.Table) else table.toArrow()
 
 
@@ -134,7 +135,7 @@ def assert_same(actual, expected, tolerance: float = 1e-9) -> None:
 
 def column(df, name: str, order: str = "ts") -> list:
     """One column of a small DataFrame as a list."""
-    return [row[name] for row in df.orderBy(order).collect()]
+    return [row[name] for row in df.orderBy(order).select(name).collect()]
 
 
 def csv_files(spark, output_dir: str, name: str) -> list[pd.DataFrame]:

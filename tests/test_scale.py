@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadcast.models import ensembles
 from loadcast.operators import joins, ordered
 from loadcast.plans import accuracy, dataset, downloads, explain, features, grid, market, saved_models, weather
+from loadcast.plans.inputs import read_observations
 from loadcast.sources.landed import read_landed
 from loadcast.sources.workspace import materialize, stage
 from loadcast.streaming import forecasts
@@ -105,11 +106,18 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, plan):
         assert "Broadcast" not in plan(joins.attach(hot_rows(spark), long, ["key"], spread=["id"]))
 
 
-def test_shared_trees_beyond_the_limit_are_refused(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(ensembles, "MAX_BROADCAST_NODES", 10)
-    shared = ensembles.SharedEnsembles(read_landed(spark, tiny_dir, "model_trees"), ensembles.SAVED_MODEL_INPUTS)
-    with pytest.raises(ValueError, match="nodes"):
-        shared.predict(ensembles.saved_model_rows(read_landed(spark, tiny_dir, "load_dataset")))
+def test_shared_trees_beyond_the_limit_are_shuffled(spark, tiny_dir, monkeypatch, plan):
+    trees = read_landed(spark, tiny_dir, "model_trees").where("zone_id = 5001")
+    rows = ensembles.saved_model_rows(read_observations(spark, tiny_dir)).where("zone_id = 5001")
+    shared = ensembles.SharedEnsembles(trees.drop("zone_id"), ensembles.SAVED_MODEL_INPUTS)
+    broadcast = shared.predict(rows)
+    monkeypatch.setattr(ensembles, "MAX_BROADCAST_NODES", 40)
+    shuffled = shared.predict(rows)
+    assert "CoGroups" in plan(shuffled) and "CoGroups" not in plan(broadcast)
+    expected = ensembles.ZoneEnsembles(trees).predict(rows).toArrow()
+    assert expected.num_rows
+    assert_same(broadcast, expected)
+    assert_same(shuffled, expected)
 
 
 @pytest.mark.parametrize("keep", [materialize, stage])

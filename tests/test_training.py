@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from zoneinfo import ZoneInfo
 
 import numpy as np
 import pandas as pd
@@ -13,13 +14,14 @@ from pytest import approx
 
 from loadcast.models.encoding import training_set
 from loadcast.models.ensembles import feature_importance
-from loadcast.models.forecasting import Forecaster
+from loadcast.models.forecasting import Forecaster, skipped_zones
 from loadcast.models.training import LEARNERS, fit_ensembles, tree_table
 from loadcast.operators.features import CATEGORIES, FEATURES, LAGS
 from loadcast.plans import daily, forecast, training
 from loadcast.plans.features_sql import SELECT_FEATURES, SPLIT_FEATURES
 from loadcast.plans.inputs import stage_split_features
-from loadcast.settings import CANDIDATES, FOREST, MODELS
+from loadcast.settings import CANDIDATES, FOREST, MARKET_TIME_ZONE, MODELS
+from loadcast.sources.landed import read_landed
 from loadcast.sources.stored import StoredTable, read_table
 from tests.helpers import Stopped, assert_same, csv_files, landed, sql, stopping_at
 
@@ -142,14 +144,31 @@ def test_forecast_is_explained_exactly_and_published(spark, sample_dir, rows, ou
     assert_same(ahead[["zone_id", "ts", "model", "forecast"]], result[["zone_id", "ts", "model", "forecast"]])
 
 
-def test_daily_run_goes_on_with_the_first_unfinished_job(spark, sample_dir, output_dir):
+def with_a_new_zone(landing, sample_dir: str, zone: int) -> str:
+    """The sample's raw tables, and one more zone that has only two hours of weather and a single load."""
+    landing.copy(sample_dir, "weather_grid", "weather_slices", "weather_runs", "sites", "market_feed", "holidays")
+    run_time, noon = datetime(2025, 4, 7), datetime(2025, 4, 8, 12)
+    landing.add("sites", [{"site_id": -1, "zone_id": zone, "slot": 1, "site": "New", "lat": 0.0, "lon": 0.0}])
+    for hour in (0, 1):
+        valid_time = noon + timedelta(hours=hour)
+        landing.add("weather_runs", [{"row_id": -hour, "site_id": -1, "valid_time": valid_time, "run_time": run_time}])
+    ts = noon.replace(tzinfo=ZoneInfo(MARKET_TIME_ZONE))
+    message = {"msg_id": -1, "zone_id": zone, "kind": "actual_load", "ts": ts, "mw": 5.0, "fetched_at": ts}
+    landing.add("market_feed", [message])
+    return landing.path
+
+
+def test_daily_run_goes_on_with_the_first_unfinished_job(spark, sample_dir, landing, output_dir):
+    data_dir = with_a_new_zone(landing, sample_dir, zone=999)
     with stopping_at("explained_forecast"), pytest.raises(Stopped):
-        daily.daily_run(spark, sample_dir, output_dir, learners=SMALL_LEARNERS)
+        daily.daily_run(spark, data_dir, output_dir, learners=SMALL_LEARNERS)
     modelling_table = StoredTable(spark, f"{output_dir}/modelling_table")
     ingested = modelling_table.paths()
-    days = daily.daily_run(spark, sample_dir, output_dir, learners=SMALL_LEARNERS).toPandas()
+    days = daily.daily_run(spark, data_dir, output_dir, learners=SMALL_LEARNERS).toPandas()
     assert modelling_table.paths() == ingested
-    assert 0 < days["zone_id"].nunique() < modelling_table.read().select("zone_id").distinct().count()
+    assert set(column(modelling_table.read(), "zone_id")) - set(days["zone_id"]) == {999}
+    skipped = read_table(spark, output_dir, "skipped_zones").collect()
+    assert [(row.zone_id, row.reason) for row in skipped] == [(999, "no_train_rows")]
 
     explained = read_table(spark, output_dir, "explained_forecast").toPandas()
     by_day = explained.groupby(["zone_id", explained["ts"].dt.date])
@@ -225,3 +244,23 @@ def test_without_training_rows_there_is_no_forecast(spark, landing):
     for job in (forecast.run_forecast, forecast.forecast_timeline, training.model_backtest):
         assert job(spark, data_dir).isEmpty()
     assert [row.importance for row in training.fit_forest_importance(spark, data_dir).collect()] == [0] * 99
+
+
+def test_each_skipped_zone_gets_its_reason(spark, landing):
+    start, histories = datetime(2025, 1, 1), {1: (9, 11), 2: (9, 9), 3: (5, 8), 4: (9, 10), 5: (0, 3)}
+    rows = [
+        {"row_id": day, "zone_id": zone, "ts": start + timedelta(days=day), "actual_load": 5.0 if day < known else None}
+        for zone, (known, days) in histories.items()
+        for day in range(days)
+    ]
+    before_an_outage = {"row_id": 0, "zone_id": 6, "ts": start, "actual_load": 5.0}
+    landing.add("load_dataset", [*rows, before_an_outage, {"row_id": 1, "zone_id": 6, "ts": datetime(2025, 2, 1)}])
+    landing.add("holidays", [])
+    skipped = skipped_zones(read_landed(spark, landing.path, "load_dataset"), stage_split_features(spark, landing.path))
+    assert {row.zone_id: row.reason for row in skipped.collect()} == {
+        2: "no_origin",
+        3: "no_train_rows",
+        4: "no_horizon_rows",
+        5: "no_train_rows",
+        6: "no_holdout_rows",
+    }
