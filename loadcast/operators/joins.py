@@ -8,7 +8,7 @@ to broadcast. The joins here therefore go by a measured size, or say outright th
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.sources.workspace import materialize
@@ -39,8 +39,9 @@ def _can_broadcast(table: DataFrame) -> bool:
     return size_in_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
-def _salt(spread: Sequence[str], salts: int) -> Column:
-    return F.pmod(F.xxhash64(*spread), F.lit(salts))
+def with_salt(rows: DataFrame, spread: Sequence[str], salts: int = 64) -> DataFrame:
+    """Add ``_salt``, which splits a key's rows. It is a hash, so a task that is run again salts its rows alike."""
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
 
 
 def attach(
@@ -59,8 +60,8 @@ def attach(
     per_key = materialize(per_key)
     if _can_broadcast(per_key):
         return rows.join(F.broadcast(per_key), list(keys), how)
-    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1))))
-    return join_large(rows.withColumn("_salt", _salt(spread, salts)), copies, [*keys, "_salt"], how).drop("_salt")
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return join_large(with_salt(rows, spread, salts), copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def narrow_down(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -81,6 +82,6 @@ def look_up(
 
     Such rows are split by their ``spread`` columns. Only table rows that are asked for get copied, once per salt used.
     """
-    salted = rows.withColumn("_salt", _salt(spread, salts))
+    salted = with_salt(rows, spread, salts)
     asked = salted.select(*keys, "_salt").distinct()
     return join_large(salted, join_large(table, asked, keys), [*keys, "_salt"], how).drop("_salt")

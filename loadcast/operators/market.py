@@ -113,30 +113,29 @@ def scan_market_series(feed: DataFrame, series: str) -> DataFrame:
     return newest.select(*ZONE_TIME, F.col("mw").alias(series))
 
 
-def side_by_side(messages: DataFrame) -> DataFrame:
-    """One row per zone and time with each series' current value, and ``has_<series>`` for whether it has a row.
+def as_revisions(messages: DataFrame) -> DataFrame:
+    """:func:`series_messages` with a column per series, each row filling its own. Newer revisions sort higher."""
+    revision = F.struct("fetched_at", "msg_id", "mw")
+    return messages.select(*ZONE_TIME, *(F.when(F.col("series") == name, revision).alias(name) for name in SERIES))
+
 
-    Choosing the revisions and aligning the series is one aggregate, so the feed is shuffled once.
+def latest_revisions(revisions: DataFrame) -> DataFrame:
+    """One row per zone and time with each series' newest revision, or null if it has none.
+
+    Choosing the revisions and aligning the series is one aggregate, so the feed is shuffled once. Its result can be
+    merged with later :func:`as_revisions` by applying it again.
     """
-    revision = F.struct("fetched_at", "msg_id", "mw")
-    newest = messages.groupBy("ts", "zone_id").agg(
-        *(F.max(F.when(F.col("series") == name, revision)).alias(name) for name in SERIES)
-    )
-    return newest.select(
-        *ZONE_TIME,
-        *(F.col(name)["mw"].alias(name) for name in SERIES),
-        *(F.isnotnull(name).alias(f"has_{name}") for name in SERIES),
-    )
+    return revisions.groupBy(*_SORT_KEY).agg(*(F.max(name).alias(name) for name in SERIES))
+
+
+def market_rows(latest: DataFrame) -> DataFrame:
+    """The market table from :func:`latest_revisions`: a row wherever load or its forecast has one."""
 
+    def shown(name: str) -> Column:
+        has_rows = reduce(and_, (F.isnotnull(other) for other in (name, *SHOWN_WITH.get(name, ()))))
+        return F.when(has_rows, F.col(name)["mw"]).alias(name)
 
-def market_rows(messages: DataFrame) -> DataFrame:
-    """The market table: a row wherever load or its forecast has one, with the series that may show there."""
-    shown = {
-        name: F.when(reduce(and_, (F.col(f"has_{other}") for other in others)), F.col(name))
-        for name, others in SHOWN_WITH.items()
-    }
-    aligned = side_by_side(messages).where("has_actual_load or has_load_forecast")
-    return aligned.withColumns(shown).select(*ZONE_TIME, *MARKET_COLUMNS)
+    return latest.where(F.isnotnull(TARGET) | F.isnotnull("load_forecast")).select(*ZONE_TIME, *map(shown, SERIES))
 
 
 def join_actuals(load: DataFrame, wind: DataFrame, solar: DataFrame) -> DataFrame:

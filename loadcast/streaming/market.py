@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.functions.times import storage_period, to_utc_clock
-from loadcast.operators.market import current_values, feed_freshness, hourly_load, market_rows, series_messages
+from loadcast.operators.market import (
+    as_revisions,
+    current_values,
+    feed_freshness,
+    hourly_load,
+    latest_revisions,
+    market_rows,
+    series_messages,
+)
 from loadcast.operators.rows import dedupe_first
 from loadcast.settings import TARGET
 from loadcast.sources.landed import stream_landed
@@ -14,18 +22,20 @@ from loadcast.sources.stored import StoredTable
 from loadcast.sources.workspace import output_folder
 from loadcast.streaming.runner import drain
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def _maintain(
-    messages: DataFrame, output_dir: str | None, name: str, derive: Callable[[DataFrame], DataFrame], time_column: str
+    messages: DataFrame, output_dir: str | None, name: str, resolve: _Step, derive: _Step, time_column: str
 ) -> DataFrame:
-    """Keep the current values in ``<name>_values``, and derive ``name`` anew for the periods in which they change."""
+    """Keep what ``resolve`` leaves in ``<name>_values``, and ``derive`` ``name`` anew for the periods that change."""
     spark = messages.sparkSession
     output_dir = output_folder(spark, output_dir)
     values = StoredTable(spark, f"{output_dir}/{name}_values", period=storage_period(to_utc_clock("ts")))
     derived = StoredTable(spark, f"{output_dir}/{name}", period=storage_period(to_utc_clock(time_column)))
 
     def merge(batch: DataFrame) -> None:
-        periods = values.upsert(batch, current_values)
+        periods = values.upsert(batch, resolve)
         derived.replace(derive(values.read(periods)), periods)
 
     return drain(messages, derived, merge)
@@ -34,13 +44,13 @@ def _maintain(
 def stream_market_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain ``live_market``, the joined market table, without reading the whole feed again."""
     messages = series_messages(stream_landed(spark, data_dir, "market_feed"))
-    return _maintain(messages, output_dir, "live_market", market_rows, "ts")
+    return _maintain(as_revisions(messages), output_dir, "live_market", latest_revisions, market_rows, "ts")
 
 
 def stream_hourly_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain ``hourly_load``; a late or revised value corrects its hour, however long ago that was written."""
     messages = series_messages(stream_landed(spark, data_dir, "market_feed"), [TARGET])
-    return _maintain(messages, output_dir, "hourly_load", hourly_load, "hour_start")
+    return _maintain(messages, output_dir, "hourly_load", current_values, hourly_load, "hour_start")
 
 
 def stream_feed_freshness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

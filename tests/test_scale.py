@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadcast.models import ensembles
 from loadcast.operators import joins, ordered
+from loadcast.operators.weather import latest_vintage
 from loadcast.plans import accuracy, dataset, downloads, explain, features, grid, market, saved_models, weather
 from loadcast.plans.inputs import read_observations
 from loadcast.sources.landed import read_landed
@@ -98,6 +99,16 @@ def test_a_hot_key_is_numbered_in_many_tasks(spark, as_if_large):
     assert largest_task_share(ordered.with_position(hot_rows(spark), ["key"], ["id"], "position")) < 0.35
 
 
+def test_tied_copies_of_a_forecast_are_kept_in_many_tasks(spark, as_if_large):
+    runs = hot_rows(spark).selectExpr(
+        "id as row_id",
+        "key as site_id",
+        "timestamp_ntz '2025-01-03' as valid_time",
+        "timestamp_ntz '2025-01-01' as run_time",
+    )
+    assert largest_task_share(latest_vintage(runs)) < 0.35
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, plan):
     short, long = (spark.range(10).selectExpr("id as key", f"array_repeat(id, {n}) as payload") for n in (5, 500))
     with configured(spark, {joins.BROADCAST_SETTING: "4KB"}):
