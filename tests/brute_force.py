@@ -55,35 +55,42 @@ def repaired(rows: pd.DataFrame, order: list[str], columns) -> pd.DataFrame:
     return rows
 
 
-def worth(nodes: list[dict], row: dict, known, at: int = 0) -> float:
-    """A tree's expected output when only the ``known`` features of a row are."""
-    node = nodes[at]
-    if node.get("feature") is None:
-        return node["leaf_mw"]
-    children = node["left_child"], node["right_child"]
-    if node["feature"] not in known:
-        return sum(nodes[child]["cover"] * worth(nodes, row, known, child) for child in children) / node["cover"]
+def _goes_left(node: dict, row: dict) -> bool:
     value = row.get(node["feature"])
     if value is None or not isfinite(value):
-        left = node["missing_left"]
-    else:
-        left = value <= node["threshold"] if node.get("categories") is None else value in node["categories"]
-    return worth(nodes, row, known, children[0 if left else 1])
-
-
-def shapley_values(nodes: list[dict], row: dict) -> dict[str, float]:
-    """Each feature's mean marginal :func:`worth` over all sets of the others."""
-    features = {node.get("feature") for node in nodes} - {None}
-    worths = {
-        frozenset(known): worth(nodes, row, known)
-        for size in range(len(features) + 1)
-        for known in combinations(features, size)
-    }
-    return {
+        return node["missing_left"]
+    return value <= node["threshold"] if node.get("categories") is None else value in node["categories"]
+
+
+def worths(nodes: list[dict], rows: list[dict]) -> dict[frozenset, np.ndarray]:
+    """For every set of a tree's features, its expected output in each row when only those features are known."""
+    splits = {at: node for at, node in enumerate(nodes) if node.get("feature") is not None}
+    goes_left = {at: np.array([_goes_left(node, row) for row in rows]) for at, node in splits.items()}
+
+    def worth(known: tuple, at: int):
+        node = nodes[at]
+        if at not in splits:
+            return node["leaf_mw"]
+        left, right = node["left_child"], node["right_child"]
+        if node["feature"] in known:
+            return np.where(goes_left[at], worth(known, left), worth(known, right))
+        return (nodes[left]["cover"] * worth(known, left) + nodes[right]["cover"] * worth(known, right)) / node["cover"]
+
+    features = {node["feature"] for node in splits.values()}
+    subsets = (known for size in range(len(features) + 1) for known in combinations(features, size))
+    return {frozenset(known): np.zeros(len(rows)) + worth(known, 0) for known in subsets}
+
+
+def explained(nodes: list[dict], rows: list[dict]) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """The :func:`worths` of no and of all features, and each feature's mean marginal worth over sets of the others."""
+    by_set = worths(nodes, rows)
+    features = max(by_set, key=len)
+    shap = {
         feature: sum(
-            (worths[known | {feature}] - value) / (len(features) * comb(len(features) - 1, len(known)))
-            for known, value in worths.items()
+            (by_set[known | {feature}] - value) / (len(features) * comb(len(features) - 1, len(known)))
+            for known, value in by_set.items()
             if feature not in known
         )
         for feature in features
     }
+    return by_set[frozenset()], by_set[features], shap

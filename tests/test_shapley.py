@@ -1,6 +1,6 @@
 """Shapley values against their definition."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from random import Random
 
 import numpy as np
@@ -13,7 +13,7 @@ from loadcast.models.tree import Tree
 from loadcast.plans import saved_models
 from loadcast.plans.common_sql import SPLIT_OBSERVATIONS
 from tests.awkward_tables import random_tree
-from tests.brute_force import shapley_values, worth
+from tests.brute_force import explained
 from tests.helpers import NODE, assert_same, landed, sql
 
 
@@ -58,7 +58,8 @@ def test_a_path_with_twelve_different_features():
     nodes += [{"leaf_mw": -5000.0, "cover": 1}]
     row = {f"x{depth}": float(depth != 9) for depth in range(12)}
     tree, values = applied(nodes, [row])
-    assert of_row(tree.shapley_values(values), 0) == approx(shapley_values(nodes, row), abs=1e-9)
+    _, _, shap = explained(nodes, [row])
+    assert of_row(tree.shapley_values(values), 0) == approx(of_row(shap, 0), abs=1e-9)
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -67,27 +68,26 @@ def test_deep_trees_with_repeated_features_and_missing_values(seed):
     nodes = random_tree(random, 12, features)
     rows = [{name: random.choice((0.0, 2.0, 2.5, 6.0, 11.0, np.nan)) for name in features[:-1]} for _ in range(8)]
     tree, values = applied(nodes, rows)
-    assert tree.outputs(values).tolist() == [worth(nodes, row, features) for row in rows]
+    _, outputs, shap = explained(nodes, rows)
+    assert tree.outputs(values).tolist() == outputs.tolist()
     for index, row in enumerate(rows):
-        assert of_row(tree.shapley_values(values), index) == approx(shapley_values(nodes, row), abs=1e-9)
+        assert of_row(tree.shapley_values(values), index) == approx(of_row(shap, index), abs=1e-9)
 
 
 def test_tree_shap(spark, data_dir):
-    horizon = f"""
+    statement = f"""
         SELECT *, hour(ts) AS hour, isodow(ts) - 1 AS weekday, month(ts) AS month
         FROM {SPLIT_OBSERVATIONS} WHERE split = 'horizon'"""
-    ensembles = defaultdict(lambda: defaultdict(list))
+    horizon, ensembles, expected = sql(data_dir, statement).to_pylist(), defaultdict(list), []
     for tree in landed(data_dir, "model_trees").to_pylist():
-        ensembles[tree["zone_id"]][tree["model"]].append(tree["nodes"])
-    expected = []
-    for row in sql(data_dir, horizon).to_pylist():
-        for model, trees in ensembles[row["zone_id"]].items():
-            weight, shap = 1 / len(trees) if model == "forest" else 1, Counter()
-            for nodes in trees:
-                shap.update(shapley_values(nodes, row))
-            base, prediction = (weight * sum(worth(nodes, row, known) for nodes in trees) for known in ((), row))
-            expected += [
-                (row["zone_id"], row["ts"], model, name, weight * shap[name], base, prediction) for name in shap
-            ]
+        ensembles[tree["zone_id"], tree["model"]].append(tree["nodes"])
+    for (zone, model), trees in ensembles.items():
+        rows = [row for row in horizon if row["zone_id"] == zone]
+        bases, outputs, shaps = zip(*(explained(nodes, rows) for nodes in trees))
+        weight = 1 / len(trees) if model == "forest" else 1
+        for feature in set().union(*shaps):
+            totals = sum(shap.get(feature, 0) for shap in shaps), sum(bases), sum(outputs)
+            values = weight * np.column_stack(totals)
+            expected += [(zone, row["ts"], model, feature, *numbers) for row, numbers in zip(rows, values)]
     result = saved_models.tree_shap(spark, data_dir)
     assert_same(result, pd.DataFrame(expected, columns=result.columns))

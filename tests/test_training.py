@@ -20,6 +20,7 @@ from loadcast.operators.features import CATEGORIES, FEATURES, LAGS
 from loadcast.plans import daily, forecast, training
 from loadcast.plans.features_sql import SELECT_FEATURES, SPLIT_FEATURES
 from loadcast.plans.inputs import stage_split_features
+from loadcast.session import concurrently
 from loadcast.settings import CANDIDATES, FOREST, MARKET_TIME_ZONE, MODELS
 from loadcast.sources.landed import read_landed
 from loadcast.sources.stored import StoredTable, read_table
@@ -39,6 +40,22 @@ def rows(sample_dir):
     return sql(sample_dir, statement).to_pandas()
 
 
+@pytest.fixture(scope="module")
+def full_size(spark, sample_dir):
+    """The results of the jobs that are tested at full size. Training mostly waits, so they run side by side."""
+    jobs = [
+        training.fit_median_gbt,
+        training.fit_squared_gbt,
+        training.fit_forest,
+        training.fit_quantile_forecast,
+        training.fit_forest_importance,
+        training.model_backtest,
+        training.walk_forward_retraining,
+    ]
+    results = concurrently(spark, [partial(job, spark, sample_dir) for job in jobs])
+    return {job: result.toPandas() for job, result in zip(jobs, results)}
+
+
 def error_against_constant(result: pd.DataFrame, prediction: str, rows: pd.DataFrame) -> float:
     assert np.isfinite(result[prediction]).all()
     both = result.merge(rows[["zone_id", "ts", "constant"]])
@@ -46,14 +63,14 @@ def error_against_constant(result: pd.DataFrame, prediction: str, rows: pd.DataF
 
 
 @pytest.mark.parametrize("job", [training.fit_median_gbt, training.fit_squared_gbt, training.fit_forest])
-def test_models_beat_a_constant_on_the_holdout_week(spark, sample_dir, rows, job):
-    result = job(spark, sample_dir).toPandas()
+def test_models_beat_a_constant_on_the_holdout_week(full_size, rows, job):
+    result = full_size[job]
     assert_same(result[ROW], rows.loc[rows["split"] == "holdout", ROW])
     assert error_against_constant(result, "prediction", rows) < 0.4
 
 
-def test_band_is_ordered_narrow_and_holds_most_loads(spark, sample_dir, rows):
-    result = training.fit_quantile_forecast(spark, sample_dir).toPandas()
+def test_band_is_ordered_narrow_and_holds_most_loads(full_size, rows):
+    result = full_size[training.fit_quantile_forecast]
     assert_same(result[[*ROW, "split"]], rows.loc[rows["split"].isin(["holdout", "horizon"]), [*ROW, "split"]])
     assert result["q50"].between(result["q10"], result["q90"]).all()
     holdout = result[result["split"] == "holdout"]
@@ -62,8 +79,8 @@ def test_band_is_ordered_narrow_and_holds_most_loads(spark, sample_dir, rows):
     assert error_against_constant(holdout, "q50", rows) < 0.4
 
 
-def test_calendar_and_lags_drive_the_forest(spark, sample_dir):
-    result = training.fit_forest_importance(spark, sample_dir).toPandas().sort_values(["importance", "feature"])
+def test_calendar_and_lags_drive_the_forest(full_size):
+    result = full_size[training.fit_forest_importance].sort_values(["importance", "feature"])
     assert sorted(result["feature"]) == sorted(FEATURES) and list(result["seq"]) == list(range(1, 100))
     assert result["importance"].min() == 0 and result["importance"].sum() == approx(1)
     assert result.loc[result["feature"].isin(["hour", "weekday", *LAGS]), "importance"].sum() > 0.5
@@ -83,7 +100,7 @@ def test_leaderboard_scores_all_methods_on_the_same_rows(spark, sample_dir, rows
         assert methods["wape"]["mean"] <= (2 * methods["wape"]["median_gbt"] + methods["wape"]["forest"]) / 3 + 1e-12
 
 
-def test_backtest_error_is_under_five_percent(spark, sample_dir):
+def test_backtest_error_is_under_five_percent(full_size, sample_dir):
     expected = f"""
         SELECT zone_id, unnest({list(MODELS)}) AS model, * EXCLUDE (zone_id) FROM (
             SELECT zone_id, n_train, count(*) AS n_test,
@@ -93,19 +110,19 @@ def test_backtest_error_is_under_five_percent(spark, sample_dir):
                 FROM {SPLIT_FEATURES} WHERE year(ts) < 2025 GROUP BY ALL
             ) USING (zone_id) WHERE year(ts) >= 2025 AND ts < origin GROUP BY ALL
         )"""
-    result = training.model_backtest(spark, sample_dir).toPandas()
+    result = full_size[training.model_backtest]
     assert_same(result.drop(columns="wape"), sql(sample_dir, expected))
     assert result["wape"].mean() < 0.05
 
 
-def test_walk_forward_replays_three_runs(spark, sample_dir, rows):
+def test_walk_forward_replays_three_runs(full_size, rows):
     folds = []
     for fold in (1, 2, 3):
         earlier = rows.assign(fold=fold, cutoff=rows["origin"] - timedelta(days=3 * fold))
         ahead = earlier["ts"] - earlier["cutoff"]
         earlier["n_train"] = (ahead < timedelta(days=-7)).groupby(earlier["zone_id"]).transform("sum")
         folds.append(earlier[ahead.between(timedelta(0), timedelta(days=3), "left") & (earlier["n_train"] > 0)])
-    result = training.walk_forward_retraining(spark, sample_dir).toPandas()
+    result = full_size[training.walk_forward_retraining]
     assert_same(result.drop(columns="prediction"), pd.concat(folds)[result.columns[:-1]])
     assert error_against_constant(result, "prediction", rows) < 0.4
 
