@@ -68,9 +68,11 @@ def time_block(ts: Column | str, block_days: int) -> Column:
     return F.floor(day_number(ts) / block_days)
 
 
-def storage_period(ts: Column | str) -> Column:
-    """The first date of the period under which a stored table keeps a date or wall-clock time."""
-    return F.trunc(date_of(ts), STORAGE_PERIOD)
+def storage_period(ts: Column | str, unit: str = STORAGE_PERIOD) -> Column:
+    """The first date of the day, week or month under which a stored table keeps a date or wall-clock time."""
+    if unit not in ("day", "week", "month"):
+        raise ValueError(f"Tables are stored by day, week or month, not by {unit}")
+    return date_of(ts) if unit == "day" else F.trunc(date_of(ts), unit)
 
 
 def step_number(ts: Column | str, minutes: int = STEP_MINUTES) -> Column:

@@ -23,13 +23,13 @@ from pyspark.sql.types import StructType
 
 from loadcast.functions.arrow import as_arrays, as_matrix
 from loadcast.functions.numeric import sorted_quantile
-from loadcast.functions.times import time_block
 from loadcast.models.tree import Tree
 from loadcast.operators.calendars import calendar_features
-from loadcast.operators.joins import attach
+from loadcast.operators.joins import attach, join_large
 from loadcast.operators.ordered import MAX_GROUP_ROWS
-from loadcast.operators.timeseries import BLOCK_DAYS
+from loadcast.operators.timeseries import BLOCK_ROWS
 from loadcast.settings import FOREST, WEATHER_COLUMNS, ZONE
+from loadcast.sources.workspace import materialize
 
 BAND = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
 
@@ -206,11 +206,11 @@ def _cogrouped(rows: DataFrame, trees: DataFrame, unit: Sequence[str], task: _Ta
     return row_groups.cogroup(tree_groups).applyInArrow(task, schema)
 
 
-def _copy_numbers(copies: int) -> Column:
+def _copy_numbers(copies: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
 
 
-def _hash_block(blocks: int) -> Column:
+def _hash_block(blocks: Column | int) -> Column:
     return F.pmod(F.hash("zone_id", "ts"), F.lit(blocks))
 
 
@@ -255,19 +255,22 @@ class SharedEnsembles(Ensembles):
 class ZoneEnsembles(Ensembles):
     """Ensembles of each zone's own, by default the saved ones that predict megawatts from :func:`saved_model_rows`.
 
-    Rows are cut into time blocks and trees into bundles. One task applies one bundle to one block, and Spark combines
-    the bundles' results, so neither a long history nor a large ensemble ends up in one task.
+    A zone's rows are counted and dealt into blocks, and its trees are cut into bundles. One task applies one bundle to
+    one block, and Spark combines the bundles' results, so neither a long history nor a large ensemble is in one task.
     """
 
     inputs: Sequence[str] = SAVED_MODEL_INPUTS
+    block_rows: int = BLOCK_ROWS
     bundle_trees: int = 128
 
     def _distribute(self, rows: DataFrame, task: _Task, schema: StructType) -> DataFrame:
-        blocks = rows.withColumn("_block", time_block("ts", BLOCK_DAYS))
         bundle = F.floor((F.col("tree_no") - 1) / self.bundle_trees)
-        bundles = self.trees.select(*ZONE, "model", "tree_no", "nodes", bundle.alias("_bundle"))
-        row_copies = attach(blocks, bundles.select(*ZONE, "_bundle").distinct(), ZONE)
-        tree_copies = attach(bundles, blocks.select(*ZONE, "_block").distinct(), ZONE, spread=["tree_no"])
+        trees = self.trees.select(*ZONE, "model", "tree_no", "nodes", bundle.alias("_bundle"))
+        blocks = rows.groupBy(*ZONE).agg(F.ceil(F.count("*") / self.block_rows).cast("int").alias("_blocks"))
+        work = materialize(join_large(trees.select(*ZONE, "_bundle").distinct(), blocks, ZONE))
+        row_copies = attach(rows, work, ZONE).withColumn("_block", _hash_block(F.col("_blocks")))
+        placed_trees = attach(trees, work, [*ZONE, "_bundle"], spread=["tree_no"])
+        tree_copies = placed_trees.withColumn("_block", _copy_numbers(F.col("_blocks")))
         return _cogrouped(row_copies, tree_copies, [*ZONE, "_block", "_bundle"], task, schema)
 
 

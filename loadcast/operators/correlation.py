@@ -1,6 +1,6 @@
 """Rank correlations per series, and the choice of features that rests on them.
 
-Series are counted first. One that fits a task is ranked there, after a single shuffle. A longer one is cut into time
+Series are counted first. One that fits a task is ranked there, after a single shuffle. A longer one is dealt into
 blocks: Spark ranks its distinct values, each block looks its ranks up, and Spark adds up the blocks' products.
 """
 
@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from loadcast.functions.arrow import as_matrix
 from loadcast.functions.numeric import clip
-from loadcast.functions.times import time_block
 from loadcast.operators.features import CATEGORIES, NUMERIC_FEATURES, numeric_view
 from loadcast.operators.joins import attach
 from loadcast.operators.ordered import MAX_GROUP_ROWS, with_weight_around
-from loadcast.operators.timeseries import BLOCK_DAYS
+from loadcast.operators.timeseries import BLOCK_ROWS
 from loadcast.settings import TARGET, ZONE
 from loadcast.sources.workspace import materialize
 
@@ -124,13 +123,14 @@ def spearman_matrix(
     def of_block(rows: pa.Table, lookup_rows: pa.Table) -> pa.Table:
         return products(rows, block_ranks(as_matrix(rows["values"]), lookup_rows))
 
-    values = train.select(*keys, time_block("ts", BLOCK_DAYS).alias("block"), numeric_view(cols).alias("values"))
+    values = train.select(*keys, "ts", numeric_view(cols).alias("values"))
     schema = f"{values.select(*keys).schema.toNullable().toDDL()}, {_PRODUCTS}"
     too_long = materialize(train.groupBy(*keys).count().where(F.col("count") > max_group_rows))
     if too_long.isEmpty():
         return _pearson(values.groupBy(*keys).applyInArrow(of_series, schema), keys)
 
-    values = materialize(attach(values, too_long, keys, "left", spread=["block"]))
+    block = F.pmod(F.hash("ts"), F.ceil(F.col("count") / BLOCK_ROWS))
+    values = materialize(attach(values, too_long, keys, "left").withColumn("block", block))
     short, blocks, block_ranks = values.where(F.isnull("count")), values.where(F.isnotnull("count")), long_series.ranks
     lookup = long_series.lookup(blocks, keys)
     # Renaming gives the lookup's columns identities of their own, which a cogroup of related tables needs.

@@ -106,7 +106,7 @@ def resample_grid(
 
 
 def interpolate_linear(
-    df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ZONE, block_days: int = BLOCK_DAYS
+    df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ZONE, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Fill nulls along straight lines by row position. Leading nulls stay; trailing nulls take the last value."""
 
@@ -119,7 +119,7 @@ def interpolate_linear(
         return F.coalesce(name, y0 + (y1 - y0) * (F.col("_x") - x0) / (x1 - x0), y0)
 
     numbered = with_position(df, keys, ["ts"], "_x")
-    around = with_neighbours(numbered, keys, "_x", time_block("ts", block_days), known_points(0), known_points(1))
+    around = with_neighbours(numbered, keys, "_x", F.floor(F.col("_x") / block_rows), known_points(0), known_points(1))
     return around.withColumns({name: filled(name) for name in cols}).select(*df.columns)
 
 

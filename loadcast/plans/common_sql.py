@@ -28,7 +28,6 @@ SHAP_COLUMNS = [f"{feature}_shap" for feature in PUBLISHED_FEATURES]
 
 USABLE_LEAD = "valid_time BETWEEN run_time + INTERVAL 24 HOUR AND run_time + INTERVAL 119 HOUR"
 IN_BOX = "latitude BETWEEN lat - 0.25 AND lat + 0.25 AND longitude BETWEEN lon - 0.25 AND lon + 0.25"
-IN_HOLDOUT = "ts >= origin - INTERVAL 7 DAY AND ts < origin"
 
 NEWEST_WEATHER = f"""(
     SELECT site_id, valid_time, run_time, row_id, {finite(RAW_VARIABLES)}

@@ -22,7 +22,7 @@ MARKET_LOOKAHEAD_DAYS = 5
 MIN_LEAD_HOURS = 24
 MAX_LEAD_HOURS = 119
 
-# Tables that are merged into are laid out by this unit, "month" or "week". A merge rewrites the units it touches.
+# Tables that are merged into are laid out by "month", "week" or "day". A merge rewrites the units it touches.
 STORAGE_PERIOD = "month"
 
 ZONE = ("zone_id",)

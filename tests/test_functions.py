@@ -83,6 +83,14 @@ def test_steps_and_hours_ignore_the_sessions_clock_change(evaluate):
     assert hours == [datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23)]
 
 
+def test_storage_periods(evaluate):
+    starts = F.array(*(times.storage_period("t", unit) for unit in ("day", "week", "month"))).cast("array<string>")
+    (found,) = evaluate(starts, "t timestamp_ntz", [datetime(2025, 4, 9, 23)])
+    assert found == ["2025-04-09", "2025-04-07", "2025-04-01"]
+    with pytest.raises(ValueError, match="hour"):
+        times.storage_period("t", "hour")
+
+
 def test_infer_grain(evaluate):
     moments = [datetime(2025, 4, 9, 0, 0, 30), datetime(2025, 4, 9, 7), datetime(2025, 4, 9, 0, 15), None]
     assert evaluate(times.infer_grain("t"), "t timestamp_ntz", moments) == ["daily", "hourly", "quarter_hour", None]

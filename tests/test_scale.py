@@ -117,6 +117,13 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, plan):
         assert "Broadcast" not in plan(joins.attach(hot_rows(spark), long, ["key"], spread=["id"]))
 
 
+def test_blocks_and_bundles_do_not_show_in_predictions(spark, tiny_dir):
+    trees = read_landed(spark, tiny_dir, "model_trees")
+    rows = ensembles.saved_model_rows(read_observations(spark, tiny_dir))
+    finely_cut = ensembles.ZoneEnsembles(trees, block_rows=3, bundle_trees=2)
+    assert_same(finely_cut.forecast(rows), ensembles.ZoneEnsembles(trees).forecast(rows))
+
+
 def test_shared_trees_beyond_the_limit_are_shuffled(spark, tiny_dir, monkeypatch, plan):
     trees = read_landed(spark, tiny_dir, "model_trees").where("zone_id = 5001")
     rows = ensembles.saved_model_rows(read_observations(spark, tiny_dir)).where("zone_id = 5001")

@@ -74,7 +74,7 @@ def test_resample_grid(spark, holey, fill):
 
 def test_interpolate_linear(spark, holey):
     expected = holey.assign(**holey.groupby("zone_id")[["a", "b"]].transform(pd.Series.interpolate))
-    assert_same(timeseries.interpolate_linear(to_spark(spark, holey), ["a", "b"], block_days=3), expected)
+    assert_same(timeseries.interpolate_linear(to_spark(spark, holey), ["a", "b"], block_rows=3), expected)
     small = timeseries.interpolate_linear(daily(spark, [None, 1.0, None, 3.0, None]), ["actual_load"])
     assert column(small, "actual_load") == [None, 1, 2, 3, 3]
 
