@@ -8,14 +8,16 @@ to broadcast. The joins here therefore go by a measured size, or say outright th
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadcast.sources.workspace import materialize
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 _WORD_BYTES = 8
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DatetimeType, T.AnsiIntervalType, T.NullType)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -24,15 +26,27 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """A value's own word and all that it points to."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        held = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        held = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, T.ArrayType):
+        held = F.aggregate(value, F.lit(0).cast("long"), lambda sum_, item: sum_ + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, T.MapType):
+        keys, values = T.ArrayType(kind.keyType), T.ArrayType(kind.valueType)
+        held = _value_bytes(F.map_keys(value), keys) + _value_bytes(F.map_values(value), values)
+    elif isinstance(kind, _FIXED_WIDTH):
+        held = F.lit(2 * _WORD_BYTES if isinstance(kind, T.DecimalType) else 0)
+    else:
+        raise TypeError(f"Cannot measure a value of type {kind.simpleString()}")
+    return F.zeroifnull(held).cast("long") + _WORD_BYTES
+
+
 def size_in_bytes(table: DataFrame) -> int:
-    """Measure the uncompressed size of a table of numbers, times, texts and arrays of numbers."""
-    row = F.lit(_WORD_BYTES * (len(table.columns) + 1))
-    for name, kind in table.dtypes:
-        if kind == "string":
-            row += F.zeroifnull(F.octet_length(name))
-        elif kind.startswith("array"):
-            row += F.zeroifnull(F.array_size(name)) * _WORD_BYTES
-    return table.agg(F.sum(row)).first()[0] or 0
+    """Measure the uncompressed size of a table, nested values included."""
+    return table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
 
 
 def _can_broadcast(table: DataFrame) -> bool:
