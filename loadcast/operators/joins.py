@@ -7,6 +7,7 @@ to broadcast. The joins here therefore go by a measured size, or say outright th
 
 import re
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 _WORD_BYTES = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DatetimeType, T.AnsiIntervalType, T.NullType)
 
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session lets a join broadcast; negative if broadcasts are turned off."""
@@ -50,7 +53,9 @@ def size_in_bytes(table: DataFrame) -> int:
 
 
 def _can_broadcast(table: DataFrame) -> bool:
-    return size_in_bytes(table) <= broadcast_limit(table.sparkSession)
+    if table not in _measured_bytes:
+        _measured_bytes[table] = size_in_bytes(table)
+    return _measured_bytes[table] <= broadcast_limit(table.sparkSession)
 
 
 def with_salt(rows: DataFrame, spread: Sequence[str], salts: int = 64) -> DataFrame:
@@ -69,7 +74,8 @@ def attach(
     """Join a much smaller table, such as one row per zone, to ``rows``.
 
     The smaller table is computed and measured at once. Within the session's broadcast limit it is broadcast and
-    ``rows`` do not move. Beyond it, each key's rows are split by their ``spread`` columns over ``salts`` tasks.
+    ``rows`` do not move. Beyond it, each key's rows are split by their ``spread`` columns over ``salts`` tasks. A
+    table that has been through :func:`materialize` is not written again, and is measured once for all its joins.
     """
     per_key = materialize(per_key)
     if _can_broadcast(per_key):

@@ -2,11 +2,14 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -31,8 +34,11 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into a reliable checkpoint, for results that several later steps read."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    if df not in _checkpoints:
+        shared_folder(df.sparkSession)
+        df = df.checkpoint()
+        _checkpoints.add(df)
+    return df
 
 
 def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
