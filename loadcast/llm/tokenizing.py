@@ -15,6 +15,9 @@ from loadcast.llm.hashing import ranges, raw_bytes
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
+# The more text shares a dictionary, the fewer of its words are new to it, and the more memory a task needs.
+_SHARED_WORDS_BYTES = 48 << 20
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -47,20 +50,25 @@ def token_pieces(
         tokenizer.no_truncation()
         tokenizer.no_padding()
         encoder = _WordEncoder(tokenizer) if by_words else None
-        for rows in text_slices(batches, max_bytes=1 << 21):
-            ids, offsets = encoder.encode(rows["text"]) if encoder else _encode(tokenizer, rows["text"].to_pylist())
-            ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
-            tokens = np.diff(offsets) + 1
-            pieces = -(-tokens // max_tokens)
-            row = np.repeat(np.arange(len(rows)), pieces)
-            start = ranges(np.zeros_like(pieces), pieces, max_tokens)
-            length = np.minimum(tokens[row] - start, max_tokens)
-            located = {"doc_id": rows["doc_id"].take(row), "start": start, "length": length, "doc_tokens": tokens[row]}
-            yield {**located, "ids": _binaries(ids, _offsets(length) * 4)}
+        for batch in text_slices(batches, max_bytes=_SHARED_WORDS_BYTES):
+            slices = list(text_slices([batch]))
+            texts = [rows["text"] for rows in slices]
+            encoded = encoder.encode(texts) if encoder else (_encode(tokenizer, own.to_pylist()) for own in texts)
+            for rows, (ids, offsets) in zip(slices, encoded):
+                yield _cut(rows["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_tokens)
 
     return map_batches(ids_and_texts(documents, id_column, text_column), tokenize, PIECES)
 
 
+def _cut(doc_ids: pa.Array, ids: np.ndarray, tokens: np.ndarray, max_tokens: int) -> Columns:
+    pieces = -(-tokens // max_tokens)
+    row = np.repeat(np.arange(len(doc_ids)), pieces)
+    start = ranges(np.zeros_like(pieces), pieces, max_tokens)
+    length = np.minimum(tokens[row] - start, max_tokens)
+    located = {"doc_id": doc_ids.take(row), "start": start, "length": length, "doc_tokens": tokens[row]}
+    return {**located, "ids": _binaries(ids.astype("<u4"), _offsets(length) * 4)}
+
+
 def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
@@ -100,18 +108,26 @@ class _WordEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[[*vocabulary.values()]] = [*map(len, vocabulary)]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, slices: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids and offsets of each slice of texts. All slices share one dictionary of words."""
+        words, first_words = zip(*map(self._split, slices))
+        coded = pa.concat_arrays(words).dictionary_encode()
+        del words
+        (ids, offsets), remaining = self._encode_words(coded.dictionary), coded.indices.to_numpy()
+        for firsts in first_words:
+            word, remaining = np.split(remaining, firsts[-1:])
+            counts = offsets[word + 1] - offsets[word]
+            yield ids[ranges(offsets[word], counts)], _offsets(counts)[firsts]
+
+    @staticmethod
+    def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, text_starts = raw_bytes(texts)
         # A space beside a printable ASCII character always starts a token. Other neighbours might be white space.
         printable, cuts = data - 33 < 94, np.zeros(len(data) + 1, bool)
         cuts[text_starts] = True
         cuts[1:-2] |= (data[1:-1] == 32) & (printable[:-2] | printable[2:] & ~cuts[2:-1])
         cuts = np.flatnonzero(cuts)
-        words = _binaries(data, cuts).dictionary_encode()
-        ids, offsets = self._encode_words(words.dictionary)
-        word = words.indices.to_numpy()
-        counts = np.diff(offsets)[word]
-        return ids[ranges(offsets[word], counts)], _offsets(counts)[cuts.searchsorted(text_starts)]
+        return _binaries(data, cuts), cuts.searchsorted(text_starts)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode runs of words as one text, where a token surely starts between them, and part the ids by bytes."""

@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from loadcast.llm.packing import assemble_sequences, pack_pieces
 from loadcast.llm.tokenizing import _WordEncoder, token_pieces, tokenizer_file
 from tests.llm.made_up import documents, odd_rows, prose, same_rows
 
+FRAGMENTS = [*"  a1'sé\n\t\u00a0\u2003\x85😀", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def tokenizer():
@@ -91,8 +94,8 @@ def test_a_plan_places_every_piece_once(histogram):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from([*"  a1'sé\n\t\u00a0\u2003\x85😀", "<|endoftext|>"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_encoding_by_words_changes_no_id(tokenizer, word_encoder, texts):
-    ids, offsets = word_encoder.encode(pa.array(texts))
+    encoded = word_encoder.encode([pa.array(texts)[:2], pa.array(texts)[2:]])
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+    assert [ids[start:end].tolist() for ids, offsets in encoded for start, end in pairwise(offsets)] == expected
