@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadcast.functions.numeric import as_column
-from loadcast.settings import MARKET_TIME_ZONE, STEP_MINUTES, STORAGE_PERIOD
+from loadcast.settings import MARKET_TIME_ZONE, STEP_MINUTES, STORAGE_BUCKETS, STORAGE_PERIOD
 
 QUARTER_HOUR, HOURLY, DAILY = GRAINS = ("quarter_hour", "hourly", "daily")
 
@@ -75,6 +75,11 @@ def storage_period(ts: Column | str, unit: str = STORAGE_PERIOD) -> Column:
     return date_of(ts) if unit == "day" else F.trunc(date_of(ts), unit)
 
 
+def storage_unit(ts: Column | str, key: str) -> Column:
+    """The least that a merge rewrites: the day of a date or wall-clock time, and a hash bucket of the zone or site."""
+    return F.concat_ws("/", date_of(ts), F.pmod(F.xxhash64(key), F.lit(STORAGE_BUCKETS)))
+
+
 def step_number(ts: Column | str, minutes: int = STEP_MINUTES) -> Column:
     """The index of the grid step that holds a wall-clock time."""
     return F.floor((day_number(ts).cast("long") * 1440 + F.hour(ts) * 60 + F.minute(ts)) / minutes)

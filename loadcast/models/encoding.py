@@ -8,78 +8,99 @@ scales come from training rows only.
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcast.operators.correlation import select_features
-from loadcast.operators.dataset import TRAIN
+from loadcast.functions.numeric import clip
+from loadcast.operators.correlation import is_selected, select_features
 from loadcast.operators.features import CATEGORIES, LAGS, coded_features, column_moments
-from loadcast.operators.joins import attach
+from loadcast.operators.joins import attach, join_large
+from loadcast.operators.ordered import median_by
 from loadcast.settings import TARGET, ZONE
 from loadcast.sources.workspace import materialize
 
-# A feature enters the shared model if the zones that select it hold at least this share of the training rows.
-MIN_SUPPORT = 0.1
+# A load counts as at most this many of its zone's scales from the median, so a spike cannot outweigh all other rows.
+MAX_LABEL = 20.0
 
 # Labels are multiples of one over this, so their sums are exact and do not depend on the order in which tasks finish.
 _LABEL_RESOLUTION = 1024
 
+# A normal distribution's standard deviation, in median absolute deviations.
+_DEVIATION_PER_MAD = 1.4826
+
+# Training rows are cut into small partitions until there are enough for a machine, and from then on into large ones.
+_SMALL_PARTITION_ROWS, _SMALL_PARTITIONS, _LARGE_PARTITION_ROWS = 32_000, 8, 500_000
+
 
 @dataclass(frozen=True)
-class TrainingSet:
-    """Encoded training rows, and what it takes to encode other rows alike."""
+class Encoding:
+    """The predictors and the zones' scales with which rows are put before a model."""
 
     predictors: Sequence[str]
     scales: DataFrame
-    encoded: DataFrame
-    n_rows: int
-
-    @property
-    def spark(self) -> SparkSession:
-        """The session that the rows belong to."""
-        return self.encoded.sparkSession
 
     def encode(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """:func:`encode_features` with this set's predictors and scales."""
+        """:func:`encode_features` with these predictors and scales."""
         return encode_features(rows, self.predictors, self.scales, keep)
 
-    def examples(self, partitions: int) -> DataFrame:
-        """``label`` and the vector ``features`` for Spark ML, checkpointed in a number of partitions.
+    def examples(self, train: DataFrame, n_rows: int) -> DataFrame:
+        """``label``, ``weight`` and the vector ``features`` of the training rows, checkpointed once for all learners.
 
-        Bootstrap samples are drawn per partition in row order, so both are fixed to make a rerun give the same model.
+        Bootstrap samples are drawn per partition in row order. Both follow from the rows alone, so any machine fits the
+        same model. Spark ML refuses a category with more codes than there are rows, so rows of no weight are added.
         """
-        label = F.coalesce(F.try_divide(F.col(TARGET) - F.col("level"), "scale"), F.lit(0.0))
-        ordered = self.encoded.repartition(partitions, "zone_id", "ts").sortWithinPartitions("zone_id", "ts")
+        zero = F.lit(0.0)
+        label = clip(F.coalesce(F.try_divide(F.col(TARGET) - F.col("level"), "scale"), zero), -MAX_LABEL, MAX_LABEL)
+        rounded = F.rint(label * _LABEL_RESOLUTION) / _LABEL_RESOLUTION
+        real = self.encode(train, TARGET).withColumns({"label": rounded, "weight": F.lit(1.0)})
+        zeros = {"label": zero, "weight": zero, "features": F.array_repeat(zero, len(self.predictors))}
+        padding = train.sparkSession.range(0, max(CATEGORIES.values()), numPartitions=1).withColumns(zeros)
+        small = min(ceil(n_rows / _SMALL_PARTITION_ROWS), _SMALL_PARTITIONS)
+        vector = array_to_vector("features").alias("features", metadata=_attributes(self.predictors))
         return materialize(
-            ordered.select(
-                (F.rint(label * _LABEL_RESOLUTION) / _LABEL_RESOLUTION).alias("label"),
-                array_to_vector("features").alias("features", metadata=_attributes(self.predictors, self.n_rows)),
-            )
+            real.unionByName(padding, allowMissingColumns=True)
+            .repartition(max(small, ceil(n_rows / _LARGE_PARTITION_ROWS)), "zone_id", "ts")
+            .sortWithinPartitions("zone_id", "ts")
+            .select("label", "weight", vector)
         )
 
 
-def shared_predictors(selection: DataFrame) -> tuple[list[str], int]:
-    """The categories and the numeric features that enough zones select, and the number of training rows."""
-    votes = (
-        selection.groupBy("feature")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum(F.col("n_rows") * F.col("selected").cast("int")).alias("support"))
-        .collect()
-    )
-    chosen = {vote.feature for vote in votes if vote.support >= MIN_SUPPORT * vote.n_rows}
-    return [*CATEGORIES, *sorted(chosen - set(CATEGORIES))], votes[0].n_rows if votes else 0
+def fit_encoding(train: DataFrame) -> tuple[Encoding, int]:
+    """Select and scale features on the training rows, which are read several times. Also returns their number.
+
+    The rule of :func:`select_features` is applied once, to the ranks of all zones pooled. With ranks standardised
+    within each zone, that correlation follows from the zones' own.
+    """
+    varying_rows = F.sum(F.when(F.isnotnull("rho"), F.col("n_rows"))).cast("double")
+    pooled = F.sum(F.col("rho") * F.col("n_rows")) / F.sqrt(varying_rows * F.sum("n_rows"))
+    sizes = (F.sum("n_rows").alias("n_rows"), F.max("n_rows").alias("zone_rows"))
+    features = select_features(train).groupBy("feature").agg(is_selected(pooled).alias("selected"), *sizes).collect()
+    predictors = [*CATEGORIES, *sorted(row.feature for row in features if row.selected)]
+    n_rows, zone_rows = (features[0].n_rows, features[0].zone_rows) if features else (0, 0)
+    return Encoding(predictors, materialize(zone_scales(train, predictors, zone_rows))), n_rows
 
 
 def _scaled_columns(predictors: Sequence[str]) -> list[str]:
     return [TARGET, *(name for name in predictors if name not in CATEGORIES and name not in LAGS)]
 
 
-def zone_scales(train: DataFrame, predictors: Sequence[str]) -> DataFrame:
-    """Each zone's means and deviations of load and weather; single precision hides the order of summation."""
+def zone_scales(train: DataFrame, predictors: Sequence[str], zone_rows: int) -> DataFrame:
+    """Each zone's ``level`` and ``scale`` of load, and the ``means`` and ``deviations`` of its other predictors.
+
+    Load goes by its median and its median absolute deviation, which spikes do not move. Where most loads are equal, the
+    standard deviation stands in. Single precision hides the order of summation. No zone has over ``zone_rows`` rows.
+    """
+    loads = train.select(*ZONE, "ts", TARGET)
+    levels = median_by(loads, ZONE, TARGET, group_rows=zone_rows).withColumnRenamed("median", "level")
+    offsets = attach(loads, levels, ZONE).withColumn("offset", F.abs(F.col(TARGET) - F.col("level")))
+    spreads = median_by(offsets, [*ZONE, "level"], "offset", group_rows=zone_rows)
     moments = column_moments(train, coded_features(_scaled_columns(predictors)))
     rounded = {name: F.col(name).cast("array<float>").cast("array<double>") for name in ("means", "deviations")}
-    return moments.withColumns(rounded)
+    scale = F.coalesce(F.nullifzero("median") * _DEVIATION_PER_MAD, F.col("deviations")[0], F.lit(0.0))
+    return join_large(moments.withColumns(rounded), spreads, ZONE).withColumn("scale", scale).drop("median")
 
 
 def encode_features(
@@ -88,23 +109,19 @@ def encode_features(
     """Zone, time, the ``keep`` columns, the zone's load ``level`` and ``scale``, and the array ``features``.
 
     Categories keep their fixed codes, lags are put on the scale of load, and a missing value becomes the zone's
-    training mean. Zones without training rows drop out.
+    usual one. Zones without training rows drop out.
     """
     scaled = _scaled_columns(predictors)
 
     def standardised(name: str) -> Column:
-        at = scaled.index(TARGET if name in LAGS else name)
+        if name in LAGS:
+            return F.expr(f"coalesce(try_divide({name} - level, scale), 0)")
+        at = scaled.index(name)
         return F.expr(f"coalesce(try_divide(`{name}` - means[{at}], deviations[{at}]), 0)")
 
     numeric = F.array(*(standardised(name) for name in predictors if name not in CATEGORIES)).cast("array<double>")
-    return attach(rows, scales, ZONE).select(
-        "zone_id",
-        "ts",
-        *keep,
-        F.col("means")[0].alias("level"),
-        F.coalesce(F.col("deviations")[0], F.lit(0.0)).alias("scale"),
-        F.concat(coded_features(list(CATEGORIES)), numeric).alias("features"),
-    )
+    features = F.concat(coded_features(list(CATEGORIES)), numeric).alias("features")
+    return attach(rows, scales, ZONE).select("zone_id", "ts", *keep, "level", "scale", features)
 
 
 def in_megawatts(name: str) -> Column:
@@ -112,20 +129,12 @@ def in_megawatts(name: str) -> Column:
     return F.col("level") + F.col("scale") * F.col(name)
 
 
-def _attributes(predictors: Sequence[str], n_rows: int) -> dict:
-    """Vector metadata that marks the categories. Spark refuses one with more codes than rows, and any empty list."""
+def _attributes(predictors: Sequence[str]) -> dict:
+    """Vector metadata that marks the categories. Spark refuses an empty list of either kind."""
     attributes = defaultdict(list)
     for index, name in enumerate(predictors):
-        if name in CATEGORIES and CATEGORIES[name] <= n_rows:
+        if name in CATEGORIES:
             attributes["nominal"].append({"idx": index, "name": name, "num_vals": CATEGORIES[name]})
         else:
             attributes["numeric"].append({"idx": index, "name": name})
     return {"ml_attr": {"num_attrs": len(predictors), "attrs": attributes}}
-
-
-def training_set(rows: DataFrame) -> TrainingSet:
-    """Select features on the rows whose ``split`` is train, and encode those. ``rows`` is read several times."""
-    train = rows.where((F.col("split") == TRAIN) & F.isnotnull(TARGET))
-    predictors, n_rows = shared_predictors(select_features(train))
-    scales = materialize(zone_scales(train, predictors))
-    return TrainingSet(predictors, scales, encode_features(train, predictors, scales, [TARGET]), n_rows)

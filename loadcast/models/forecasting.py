@@ -1,16 +1,19 @@
 """Training on split feature rows, and turning the models' predictions into each zone's explained forecast."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Self
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.attributions import shap_columns
-from loadcast.models.encoding import TrainingSet, in_megawatts, training_set
-from loadcast.models.ensembles import BAND, Ensembles
-from loadcast.models.training import LEARNERS, Learner, fit_ensembles
+from loadcast.models.encoding import Encoding, fit_encoding, in_megawatts
+from loadcast.models.ensembles import BAND, SharedEnsembles
+from loadcast.models.training import LEARNERS, Learner, Model, tree_table
 from loadcast.operators.accuracy import (
     METHODS,
     align_predictions,
@@ -20,9 +23,16 @@ from loadcast.operators.accuracy import (
     wape_of,
     with_blends,
 )
-from loadcast.operators.dataset import HOLDOUT, HORIZON, TRAIN, forecast_origin, observations
+from loadcast.operators.dataset import HOLDOUT, HORIZON, TRAIN, forecast_origin, observations, split_holdout
 from loadcast.operators.joins import attach, join_large
-from loadcast.settings import BASELINES, CANDIDATES, MODELS, TARGET, ZONE
+from loadcast.operators.timeseries import filter_history
+from loadcast.session import concurrently
+from loadcast.settings import BASELINES, CANDIDATES, FOREST, MODELS, TARGET, TRAINING_START, ZONE
+from loadcast.sources.files import empty_table
+from loadcast.sources.schemas import TREE_NODES
+from loadcast.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 # What the published timeline calls each split.
 STATUS = {TRAIN: "Train", HOLDOUT: "Val", HORIZON: "Forecast"}
@@ -32,47 +42,81 @@ STATUS = {TRAIN: "Train", HOLDOUT: "Val", HORIZON: "Forecast"}
 class Forecaster:
     """Fitted models that take feature rows and answer in megawatts, for the zones that had training rows."""
 
-    data: TrainingSet
-    ensembles: Ensembles
+    encoding: Encoding
+    models: Mapping[str, Model]
+    ensembles: SharedEnsembles
 
     @classmethod
     def train(cls, rows: DataFrame, learners: Mapping[str, Learner] = LEARNERS) -> Self:
-        """Select features and fit the learners on the rows whose ``split`` is train."""
-        data = training_set(rows)
-        return cls(data, fit_ensembles(data, list(learners.values())))
+        """Select features and fit the learners, side by side, on the rows whose ``split`` is train.
+
+        Without such rows there are no trees, and so no predictions.
+        """
+        spark, train = rows.sparkSession, rows.where((F.col("split") == TRAIN) & F.isnotnull(TARGET))
+        encoding, n_rows = fit_encoding(train)
+        predictors = list(encoding.predictors)
+        log.info("Fitting %d models on %d rows with %s", len(learners), n_rows, ", ".join(predictors))
+        if not n_rows:
+            no_trees = empty_table(spark, f"model string, tree_no int, nodes {TREE_NODES}")
+            return cls(encoding, {}, SharedEnsembles(no_trees, predictors))
+        examples = encoding.examples(train, n_rows)
+
+        def fit(name: str) -> tuple[Model, DataFrame]:
+            model = learners[name](examples)
+            return model, materialize(tree_table(spark, model, name, predictors))
+
+        models, trees = zip(*concurrently(spark, [partial(fit, name) for name in learners]))
+        return cls(encoding, dict(zip(learners, models)), SharedEnsembles(reduce(DataFrame.union, trees), predictors))
 
     def predict(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """Per row and ``model``: ``forecast`` and ``model_output``, for the forest its trees' median and mean."""
-        return _rescaled(self.ensembles.forecast(self.data.encode(rows, *keep)), ["forecast", "model_output"])
+        """Per row and ``model``: ``forecast`` and ``model_output``, for the forest its trees' median and mean.
+
+        Boosters score in the JVM, where the rows lie. Spark ML has no median over trees, so the forest's are walked.
+        """
+        encoded = self.encoding.encode(rows, *keep)
+        vectors = encoded.withColumn("features", array_to_vector("features"))
+        boosted = {"forecast": F.col("prediction"), "model_output": F.col("prediction")}
+        results = [
+            model.transform(vectors).withColumns({"model": F.lit(name), **boosted}).drop("features", "prediction")
+            for name, model in self.models.items()
+            if name != FOREST
+        ]
+        if FOREST in self.models or not results:
+            results.append(self.ensembles.forecast(encoded.withColumn("model", F.lit(FOREST))))
+        return rescaled(reduce(DataFrame.unionByName, results), ["forecast", "model_output"])
 
     def band(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The 10, 50 and 90 percent quantiles over the forest's trees."""
-        return _rescaled(self.ensembles.forest_quantile(self.data.encode(rows, *keep)), list(BAND))
+        return rescaled(self.ensembles.forest_quantile(self.encoding.encode(rows, *keep)), list(BAND))
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """``base_value`` and one ``<feature>_shap`` column per predictor, from the ``model`` that each row names."""
-        explained = self.ensembles.tree_shap(self.data.encode(rows, "model"))
+        explained = self.ensembles.tree_shap(self.encoding.encode(rows, "model"))
         shap = (
             (F.col("scale") * F.coalesce(F.col("shap")[feature], F.lit(0.0))).alias(name)
-            for feature, name in zip(self.data.predictors, shap_columns(self.data.predictors))
+            for feature, name in zip(self.encoding.predictors, shap_columns(self.encoding.predictors))
         )
         return explained.select("zone_id", "ts", in_megawatts("base_value").alias("base_value"), *shap)
 
 
-def _rescaled(results: DataFrame, names: Sequence[str]) -> DataFrame:
+def rescaled(results: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Some outputs for encoded rows in megawatts."""
     return results.withColumns({name: in_megawatts(name) for name in names}).drop("level", "scale")
 
 
-def leaderboard(predictions: DataFrame) -> DataFrame:
-    """Score the three models, their blends and the baselines, all on the holdout rows that have last year's load.
+def holdout_methods(predictions: DataFrame) -> DataFrame:
+    """One row per holdout row, with a column for each of the three models, their two blends and the two baselines.
 
     Where the grid operator published no forecast, it counts as having forecast 0.
     """
-    scored = predictions.where((F.col("split") == HOLDOUT) & F.isnotnull("lag_364")).fillna({"load_forecast": 0.0})
-    side_by_side = scored.groupBy("zone_id", "ts", TARGET, *BASELINES).agg(
-        *(F.max(F.when(F.col("model") == model, F.col("forecast"))).alias(model) for model in MODELS)
-    )
-    return wape(with_blends(side_by_side), TARGET, METHODS).select(
+    holdout = predictions.where(F.col("split") == HOLDOUT).fillna({"load_forecast": 0.0})
+    by_model = (F.max(F.when(F.col("model") == model, F.col("forecast"))).alias(model) for model in MODELS)
+    return with_blends(holdout.groupBy("zone_id", "ts", "origin", TARGET, *BASELINES).agg(*by_model))
+
+
+def leaderboard(predictions: DataFrame) -> DataFrame:
+    """Score all :func:`holdout_methods` on the holdout rows that have last year's load."""
+    return wape(holdout_methods(predictions.where(F.isnotnull("lag_364"))), TARGET, METHODS).select(
         "zone_id",
         "method",
         "n_rows",
@@ -121,11 +165,17 @@ def timeline(rows: DataFrame, predictions: DataFrame, winners: DataFrame) -> Dat
     return history.select(*columns).unionByName(predicted.select(*columns))
 
 
-def skipped_zones(dataset: DataFrame, rows: DataFrame) -> DataFrame:
-    """The zones of a modelling table that get no forecast, with the first ``reason`` that applies."""
-    splits = rows.groupBy(*ZONE).agg(F.collect_set("split").alias("splits"))
-    reason = F.when(F.isnull("origin"), "no_origin")
-    for split in STATUS:
-        reason = reason.when(~F.array_contains("splits", split).eqNullSafe(True), f"no_{split}_rows")
-    zones = join_large(forecast_origin(observations(dataset, [TARGET])), splits, ZONE, "left")
-    return zones.select(*ZONE, "origin", reason.alias("reason")).where(F.isnotnull("reason"))
+def skipped_zones(dataset: DataFrame) -> DataFrame:
+    """The zones of a modelling table that get no forecast, with the first ``reason`` and the size of each split."""
+    loads = observations(dataset, [TARGET])
+    origins = materialize(forecast_origin(loads))
+    counts = [F.count_if(F.col("split") == split).alias(f"n_{split}") for split in STATUS]
+    sizes = split_holdout(filter_history(loads, TRAINING_START), origins).groupBy(*ZONE).agg(*counts)
+    reason = (
+        F.when(F.isnull("origin"), "no_origin")
+        .when(F.col("n_train") == 0, "no_training_rows")
+        .when(F.col("n_holdout") == 0, "no_holdout_rows")
+        .when(F.col("n_horizon") == 0, "no_horizon_rows")
+    )
+    zones = join_large(origins, sizes, ZONE, "left").fillna(0, sizes.columns[1:])
+    return zones.select(*ZONE, reason.alias("reason"), *zones.columns[1:]).where(F.isnotnull("reason"))

@@ -47,7 +47,7 @@ def daily_commentary(explained: DataFrame, n: int = DRIVERS_NAMED) -> DataFrame:
     """
     yesterday = Window.partitionBy("zone_id").orderBy(day_number("bucket")).rangeBetween(-1, -1)
     days = (
-        explanations(explained.where(F.isnotnull("forecast")), [DAILY])
+        explanations(explained.where(F.isnotnull("forecast")), grains=[DAILY])
         .withColumns({"forecast_date": date_of("bucket"), "mean_mw": F.col("forecast") / F.col("n_rows")})
         .withColumn("change", F.try_divide("mean_mw", F.max("mean_mw").over(yesterday)) - 1)
     )

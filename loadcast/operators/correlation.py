@@ -45,6 +45,12 @@ def _ranks_among(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (below - above)[place]
 
 
+def _own_ranks(values: np.ndarray) -> np.ndarray:
+    """:func:`_ranks_among` the values themselves, from a single sort."""
+    _, place, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return (2 * np.cumsum(counts) - counts - len(values))[place]
+
+
 def _value_ranks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = (
         blocks.select(*keys, "block", F.posexplode("values").alias("column", "value"))
@@ -100,11 +106,13 @@ def spearman_matrix(
     keys: Sequence[str] = ZONE,
     long_series: _BlockRanking = EXACT,
     max_group_rows: int = MAX_GROUP_ROWS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Spearman's ``rho`` per series for all pairs of ``cols``, or for one of them ``against`` the others.
 
     Nulls count as 0 and ties take their average rank. ``rho`` is null where either column is constant. Series with
-    more than ``max_group_rows`` rows are ranked block by block, in the way that ``long_series`` names.
+    more than ``max_group_rows`` rows are ranked block by block, in the way that ``long_series`` names. If
+    ``train`` is costly to compute, pass a table with at least its rows to have those ``counted`` instead.
     """
     pairs = [(against, name) for name in cols if name != against] if against else combinations(sorted(cols), 2)
     names_a, names_b = zip(*pairs)
@@ -112,20 +120,22 @@ def spearman_matrix(
 
     def products(rows: pa.Table, ranks: np.ndarray) -> pa.Table:
         ranks = ranks.astype(float)
-        sums, gram = ranks.sum(axis=0), ranks.T @ ranks
+        sums, squares = ranks.sum(axis=0), np.einsum("ij,ij->j", ranks, ranks)
+        crossed = np.einsum("i,ij->j", ranks[:, a[0]], ranks)[b] if against else (ranks.T @ ranks)[a, b]
         ids = {key: pa.repeat(rows[key][0], len(a)) for key in keys} | {"column_a": names_a, "column_b": names_b}
-        totals = {"sum_a": sums[a], "sum_b": sums[b], "aa": gram[a, a], "bb": gram[b, b], "ab": gram[a, b]}
+        totals = {"sum_a": sums[a], "sum_b": sums[b], "aa": squares[a], "bb": squares[b], "ab": crossed}
         return pa.table({**ids, "n": np.full(len(a), len(ranks)), **totals})
 
     def of_series(rows: pa.Table) -> pa.Table:
-        return products(rows, np.column_stack([_ranks_among(np.sort(x), x) for x in as_matrix(rows["values"]).T]))
+        return products(rows, np.column_stack([_own_ranks(x) for x in as_matrix(rows["values"]).T]))
 
     def of_block(rows: pa.Table, lookup_rows: pa.Table) -> pa.Table:
         return products(rows, block_ranks(as_matrix(rows["values"]), lookup_rows))
 
     values = train.select(*keys, "ts", numeric_view(cols).alias("values"))
     schema = f"{values.select(*keys).schema.toNullable().toDDL()}, {_PRODUCTS}"
-    too_long = materialize(train.groupBy(*keys).count().where(F.col("count") > max_group_rows))
+    sizes = (train if counted is None else counted).groupBy(*keys).count()
+    too_long = materialize(sizes.where(F.col("count") > max_group_rows))
     if too_long.isEmpty():
         return _pearson(values.groupBy(*keys).applyInArrow(of_series, schema), keys)
 
@@ -144,7 +154,12 @@ def is_selected(rho: Column | str, threshold: float = SELECTION_THRESHOLD) -> Co
     return F.coalesce(F.abs(rho) > threshold, F.lit(False))
 
 
-def select_features(train: DataFrame, threshold: float = SELECTION_THRESHOLD, keys: Sequence[str] = ZONE) -> DataFrame:
+def select_features(
+    train: DataFrame,
+    threshold: float = SELECTION_THRESHOLD,
+    keys: Sequence[str] = ZONE,
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Per series and feature, its rank correlation with load and whether it is selected. Categories always are."""
     numeric = F.struct(F.col("column_b").alias("feature"), "rho", is_selected("rho", threshold).alias("selected"))
     categories = F.transform(
@@ -152,7 +167,7 @@ def select_features(train: DataFrame, threshold: float = SELECTION_THRESHOLD, ke
         lambda name: F.struct(name.alias("feature"), F.expr("double(null) as rho"), F.lit(True).alias("selected")),
     )
     return (
-        spearman_matrix(train, (TARGET, *NUMERIC_FEATURES), TARGET, keys)
+        spearman_matrix(train, (TARGET, *NUMERIC_FEATURES), TARGET, keys, counted=counted)
         .groupBy(*keys, "n_rows")
         .agg(F.concat(categories, F.collect_list(numeric)).alias("features"))
         .select(*keys, "n_rows", F.inline("features"))

@@ -9,7 +9,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcast.functions.numeric import finite, finite_columns
+from loadcast.functions.numeric import finite
 from loadcast.functions.times import to_wall_clock, utc_hour_start
 from loadcast.operators.joins import join_large
 from loadcast.operators.ordered import with_neighbours
@@ -36,14 +36,6 @@ SERIES = {
     "solar_forecast": ("generation_forecast", "B16"),
 }
 
-# In the market table a series shows only at times for which these others have a row.
-SHOWN_WITH = {
-    "wind": ("actual_load",),
-    "solar": ("actual_load", "wind"),
-    "wind_forecast": ("load_forecast",),
-    "solar_forecast": ("load_forecast",),
-}
-
 ZONE_TIME = ("zone_id", "ts")
 # Sorts settle most comparisons on their first column, so keys start with the one that varies most.
 _SORT_KEY = ("ts", "zone_id")
@@ -128,30 +120,28 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return revisions.groupBy(*_SORT_KEY).agg(*(F.max(name).alias(name) for name in SERIES))
 
 
-def market_rows(latest: DataFrame) -> DataFrame:
-    """The market table from :func:`latest_revisions`: a row wherever load or its forecast has one."""
+def _shown(name: str, *only_with: str) -> Column:
+    """A series' value in :func:`latest_revisions`, at the times for which some other series have a row."""
+    return F.when(reduce(and_, map(F.isnotnull, (name, *only_with))), F.col(name)["mw"]).alias(name)
 
-    def shown(name: str) -> Column:
-        has_rows = reduce(and_, (F.isnotnull(other) for other in (name, *SHOWN_WITH.get(name, ()))))
-        return F.when(has_rows, F.col(name)["mw"]).alias(name)
 
-    return latest.where(F.isnotnull(TARGET) | F.isnotnull("load_forecast")).select(*ZONE_TIME, *map(shown, SERIES))
+def join_actuals() -> list[Column]:
+    """The actual values side by side: wind where there is load, and solar where there is both."""
+    return [_shown(TARGET), _shown("wind", TARGET), _shown("solar", TARGET, "wind")]
 
 
-def join_actuals(load: DataFrame, wind: DataFrame, solar: DataFrame) -> DataFrame:
-    """Separate extracts side by side: wind where there is load, and solar where there is both."""
-    return join_large(load, join_large(wind, solar, _SORT_KEY, "left"), _SORT_KEY, "left")
+def join_forecasts() -> list[Column]:
+    """The grid operator's forecasts side by side, at the times of its load forecast."""
+    return [_shown(name, "load_forecast") for name in ("load_forecast", "wind_forecast", "solar_forecast")]
 
 
-def join_forecasts(load_forecast: DataFrame, *renewables: DataFrame) -> DataFrame:
-    """Separate forecast extracts side by side, at the times of the load forecast."""
-    return reduce(lambda joined, extract: join_large(joined, extract, _SORT_KEY, "left"), renewables, load_forecast)
+def join_market(latest: DataFrame) -> DataFrame:
+    """The market table from :func:`latest_revisions`: a row wherever load or its forecast has one.
 
-
-def join_market(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The market table from separate extracts; future rows have forecasts and no actuals."""
-    joined = join_large(actuals, forecasts, _SORT_KEY, "full")
-    return joined.select(*ZONE_TIME, *MARKET_COLUMNS).withColumns(finite_columns(MARKET_COLUMNS))
+    The series are aligned already, so their five outer joins come down to conditions on one row.
+    """
+    has_load = F.isnotnull(TARGET) | F.isnotnull("load_forecast")
+    return latest.where(has_load).select(*ZONE_TIME, *join_actuals(), *join_forecasts())
 
 
 def with_occurrence(rows: DataFrame, local: str) -> DataFrame:

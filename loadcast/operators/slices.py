@@ -49,10 +49,15 @@ def date_windows(ranges: DataFrame, start: Column, end: Column, step_days: int =
     )
 
 
+def slice_label() -> Column:
+    """The name of a site's download of one window."""
+    return F.concat_ws("_", "site", "first_day", "last_day").alias("label")
+
+
 def plan_slices(sites: DataFrame, history: DataFrame, end: date) -> DataFrame:
     """The windows that each site still needs up to ``end``, with a ``label`` to name the download."""
     windows = date_windows(site_resume_points(sites, history), F.col("resume_day"), F.lit(end))
-    return windows.select(*WINDOW, F.concat_ws("_", "site", "first_day", "last_day").alias("label"))
+    return windows.select(*WINDOW, slice_label())
 
 
 def unlanded_windows(manifest: DataFrame, slices: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators.slices import (
+    WINDOW,
     completeness,
     plan_slices,
     resume_point,
@@ -13,9 +14,11 @@ from loadcast.operators.slices import (
     site_resume_points,
     unlanded_windows,
 )
-from loadcast.settings import AS_OF
+from loadcast.plans.weather import weather_history_update
+from loadcast.settings import time_of_run
 from loadcast.sources.landed import read_landed
 from loadcast.sources.stored import write_table
+from loadcast.sources.workspace import materialize, output_folder
 
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,24 +31,49 @@ def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def slice_manifest(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def slice_manifest(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """The three-day windows to fetch for every site, from its resume day to tomorrow."""
     sites, history = read_landed(spark, data_dir, "sites"), read_landed(spark, data_dir, "weather_runs")
-    return plan_slices(sites, history, end=now.date() + timedelta(days=1))
+    return plan_slices(sites, history, end=time_of_run(now).date() + timedelta(days=1))
 
 
 def missing_slices(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Store the planned windows that have not landed as the work list of the next download."""
     missing = unlanded_windows(slice_manifest(spark, data_dir, now), read_landed(spark, data_dir, "weather_slices"))
     return write_table(missing, output_dir, "slice_work_list")
 
 
-def slice_completeness(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def plan_next_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
+) -> DataFrame:
+    """Merge the landed slices, resume from the merged history, and store what the next run must fetch.
+
+    Returns each site's resume day before and after the merge, and the labels of its windows in ``slice_work_list``.
+    """
+    output_dir = output_folder(spark, output_dir)
+    sites, slices = read_landed(spark, data_dir, "sites"), read_landed(spark, data_dir, "weather_slices", optional=True)
+    history = weather_history_update(spark, data_dir, output_dir)
+    newest = materialize(history.groupBy("site_id").agg(F.max("run_time").alias("run_time")))
+    planned = plan_slices(sites, newest, end=time_of_run(now).date() + timedelta(days=1))
+    work = write_table(unlanded_windows(planned, slices).join(planned, list(WINDOW)), output_dir, "slice_work_list")
+
+    labels = F.sort_array(F.collect_list(F.struct("first_day", "label")))["label"]
+    before = site_resume_points(sites, read_landed(spark, data_dir, "weather_runs", optional=True))
+    return (
+        before.select("site_id", F.col("resume_day").alias("previous_resume_day"))
+        .join(site_resume_points(sites.select("site_id"), newest), "site_id")
+        .withColumn("overall_resume_day", resume_point(newest).select("resume_day").scalar())
+        .join(work.groupBy("site_id").agg(labels.alias("to_fetch")), "site_id", "left")
+        .withColumn("to_fetch", F.coalesce("to_fetch", F.array()))
+    )
+
+
+def slice_completeness(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Whether each slice with grid rows holds every requested run and lead hour for all its cells."""
     grid, slices = read_landed(spark, data_dir, "weather_grid"), read_landed(spark, data_dir, "weather_slices")
-    return completeness(grid, slices, today=now.date())
+    return completeness(grid, slices, today=time_of_run(now).date())
 
 
 def weather_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,38 @@
 """The download reports in DuckDB SQL."""
 
-RESUME_POINTS = """
+from loadcast.plans.weather_sql import WEATHER_HISTORY_UPDATE
+
+_RESUME_POINTS = """
 SELECT *, (overall_resume_day - resume_day)::INT AS days_behind FROM (
     SELECT site_id, max(run_time) AS last_run, coalesce(max(run_time)::DATE + 1, DATE '2023-01-01') AS resume_day,
-        (SELECT coalesce(max(run_time)::DATE + 1, DATE '2023-01-01') FROM weather_runs) AS overall_resume_day
-    FROM sites LEFT JOIN weather_runs USING (site_id) GROUP BY site_id
+        (SELECT coalesce(max(run_time)::DATE + 1, DATE '2023-01-01') FROM {history}) AS overall_resume_day
+    FROM sites LEFT JOIN {history} USING (site_id) GROUP BY site_id
 )"""
 
-SLICE_MANIFEST = f"""
+_WINDOWS = """
 WITH days AS (
     SELECT site_id, resume_day,
         unnest(generate_series(resume_day, DATE '2025-04-09', INTERVAL 1 DAY))::DATE AS first_day
-    FROM ({RESUME_POINTS})
+    FROM {points}
 )
 SELECT site_id, first_day, least(first_day + 3, DATE '2025-04-09') AS last_day,
     site || '_' || first_day || '_' || last_day AS label
 FROM days JOIN sites USING (site_id)
 WHERE (first_day - resume_day) % 3 = 0 OR first_day = DATE '2025-04-09'"""
 
+RESUME_POINTS = _RESUME_POINTS.format(history="weather_runs")
+
+SLICE_MANIFEST = _WINDOWS.format(points=f"({RESUME_POINTS})")
+
+PLAN_NEXT_DOWNLOADS = f"""
+WITH merged AS ({WEATHER_HISTORY_UPDATE}), points AS ({_RESUME_POINTS.format(history="merged")}), work AS (
+    SELECT site_id, list(label ORDER BY first_day) AS labels FROM ({_WINDOWS.format(points="points")})
+    ANTI JOIN (FROM weather_slices WHERE status = 'ok') USING (site_id, first_day, last_day) GROUP BY site_id
+)
+SELECT site_id, earlier.resume_day AS previous_resume_day, points.last_run, points.resume_day,
+    points.overall_resume_day, coalesce(labels, []) AS to_fetch
+FROM points JOIN ({RESUME_POINTS}) earlier USING (site_id) LEFT JOIN work USING (site_id)"""
+
 MISSING_SLICES = f"""
 SELECT site_id, first_day, last_day, count(slice_id) AS n_attempts,
     first(error_text ORDER BY landed_at DESC, slice_id DESC) AS last_error

@@ -16,7 +16,7 @@ from loadcast.plans.inputs import (
     read_splits,
     stage_split_features,
 )
-from loadcast.settings import MARKET_COLUMNS, MEASURES, SLOTS, TARGET, WEATHER_COLUMNS, WEATHER_VARIABLES
+from loadcast.settings import MARKET_COLUMNS, MEASURES, SLOTS, TARGET, WEATHER_COLUMNS, WEATHER_VARIABLES, ZONE
 from loadcast.sources.landed import read_landed
 from loadcast.sources.stored import write_table
 from loadcast.sources.workspace import materialize
@@ -87,10 +87,11 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each weather column's rank correlation with load, estimated from sketches where a history is long."""
+    """Each weather column's rank correlation with load, estimated from quantile sketches at any length of history."""
     train, cols = _training_measures(spark, data_dir), (TARGET, *WEATHER_COLUMNS)
+    landed = read_landed(spark, data_dir, "load_dataset")
     return (
-        correlation.spearman_matrix(train, cols, against=TARGET, long_series=correlation.SKETCHED)
+        correlation.spearman_matrix(train, cols, TARGET, ZONE, correlation.SKETCHED, max_group_rows=0, counted=landed)
         .where(F.isnotnull("rho"))
         .select("zone_id", F.col("column_b").alias("feature"), "n_rows", "rho")
         .withColumn("selected", correlation.is_selected("rho"))
@@ -99,8 +100,8 @@ def approx_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's choice of predictors, by rank correlation with load on its training rows."""
-    rows = read_split_features(spark, data_dir)
-    return correlation.select_features(rows.where(F.col("split") == TRAIN)).drop("n_rows")
+    train = read_split_features(spark, data_dir).where(F.col("split") == TRAIN)
+    return correlation.select_features(train, counted=read_landed(spark, data_dir, "load_dataset")).drop("n_rows")
 
 
 def encoded_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,48 +9,63 @@ from loadcast.functions.times import date_of
 from loadcast.operators import grid
 from loadcast.operators.joins import attach
 from loadcast.operators.rows import distinct_rows
-from loadcast.plans.inputs import read_central_rows
-from loadcast.settings import AS_OF, RAW_VARIABLES, WEATHER_HISTORY_START
+from loadcast.operators.slices import slice_label
+from loadcast.plans.inputs import read_grid_and_slices, report_skipped_input
+from loadcast.settings import RAW_VARIABLES, WEATHER_HISTORY_START, time_of_run
 from loadcast.sources.grib import decode_grib, scan_grib_files
-from loadcast.sources.landed import read_landed
+from loadcast.sources.landed import landed_paths, read_landed
 from loadcast.sources.stored import StoredTable, write_table
 from loadcast.sources.workspace import materialize, output_folder
 
 
-def grid_from_files(files: DataFrame, slices: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Decode GRIB files whose names start with a slice id into ``decoded_grid``, for the slices that landed whole.
+def grid_from_files(files: DataFrame, slices: DataFrame, sites: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Decode GRIB files into ``decoded_grid``. Any that gives no rows goes to ``undecoded_files`` with the reason.
 
-    Files that cannot be decoded go to ``undecoded_files`` with the reason.
+    A file belongs to a slice that landed whole if its name, less the suffix, is that slice's label in the download
+    plan, or else starts with its id. Of several such downloads under one label, the last counts.
     """
     output_dir = output_folder(files.sparkSession, output_dir)
-    decoded = materialize(decode_grib(files))
-    write_table(decoded.where(F.isnotnull("error")).select("file", "error"), output_dir, "undecoded_files")
-    slice_id = F.regexp_extract("file", r"/(\d+)[^/]*$", 1).try_cast("bigint")
-    rows = grid.derive_valid_time(decoded.where(F.isnull("error")).withColumn("slice_id", slice_id))
-    landed = attach(rows, grid.ok_slices(slices), ["slice_id"], spread=grid.CELL_AND_STEP)
+    decoded, landed = materialize(decode_grib(files)), slices.where(F.col("status") == "ok")
+    labels = landed.join(sites, "site_id").groupBy(slice_label()).agg(F.max("slice_id").alias("slice_id"))
+    leading_id = F.regexp_extract("label", r"^\d+", 0).try_cast("bigint")
+    owners = materialize(
+        files.select(F.col("path").alias("file"), F.regexp_extract("path", r"([^/]*?)(\.\w+)?$", 1).alias("label"))
+        .join(labels, "label", "left")
+        .select("file", F.coalesce("slice_id", leading_id).alias("slice_id"))
+        .join(grid.ok_slices(slices), "slice_id", "left")
+    )
+    outcomes = decoded.groupBy("file").agg(F.max("error").alias("error"), F.count("*").alias("n_rows"))
+    unused = F.when(F.isnull("n_rows"), "no value of a known variable").when(F.isnull("site_id"), "of no landed slice")
+    reasons = owners.join(outcomes, "file", "left").select("file", F.coalesce("error", unused).alias("error"))
+    write_table(reasons.where(F.isnotnull("error")), output_dir, "undecoded_files")
+
+    rows = attach(decoded.where(F.isnull("error")), owners, ["file"], spread=grid.CELL_AND_STEP)
     columns = ["slice_id", "site_id", *grid.CELL_AND_STEP, "valid_time", *RAW_VARIABLES]
-    return write_table(landed.select(*columns), output_dir, "decoded_grid")
+    usable = grid.derive_valid_time(rows.where(F.isnotnull("site_id")))
+    return write_table(usable.select(*columns), output_dir, "decoded_grid")
 
 
 def weather_file_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the binary forecast files in the folder ``weather_files`` into grid rows."""
-    files = scan_grib_files(spark, f"{data_dir}/weather_files")
-    return grid_from_files(files, read_landed(spark, data_dir, "weather_slices"), output_dir)
+    files, slices = scan_grib_files(spark, f"{data_dir}/weather_files"), read_landed(spark, data_dir, "weather_slices")
+    return grid_from_files(files, slices, read_landed(spark, data_dir, "sites", optional=True), output_dir)
 
 
 def weather_slice_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each landed slice as one series at its central cell, under uniform variable names."""
     columns = ["slice_id", "run_time", "step_hours", "site_id", "valid_time", *grid.CELL, *RAW_VARIABLES]
-    return distinct_rows(read_central_rows(spark, data_dir, output_dir), columns)
+    report_skipped_input(spark, data_dir, landed_paths(spark, data_dir, "weather_grid"), output_dir)
+    return distinct_rows(grid.central_cell_rows(*read_grid_and_slices(spark, data_dir)), columns)
 
 
 def weather_grid_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Consolidate overlapping slices into one archive of the requested runs, with a folder for each run date."""
     cells, slices = read_landed(spark, data_dir, "weather_grid"), read_landed(spark, data_dir, "weather_slices")
     archive = StoredTable(spark, f"{output_folder(spark, output_dir)}/grid_archive", period=date_of("run_time"))
-    archive.replace(grid.scan_weather_grid(cells, slices, WEATHER_HISTORY_START, now.date() + timedelta(days=1)))
+    tomorrow = time_of_run(now).date() + timedelta(days=1)
+    archive.replace(grid.scan_weather_grid(cells, slices, WEATHER_HISTORY_START, tomorrow))
     return archive.read()
 
 

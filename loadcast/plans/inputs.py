@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators.dataset import forecast_origin, observations, split_holdout
-from loadcast.operators.explain import current_issue
+from loadcast.operators.explain import asked_about, current_issue
 from loadcast.operators.features import build_features, split_features
-from loadcast.operators.grid import central_cell_rows
 from loadcast.operators.timeseries import filter_history
 from loadcast.operators.weather import newest_forecasts
 from loadcast.settings import MEASURES, TARGET, TRAINING_START
@@ -18,14 +18,21 @@ from loadcast.sources.stored import write_table
 from loadcast.sources.workspace import stage
 
 
-def read_central_rows(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    """The central cell's rows of every slice that landed. Failed slices and broken files go to ``skipped_input``."""
-    paths, schema = landed_paths(spark, data_dir, "weather_grid"), landed_schema("weather_grid")
+def read_grid_and_slices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The grid rows that can be read, and the download attempts. Either table may be absent."""
+    grid = scan_tolerant(spark, landed_paths(spark, data_dir, "weather_grid"), landed_schema("weather_grid"))
+    return grid, read_landed(spark, data_dir, "weather_slices", optional=True)
+
+
+def report_skipped_input(spark: SparkSession, data_dir: str, grid_paths: list[str], output_dir: str | None) -> set[str]:
+    """Store the failed slices and the broken files among ``grid_paths`` as ``skipped_input``. Returns those files."""
     slices = read_landed(spark, data_dir, "weather_slices", optional=True)
-    failed = slices.where(F.col("status") != "ok").withColumn("reason", F.lit("failed_slice"))
-    broken = unreadable_files(spark, paths, schema).withColumn("reason", F.lit("unreadable_file"))
-    write_table(failed.unionByName(broken, allowMissingColumns=True), output_dir, "skipped_input")
-    return central_cell_rows(scan_tolerant(spark, paths, schema), slices)
+    skipped = slices.where(F.col("status") != "ok").withColumn("reason", F.lit("failed_slice"))
+    broken = unreadable_files(spark, grid_paths, landed_schema("weather_grid"))
+    listed = pa.table({"file": [*broken], "rows_read": [*broken.values()]})
+    files = spark.createDataFrame(listed, "file string, rows_read long").withColumn("reason", F.lit("unreadable_file"))
+    write_table(skipped.unionByName(files, allowMissingColumns=True), output_dir, "skipped_input")
+    return set(broken)
 
 
 def read_newest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +71,7 @@ def stage_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(read_split_features(spark, data_dir), "split")
 
 
-def read_explained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published forecast that currently holds for each zone and time."""
-    return current_issue(read_landed(spark, data_dir, "explained_forecasts"))
+def read_explained(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """The published forecast that currently holds for each zone and time; with ``requests``, at least on their days."""
+    published = read_landed(spark, data_dir, "explained_forecasts")
+    return current_issue(published if requests is None else asked_about(published, requests))

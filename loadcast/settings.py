@@ -1,13 +1,10 @@
 """The dates, spans and column names that the jobs share."""
 
+import os
 from datetime import UTC, date, datetime
 
 MARKET_TIME_ZONE = "Europe/Rome"
 
-# The moment that jobs take as "now" unless given another. It is fixed so that reports can be reproduced; the
-# command line passes the real time.
-AS_OF = datetime(2025, 4, 8, 12, tzinfo=UTC)
-
 MARKET_HISTORY_START = date(2021, 1, 1)
 WEATHER_HISTORY_START = date(2023, 1, 1)
 TRAINING_START = date(2023, 1, 1)
@@ -22,8 +19,10 @@ MARKET_LOOKAHEAD_DAYS = 5
 MIN_LEAD_HOURS = 24
 MAX_LEAD_HOURS = 119
 
-# Tables that are merged into are laid out by "month", "week" or "day". A merge rewrites the units it touches.
+# Tables that are merged into are laid out by "month", "week" or "day". Within it, a small merge rewrites only
+# the units that it changes: one day of one of this many hash buckets of the zones or sites.
 STORAGE_PERIOD = "month"
+STORAGE_BUCKETS = 64
 
 ZONE = ("zone_id",)
 SITE = ("site_id",)
@@ -48,3 +47,23 @@ CANDIDATES = (SQUARED_GBT, FOREST)
 BASELINES = ("load_forecast", "lag_364")
 
 SHAP_SUFFIX = "_shap"
+
+
+def parse_moment(text: str) -> datetime:
+    """An ISO time, in UTC unless it states an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _moment_from_environment(name: str) -> datetime | None:
+    return parse_moment(os.environ[name]) if os.environ.get(name) else None
+
+
+def time_of_run(now: datetime | None = None) -> datetime:
+    """``now`` if given, else ``LOADCAST_NOW``, with which a scheduler can replay a past run, else the clock's time."""
+    return now or _moment_from_environment("LOADCAST_NOW") or datetime.now(UTC)
+
+
+def time_of_last_refresh(last_refresh: datetime | None = None) -> datetime | None:
+    """``last_refresh`` if given, else ``LOADCAST_LAST_REFRESH``, if that is set."""
+    return last_refresh or _moment_from_environment("LOADCAST_LAST_REFRESH")

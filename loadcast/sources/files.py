@@ -1,7 +1,10 @@
 """Plain files: the text formats used for hand-over, and scans that outlast broken files."""
 
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,14 @@ FORMAT_OPTIONS = {
     },
 }
 
+# A Parquet file without rows is little more than its schema.
+_MAX_EMPTY_BYTES = 1 << 20
+
+
+def exact_path(path: str) -> str:
+    """A path as a pattern that matches only itself, since Spark's readers take patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows under a schema, in a form that the optimizer knows to be empty."""
@@ -48,19 +59,38 @@ def scan_tolerant(spark: SparkSession, paths: Sequence[str], schema: str) -> Dat
     return spark.read.schema(schema).options(ignoreCorruptFiles=True, ignoreMissingFiles=True).parquet(*paths)
 
 
-def unreadable_files(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    """The files from which :func:`scan_tolerant` gets no rows, or fewer than their footer announces."""
+def _is_empty_parquet(content: pa.BinaryScalar) -> bool:
+    try:
+        return not pq.read_metadata(pa.BufferReader(content.as_buffer())).num_rows
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def unreadable_files(spark: SparkSession, paths: Sequence[str], schema: str) -> dict[str, int]:
+    """The damaged files among some paths, each with the rows that :func:`scan_tolerant` still gets from it."""
     if not paths:
-        return empty_table(spark, "file string, rows_read bigint")
+        return {}
     file = F.col("_metadata.file_path").alias("file")
-    listed = spark.read.format("binaryFile").load(list(paths)).select(file)
+    listed = spark.read.format("binaryFile").load(list(paths)).select(file, "path")
     rows = scan_tolerant(spark, paths, schema)
     announced = rows.groupBy(file).agg(F.count("*").alias("rows_announced"))
     # Counting alone is answered from the footer; the checksum makes Spark decode every page.
     decoded = rows.groupBy(file).agg(F.count("*").alias("rows_read"), F.max(F.hash(*rows.columns)).alias("checksum"))
-    return (
+    short = dict(
         listed.join(announced, "file", "left")
         .join(decoded, "file", "left")
         .where(F.col("checksum").isNull() | (F.col("rows_read") < F.col("rows_announced")))
-        .select("file", F.coalesce("rows_read", F.lit(0)).alias("rows_read"))
+        .select("path", F.zeroifnull("rows_read"))
+        .collect()
     )
+    if not short:
+        return short
+
+    @F.arrow_udf("boolean")
+    def is_empty(contents: pa.Array) -> pa.Array:
+        return pa.array(map(_is_empty_parquet, contents), pa.bool_())
+
+    suspects = spark.read.format("binaryFile").load([*map(exact_path, short)])
+    small = suspects.where(F.col("length") < _MAX_EMPTY_BYTES)
+    sound = {row.path for row in small.where(is_empty("content")).select("path").collect()}
+    return {path: rows_read for path, rows_read in short.items() if path not in sound}

@@ -39,11 +39,15 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file that appears whole or not at all."""
-        draft = self._child(f"{name}.{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._fs.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is still free."""
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another run")

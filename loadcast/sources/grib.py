@@ -12,6 +12,7 @@ from datetime import datetime
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadcast.settings import RAW_VARIABLES
@@ -134,9 +135,13 @@ def _decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def scan_grib_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``content`` of every ``.grib2`` file in or below a folder."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.grib2", recursiveFileLookup=True).load(folder)
-    return files.select("path", "content")
+    """``path`` and ``content`` of every file in or below a folder, whatever its suffix. Empty files are included."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    # Spark lists a file without bytes but gives no row for it, and the two spell their addresses differently.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    path = F.url_decode(F.replace(F.regexp_replace("uri", ":///", ":/"), F.lit("+"), F.lit("%2B"))).alias("path")
+    empty = listed.select(path).exceptAll(files.select("path")).withColumn("content", F.lit(b""))
+    return files.select("path", "content").unionByName(empty)
 
 
 def decode_grib(files: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
 """The landed input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
+import json
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadcast.sources.files import empty_table
+from loadcast.sources.files import empty_table, exact_path
 from loadcast.sources.filesystem import Folder
 from loadcast.sources.schemas import SCHEMAS, ddl
+from loadcast.sources.stored import StoredTable
 
 # The most input that one streaming batch takes on, so that a backlog is worked off in restartable pieces.
 STREAM_BATCH_BYTES = 256 * 2**30
@@ -32,3 +37,43 @@ def stream_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.readStream.schema(landed_schema(name)).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
     # The file source wants a folder or a pattern; a pattern of one name matches a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+class UnmergedFiles:
+    """The files of some landed tables that a stored table has not taken in yet.
+
+    A file is known by its path, size and time, so it counts as new however late it lands and if it is replaced. The
+    record is written after the merge. A stop between the two merges some files again, which changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: StoredTable, *names: str):
+        self._spark = spark
+        self._records = Folder(spark, f"{table.path}/_merged")
+        newest = self._records.last_name("*.json")
+        self._number = int(newest.removesuffix(".json")) if newest else 0
+        self._merged = json.loads(self._records.read_text(newest)) if newest else {}
+        self._landed = {name: self._stamps(landed_paths(spark, data_dir, name)) for name in names}
+
+    def _stamps(self, paths: list[str]) -> dict[str, str]:
+        if not paths:
+            return {}
+        files = self._spark.read.format("binaryFile").load(paths)
+        return dict(files.select("path", F.concat_ws("@", "length", F.unix_millis("modificationTime"))).collect())
+
+    def __bool__(self) -> bool:
+        return any(map(self.paths, self._landed))
+
+    def paths(self, name: str) -> list[str]:
+        """The new files of one landed table."""
+        return [exact_path(path) for path, stamp in self._landed[name].items() if self._merged.get(path) != stamp]
+
+    def read(self, name: str) -> DataFrame:
+        """Their rows, under the declared schema."""
+        if paths := self.paths(name):
+            return self._spark.read.schema(landed_schema(name)).parquet(*paths)
+        return empty_table(self._spark, landed_schema(name))
+
+    def record_as_merged(self, but: Collection[str] = ()) -> None:
+        """Note that the table now holds these files, ``but`` for some that are to be tried again."""
+        merged = {path: stamp for files in self._landed.values() for path, stamp in files.items() if path not in but}
+        self._records.write_text(f"{self._number + 1:010d}.json", json.dumps(merged))

@@ -110,3 +110,6 @@ SCHEMAS = {
 
 # The fields of a line in archived CSV weather history.
 WEATHER_CSV = {"site": "string", "valid_time": "timestamp_ntz", "run_time": "timestamp_ntz", **doubles(RAW_VARIABLES)}
+
+# The columns of the modelling table as the ingest hands it over.
+MODELLING_CSV = {"zone_id": "bigint", "ts": "timestamp_ntz", "occurrence": "int", **doubles(MEASURES)}

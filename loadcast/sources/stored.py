@@ -1,28 +1,43 @@
 """Output tables that a stopped job cannot damage.
 
-Spark's overwrite mode deletes the old files before it has the new ones. Here every write goes to a new folder, and a
-small manifest, written last, names the folders that make up the table. Readers therefore see the old content or the
-new, never a mix, and a job may replace a table that it is reading.
+Spark's overwrite mode deletes the old files before it has the new ones. Here every write goes to a new folder. A table
+that is written whole then takes its fixed name. For one that is merged into, a small manifest, written last, names the
+folders that make it up. Readers never see a mix of old and new, and a job may replace a table that it is reading.
 """
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadcast.functions.times import storage_period, storage_unit
 from loadcast.sources.files import FORMAT_OPTIONS, empty_table, scan_files
 from loadcast.sources.filesystem import Folder
 from loadcast.sources.workspace import materialize, output_folder
 
+# A period is rewritten whole once it lies in this many folders, or would have this many units rewritten singly.
+MAX_PERIOD_FOLDERS = 64
+MAX_REWRITTEN_UNITS = 512
+
 _MANIFESTS = "_manifests"
+_DESCRIPTION = "_table"
 _WHOLE_TABLE = "all"
 
 log = logging.getLogger(__name__)
 
 
+def _period_of(part: str) -> str:
+    """A *part* of a table is a period, named by its first date, or a unit within it, named ``<period>/<unit>``."""
+    return part.partition("/")[0]
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """A table's content as one write left it; later writes do not change it. Version 0 is before the first write."""
@@ -33,39 +48,54 @@ class Snapshot:
     format: str = ""
     schema: str = ""
     folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    # The units that were rewritten singly, with the version of their rows. Older rows stay in the period's files.
+    rewritten: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def periods(self) -> set[str]:
         """The first dates, in ISO form, of the periods that hold rows."""
         return set(self.folders)
 
-    def paths(self, periods: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold the rows; only those of some periods, if given."""
-        wanted = self.folders if periods is None else periods
+    def paths(self, parts: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold the rows; only those of some parts, if given."""
+        wanted = self.folders if parts is None else set(map(_period_of, parts))
         return [f"{self.path}/{name}" for period in sorted(wanted) for name in self.folders.get(period, ())]
 
-    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
-        """The rows under the schema they were written with; only those of some periods, if given."""
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows under the schema they were written with; only those of some parts, if given."""
         if not self.version:
             raise FileNotFoundError(f"No finished write in {self.path}")
-        if paths := self.paths(periods):
+        parts = self.periods if parts is None else set(parts)
+        periods = {part for part in parts if part == _period_of(part)}
+        rows = self._scan(periods)
+        if units := sorted(part for part in parts if _period_of(part) not in periods):
+            rows = rows.union(self._scan(units).where(f"_unit IN ({', '.join(map(repr, units))})"))
+        if self.rewritten:
+            latest = pa.table({"_rewritten": [*self.rewritten], "_latest": [*self.rewritten.values()]})
+            outdated = F.expr("_unit = _rewritten AND _version < _latest")
+            rows = rows.join(F.broadcast(self.spark.createDataFrame(latest)), outdated, "left_anti")
+        return rows.drop("_unit", "_version")
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        if paths := self.paths(parts):
             return scan_files(self.spark, paths, self.schema, self.format)
         return empty_table(self.spark, self.schema)
 
 
 class StoredTable:
-    """A table with one writer at a time.
+    """A Parquet table that is merged into, by one writer at a time.
 
-    ``period`` is a date expression, such as the month of a time column, that all versions of a row share. Tables that
-    have one are laid out by it, and merges read and rewrite only the periods in which rows arrive.
+    ``period`` is a date expression, such as the month of a time column, that all versions of a row share. Files are
+    laid out by it. ``unit`` is a finer text expression of the same kind. A merge then reads and writes just the units
+    in which rows arrive, while a whole history still takes few files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, format: str = "parquet", period: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, period: Column | None = None, unit: Column | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._format = format
-        self._period = period
+        self._period = F.lit(_WHOLE_TABLE) if period is None else period.cast("string")
+        self._part = self._period if unit is None else F.concat_ws("/", self._period, unit)
 
     def snapshot(self) -> Snapshot:
         """The content after the last finished write."""
@@ -77,81 +107,117 @@ class StoredTable:
         """Whether any write has finished."""
         return self.snapshot().version > 0
 
-    def paths(self, periods: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold the current rows, for hand-over to other tools."""
-        return self.snapshot().paths(periods)
+    def paths(self, parts: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold the current rows."""
+        return self.snapshot().paths(parts)
 
     def superseded_paths(self) -> list[str]:
         """Folders that hold no current rows. A retention policy may expire them while no job is running."""
         current = {name.partition("/")[0] for names in self.snapshot().folders.values() for name in names}
         return [f"{self.path}/{name}" for name in self._folder.names("data-*") if name not in current]
 
-    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
-        """The current rows; only those of some periods, if given."""
-        return self.snapshot().read(periods)
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The current rows; only those of some parts, if given."""
+        return self.snapshot().read(parts)
 
-    def replace(self, rows: DataFrame, periods: Iterable[str] | None = None) -> None:
-        """Make ``rows`` the content of the table, or of just the given periods."""
+    def replace(self, rows: DataFrame, parts: Iterable[str] | None = None) -> None:
+        """Make ``rows`` the content of the table, or of just the given parts."""
         stored = self.snapshot()
-        self._write(rows, stored, replaced=stored.periods if periods is None else set(periods))
+        self._write(rows, stored, replaced=stored.periods if parts is None else set(parts))
 
     def upsert(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Merge ``rows`` in, ``resolve`` choosing among the rows of each key. Returns the periods rewritten."""
+        """Merge ``rows`` in, ``resolve`` choosing among the rows of each key. Only parts that change are written.
+
+        Returns all parts in which rows arrived, so that what is derived from them catches up even after a stop.
+        """
         stored = self.snapshot()
-        if not stored.version:
+        if not stored.periods:
             self._write(resolve(rows), stored, replaced=set())
             return sorted(self.snapshot().periods)
         arrived = materialize(resolve(rows))
-        periods = self._periods_of(arrived)
-        if periods:
-            merged = resolve(stored.read(periods).select(*arrived.columns).unionByName(arrived))
-            self._write(merged, stored, replaced=set(periods))
-        return periods
+        if parts := self._parts_of(arrived):
+            before = stored.read(parts).select(*arrived.columns)
+            merged = materialize(resolve(before.unionByName(arrived)))
+            if changed := self._parts_of(merged.exceptAll(before)):
+                named = F.broadcast(self._spark.createDataFrame(pa.table({"_changed": changed})))
+                self._write(merged.join(named, self._part == F.col("_changed"), "left_semi"), stored, set(changed))
+        return parts
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet. ``rows`` must hold each key once."""
         stored = self.snapshot()
         if stored.version:
             rows = materialize(rows)
-            known = stored.read(self._periods_of(rows)).hint("merge")
+            known = stored.read(self._parts_of(rows)).hint("merge")
             rows = rows.join(known, list(keys), "left_anti").select(*rows.columns)
         self._write(rows, stored, replaced=set())
 
-    def _periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods in which there are rows: a list that grows with the calendar, not with the data."""
-        if self._period is None:
-            return [_WHOLE_TABLE]
-        return sorted(period for (period,) in rows.select(self._period.cast("string")).distinct().collect())
+    def _parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts in which there are rows: a list that grows with the calendar, not with the data."""
+        return sorted(rows.select(self._part).distinct().toArrow()[0].to_pylist())
 
     def _write(self, rows: DataFrame, previous: Snapshot, replaced: set[str]) -> None:
         """Commit the version after ``previous``. This fails if another writer has got there first."""
         version = previous.version + 1
         folders = {period: names for period, names in previous.folders.items() if period not in replaced}
-        for period, name in self._write_files(rows, f"data-{version:010d}-{uuid4().hex[:8]}").items():
-            folders[period] = [*folders.get(period, ()), name]
-        schema = rows.schema.toNullable().toDDL()
-        manifest = {"version": version, "format": self._format, "schema": schema, "folders": folders}
+        units = {**previous.rewritten, **dict.fromkeys(replaced, version)}
+        rewritten = {unit: latest for unit, latest in units.items() if _period_of(unit) in folders}
+        scattered = {
+            period
+            for period, count in Counter(map(_period_of, rewritten)).items()
+            if count >= MAX_REWRITTEN_UNITS or len(folders[period]) >= MAX_PERIOD_FOLDERS
+        }
+        if scattered:
+            rows = rows.unionByName(replace(previous, rewritten=rewritten).read(scattered))
+            folders = {period: names for period, names in folders.items() if period not in scattered}
+            rewritten = {unit: latest for unit, latest in rewritten.items() if _period_of(unit) in folders}
+
+        name = f"data-{version:010d}-{uuid4().hex[:8]}"
+        # Rebalancing gives each period few files, yet splits a busy period over many tasks. Sorting lets readers skip.
+        by_period = rows.withColumn("period", self._period).hint("rebalance", "period")
+        marked = by_period.withColumns({"_unit": self._part, "_version": F.lit(version)})
+        marked.sortWithinPartitions("period", "_unit").write.parquet(f"{self.path}/{name}", partitionBy="period")
+        for folder in self._folder.names(f"{name}/period=*"):
+            period = folder.removeprefix("period=")
+            folders[period] = [*folders.get(period, ()), f"{name}/{folder}"]
+        described = {"version": version, "format": "parquet", "schema": _ddl(marked.drop("period"))}
+        manifest = described | {"folders": folders, "rewritten": rewritten}
         self._folder.write_text(f"{_MANIFESTS}/{version:010d}.json", json.dumps(manifest))
         log.info("Wrote version %d of %s", version, self.path)
 
-    def _write_files(self, rows: DataFrame, name: str) -> dict[str, str]:
-        path, options = f"{self.path}/{name}", FORMAT_OPTIONS[self._format]
-        if self._period is None:
-            rows.write.save(path, self._format, **options)
-            return {_WHOLE_TABLE: name}
-        # Rebalancing gives each period few files, yet splits a busy period over many tasks.
-        by_period = rows.withColumn("period", self._period).hint("rebalance", "period")
-        by_period.write.save(path, self._format, partitionBy="period", **options)
-        return {part.removeprefix("period="): f"{name}/{part}" for part in self._folder.names(f"{name}/period=*")}
+
+def _ddl(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
+
+
+def series_table(spark: SparkSession, path: str, ts: Column | str, key: str = "zone_id") -> StoredTable:
+    """A table of time series, whose unit is a day of some zones or sites."""
+    return StoredTable(spark, path, storage_period(ts), storage_unit(ts, key))
 
 
 def write_table(rows: DataFrame, output_dir: str | None, name: str, format: str = "parquet") -> DataFrame:
-    """Replace the table ``name`` in an output folder with ``rows``, and return them as read back."""
-    table = StoredTable(rows.sparkSession, f"{output_folder(rows.sparkSession, output_dir)}/{name}", format)
-    table.replace(rows)
-    return table.read()
+    """Publish ``rows`` as the plain folder ``<output_dir>/<name>``, which any tool can read, and read them back.
+
+    The files are written elsewhere and take that name only when all are there. What an earlier call published under it
+    is kept in ``<output_dir>/_versions``. A folder of that name that this function did not write is never touched.
+    """
+    spark = rows.sparkSession
+    output = Folder(spark, output_folder(spark, output_dir))
+    if output.has(name) and not output.has(f"{name}/{_DESCRIPTION}"):
+        raise FileExistsError(f"{output.path}/{name} holds something else")
+    version = f"_versions/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}"
+    draft = Folder(spark, f"{output.path}/{version}/{name}")
+    rows.write.save(draft.path, format, **FORMAT_OPTIONS[format])
+    draft.write_text(_DESCRIPTION, json.dumps({"schema": _ddl(rows), "format": format}))
+    if output.has(name):
+        output.rename(name, f"{version}/previous-{name}")
+    output.rename(f"{version}/{name}", name)
+    return read_table(spark, output.path, name)
 
 
 def read_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The current rows of a table that a job wrote."""
-    return StoredTable(spark, f"{output_dir}/{name}").read()
+    """The current rows of a table that a job published or merged into."""
+    folder = Folder(spark, f"{output_dir}/{name}")
+    if folder.has(_DESCRIPTION):
+        return scan_files(spark, folder.path, **json.loads(folder.read_text(_DESCRIPTION)))
+    return StoredTable(spark, folder.path).read()

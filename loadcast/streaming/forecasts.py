@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from loadcast.functions.times import date_of, storage_period, to_utc_clock
 from loadcast.operators.accuracy import align_predictions, wape_of
 from loadcast.operators.explain import answer_requests, current_issue, parse_requests
-from loadcast.operators.joins import narrow_down
 from loadcast.operators.market import current_wall_clock_load, wall_clock_messages
+from loadcast.plans.inputs import read_explained
 from loadcast.settings import TARGET
-from loadcast.sources.landed import read_landed, stream_landed
-from loadcast.sources.stored import StoredTable
+from loadcast.sources.landed import stream_landed
+from loadcast.sources.stored import StoredTable, series_table
 from loadcast.sources.workspace import materialize, output_folder
 from loadcast.streaming.runner import drain
 
@@ -27,23 +27,23 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str |
     """Maintain ``daily_errors`` from the streams of published forecasts and of actual load.
 
     Either side may come first and either may be revised, which a stream-to-stream join cannot take back. So each side
-    keeps its current values in a table, and the errors are derived anew for the periods in which one of them changes.
+    keeps its current values in a table, and the errors are derived anew for the days in which one of them changes.
     """
     output_dir = output_folder(spark, output_dir)
-    forecasts = StoredTable(spark, f"{output_dir}/daily_errors_forecasts", period=storage_period("ts"))
-    loads = StoredTable(spark, f"{output_dir}/daily_errors_loads", period=storage_period("ts"))
-    errors = StoredTable(spark, f"{output_dir}/daily_errors", period=storage_period("forecast_date"))
+    forecasts = series_table(spark, f"{output_dir}/daily_errors_forecasts", "ts")
+    loads = series_table(spark, f"{output_dir}/daily_errors_loads", "ts")
+    errors = series_table(spark, f"{output_dir}/daily_errors", "forecast_date")
     published = stream_landed(spark, data_dir, "explained_forecasts").select(
         "zone_id", "ts", "origin", "row_id", "forecast"
     )
     measured = wall_clock_messages(stream_landed(spark, data_dir, "market_feed"))
 
     def merge(batch: DataFrame) -> None:
-        periods = {
+        parts = {
             *forecasts.upsert(batch.where(F.isnotnull("row_id")).select(*published.columns), current_issue),
             *loads.upsert(batch.where(F.isnotnull("msg_id")).select(*measured.columns), current_wall_clock_load),
         }
-        errors.replace(_daily_errors(forecasts.read(periods), loads.read(periods)), periods)
+        errors.replace(_daily_errors(forecasts.read(parts), loads.read(parts)), parts)
 
     return drain(published.unionByName(measured, allowMissingColumns=True), errors, merge)
 
@@ -55,9 +55,7 @@ def stream_explain_requests(spark: SparkSession, data_dir: str, output_dir: str
 
     def answer(batch: DataFrame) -> None:
         requests = materialize(parse_requests(batch))
-        published = read_landed(spark, data_dir, "explained_forecasts").withColumn("day", date_of("ts"))
-        asked_about = narrow_down(published, requests.select("zone_id", date_of("at_time").alias("day")))
-        rows = answer_requests(requests, current_issue(asked_about)).select(
+        rows = answer_requests(requests, read_explained(spark, data_dir, requests)).select(
             "request_id", "zone_id", "status", "forecast", F.map_from_entries("drivers").alias("shap"), "asked_at"
         )
         answers.append_new(rows, ["request_id"])

@@ -5,20 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.functions.times import storage_period, to_utc_clock
+from loadcast.functions.times import to_utc_clock
 from loadcast.operators.market import (
     as_revisions,
     current_values,
     feed_freshness,
     hourly_load,
+    join_market,
     latest_revisions,
-    market_rows,
     series_messages,
 )
 from loadcast.operators.rows import dedupe_first
 from loadcast.settings import TARGET
 from loadcast.sources.landed import stream_landed
-from loadcast.sources.stored import StoredTable
+from loadcast.sources.stored import StoredTable, series_table
 from loadcast.sources.workspace import output_folder
 from loadcast.streaming.runner import drain
 
@@ -28,15 +28,15 @@ _Step = Callable[[DataFrame], DataFrame]
 def _maintain(
     messages: DataFrame, output_dir: str | None, name: str, resolve: _Step, derive: _Step, time_column: str
 ) -> DataFrame:
-    """Keep what ``resolve`` leaves in ``<name>_values``, and ``derive`` ``name`` anew for the periods that change."""
+    """Keep what ``resolve`` leaves in ``<name>_values``, and ``derive`` ``name`` anew for the days that get rows."""
     spark = messages.sparkSession
     output_dir = output_folder(spark, output_dir)
-    values = StoredTable(spark, f"{output_dir}/{name}_values", period=storage_period(to_utc_clock("ts")))
-    derived = StoredTable(spark, f"{output_dir}/{name}", period=storage_period(to_utc_clock(time_column)))
+    values = series_table(spark, f"{output_dir}/{name}_values", to_utc_clock("ts"))
+    derived = series_table(spark, f"{output_dir}/{name}", to_utc_clock(time_column))
 
     def merge(batch: DataFrame) -> None:
-        periods = values.upsert(batch, resolve)
-        derived.replace(derive(values.read(periods)), periods)
+        parts = values.upsert(batch, resolve)
+        derived.replace(derive(values.read(parts)), parts)
 
     return drain(messages, derived, merge)
 
@@ -44,7 +44,7 @@ def _maintain(
 def stream_market_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain ``live_market``, the joined market table, without reading the whole feed again."""
     messages = series_messages(stream_landed(spark, data_dir, "market_feed"))
-    return _maintain(as_revisions(messages), output_dir, "live_market", latest_revisions, market_rows, "ts")
+    return _maintain(as_revisions(messages), output_dir, "live_market", latest_revisions, join_market, "ts")
 
 
 def stream_hourly_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

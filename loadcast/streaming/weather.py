@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcast.functions.times import date_of, storage_period
+from loadcast.functions.times import date_of
 from loadcast.operators.grid import CELL_AND_STEP, grid_in_bbox, usable_rows
 from loadcast.operators.weather import newest_forecasts
 from loadcast.settings import RAW_VARIABLES
 from loadcast.sources.landed import read_landed, stream_landed
-from loadcast.sources.stored import StoredTable
+from loadcast.sources.stored import StoredTable, series_table
 from loadcast.sources.workspace import output_folder
 from loadcast.streaming.runner import drain
 
@@ -17,7 +17,7 @@ _ROUTED_KEY = ("site_id", "slice_id", *CELL_AND_STEP)
 def stream_weather_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``live_weather`` at the newest usable forecast per site and time, in whatever order runs arrive."""
     output_dir = output_folder(spark, output_dir)
-    history = StoredTable(spark, f"{output_dir}/live_weather", period=storage_period("valid_time"))
+    history = series_table(spark, f"{output_dir}/live_weather", "valid_time", "site_id")
     runs = stream_landed(spark, data_dir, "weather_runs").select(
         "site_id", "valid_time", "run_time", "row_id", *RAW_VARIABLES
     )

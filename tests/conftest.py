@@ -25,8 +25,19 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_times():
+    """The moments that the sample tables stand at."""
+    with pytest.MonkeyPatch.context() as environment:
+        environment.setenv("LOADCAST_NOW", "2025-04-08T12:00Z")
+        environment.setenv("LOADCAST_LAST_REFRESH", "2025-04-06T00:00Z")
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

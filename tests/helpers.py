@@ -13,7 +13,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadcast.sources.filesystem import Folder
 from loadcast.sources.schemas import SCHEMAS, TREE_NODES
-from loadcast.sources.stored import StoredTable
 
 NODE = pa.struct(
     {
@@ -138,10 +137,14 @@ def column(df, name: str, order: str = "ts") -> list:
     return [row[name] for row in df.orderBy(order).select(name).collect()]
 
 
-def csv_files(spark, output_dir: str, name: str) -> list[pd.DataFrame]:
+def csv_files(output_dir: str, name: str) -> list[pd.DataFrame]:
     """The files of a stored CSV table, each as another tool would read it."""
-    (folder,) = StoredTable(spark, f"{output_dir}/{name}").paths()
-    return [pd.read_csv(file) for file in Path(folder).glob("*.csv")]
+    return [pd.read_csv(file) for file in Path(output_dir, name).rglob("*.csv")]
+
+
+def rows_written(output_dir: str, name: str) -> int:
+    """All rows that were ever written to a table's files."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(output_dir, name).rglob("part-*.parquet"))
 
 
 class Stopped(Exception):

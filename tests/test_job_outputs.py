@@ -1,7 +1,7 @@
 """What batch jobs store, and how they behave with broken input, stops and reruns."""
 
 import json
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadcast import cli
+from loadcast.operators.market import SERIES
 from loadcast.plans import dataset, downloads, explain, features, grid, ingest, market, weather
 from loadcast.plans.grid_sql import WEATHER_SLICE_DECODE
+from loadcast.plans.market_sql import MARKET_REFRESH_UPSERT, MARKET_TABLE
 from loadcast.plans.weather_sql import WEATHER_HISTORY_UPDATE
 from loadcast.settings import MEASURES, WEATHER_COLUMNS
 from loadcast.sources.stored import StoredTable, read_table
-from tests.helpers import Stopped, assert_same, column, csv_files, landed, sql, stopping_at
+from tests.helpers import Stopped, assert_same, column, csv_files, landed, rows_written, sql, stopping_at
 
 
 def test_broken_files_and_failed_slices_are_skipped_and_reported(spark, landing, tiny_dir, output_dir):
@@ -24,6 +26,7 @@ def test_broken_files_and_failed_slices_are_skipped_and_reported(spark, landing,
     ruined = landing.add("weather_grid", landed(tiny_dir, "weather_grid"))
     start = pq.read_metadata(ruined).row_group(0).column(6).data_page_offset
     ruined.write_bytes(ruined.read_bytes()[:start] + b"\xff" * 64 + ruined.read_bytes()[start + 64 :])
+    landing.add("weather_grid", [])
 
     assert_same(grid.weather_slice_decode(spark, landing.path, output_dir), sql(tiny_dir, WEATHER_SLICE_DECODE))
     skipped = read_table(spark, output_dir, "skipped_input").collect()
@@ -66,7 +69,7 @@ def test_ingest_resumes_after_a_stop_and_writes_ordered_csv(spark, awkward_dir,
 
     assert read_table(spark, output_dir, "weather_wide").columns == ["zone_id", "ts", *WEATHER_COLUMNS]
     assert not read_table(spark, output_dir, "modelling_table").where("occurrence = 2").isEmpty()
-    for rows in csv_files(spark, output_dir, "modelling_table"):
+    for rows in csv_files(output_dir, "modelling_table"):
         assert list(rows.columns) == ["zone_id", "ts", "occurrence", *MEASURES]
         assert rows.groupby("zone_id")["ts"].is_monotonic_increasing.all()
 
@@ -74,11 +77,59 @@ def test_ingest_resumes_after_a_stop_and_writes_ordered_csv(spark, awkward_dir,
 def test_a_second_export_replaces_the_first(spark, awkward_dir, sample_dir, output_dir):
     dataset.dataset_csv_export(spark, awkward_dir, output_dir)
     dataset.dataset_csv_export(spark, sample_dir, output_dir)
-    files = csv_files(spark, output_dir, "dataset_export")
+    files = csv_files(output_dir, "dataset_export")
     assert sum(map(len, files)) == landed(sample_dir, "load_dataset").num_rows
+    assert spark.read.csv(f"{output_dir}/dataset_export", header=True).count() == sum(map(len, files))
+    kept = csv_files(output_dir, "_versions")
+    assert sum(map(len, kept)) == landed(awkward_dir, "load_dataset").num_rows
     assert all(rows.groupby("zone_id")["seq"].is_monotonic_increasing.all() for rows in files)
 
 
+def test_a_folder_of_someone_else_is_not_replaced(spark, tiny_dir, output_dir):
+    Path(output_dir, "slice_work_list").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        downloads.missing_slices(spark, tiny_dir, output_dir)
+
+
+def test_history_is_rewritten_only_where_a_forecast_changes(spark, landing, sample_dir, output_dir):
+    landing.copy(sample_dir, "weather_runs", "weather_grid", "weather_slices")
+    newest = weather.weather_history_update(spark, landing.path, output_dir).orderBy("valid_time").tail(1)[0]
+    written = rows_written(output_dir, "weather_history")
+    weather.weather_history_update(spark, landing.path, output_dir)
+    landing.copy(sample_dir, "weather_grid")
+    weather.weather_history_update(spark, landing.path, output_dir)
+    assert rows_written(output_dir, "weather_history") == written
+
+    key = {"site_id": newest.site_id, "valid_time": newest.valid_time}
+    landing.add("weather_runs", [key | {"row_id": -1, "run_time": newest.valid_time - timedelta(days=1)}])
+    history = weather.weather_history_update(spark, landing.path, output_dir)
+    assert 0 < rows_written(output_dir, "weather_history") - written <= 48
+    assert_same(history, sql(landing.path, WEATHER_HISTORY_UPDATE))
+
+
+def test_fetches_that_land_in_reverse_order_give_the_same_table(spark, landing, tiny_dir, output_dir):
+    feed = landed(tiny_dir, "market_feed").sort_by([("fetched_at", "descending")])
+    for first in range(0, len(feed), size := len(feed) // 3 + 1):
+        landing.add("market_feed", feed.slice(first, size))
+        merged = market.market_refresh_upsert(spark, landing.path, output_dir)
+    assert_same(merged.drop("old_mw", "outcome"), sql(tiny_dir, MARKET_REFRESH_UPSERT).drop(["old_mw", "outcome"]))
+
+
+def test_extracts_that_land_apart_give_the_market_table_in_one_shuffle(spark, awkward_dir, tmp_path):
+    feed, folder = landed(awkward_dir, "market_feed"), tmp_path / "market_extracts"
+    folder.mkdir()
+    for name, (kind, _) in SERIES.items():
+        pq.write_table(feed.filter(pc.field("kind") == kind), folder / f"{name}.parquet")
+    joined = market.market_from_extracts(spark, str(tmp_path))
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_same(joined, sql(awkward_dir, MARKET_TABLE))
+
+
+def test_jobs_go_by_the_clock_unless_given_a_time(spark, tiny_dir, monkeypatch):
+    monkeypatch.delenv("LOADCAST_NOW")
+    assert column(downloads.slice_manifest(spark, tiny_dir), "last_day", "last_day")[-1] >= datetime.now(UTC).date()
+
+
 def test_a_repeated_refresh_changes_nothing(spark, awkward_dir, output_dir):
     first = market.market_refresh_upsert(spark, awkward_dir, output_dir)
     again = market.market_refresh_upsert(spark, awkward_dir, output_dir)
@@ -119,8 +170,8 @@ def test_feature_names_describe_the_matrix(spark, awkward_dir, output_dir):
 
 def test_explanation_records_are_json_lines(spark, tiny_dir, output_dir):
     count = explain.explanation_records(spark, tiny_dir, output_dir).count()
-    (folder,) = StoredTable(spark, f"{output_dir}/explanation_records").paths()
-    records = [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]
+    folder = Path(output_dir, "explanation_records")
+    records = [json.loads(line) for file in folder.rglob("*.json") for line in file.read_text().splitlines()]
     assert len(records) == count and all(isinstance(record["shap"], dict) for record in records)
 
 

@@ -159,5 +159,19 @@ def test_scans_read_only_the_rows_and_columns_needed(spark, tiny_dir, plan):
     assert "GreaterThanOrEqual(ts,2023-01-01" in split
 
 
+def test_requests_narrow_the_scan_of_published_forecasts(spark, tiny_dir, landing, plan):
+    landing.copy(tiny_dir, "explained_forecasts")
+    landing.add("explain_requests", [{"request_id": 1, "zone_id": 1, "at_text": "2025-04-07", "grain": "daily"}])
+    scan = plan(explain.explain_forecast(spark, landing.path), "formatted")
+    assert "GreaterThanOrEqual(ts,2025-04-07T00:00), LessThan(ts,2025-04-08T00:00)" in scan
+
+
+def test_nested_values_count_towards_a_size_and_unknown_ones_are_refused(spark):
+    nested = spark.sql("SELECT struct(map(1, array(array(binary(repeat('x', 5000)))))) AS payload")
+    assert joins.size_in_bytes(nested) > 5000
+    with pytest.raises(TypeError):
+        joins.size_in_bytes(spark.sql("SELECT parse_json('1')"))
+
+
 def test_lags_and_bridge_days_share_one_window(spark, tiny_dir, plan):
     assert len(re.findall(r"- Window ", plan(accuracy.baseline_backtest(spark, tiny_dir)))) == 1

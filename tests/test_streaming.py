@@ -1,11 +1,12 @@
 """Streams end in the same state however their input is cut into batches, and wherever they are stopped."""
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadcast.streaming import final_state_sql, forecasts, market, weather
-from tests.helpers import assert_same, landed, sql, stopping_at
+from tests.helpers import assert_same, landed, rows_written, sql, stopping_at
 
 # Per job: the table it keeps, that table's final state, its streamed inputs and its standing inputs.
 STREAMS = {
@@ -54,3 +55,15 @@ def test_batches_and_stops_do_not_matter(spark, awkward_dir, landing, output_dir
             result = job(spark, landing.path, output_dir)
     assert_same(result, expected)
     assert_same(job(spark, landing.path, output_dir), expected)
+
+
+def test_one_message_rewrites_one_day_of_its_zone(spark, sample_dir, landing, output_dir):
+    landing.copy(sample_dir, "market_feed")
+    market.stream_market_table(spark, landing.path, output_dir)
+    written = {name: rows_written(output_dir, name) for name in ("live_market", "live_market_values")}
+    loads = landed(sample_dir, "market_feed").filter(pc.field("kind") == "actual_load")
+    (last,) = loads.sort_by("fetched_at")[-1:].to_pylist()
+    landing.add("market_feed", [last | {"msg_id": 2**60, "mw": 1.5}])
+    live = market.stream_market_table(spark, landing.path, output_dir)
+    assert_same(live, sql(landing.path, final_state_sql.LIVE_MARKET))
+    assert all(0 < rows_written(output_dir, name) - before <= 100 for name, before in written.items())

@@ -2,28 +2,28 @@
 
 from datetime import datetime, timedelta
 from functools import partial
+from unittest.mock import patch
 from zoneinfo import ZoneInfo
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
-from loadcast.models.encoding import training_set
+from loadcast.models.encoding import fit_encoding
 from loadcast.models.ensembles import feature_importance
-from loadcast.models.forecasting import Forecaster, skipped_zones
-from loadcast.models.training import LEARNERS, fit_ensembles, tree_table
+from loadcast.models.forecasting import Forecaster, holdout_scores
+from loadcast.models.training import LEARNERS
 from loadcast.operators.features import CATEGORIES, FEATURES, LAGS
-from loadcast.plans import daily, forecast, training
+from loadcast.plans import accuracy, daily, downloads, explain, forecast, retraining, saved_models, training
 from loadcast.plans.features_sql import SELECT_FEATURES, SPLIT_FEATURES
 from loadcast.plans.inputs import stage_split_features
 from loadcast.session import concurrently
-from loadcast.settings import CANDIDATES, FOREST, MARKET_TIME_ZONE, MODELS
-from loadcast.sources.landed import read_landed
-from loadcast.sources.stored import StoredTable, read_table
+from loadcast.settings import CANDIDATES, FOREST, MARKET_TIME_ZONE, MEDIAN_GBT, MODELS, SQUARED_GBT, time_of_run
+from loadcast.sources.stored import read_table
 from tests.helpers import Stopped, assert_same, column, csv_files, landed, sql, stopping_at
 
 SMALL_LEARNERS = {name: partial(learner, trees=4) for name, learner in LEARNERS.items()}
@@ -69,6 +69,46 @@ def test_models_beat_a_constant_on_the_holdout_week(full_size, rows, job):
     assert error_against_constant(result, "prediction", rows) < 0.4
 
 
+def test_the_forest_gives_the_median_and_the_mean_of_its_trees(features):
+    forecaster = Forecaster.train(features, {FOREST: SMALL_LEARNERS[FOREST]})
+    holdout = features.where("split = 'holdout'")
+    encoded = forecaster.encoding.encode(holdout).withColumn("features", array_to_vector("features"))
+    mw = F.expr("level + scale * prediction")
+    in_mw = (tree.transform(encoded).withColumn("mw", mw) for tree in forecaster.models[FOREST].trees)
+    outputs = np.array([column(rows, "mw", ["zone_id", "ts"]) for rows in in_mw])
+    predicted = forecaster.predict(holdout).orderBy("zone_id", "ts").toPandas()
+    assert list(predicted["forecast"]) == approx(np.median(outputs, axis=0))
+    assert list(predicted["model_output"]) == approx(outputs.mean(axis=0))
+
+
+def test_the_mean_of_the_trees_is_another_good_prediction(full_size, rows):
+    result, band = full_size[training.fit_forest], full_size[training.fit_quantile_forecast]
+    both = result.merge(band[["zone_id", "ts", "q50"]])
+    assert list(both["prediction"]) == approx(list(both["q50"])) and (both["tree_mean"] != both["q50"]).mean() > 0.99
+    assert error_against_constant(result, "tree_mean", rows) < 0.4
+
+
+def test_a_spike_hardly_moves_the_median_booster(features):
+    first_time = column(features.where("zone_id = 5001"), "ts")[0]
+    is_spike = F.expr(f"zone_id = 5001 AND ts = TIMESTAMP_NTZ '{first_time}'")
+    spiked = features.withColumn("actual_load", F.col("actual_load") * F.when(is_spike, 1000).otherwise(1))
+
+    def holdout_wape(rows) -> float:
+        forecaster = Forecaster.train(rows, {MEDIAN_GBT: partial(LEARNERS[MEDIAN_GBT], trees=20)})
+        return holdout_scores(forecaster.predict(rows.where("zone_id = 5001"), "split", "actual_load")).first().wape
+
+    assert holdout_wape(spiked) == approx(holdout_wape(features), abs=0.01)
+
+
+def test_on_skewed_noise_one_booster_finds_the_median_and_the_other_the_mean(features):
+    noisy = features.withColumn("actual_load", F.expr("1000 - 100 * ln((pmod(xxhash64(ts), 1000) + 0.5) / 1000)"))
+    boosters = {name: partial(LEARNERS[name], trees=40, depth=1, rate=0.2) for name in (MEDIAN_GBT, SQUARED_GBT)}
+    train = noisy.where("split = 'train'")
+    levels = dict(Forecaster.train(noisy, boosters).predict(train).groupBy("model").avg("forecast").collect())
+    median, mean = train.agg(F.median("actual_load"), F.avg("actual_load")).first()
+    assert levels == approx({MEDIAN_GBT: median, SQUARED_GBT: mean}, abs=(mean - median) / 3)
+
+
 def test_band_is_ordered_narrow_and_holds_most_loads(full_size, rows):
     result = full_size[training.fit_quantile_forecast]
     assert_same(result[[*ROW, "split"]], rows.loc[rows["split"].isin(["holdout", "horizon"]), [*ROW, "split"]])
@@ -143,7 +183,7 @@ def test_forecast_is_explained_exactly_and_published(spark, sample_dir, rows, ou
     scores = reported.pivot(index="zone_id", columns="model", values="error")
     assert set(scores.columns) == set(MODELS)
     assert scores[list(CANDIDATES)].idxmin(axis=1).to_dict() == dict(zip(result["zone_id"], result["model"]))
-    header = csv_files(spark, output_dir, "explained_forecast")[0].columns
+    header = csv_files(output_dir, "explained_forecast")[0].columns
     assert list(header[8:]) == [f"{name}_shap" for name in shap.columns]
     importance = read_table(spark, output_dir, "feature_importance").toPandas().groupby("model")["importance"].sum()
     assert importance.to_dict() == approx(dict.fromkeys(MODELS, 1))
@@ -160,6 +200,43 @@ def test_forecast_is_explained_exactly_and_published(spark, sample_dir, rows, ou
     assert error_against_constant(validation, "forecast", rows) < 0.4
     assert_same(ahead[["zone_id", "ts", "model", "forecast"]], result[["zone_id", "ts", "model", "forecast"]])
 
+    board = read_table(spark, output_dir, "leaderboard").select("zone_id", "method", "n_rows", "wape")
+    assert_same(accuracy.wape_scores(spark, output_dir), board)
+
+
+def test_the_timeline_shows_the_logged_predictions_of_each_winner(spark, tiny_dir):
+    both = (forecast.holdout_predictions, forecast.forecast_timeline)
+    jobs = [partial(job, spark, tiny_dir, learners=SMALL_LEARNERS) for job in both]
+    logged, timeline = (result.toPandas() for result in concurrently(spark, jobs))
+    expected = sql(tiny_dir, f"SELECT zone_id, ts, split, actual_load FROM {SPLIT_FEATURES}").to_pandas()
+    expected["status"] = expected["split"].map({"train": "Train", "holdout": "Val", "horizon": "Forecast"})
+    expected = expected[expected["zone_id"].isin(logged["zone_id"])].dropna(subset="status")
+    assert_same(timeline[[*ROW, "status"]], expected[[*ROW, "status"]])
+
+    errors = logged[list(CANDIDATES)].sub(logged["y_true"], axis=0).abs().groupby(logged["zone_id"]).transform("sum")
+    assert len(logged) and (logged["winner"] == errors.idxmin(axis=1)).all()
+    logged["forecast"] = logged[FOREST].where(logged["winner"] == FOREST, logged[SQUARED_GBT])
+    shown = logged.rename(columns={"y_true": "actual_load", "winner": "model"})[[*ROW, "model", "forecast"]]
+    assert_same(timeline.loc[timeline["status"] == "Val", shown.columns], shown)
+    history = timeline[timeline["status"] == "Train"]
+    assert (history["forecast"] == history["actual_load"]).all() and np.isfinite(timeline["forecast"]).all()
+
+
+def test_the_store_holds_the_better_model_of_each_zone(spark, sample_dir, rows, output_dir):
+    result = retraining.retrain_and_promote(spark, sample_dir, output_dir, SMALL_LEARNERS).toPandas()
+    assert set(result["zone_id"]) == set(rows.loc[rows["split"] == "holdout", "zone_id"])
+    assert list(result["promoted"]) == list(~(result["fresh_wape"] >= result["saved_wape"]))
+    assert list(result["stored_wape"]) == approx(list(result[["fresh_wape", "saved_wape"]].min(axis=1)))
+    assert result["fresh_wape"].mean() < 0.8 * result["constant_wape"].mean()
+
+    # Trees without a split are no match for the saved ones.
+    stumps = {name: partial(learner, trees=1, depth=0) for name, learner in LEARNERS.items()}
+    result = retraining.retrain_and_promote(spark, sample_dir, output_dir, stumps).toPandas()
+    kept = F.col("zone_id").isin(result.loc[~result["promoted"], "zone_id"].tolist())
+    saved = saved_models.saved_model_timeline(spark, sample_dir).where(kept).where("status = 'Forecast'").drop("status")
+    assert not saved.isEmpty()
+    assert_same(retraining.forecast_from_store(spark, sample_dir, output_dir).where(kept).select(saved.columns), saved)
+
 
 def with_a_new_zone(landing, sample_dir: str, zone: int) -> str:
     """The sample's raw tables, and one more zone that has only two hours of weather and a single load."""
@@ -179,13 +256,12 @@ def test_daily_run_goes_on_with_the_first_unfinished_job(spark, sample_dir, land
     data_dir = with_a_new_zone(landing, sample_dir, zone=999)
     with stopping_at("explained_forecast"), pytest.raises(Stopped):
         daily.daily_run(spark, data_dir, output_dir, learners=SMALL_LEARNERS)
-    modelling_table = StoredTable(spark, f"{output_dir}/modelling_table")
-    ingested = modelling_table.paths()
+    modelling_table = read_table(spark, output_dir, "modelling_table")
     days = daily.daily_run(spark, data_dir, output_dir, learners=SMALL_LEARNERS).toPandas()
-    assert modelling_table.paths() == ingested
-    assert set(column(modelling_table.read(), "zone_id")) - set(days["zone_id"]) == {999}
+    assert read_table(spark, output_dir, "modelling_table").inputFiles() == modelling_table.inputFiles()
+    assert set(column(modelling_table, "zone_id")) - set(days["zone_id"]) == {999}
     skipped = read_table(spark, output_dir, "skipped_zones").collect()
-    assert [(row.zone_id, row.reason) for row in skipped] == [(999, "no_train_rows")]
+    assert [(row.zone_id, row.reason) for row in skipped] == [(999, "no_training_rows")]
 
     explained = read_table(spark, output_dir, "explained_forecast").toPandas()
     by_day = explained.groupby(["zone_id", explained["ts"].dt.date])
@@ -201,12 +277,42 @@ def test_daily_run_goes_on_with_the_first_unfinished_job(spark, sample_dir, land
         assert 0.5 < day.forecast / day.n_rows / usual[day.zone_id] < 1.5
 
 
+def test_the_next_day_resumes_later_and_is_answered_from_its_own_forecast(spark, tiny_dir, landing, output_dir):
+    landing.copy(tiny_dir, "weather_grid", "weather_slices", "weather_runs", "sites", "market_feed", "holidays")
+    first = daily.forecast_from_csv(spark, landing.path, output_dir, learners=SMALL_LEARNERS).toPandas()
+    zone, origin = int(first["zone_id"][0]), first["origin"][0].to_pydatetime()
+    site = downloads.plan_next_downloads(spark, landing.path, output_dir).first()
+
+    run, now = datetime(2025, 4, 9), time_of_run() + timedelta(days=1)
+    landing.add("weather_slices", [{"slice_id": 10**9, "site_id": site.site_id, "status": "ok"}])
+    landing.add("weather_grid", [{"slice_id": 10**9, "run_time": run, "step_hours": 24, "latitude": 0, "longitude": 0}])
+    load = {"zone_id": zone, "kind": "actual_load", "mw": first["forecast"][0], "fetched_at": now}
+    times = [origin.replace(tzinfo=ZoneInfo(MARKET_TIME_ZONE)) + timedelta(minutes=15 * step) for step in range(96)]
+    landing.add("market_feed", [load | {"msg_id": 10**12 + step, "ts": ts} for step, ts in enumerate(times)])
+    asked = {"zone_id": zone, "at_text": str(origin + timedelta(days=2)), "top_n": 2}
+    requests = [asked | {"grain": grain} for grain in ("quarter_hour", "hourly", "daily", "weekly")]
+    requests += [asked | {"grain": "daily", "top_n": 500}, asked | {"grain": "daily", "at_text": str(origin.date())}]
+    landing.add("explain_requests", [request | {"request_id": number} for number, request in enumerate(requests)])
+
+    answers = sorted(daily.explain_fresh_forecast(spark, landing.path, output_dir, now, SMALL_LEARNERS).collect())
+    assert [answer.status for answer in answers] == ["ok", "ok", "ok", "bad_request", "ok", "not_found"]
+    assert [answer.n_rows for answer in answers[:2]] == [1, 4] and len(answers[4].top_negative) == len(answers[4].shap)
+    for answer in answers[:3]:
+        assert answer.origin == origin + timedelta(days=1)
+        assert answer.model_output == approx(answer.n_rows * (answer.base_value + sum(answer.shap.values())))
+        assert answer.top_positive == sorted(answer.shap, key=lambda name: (-answer.shap[name], name))[:2]
+    assert {*answers[3][3:], *answers[5][3:]} == {None}
+    assert explain.explain_latest_forecast(spark, landing.path, output_dir).count() == len(requests)
+    resumed = downloads.plan_next_downloads(spark, landing.path, output_dir, now).where(f"site_id = {site.site_id}")
+    assert site.resume_day < resumed.first().resume_day == run.date() + timedelta(days=1)
+
+
 @pytest.fixture(scope="module")
 def features(spark, tiny_dir):
     return stage_split_features(spark, tiny_dir)
 
 
-def test_nothing_outside_the_training_rows_reaches_the_models(features):
+def test_neither_the_machine_nor_other_rows_than_the_training_rows_reach_the_models(features):
     outside = F.col("split") != "train"
     tampered = features.withColumns(
         {
@@ -215,23 +321,24 @@ def test_nothing_outside_the_training_rows_reaches_the_models(features):
         }
     )
     first = Forecaster.train(features, SMALL_LEARNERS)
-    second = Forecaster.train(tampered.repartition(5), SMALL_LEARNERS)
-    assert first.data.predictors == second.data.predictors
-    assert sorted(first.data.scales.collect()) == sorted(second.data.scales.collect())
+    with patch.object(SparkContext, "defaultParallelism", 2):
+        second = Forecaster.train(tampered.repartition(5), SMALL_LEARNERS)
+    assert (first.models[FOREST].getSeed(), first.models[FOREST].getNumTrees) == (42, 4)
+    assert first.encoding.predictors == second.encoding.predictors
+    assert sorted(first.encoding.scales.collect()) == sorted(second.encoding.scales.collect())
     assert sorted(first.ensembles.trees.collect()) == sorted(second.ensembles.trees.collect())
 
 
 def test_a_lone_zone_gets_exactly_its_own_selection(features, tiny_dir):
     selected = sql(tiny_dir, f"SELECT feature FROM ({SELECT_FEATURES}) WHERE zone_id = 5001 AND selected")
-    assert sorted(training_set(features.where("zone_id = 5001")).predictors) == sorted(selected["feature"].to_pylist())
+    encoding, _ = fit_encoding(features.where("zone_id = 5001 AND split = 'train'"))
+    assert sorted(encoding.predictors) == sorted(selected["feature"].to_pylist())
 
 
 @pytest.mark.parametrize("name", CANDIDATES)
 def test_tree_tables_predict_what_spark_ml_does(features, name):
-    data = training_set(features)
-    learner = RandomForestRegressor(numTrees=5, maxDepth=12) if name == FOREST else GBTRegressor(maxIter=5)
-    model = learner.fit(data.examples(partitions=2))
-    ensembles = fit_ensembles(data, [partial(tree_table, model, name)])
+    forecaster = Forecaster.train(features, {name: SMALL_LEARNERS[name]})
+    data, model, ensembles = forecaster.encoding, forecaster.models[name], forecaster.ensembles
     encoded = data.encode(features)
     native = model.transform(encoded.withColumn("features", array_to_vector("features"))).select(
         "zone_id", "ts", "prediction"
@@ -250,6 +357,13 @@ def short_history(landing, days: int) -> str:
     return landing.path
 
 
+def test_categories_stay_categories_on_eight_rows(spark, landing):
+    train = stage_split_features(spark, short_history(landing, 15)).where("split = 'train'")
+    encoding, n_rows = fit_encoding(train)
+    nominal = encoding.examples(train, n_rows).schema["features"].metadata["ml_attr"]["attrs"]["nominal"]
+    assert n_rows == 8 and {attribute["name"]: attribute["num_vals"] for attribute in nominal} == CATEGORIES
+
+
 def test_one_training_row_is_enough(spark, landing):
     result = forecast.run_forecast(spark, short_history(landing, 8), learners=SMALL_LEARNERS).collect()
     assert [(row.model, row.forecast, row.base_value) for row in result] == [("squared_gbt", 50, 50)] * 2
@@ -273,11 +387,11 @@ def test_each_skipped_zone_gets_its_reason(spark, landing):
     before_an_outage = {"row_id": 0, "zone_id": 6, "ts": start, "actual_load": 5.0}
     landing.add("load_dataset", [*rows, before_an_outage, {"row_id": 1, "zone_id": 6, "ts": datetime(2025, 2, 1)}])
     landing.add("holidays", [])
-    skipped = skipped_zones(read_landed(spark, landing.path, "load_dataset"), stage_split_features(spark, landing.path))
+    skipped = forecast.skipped_zones(spark, landing.path)
     assert {row.zone_id: row.reason for row in skipped.collect()} == {
         2: "no_origin",
-        3: "no_train_rows",
+        3: "no_training_rows",
         4: "no_horizon_rows",
-        5: "no_train_rows",
+        5: "no_training_rows",
         6: "no_holdout_rows",
     }
