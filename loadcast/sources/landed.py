@@ -2,10 +2,12 @@
 
 import json
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcast.session import concurrently
 from loadcast.sources.files import empty_table, exact_path
 from loadcast.sources.filesystem import Folder
 from loadcast.sources.schemas import SCHEMAS, ddl
@@ -52,7 +54,8 @@ class UnmergedFiles:
         newest = self._records.last_name("*.json")
         self._number = int(newest.removesuffix(".json")) if newest else 0
         self._merged = json.loads(self._records.read_text(newest)) if newest else {}
-        self._landed = {name: self._stamps(landed_paths(spark, data_dir, name)) for name in names}
+        listings = [partial(self._stamps, landed_paths(spark, data_dir, name)) for name in names]
+        self._landed = dict(zip(names, concurrently(spark, listings)))
 
     def _stamps(self, paths: list[str]) -> dict[str, str]:
         if not paths:
@@ -63,6 +66,11 @@ class UnmergedFiles:
     def __bool__(self) -> bool:
         return any(map(self.paths, self._landed))
 
+    @property
+    def is_first_merge(self) -> bool:
+        """Whether no file has been merged yet."""
+        return not self._merged
+
     def paths(self, name: str) -> list[str]:
         """The new files of one landed table."""
         return [exact_path(path) for path, stamp in self._landed[name].items() if self._merged.get(path) != stamp]
