@@ -34,9 +34,10 @@ _SENTENCE_ENDS = tuple(".!?…。\"”")
 _PRIOR_ODDS = np.fromfunction(lambda length, links, ends: 0.6 * length - 2.2 * links + 0.7 * ends - 1.2, _LOOKS).ravel()
 _PRIOR_BLOCKS = 200
 
-# However a corpus looks, only links can speak clearly against a block, and nothing in its text outweighs its zone.
-_LEAST_ODDS = np.fromfunction(lambda length, links, ends: np.where(links == 2, -4.0, -1.5), _LOOKS).ravel()
-_MOST_ODDS = 2.0
+# Articles hold link lists and furniture holds prose, so the examples are noisy. Whatever they suggest, a block that is
+# mostly links needs its neighbours to stay, and nothing else in a block's text outweighs its zone.
+_MOSTLY_LINKS = np.indices(_LOOKS)[1].ravel() == 2
+_LEAST_ODDS, _MOST_ODDS = np.where(_MOSTLY_LINKS, -4.0, -1.5), np.where(_MOSTLY_LINKS, -3.5, 2.0)
 
 # Elements that structure a text rather than hold one of their own.
 _PARTS_OF_TEXT = {"blockquote", "dl", "ol", "section", "ul"}
@@ -138,28 +139,29 @@ def _edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
 def _zones(blocks: Sequence[Block], elements: Sequence[Element]) -> list[str]:
     """The key in ``ZONE_ODDS`` of each block."""
     prose, titled = Counter(), {element for element in elements if element.tag == "h1"}
-    holds_main = titled | {element for element in elements if element.tag == "main"}
+    holds_main = set()
     for block in blocks:
         if block.element.tag not in HEADINGS:
             prose[block.element] += len(block.text) * (1 - block.link_share)
     within = prose.copy()
     for element in reversed(elements[1:]):
         within[element.parent] += within[element]
-        for holders in (titled, holds_main):
-            if element in holders:
-                holders.add(element.parent)
+        if element in titled:
+            titled.add(element.parent)
+        if element in holds_main or element.tag == "main" or element.tag == "article" and element in titled:
+            holds_main |= {element, element.parent}
 
     furniture, article_of, named = set(), {}, set()
     for element in elements[1:]:
         is_furniture = element.role == "furniture" or element.role == "header" and element.parent not in named
-        # Some pages wrap everything in a form, or in an element that is named after its sidebar.
-        wraps_page = element in holds_main and 2 * within[element] > within[elements[0]]
+        # Some pages wrap everything in a form, or in an element whose name mentions its sidebar or comments.
+        wraps_page = element in holds_main or element in titled and 2 * within[element] > within[elements[0]]
         if element.parent in furniture or is_furniture and not (wraps_page and element.role == "furniture"):
             furniture.add(element)
             continue
-        if element.role in ("article", "content") or element.parent in named:
+        if element.tag == "article" or element.role == "content" or element.parent in named:
             named.add(element)
-        if element.role == "article" or element.parent in article_of:
+        if element.tag == "article" or element.parent in article_of:
             article_of[element] = article_of.get(element.parent, element)
 
     main = _main_element(prose, furniture, article_of, titled) or elements[0]
@@ -172,7 +174,7 @@ def _zones(blocks: Sequence[Block], elements: Sequence[Element]) -> list[str]:
     first = next((at for at, block in enumerate(blocks) if block.element in inside), 0)
     if main not in titled:
         inside.update(block.element for block in blocks[max(first - 3, 0) : first] if block.element.tag == "h1")
-    here, beside = ("article", "beside_article") if main.role == "article" else ("likeliest", "beside_likeliest")
+    here, beside = ("article", "beside_article") if main.tag == "article" else ("likeliest", "beside_likeliest")
     places = (block.element for block in blocks)
     return ["furniture" if element in furniture else here if element in inside else beside for element in places]
 
@@ -192,7 +194,8 @@ def _main_element(
                 scores[holder.parent] += chars * (1 if holder.tag in _PARTS_OF_TEXT else 0.5)
 
     def standing(element: Element) -> tuple[bool, float, int]:
-        weight = (1 + 2 * (element.role in ("article", "content"))) * (1 + (element in titled and element.depth > 1))
-        return element.role == "article" and element in titled, scores[element] * weight, element.depth
+        is_named = element.tag == "article" or element.role == "content"
+        weight = (1 + 2 * is_named) * (1 + (element in titled and element.depth > 1))
+        return element.tag == "article" and element in titled, scores[element] * weight, element.depth
 
     return max(scores, key=standing, default=None)

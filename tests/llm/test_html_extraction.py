@@ -28,6 +28,10 @@ PAGES = {
     <div>© Site</div>""": TEXT,
     f"""<form><div class="page has-sidebar">{LINKS}<h1>Title</h1>
     <div class=entry-content>{BODY}</div></div></form>""": TEXT,
+    f"""<div class=sidebar-left><article class="post comments-open"><h1>Title</h1>{BODY}</article></div>
+    <div><p>{ASIDE * 9}</div>""": TEXT,
+    f"""<body><table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<td>{ASIDE}<tr><td>© Site</table>""": TEXT,
+    f"""<body><div role=dialog>{ASIDE}</div><main><h1>Title</h1>{BODY}<div>{LINKS}</div></main><p>{ASIDE}""": TEXT,
     "<article><p>a &amp;lt; b&#233;\n\t c<b>d</b><br>e<br> <br>f<!-- g --></article>": "a &lt; bé cd e\n\nf",
     f"<article><![odd[ x ]]>{ONE}&#{'9' * 5000};": f"{ONE}\ufffd",
     "<div>" * 20_000 + ONE + "</span>" * 20_000: ONE,
