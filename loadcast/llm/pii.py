@@ -1,7 +1,7 @@
 """Find personal data by fixed rules, and learn from their matches where other identifiers stand, all in Spark SQL.
 
-1. *Seeds* are the emails, IP addresses, card and phone numbers that the rules accept, and any known identifiers.
-   *Candidates* are all other tokens that look like an identifier.
+1. *Seeds* are the emails, IP addresses, card and phone numbers that the rules accept, evident credentials, and any
+   known identifiers. *Candidates* are all other tokens that look like an identifier.
 2. Each mention gives *patterns*: the one or two words before it, and the two after it.
 3. A pattern can be a cue only if identifiers stand by a fair share of all its occurrences in the corpus. That rules out
    "the ...", which precedes many identifiers only because it precedes everything.
@@ -27,12 +27,18 @@ BASE_FORMS = {
 DISCOVERED = "identifier"
 KINDS = (*BASE_FORMS, DISCOVERED)
 
-# A candidate is a token of letters and digits, joined by single marks, that holds a digit, an underscore or an at sign.
+# A candidate is a token of letters and digits, joined by single marks. It holds a digit, an underscore or an at sign,
+# or begins like an access key, or follows an equals sign.
 _CANDIDATE_FORM = (
-    r"(?<![\p{L}\p{N}_@])(?<![\p{L}\p{N}][./+-])(?=[\p{L}./+-]{0,64}+[0-9_@])"
+    r"(?<![\p{L}\p{N}_@])(?<![\p{L}\p{N}][./+-])(?:(?=[\p{L}./+-]{0,64}+[0-9_@]|A[KS]IA)|(?<==[ \"']{0,2}))"
     r"@?+[\p{L}\p{N}_]++(?:[./+@-][\p{L}\p{N}_]++)*+"
 )
 _CANDIDATE_LENGTHS = (6, 128)
+
+# A candidate is evidently a credential if it has the published form of an access key, or is assigned to such a name.
+_ACCESS_KEY = r"^(?:A[KS]IA[0-9A-Z]{16}|gh[opsu]_\w{36}|[rs]k_live_\w{24,}|xox[bp]-[\w-]{24,})$"
+_SECRET_NAME = r"(?i)(?<!\p{L})(?:password|passwd|secret|token|(?:access|api|secret)[ _-]?key)[\"']? ?[:=] ?[\"']?\z"
+
 _CONTEXT_CHARS = 64
 _BETWEEN_WORDS = r"\P{L}++"
 
@@ -54,8 +60,9 @@ def find_personal_data(
     Spans count code points, end exclusive, and are ordered by start and then as in ``KINDS``. Base spans are the
     leftmost matches of each form that pass its check; those of different kinds may overlap. A discovered value is
     marked wherever it stands, unless inside a base span. ``known`` has one column of identifiers that are marked and
-    serve as seeds too. Numbers in the form of an IP address or a card that fail the check are counter-examples, and are
-    never marked.
+    serve as seeds too. So do credentials, but only where they are evident, so that one ``password=example`` does not
+    mark that word throughout. Numbers in the form of an IP address or a card that fail the check are counter-examples,
+    and are never marked.
 
     Null and empty texts hold nothing, and long ones are read whole. Null ids are keys like any other. Repeated rows
     share a key, and a value counts once in the graph however often it occurs. No rows give no rows. Other columns are
@@ -125,7 +132,8 @@ def _passes_luhn(digits: Column) -> Column:
 def _matches(texts: DataFrame) -> DataFrame:
     """Every match of every form: its ``kind`` as a position in ``KINDS``, its place and the text on either side.
 
-    The stretches between the matches give both the contexts and, summed up, the offsets.
+    The stretches between the matches give both the contexts and, summed up, the offsets. A match is ``announced`` if it
+    is assigned to the name of a secret, which may itself be the match before.
     """
     forms = F.array(
         *(
@@ -136,7 +144,7 @@ def _matches(texts: DataFrame) -> DataFrame:
     count = F.size("form.values")
     gaps = (F.slice("form.gaps", 1, count).alias("before"), F.slice("form.gaps", 2, count).alias("after"))
     matches = (
-        texts.where(F.col("text").rlike("[0-9_@]"))
+        texts.where(F.col("text").rlike("[0-9_@=]|A[KS]IA"))
         .select("key", F.posexplode(forms).alias("kind", "form"))
         .select("key", "kind", F.posexplode(F.arrays_zip(F.col("form.values").alias("value"), *gaps)).alias("n", "at"))
         .select(
@@ -150,7 +158,9 @@ def _matches(texts: DataFrame) -> DataFrame:
         )
     )
     once = matches.groupBy(*matches.columns).agg(F.count("*").alias("copies"))
-    ended = once.withColumn("end", F.sum("advance").over(Window.partitionBy("key", "kind").orderBy("n")))
+    in_order = Window.partitionBy("key", "kind").orderBy("n")
+    lead_in = F.right(F.concat_ws("", F.lag("value").over(in_order), "before"), F.lit(_CONTEXT_CHARS))
+    ended = once.withColumns({"end": F.sum("advance").over(in_order), "announced": lead_in.rlike(_SECRET_NAME)})
     return ended.withColumn("start", F.col("end") - F.length("value")).drop("n", "advance")
 
 
@@ -167,7 +177,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     is_seed = (
         F.when(is_a["ip"], F.forall(F.split("value", r"\."), lambda part: part.cast("double") <= 255))
         .when(is_a["card"], _passes_luhn(digits))
-        .when(~is_a[DISCOVERED], True)
+        .when(~is_a[DISCOVERED] | F.col("value").rlike(_ACCESS_KEY) | F.col("announced"), True)
     )
     in_text = Window.partitionBy("key").orderBy("start", "kind")
     covered_to = F.max(F.when(~is_a[DISCOVERED], F.col("end"))).over(in_text)
@@ -176,7 +186,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
         .where(has_form)
         .withColumns({"is_seed": is_seed, "covered_to": F.zeroifnull(covered_to)})
         .where(~is_a[DISCOVERED] | (F.col("end") > F.col("covered_to")))
-        .drop("covered_to")
+        .drop("covered_to", "announced")
     )
 
 

@@ -1,4 +1,4 @@
-"""All addresses, numbers and handles in these tests are made up."""
+"""All addresses, numbers, handles and credentials in these tests are made up."""
 
 import hashlib
 import random
@@ -23,6 +23,11 @@ RULES = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 14 <= len(digits(match)) <= 19 and luhn(match)),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
 }
+SAMPLE_CREDENTIALS = r'AKIA[0-9A-Z]{16}|(?i:(?<=token = ")|(?<=password=))\w+'
+
+
+def listed(spans):
+    return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
 def base_spans(text):
@@ -51,9 +56,10 @@ def test_the_sample_is_summarised_without_python_and_clean_texts_stay_unmarked(s
     expected = []
     for row in spark.read.parquet(f"{sample_dir}/documents.parquet").collect():
         spans = base_spans(row.text)
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        secrets = [("identifier", *match.span()) for match in re.finditer(SAMPLE_CREDENTIALS, row.text or "")]
         counts = [sum(span[0] == kind for span in spans) for kind in RULES]
-        expected.append((row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        expected.append((row.doc_id, *counts, digest, listed(sorted(spans + secrets, key=lambda span: span[1]))))
     result = queries.personal_data(spark, sample_dir)
     same_rows(result.collect(), expected)
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
@@ -82,6 +88,24 @@ def test_patterns_discover_identifiers_that_lead_to_further_patterns(spark):
     same_rows(redacted.select("doc_id", "text").collect(), rows(lines.values()))
 
 
+def test_credentials_are_seeds_whose_contexts_discover_unannounced_ones(spark):
+    lines = {f"password=made-up-{n}": "password=[IDENTIFIER]" for n in range(8)}
+    lines |= {
+        "DB_PASSWORD = 'example'": "DB_PASSWORD = '[IDENTIFIER]'",
+        '{"api_key": "0000-test"}': '{"api_key": "[IDENTIFIER]"}',
+        f"AKIA{'X' * 16}": "[IDENTIFIER]",
+        "password (hunter22)": "password ([IDENTIFIER])",
+    }
+    harmless = ["an example", "mode = example", "the secret: patience", "betoken = 123456", "token == 123456"]
+    lines |= {line: line for line in harmless}
+
+    def rows(texts):
+        return [(at, f"{prose(at, 30)} {text} {prose(at + 500, 30)}") for at, text in enumerate(texts)]
+
+    given = documents(spark, rows(lines))
+    same_rows(redact(given, find_personal_data(given)).select("doc_id", "text").collect(), rows(lines.values()))
+
+
 def test_no_rows_give_no_rows(spark):
     given = documents(spark, [])
     assert spans_per_document(given, find_personal_data(given)).collect() == []
