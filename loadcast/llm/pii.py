@@ -45,6 +45,8 @@ _BETWEEN_WORDS = r"\P{L}++"
 # How much a value of unknown standing counts against a pattern; a known counter-example counts 1.
 _DOUBT = 0.1
 
+_RUN_SPANS = 256
+
 
 def find_personal_data(
     documents: DataFrame,
@@ -101,19 +103,34 @@ def redact(
     Overlapping spans get one tag, that of the first. Texts without spans, null ones too, stay as they are.
     """
     text = F.col("document")[text_column]
+    document = F.col("document").withField(f"`{text_column}`", F.coalesce(_with_tags(text, F.col("spans")), text))
+    return with_findings(documents, findings, id_column, text_column).select(document.alias("row")).select("row.*")
 
-    def replace_next(done: Column, span: Column) -> Column:
-        tagged = F.format_string("%s[%S]", text.substr(done.upto + 1, span.start - done.upto), span.kind)
-        so_far = F.when(span.start < done.upto, done.text).otherwise(F.concat(done.text, tagged))
-        return F.struct(F.greatest(done.upto, span.end).alias("upto"), so_far.alias("text"))
 
-    def add_rest(done: Column) -> Column:
-        return F.concat(done.text, F.substr(text, done.upto + 1))
+def _with_tags(text: Column, spans: Column) -> Column:
+    """A text with its ordered spans replaced, or null if there are none.
 
-    nothing = F.struct(F.lit(0).cast("long").alias("upto"), F.lit("").alias("text"))
-    redacted = F.aggregate("spans", nothing, replace_next, add_rest)
-    document = F.col("document").withField(f"`{text_column}`", F.coalesce(redacted, text))
-    return with_findings(documents, findings, id_column, text_column).select(document.alias("row")).select("row.*")
+    To seek a position or append to a string costs its whole length. So the text is cut once per run of spans, and each
+    span is replaced within its run's excerpt.
+    """
+
+    def progress(upto: Column, so_far: Column, *more: Column) -> Column:
+        return F.struct(upto.alias("upto"), so_far.alias("text"), *more)
+
+    def replace_run(done: Column, run: Column) -> Column:
+        def replace_span(part: Column, span: Column) -> Column:
+            gap = part.excerpt.substr(part.upto - done.upto + 1, span.start - part.upto)
+            tagged = F.when(span.start >= part.upto, F.format_string("%s[%S]", gap, span.kind)).otherwise("")
+            return progress(F.greatest(part.upto, span.end), F.concat(part.text, tagged), part.excerpt.alias("excerpt"))
+
+        excerpt = text.substr(done.upto + 1, F.array_max(run.end) - done.upto).alias("excerpt")
+        start = progress(done.upto, F.lit(""), excerpt)
+        return F.aggregate(run, start, replace_span, lambda part: progress(part.upto, F.concat(done.text, part.text)))
+
+    firsts = F.when(F.size(spans) > 0, F.sequence(F.lit(1), F.size(spans), F.lit(_RUN_SPANS)))
+    runs = F.transform(firsts, lambda first: F.slice(spans, first, _RUN_SPANS))
+    nothing = progress(F.lit(0).cast("long"), F.lit(""))
+    return F.aggregate(runs, nothing, replace_run, lambda done: F.concat(done.text, F.substr(text, done.upto + 1)))
 
 
 def _bounds(span: Column) -> tuple[Column, Column]:

@@ -106,6 +106,12 @@ def test_credentials_are_seeds_whose_contexts_discover_unannounced_ones(spark):
     same_rows(redact(given, find_personal_data(given)).select("doc_id", "text").collect(), rows(lines.values()))
 
 
+def test_a_long_list_of_overlapping_spans_is_redacted_whole(spark):
+    # Each entry has three spans, so the two that overlap also come to lie on either side of a border between runs.
+    given = documents(spark, [(1, "é 1.2.3.4@example.org 😀 10.0.0.1; " * 20_000 + "end")])
+    assert redact(given, find_personal_data(given)).first().text == "é [EMAIL] 😀 [IP]; " * 20_000 + "end"
+
+
 def test_no_rows_give_no_rows(spark):
     given = documents(spark, [])
     assert spans_per_document(given, find_personal_data(given)).collect() == []
