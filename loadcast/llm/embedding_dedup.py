@@ -35,16 +35,17 @@ def embedding_classes(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = "label",
-    probes: int | None = 16,
+    probes: int | None = None,
     lists: int | None = None,
     band_rows: int = 1024,
 ) -> DataFrame:
     """Per input row: ``vec_id``, ``n_links`` to other rows, and ``component_id``, the smallest id that links lead to.
 
     Rows with equal labels, or any rows if ``label_column`` is ``None``, link if their cosine in double precision is
-    ``threshold`` or more. No pair below it is ever linked. A pair can be missed only if a vector is near the borders of
-    more than ``probes`` lists; ``None`` probes them all, which is exact. By default there is a list per 256 vectors of
-    the largest label. The index is fitted on a sample by hash of ``SAMPLE_NUMBERS`` at most, and holds every vector.
+    ``threshold`` or more. No pair below it is ever linked. A vector probes every list whose border it is near, so no
+    pair is missed either. With hundreds of dimensions that is most lists; a limit on ``probes`` then trades recall for
+    time. By default there is a list per 256 vectors of the largest label. The index is fitted on a sample by hash of
+    ``SAMPLE_NUMBERS`` at most, and holds every vector.
 
     A row links with nothing if its label is null or its vector is null, empty, zero, or holds a null or non-finite
     number. Vectors of different lengths never link. Repeated rows link with each other. A row with a null id links like

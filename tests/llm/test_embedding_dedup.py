@@ -38,13 +38,15 @@ def test_sufficient_probes_match_brute_force(spark, band_rows):
     same_rows(found.collect(), expected)
 
 
-def test_recall_with_many_lists_and_the_default_probes(spark):
+@pytest.mark.parametrize(("options", "recall"), [({}, 1.0), ({"probes": 16}, 0.99)])
+def test_recall_with_many_lists(spark, options, recall):
     vectors = clustered(4000, 1500, 64)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     truth = (units @ units.T >= 0.98).sum(axis=1) - 1
     given = embeddings(spark, [(number, vector, None) for number, vector in enumerate(vectors.tolist())])
-    found = np.array([row.n_links for row in sorted(embedding_classes(given, label_column=None, lists=200).collect())])
-    assert truth.sum() > 2000 and (found <= truth).all() and found.sum() >= 0.99 * truth.sum()
+    classes = embedding_classes(given, label_column=None, lists=200, **options)
+    found = np.array([row.n_links for row in sorted(classes.collect())])
+    assert truth.sum() > 2000 and (found <= truth).all() and found.sum() >= recall * truth.sum()
 
 
 def test_the_sample_keeps_one_vector_per_class(spark, tiny_dir):
