@@ -27,17 +27,23 @@ BASE_FORMS = {
 DISCOVERED = "identifier"
 KINDS = (*BASE_FORMS, DISCOVERED)
 
-# A candidate is a token of letters and digits, joined by single marks. It holds a digit, an underscore or an at sign,
-# or begins like an access key, or follows an equals sign.
-_CANDIDATE_FORM = (
-    r"(?<![\p{L}\p{N}_@])(?<![\p{L}\p{N}][./+-])(?:(?=[\p{L}./+-]{0,64}+[0-9_@]|A[KS]IA)|(?<==[ \"']{0,2}))"
-    r"@?+[\p{L}\p{N}_]++(?:[./+@-][\p{L}\p{N}_]++)*+"
-)
-_CANDIDATE_LENGTHS = (6, 128)
-
 # A candidate is evidently a credential if it has the published form of an access key, or is assigned to such a name.
 _ACCESS_KEY = r"^(?:A[KS]IA[0-9A-Z]{16}|gh[opsu]_\w{36}|[rs]k_live_\w{24,}|xox[bp]-[\w-]{24,})$"
-_SECRET_NAME = r"(?i)(?<!\p{L})(?:password|passwd|secret|token|(?:access|api|secret)[ _-]?key)[\"']? ?[:=] ?[\"']?\z"
+_SECRET_NAME = r"(?<!\p{L})(?i:password|passwd|secret|token|(?:access|api|secret)[ _-]?key)[\"']? ?[:=] ?[\"']?"
+
+# A secret may hold any sign. It runs to its closing quote, or else to white space, less the sentence's punctuation.
+_SECRET_FORM = (
+    rf"(?<=[:=][ \"']{{0,2}})(?<={_SECRET_NAME})"
+    r"(?:(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|(?:(?<==[ \"']{0,2})|(?=\S{0,64}[0-9_@]))[^\s\"']*[^\s\"'.,;)])"
+)
+
+# Any other candidate is a token of letters and digits, joined by single marks. It holds a digit, an underscore or an at
+# sign, or begins like an access key, or follows an equals sign.
+_TOKEN_FORM = (
+    r"(?:(?=[\p{L}./+-]{0,64}+[0-9_@]|A[KS]IA)|(?<==[ \"']{0,2}))@?+[\p{L}\p{N}_]++(?:[./+@-][\p{L}\p{N}_]++)*+"
+)
+_CANDIDATE_FORM = r"(?<![\p{L}\p{N}_@])(?<![\p{L}\p{N}][./+-])" + f"(?:{_SECRET_FORM}|{_TOKEN_FORM})"
+_MIN_CANDIDATE_CHARS, _MAX_TOKEN_CHARS = 6, 128
 
 _CONTEXT_CHARS = 64
 _BETWEEN_WORDS = r"\P{L}++"
@@ -63,8 +69,8 @@ def find_personal_data(
     leftmost matches of each form that pass its check; those of different kinds may overlap. A discovered value is
     marked wherever it stands, unless inside a base span. ``known`` has one column of identifiers that are marked and
     serve as seeds too. So do credentials, but only where they are evident, so that one ``password=example`` does not
-    mark that word throughout. Numbers in the form of an IP address or a card that fail the check are counter-examples,
-    and are never marked.
+    mark that word throughout. Such a secret is marked whole from six characters on, whatever signs it holds. Numbers in
+    the form of an IP address or a card that fail the check are counter-examples, and are never marked.
 
     Null and empty texts hold nothing, and long ones are read whole. Null ids are keys like any other. Repeated rows
     share a key, and a value counts once in the graph however often it occurs. No rows give no rows. Other columns are
@@ -161,7 +167,7 @@ def _matches(texts: DataFrame) -> DataFrame:
     count = F.size("form.values")
     gaps = (F.slice("form.gaps", 1, count).alias("before"), F.slice("form.gaps", 2, count).alias("after"))
     matches = (
-        texts.where(F.col("text").rlike("[0-9_@=]|A[KS]IA"))
+        texts.where(F.col("text").rlike("[0-9_@=]|A[KS]IA|: ?[\"']"))
         .select("key", F.posexplode(forms).alias("kind", "form"))
         .select("key", "kind", F.posexplode(F.arrays_zip(F.col("form.values").alias("value"), *gaps)).alias("n", "at"))
         .select(
@@ -177,18 +183,19 @@ def _matches(texts: DataFrame) -> DataFrame:
     once = matches.groupBy(*matches.columns).agg(F.count("*").alias("copies"))
     in_order = Window.partitionBy("key", "kind").orderBy("n")
     lead_in = F.right(F.concat_ws("", F.lag("value").over(in_order), "before"), F.lit(_CONTEXT_CHARS))
-    ended = once.withColumns({"end": F.sum("advance").over(in_order), "announced": lead_in.rlike(_SECRET_NAME)})
+    announced = lead_in.rlike(rf"{_SECRET_NAME}\z")
+    ended = once.withColumns({"end": F.sum("advance").over(in_order), "announced": announced})
     return ended.withColumn("start", F.col("end") - F.length("value")).drop("n", "advance")
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
     """Seeds, counter-examples and candidates, told apart by ``is_seed``: true, false and null."""
     is_a = {kind: F.col("kind") == number for number, kind in enumerate(KINDS)}
-    digits = F.regexp_replace("value", "[^0-9]", "")
+    digits, chars = F.regexp_replace("value", "[^0-9]", ""), F.length("value")
     has_form = (
         F.when(is_a["card"], F.length(digits).between(14, 19))
         .when(is_a["phone"], F.length(digits).between(10, 15))
-        .when(is_a[DISCOVERED], F.length("value").between(*_CANDIDATE_LENGTHS))
+        .when(is_a[DISCOVERED], (chars >= _MIN_CANDIDATE_CHARS) & ((chars <= _MAX_TOKEN_CHARS) | F.col("announced")))
         .otherwise(True)
     )
     is_seed = (

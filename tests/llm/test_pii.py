@@ -106,6 +106,26 @@ def test_credentials_are_seeds_whose_contexts_discover_unannounced_ones(spark):
     same_rows(redact(given, find_personal_data(given)).select("doc_id", "text").collect(), rows(lines.values()))
 
 
+def test_a_secret_is_redacted_whole_whatever_signs_it_holds(spark):
+    lines = {
+        'password = "ab!c#1$ (x)"': 'password = "[IDENTIFIER]"',
+        '{"secret": "made up of words"}': '{"secret": "[IDENTIFIER]"}',
+        "passwd: '$2a$10$made/up'": "passwd: '[IDENTIFIER]'",
+        "(password=p@ss!w0rd#).": "(password=[IDENTIFIER]).",
+        "Token: not!4real%": "Token: [IDENTIFIER]",
+        'api_key="never~closed': 'api_key="[IDENTIFIER]',
+        f"token={'madeUp0.' * 5_000}x==": "token=[IDENTIFIER]",
+    }
+    harmless = ['password = ""', "password = ...", 'title: "ab!c#1$ (x)"', "the secret: patience!"]
+    lines |= {line: line for line in harmless}
+
+    def rows(texts):
+        return [(at, f"{prose(at, 30)} {text} {prose(at + 500, 30)}") for at, text in enumerate(texts)]
+
+    given = documents(spark, rows(lines))
+    same_rows(redact(given, find_personal_data(given)).select("doc_id", "text").collect(), rows(lines.values()))
+
+
 def test_a_long_list_of_overlapping_spans_is_redacted_whole(spark):
     # Each entry has three spans, so the two that overlap also come to lie on either side of a border between runs.
     given = documents(spark, [(1, "é 1.2.3.4@example.org 😀 10.0.0.1; " * 20_000 + "end")])
