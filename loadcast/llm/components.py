@@ -4,6 +4,8 @@ Exact copies are one *node*. A task never emits the pairs that it finds, only on
 its links and the smallest node that the task can reach from it.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +42,22 @@ def summarise_links(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, rig
     return {"node": nodes[linked], "root": nodes[root[linked]], "links": links[linked].astype(np.int64)}
 
 
+def summarise_link_batches(
+    nodes: np.ndarray, copies: np.ndarray, batches: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> Columns:
+    """:func:`summarise_links` over more links than fit in memory. Only one batch of them is held at a time."""
+    positions = np.arange(len(nodes))
+    root, links = positions, np.zeros(len(nodes))
+    for left, right in batches:
+        links += np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
+        apart = root[left] != root[right]
+        joined, renamed = summarise_links(positions, copies, root[left[apart]], root[right[apart]]), positions.copy()
+        renamed[joined["node"]] = joined["root"]
+        root = renamed[root]
+    linked = links > 0
+    return {"node": nodes[linked], "root": nodes[root[linked]], "links": links[linked].astype(np.int64)}
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges between a ``node`` and a smaller ``root``, the smallest node of each other node's component.
 

@@ -1,13 +1,17 @@
 """Near duplicates among embeddings, found through a product-quantised index and confirmed by their exact cosine.
 
-Every distinct vector is a member of one inverted list and a query of the few lists that it probes. Lists are kept apart
-by label. A long list is cut into bands of members and of queries, and each pair of bands is one bounded task. There,
-table look-ups give the distance from each query to each member's code. A pair is dropped only if that distance exceeds
-the search radius by more than the member's own coding error, so the codes lose no link. The rest are reranked exactly.
+Every distinct vector is a member of one inverted list and a query of the lists that it probes. Each label's lists are
+put on *shelves* of neighbouring lists, and a query is sent once to a shelf, however many of its lists it probes. A
+crowded shelf is cut into bands of members and of queries, and each pair of bands is one bounded task.
+
+There, table look-ups give the distance from each query to the codes in the lists that it probes. A pair is dropped only
+if that distance exceeds the search radius by more than the member's own coding error, so the codes lose no link. The
+rest are reranked exactly.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +20,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.arrow import as_matrix
-from loadcast.llm.components import LINK_SUMMARY, collapse_copies, label_rows, summarise_links
+from loadcast.llm.components import LINK_SUMMARY, collapse_copies, label_rows, summarise_link_batches
 from loadcast.llm.corpus import Columns, map_batches, map_groups
 from loadcast.llm.quantiser import Quantiser
-from loadcast.operators.joins import attach
+from loadcast.operators.joins import attach, join_large
 from loadcast.sources.workspace import stage
 
 # The most numbers, over all its vectors, in the sample that the index is fitted on.
 SAMPLE_NUMBERS = 1 << 22
 
+# The most numbers in a band, which therefore has fewer than ``band_rows`` vectors if they are wide.
+BAND_NUMBERS = 1 << 21
+
 _LIST_SIZE = 256
 _SUBSPACE_WIDTH = 8
+_BLOCK_ROWS = 1024
+
+# Lists differ in length, so shelves are planned with room to spare in their band.
+_SHELF_FILL = 0.75
 
 
 def embedding_classes(
@@ -37,7 +48,7 @@ def embedding_classes(
     label_column: str | None = "label",
     probes: int | None = None,
     lists: int | None = None,
-    band_rows: int = 1024,
+    band_rows: int = 8192,
 ) -> DataFrame:
     """Per input row: ``vec_id``, ``n_links`` to other rows, and ``component_id``, the smallest id that links lead to.
 
@@ -55,12 +66,19 @@ def embedding_classes(
         raise ValueError("A cosine lies between -1 and 1")
     label, vector = F.col(label_column) if label_column else F.lit(0), F.col(vector_column)
     comparable = label.isNotNull() & _has_direction(vector)
-    identity = F.when(comparable, F.struct(label.alias("label"), vector.alias("vector")))
-    rows = embeddings.select(F.col(id_column).cast("long").alias("id"), identity.alias("own"))
-    digest = F.when(F.isnotnull("own"), F.struct(F.xxhash64("own").alias("a"), F.xxhash64(F.lit(1), "own").alias("b")))
-    rows = stage(rows.select(F.monotonically_increasing_id().alias("row"), "id", digest.alias("digest"), "own.*"))
-    nodes = collapse_copies(rows, "label", "vector")
-    links = _find_links(nodes.withColumn("width", F.size("vector")), threshold, probes, lists, band_rows)
+    digest = F.struct(F.xxhash64(label, vector).alias("a"), F.xxhash64(F.lit(1), label, vector).alias("b"))
+    rows = stage(
+        embeddings.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(id_column).cast("long").alias("id"),
+            F.when(comparable, digest).alias("digest"),
+            label.alias("label"),
+            F.size(vector).alias("width"),
+        )
+    )
+    nodes = collapse_copies(rows, "label", "width")
+    vectors = embeddings.where(comparable).select(digest.alias("digest"), vector.alias("vector"))
+    links = _find_links(nodes, vectors, threshold, probes, lists, band_rows)
     labelled = label_rows(rows.select("row", "id", "digest"), nodes, links)
     return labelled.select(F.col("id").alias("vec_id"), "n_links", "component_id")
 
@@ -86,55 +104,71 @@ def _index_points(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray
     return points
 
 
-def _fit_index(nodes: DataFrame, lists: int | None) -> Quantiser | None:
+def _fit_index(nodes: DataFrame, vectors: DataFrame, lists: int | None) -> Quantiser | None:
     largest = nodes.groupBy("label", "width").count().orderBy(F.desc("count"), "width").first()
     if largest is None:
         return None
-    usual = nodes.where(F.col("width") == largest.width).select("digest", "vector")
+    usual = vectors.where(F.size("vector") == largest.width)
     most = max(1, min(SAMPLE_NUMBERS // largest.width, 1 << 16))
+    share = most / nodes.where(F.col("width") == largest.width).count()
     # Filtering first spares every task from sending its own ``most`` rows to the final cut.
-    drawn = usual.where(F.pmod("digest.b", F.lit(1 << 40)) < math.ceil(most / usual.count() * (1 << 40)))
-    sample = drawn.orderBy("digest").limit(most).toArrow()["vector"]
+    drawn = usual.where(F.pmod("digest.b", F.lit(1 << 40)) < math.ceil(share * (1 << 40)))
+    sample = drawn.distinct().orderBy("digest").limit(most).toArrow()["vector"]
     subspaces = math.ceil(largest.width / _SUBSPACE_WIDTH)
     lists = lists or min(math.ceil(largest["count"] / _LIST_SIZE), math.ceil(len(sample) / 16))
     points = _index_points(sample if len(sample) else usual.limit(1).toArrow()["vector"], subspaces * _SUBSPACE_WIDTH)
     return Quantiser.fit(points, max(lists, 1), subspaces)
 
 
-def _find_links(nodes: DataFrame, threshold: float, probes: int | None, lists: int | None, band_rows: int) -> DataFrame:
+def _find_links(
+    nodes: DataFrame, vectors: DataFrame, threshold: float, probes: int | None, lists: int | None, band_rows: int
+) -> DataFrame:
     spark = nodes.sparkSession
-    if (fitted := _fit_index(nodes, lists)) is None:
+    if (fitted := _fit_index(nodes, vectors, lists)) is None:
         return spark.createDataFrame([], LINK_SUMMARY)
     # The centres are no more than the sample, and plain arrays load on executors that lack this package.
-    model, width = spark.sparkContext.broadcast(tuple(fitted)), fitted.centres.shape[1]
+    model, (n_lists, width) = spark.sparkContext.broadcast(tuple(fitted)), fitted.centres.shape
     radius = math.sqrt(2 - 2 * threshold) + 1e-5
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         index = Quantiser(*model.value)
         for rows in (batch.slice(first, 512) for batch in batches for first in range(0, len(batch), 512)):
-            points = _index_points(rows["vector"], width)
+            points, n_shelves = _index_points(rows["vector"], width), rows["n_shelves"].to_numpy()
             homes, codes, errors = index.encode(points)
-            coded = {"home": homes, "code": [*map(bytes, codes)], "error": errors}
             probed = index.probes(points, homes, radius, probes)
-            yield {**dict(zip(rows.column_names, rows.columns)), **coded, "probes": probed}
+            yield {
+                **dict(zip(rows.column_names, rows.columns)),
+                "home": homes,
+                "code": [*map(bytes, codes)],
+                "error": errors,
+                "probed": [*map(bytes, np.packbits(probed, axis=1, bitorder="little"))],
+                "home_shelf": homes * n_shelves // n_lists,
+                "shelves": [np.unique(np.flatnonzero(own) * n // n_lists) for own, n in zip(probed, n_shelves)],
+            }
 
     def search(tile: pa.Table) -> Columns:
-        return _search_tile(Quantiser(*model.value), threshold, radius, tile.sort_by("node"))
+        tile = tile.sort_by("node")
+        found = _search_tile(Quantiser(*model.value), threshold, radius, tile)
+        return summarise_link_batches(tile["node"].to_numpy(), tile["copies"].to_numpy(), found)
 
-    vectors = nodes.select("node", "copies", "label", "width", "vector")
-    schema = f"{vectors.schema.toNullable().toDDL()}, home long, code binary, error double, probes array<long>"
-    tiles = _tiles(stage(map_batches(vectors, encode, schema)), band_rows)
-    return map_groups(tiles, ["label", "width", "list", "member_band", "query_band"], search, LINK_SUMMARY)
+    band = F.least(F.lit(band_rows), F.ceil(BAND_NUMBERS / F.col("width")))
+    planned = nodes.groupBy("label", "width").agg(F.ceil(F.count("*") / (band * _SHELF_FILL)).alias("n_shelves"))
+    named = nodes.select("digest", "node", "copies", "label", "width")
+    named = attach(named, planned.where("n_shelves > 1"), ["label", "width"], "left", spread=["node"])
+    distinct = join_large(vectors.dropDuplicates(["digest"]), named.fillna({"n_shelves": 1}), ["digest"]).drop("digest")
+    coded = "home long, code binary, error double, probed binary, home_shelf long, shelves array<long>"
+    tiles = _tiles(stage(map_batches(distinct, encode, f"{distinct.schema.toNullable().toDDL()}, {coded}")), band)
+    return map_groups(tiles, ["label", "width", "shelf", "member_band", "query_band"], search, LINK_SUMMARY)
 
 
-def _tiles(index: DataFrame, band_rows: int) -> DataFrame:
+def _tiles(index: DataFrame, band_rows: Column) -> DataFrame:
     """Each vector once for every pair of bands in which it ``is_member``, ``is_query`` or both."""
-    keys = ["label", "width", "list"]
-    visits = index.withColumn("list", F.explode("probes")).withColumn("at_home", F.col("list") == F.col("home"))
+    keys = ["label", "width", "shelf"]
+    visits = index.withColumn("shelf", F.explode("shelves")).withColumn("at_home", F.expr("shelf = home_shelf"))
     member_bands = F.greatest(F.ceil(F.count_if("at_home") / band_rows), F.lit(1)).alias("member_bands")
-    long_lists = visits.groupBy(*keys).agg(member_bands, F.ceil(F.count("*") / band_rows).alias("query_bands"))
+    crowded = visits.groupBy(*keys).agg(member_bands, F.ceil(F.count("*") / band_rows).alias("query_bands"))
     banded = (
-        attach(visits, long_lists.where("query_bands > 1"), keys, "left", spread=["node"])
+        attach(visits, crowded.where("query_bands > 1"), keys, "left", spread=["node"])
         .fillna({"member_bands": 1, "query_bands": 1})
         .withColumn("as_member", F.pmod(F.xxhash64("node"), "member_bands"))
         .withColumn("as_query", F.pmod(F.xxhash64("node"), "query_bands"))
@@ -149,29 +183,39 @@ def _tiles(index: DataFrame, band_rows: int) -> DataFrame:
         banded.select("*", F.inline(F.when(F.col("at_home"), F.array_union(asks, answers)).otherwise(asks)))
         .withColumn("is_member", F.col("at_home") & (F.col("member_band") == F.col("as_member")))
         .withColumn("is_query", F.col("query_band") == F.col("as_query"))
-        .drop("member_bands", "query_bands", "as_member", "as_query", "at_home")
+        .drop("member_bands", "query_bands", "as_member", "as_query", "at_home", "n_shelves", "home_shelf", "shelves")
     )
 
 
-def _search_tile(index: Quantiser, threshold: float, radius: float, tile: pa.Table) -> Columns:
-    nodes, copies, homes = (tile[name].to_numpy() for name in ("node", "copies", "home"))
-    queries, members = (np.flatnonzero(tile[name].to_numpy()) for name in ("is_query", "is_member"))
-    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)
-    points = _index_points(tile["vector"], index.centres.shape[1])
-    distances = index.asymmetric_distances(points[queries], tile["list"][0].as_py(), codes[members])
-    rows, columns = np.nonzero(distances <= np.square(radius + tile["error"].to_numpy()[members]))
-    left, right = queries[rows], members[columns]
-
-    # If each of two vectors probes the other's list, the smaller one reports the link.
-    probed = np.zeros((len(tile), len(index.centres)), bool)
-    probes = tile["probes"].combine_chunks()
-    probed[probes.value_parent_indices().to_numpy(), probes.flatten().to_numpy()] = True
-    reports = (left < right) | ~probed[right, homes[left]]
-    left, right = left[reports], right[reports]
-
-    vectors = _rescaled(as_matrix(tile["vector"]))
-    lengths, linked = np.linalg.norm(vectors, axis=1), np.zeros(len(left), bool)
-    for some in (slice(first, first + 1024) for first in range(0, len(left), 1024)):
-        products = np.einsum("ij,ij->i", vectors[left[some]], vectors[right[some]])
-        linked[some] = products / (lengths[left[some]] * lengths[right[some]]) >= threshold
-    return summarise_links(nodes, copies, left[linked], right[linked])
+def _byte_rows(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _blocks(chosen: np.ndarray) -> list[np.ndarray]:
+    rows = np.flatnonzero(chosen)
+    return [rows[first : first + _BLOCK_ROWS] for first in range(0, len(rows), _BLOCK_ROWS)]
+
+
+def _search_tile(
+    index: Quantiser, threshold: float, radius: float, tile: pa.Table
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The links between a tile's queries and members as row numbers, one block of one list at a time."""
+    homes, errors, is_query, is_member = (tile[name].to_numpy() for name in ("home", "error", "is_query", "is_member"))
+    codes, probed = _byte_rows(tile["code"]), _byte_rows(tile["probed"])
+    points, vectors = _index_points(tile["vector"], index.centres.shape[1]), _rescaled(as_matrix(tile["vector"]))
+    lengths = np.linalg.norm(vectors, axis=1)
+
+    def probe(rows: np.ndarray | slice, lists: np.ndarray) -> np.ndarray:
+        return (probed[rows, lists >> 3] >> (lists & 7) & 1).astype(bool)
+
+    for home in np.unique(homes[is_member]):
+        asking, listed = is_query & probe(slice(None), home), is_member & (homes == home)
+        for queries, members in product(_blocks(asking), _blocks(listed)):
+            near = index.asymmetric_distances(points[queries], home, codes[members]) <= (radius + errors[members]) ** 2
+            rows, columns = near.any(axis=1), near.any(axis=0)
+            left, right, near = queries[rows], members[columns], near[np.ix_(rows, columns)]
+            # If each of two vectors probes the other's list, the smaller one reports the link.
+            near &= (left[:, None] < right) | ~probe(right, homes[left, None])
+            cosines = vectors[left] @ vectors[right].T / (lengths[left, None] * lengths[right])
+            rows, columns = np.nonzero(near & (cosines >= threshold))
+            yield left[rows], right[columns]

@@ -30,8 +30,18 @@ def _k_means(points: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
     return centres
 
 
+def _neighbours_together(centres: np.ndarray) -> np.ndarray:
+    """The centres, halved again and again along a direction in which they spread widely."""
+    if len(centres) <= 2:
+        return centres
+    offsets = centres - centres.mean(axis=0)
+    farthest = offsets[np.square(offsets).sum(axis=1).argmax()]
+    order = np.argsort(offsets @ (offsets.T @ (offsets @ farthest)))
+    return np.vstack([_neighbours_together(centres[half]) for half in np.array_split(order, 2)])
+
+
 class Quantiser(NamedTuple):
-    """The centre of each list, and for each subspace up to ``CODES`` centres of the residuals."""
+    """The centre of each list, neighbours together, and for each subspace up to ``CODES`` centres of the residuals."""
 
     centres: np.ndarray
     codebooks: np.ndarray
@@ -39,7 +49,7 @@ class Quantiser(NamedTuple):
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, subspaces: int) -> "Quantiser":
         """Fit both levels to a sample in random order, whose width is a multiple of ``subspaces``."""
-        centres = _k_means(sample, lists)
+        centres = _neighbours_together(_k_means(sample, lists))
         residuals = (sample - centres[_nearest(sample, centres)])[: 32 * CODES]
         return cls(centres, np.stack([_k_means(part, CODES) for part in np.hsplit(residuals, subspaces)]))
 
@@ -51,8 +61,8 @@ class Quantiser(NamedTuple):
         decoded = np.hstack([codebook[code] for codebook, code in zip(self.codebooks, codes)])
         return homes, np.stack(codes, axis=1).astype(np.uint8), np.linalg.norm(residuals - decoded, axis=1)
 
-    def probes(self, points: np.ndarray, homes: np.ndarray, radius: float, most: int | None) -> list[np.ndarray]:
-        """For each point its own list and those whose border is within half ``radius``, nearest first, up to ``most``.
+    def probes(self, points: np.ndarray, homes: np.ndarray, radius: float, most: int | None) -> np.ndarray:
+        """Per point a mask of lists: its own and those whose border is within half ``radius``, the nearest ``most``.
 
         Of two points within ``radius`` in different lists, one is that near the border between them. So these probes
         are sufficient to find every pair from one side at least.
@@ -61,8 +71,9 @@ class Quantiser(NamedTuple):
         apart = np.sqrt(squared_distances(self.centres[homes], self.centres))
         margins = (distances - distances[rows, homes][:, None]) / np.maximum(2 * apart, 1e-9)
         margins[rows, homes] = -np.inf
-        nearest = np.argsort(margins, axis=1)[:, :most]
-        return [lists[own[lists] <= radius / 2] for lists, own in zip(nearest, margins)]
+        if most is not None:
+            np.put_along_axis(margins, np.argsort(margins, axis=1)[:, most:], np.inf, axis=1)
+        return margins <= radius / 2
 
     def asymmetric_distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """Squared distances from exact queries to the coded members of a list, by one table look-up per subspace."""

@@ -49,6 +49,18 @@ def test_recall_with_many_lists(spark, options, recall):
     assert truth.sum() > 2000 and (found <= truth).all() and found.sum() >= recall * truth.sum()
 
 
+@pytest.mark.parametrize("band_rows", [8192, 700])
+def test_one_crowded_list_is_searched_whole_in_blocks(spark, band_rows):
+    vectors = np.vstack([clustered(2500, 1, 32), -clustered(500, 100, 32)])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked, first = units @ units.T >= 0.98, np.arange(len(vectors))
+    while (first != (reached := np.where(linked, first, len(vectors)).min(axis=1))).any():
+        first = reached
+    given = embeddings(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())])
+    expected = zip(range(len(vectors)), (linked.sum(axis=1) - 1).tolist(), first.tolist())
+    same_rows(embedding_classes(given, lists=3, band_rows=band_rows).collect(), expected)
+
+
 def test_the_sample_keeps_one_vector_per_class(spark, tiny_dir):
     found = queries.near_duplicate_embeddings(spark, tiny_dir).collect()
     assert len(found) == spark.read.parquet(f"{tiny_dir}/embeddings.parquet").count()
