@@ -118,49 +118,62 @@ def fit_classifier(
         .where("label = highest")
         .drop("highest")
     )
-    texts = attach(ids_and_texts(documents, id_column, text_column), agreed, ["doc_id"], spread=["doc_id"], salts=1)
-    texts = texts.select("text", "label", F.xxhash64("text", "label").alias("draw"))
-    examples = stage(map_batches(texts, _featurise, "draw long, label int, size long, features array<int>"))
+    texts = ids_and_texts(documents, id_column, text_column)
+    labelled = attach(texts, agreed, ["doc_id"], spread=["doc_id"], salts=1)
+    tallies = stage(map_batches(_examples(labelled), _tally, "draw long, cell int, count long"))
 
-    counts = _class_counts(examples)
+    counts = _class_counts(tallies)
     if not counts.any(axis=1).all():
         return TextClassifier(np.zeros(FEATURES), np.zeros(FEATURES), float(counts[1].any()) - float(counts[0].any()))
     # Each class is smoothed in proportion to its size, so that a feature which neither has seen has the ratio 0.
     shares = counts / counts.sum(axis=1, keepdims=True) + 1 / counts.sum(axis=1).min()
     ratios = np.log(shares[1] / shares[0])
-    rows, signs = _sample(examples, sample_rows, sample_features)
+    rows, signs = _sample(texts, tallies, sample_rows, sample_features)
     return TextClassifier(ratios, *dual_coordinate_descent(rows, signs, ratios, cost))
 
 
-def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _examples(labelled: DataFrame) -> DataFrame:
+    return labelled.select("text", "label", F.xxhash64("text", "label").alias("draw"))
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The ``count`` of indicators under each text's ``draw``, then of the task's rows per ``cell`` (class, feature).
+
+    The indicators themselves take more room than the texts, so they never leave the task.
+    """
+    counts = np.zeros(2 * FEATURES, np.int64)
     for rows in text_slices(batches):
         text, feature = indicators(rows["text"])
-        sizes = np.bincount(text)
-        features = as_lists(feature.astype(np.int32), sizes)
-        yield {"draw": rows["draw"], "label": rows["label"], "size": sizes, "features": features}
+        np.add.at(counts, rows["label"].to_numpy()[text] * FEATURES + feature, 1)
+        yield {"draw": rows["draw"], "cell": pa.nulls(len(rows)), "count": np.bincount(text)}
+    cells = np.flatnonzero(counts)
+    yield {"draw": pa.nulls(len(cells)), "cell": cells, "count": counts[cells]}
 
 
-def _class_counts(examples: DataFrame) -> np.ndarray:
+def _class_counts(tallies: DataFrame) -> np.ndarray:
     """In how many rows of either class each feature occurs."""
+    totals = tallies.where(F.isnotnull("cell")).groupBy("cell").agg(F.sum("count").alias("rows")).toArrow()
+    return np.bincount(totals["cell"].to_numpy(), totals["rows"].to_numpy(), 2 * FEATURES).reshape(2, FEATURES)
 
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros((2, FEATURES), np.int64)
-        for batch in batches:
-            for label in (0, 1):
-                features = batch["features"].filter(batch["label"].to_numpy() == label).flatten()
-                np.add.at(counts[label], features.to_numpy(), 1)
-        yield {"cell": np.flatnonzero(counts), "rows": counts[counts > 0]}
 
-    partial_counts = map_batches(examples.select("label", "features"), count_in_task, "cell long, rows long")
-    totals = partial_counts.groupBy("cell").agg(F.sum("rows").alias("rows")).toArrow()
-    return np.bincount(totals["cell"].to_numpy(), totals["rows"].to_numpy(), 2 * FEATURES).reshape(2, FEATURES)
+def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for rows in text_slices(batches):
+        text, feature = indicators(rows["text"])
+        features = as_lists(feature.astype(np.int32), np.bincount(text))
+        yield {"draw": rows["draw"], "label": rows["label"], "features": features}
 
 
-def _sample(examples: DataFrame, max_rows: int, max_features: int) -> tuple[list[np.ndarray], np.ndarray]:
+def _sample(
+    texts: DataFrame, tallies: DataFrame, max_rows: int, max_features: int
+) -> tuple[list[np.ndarray], np.ndarray]:
     """The features and the signs of the distinct examples with the smallest draws, as many as both bounds allow."""
-    lowest = examples.select("draw", "size").distinct().orderBy("draw").limit(max_rows).toArrow()
-    fitting = max(1, np.count_nonzero(np.cumsum(lowest["size"].to_numpy()) <= max_features))
-    drawn = examples.where(F.col("draw") <= lowest["draw"][fitting - 1].as_py()).dropDuplicates(["draw"]).toArrow()
+    lowest = tallies.where(F.isnotnull("draw")).distinct().orderBy("draw").limit(max_rows).toArrow()
+    fitting = max(1, np.count_nonzero(np.cumsum(lowest["count"].to_numpy()) <= max_features))
+    # A draw tells both the text and its label, so the at most ``max_rows`` draws find them without the labels' table.
+    draws = F.broadcast(texts.sparkSession.createDataFrame(lowest.select(["draw"]).slice(0, fitting)))
+    either_way = _examples(texts.withColumn("label", F.explode(F.lit([0, 1]))))
+    chosen = either_way.join(draws, "draw", "left_semi").dropDuplicates(["draw"])
+    drawn = map_batches(chosen, _featurise, "draw long, label int, features array<int>").toArrow()
     order = np.argsort(drawn["draw"].to_numpy())
     rows = [features.values.to_numpy() for features in drawn["features"]]
     return [rows[at] for at in order], drawn["label"].to_numpy()[order] * 2.0 - 1
