@@ -24,9 +24,6 @@ from loadcast.sources.workspace import materialize, stage
 SEED_WORDS = (3, 5, 8)
 MATCH, MISMATCH, GAP = 2, -1, -1
 
-# An n-gram in more items than this is part of their template, and seeds only items that have no rarer one.
-TEMPLATE_ITEMS = 32
-
 _FILTER_PROBES = 6
 _MAX_FILTER_BITS = 1 << 28
 
@@ -47,7 +44,7 @@ def find_leaks(
     share of a perfect score, and the aligned words ``start:end`` of the document. An item has leaked if the score is
     that of ``enough_words`` exact words, or if it reaches both ``min_similarity`` and ``min_words`` exact words; an
     item with fewer words must occur whole. A seed's words have a joint probability of at most ``2 ** -seed_bits``, but
-    eight words always are one. Seeds do not get less rare by leaking often.
+    eight words always are one. Seeds do not get less rare by leaking often, nor by standing in many items.
 
     Null and empty texts, and items of under three words, match nothing; long ones are read whole. Rows that repeat both
     id and text are reported once. Null ids are reported as null. Of equal scores the earliest passage counts. If either
@@ -59,6 +56,7 @@ def find_leaks(
     suspects = _suspects(texts, _bloom_filter(seeds.select("seed")))
 
     # Hits of one copy lie near one diagonal. The passage reaches half an item further, to allow for insertions.
+    # A seed may belong to any number of items: its hits are spread over tasks by place, and the alignments by item.
     hits = suspects.select("row", F.inline(F.arrays_zip("seed", "at")))
     diagonal, size = F.col("at") - F.col("position"), F.col("size")
     passages = (
@@ -196,11 +194,7 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, seed_bits: float) -> DataFra
 
     seed = F.coalesce(*map(if_rare, SEED_WORDS[:-1]), F.col(f"grams_{SEED_WORDS[-1]}"))
     counted = attach(positions, counts.dropna(), ["word"], "left", spread=["item"])
-    seeds = materialize(counted.select("item", "size", "position", seed.alias("seed")).dropna())
-    templates = seeds.groupBy("seed").agg(F.count_distinct("item").alias("items")).where(f"items > {TEMPLATE_ITEMS}")
-    marked = attach(seeds, templates, ["seed"], "left", spread=["item"]).fillna({"items": 0})
-    marked = marked.withColumn("fewest", F.min("items").over(Window.partitionBy("item")))
-    return materialize(marked.where("items = fewest").select(*seeds.columns))
+    return materialize(counted.select("item", "size", "position", seed.alias("seed")).dropna())
 
 
 def _suspects(texts: DataFrame, maybe_seeds: Callable[[np.ndarray], np.ndarray]) -> DataFrame:

@@ -43,6 +43,16 @@ def test_exact_and_edited_copies_are_found_and_clean_texts_stay(spark):
     assert (1, True, 1, 1, 80, 1.0, 100, 140) in map(tuple, report)
 
 
+def test_text_that_many_items_share_leaks_all_of_them(spark):
+    passage, before, after = prose("passage", 200), prose("before", 20), prose("after", 20)
+    items = [(n, f"{passage} {prose(f'question {n}', 10)}") for n in range(40)]
+    items += [(n, f"{before} {n} {after}") for n in range(100, 140)]
+    rows = [(1, f"{prose(1, 100)} {passage}"), (2, f"{before} 999 {after}"), (3, " ".join(passage.split()[:12]))]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    expected = [(1, n, 400, 100, 300) for n in range(40)] + [(2, n, 79, 0, 41) for n in range(100, 140)]
+    same_rows(leaks.select("doc_id", "item_id", "score", "start", "end").collect(), expected)
+
+
 def test_every_verbatim_item_in_the_sample_is_found(spark, sample_dir):
     items = [row.text for row in spark.read.parquet(f"{sample_dir}/benchmark.parquet").collect()]
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
