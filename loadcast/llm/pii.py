@@ -40,10 +40,18 @@ _SECRET_FORM = (
 # Any other candidate is a token of letters and digits, joined by single marks. It holds a digit, an underscore or an at
 # sign, or begins like an access key, or follows an equals sign.
 _TOKEN_FORM = (
-    r"(?:(?=[\p{L}./+-]{0,64}+[0-9_@]|A[KS]IA)|(?<==[ \"']{0,2}))@?+[\p{L}\p{N}_]++(?:[./+@-][\p{L}\p{N}_]++)*+"
+    r"(?:(?=(?:[\p{L}./+-]{0,64}+|(?:\p{L}++[./+-]?+)++)[0-9_@]|A[KS]IA)|(?<==[ \"']{0,2}))"
+    r"@?+[\p{L}\p{N}_]++(?:[./+@-][\p{L}\p{N}_]++)*+"
 )
-_CANDIDATE_FORM = r"(?<![\p{L}\p{N}_@])(?<![\p{L}\p{N}][./+-])" + f"(?:{_SECRET_FORM}|{_TOKEN_FORM})"
-_MIN_CANDIDATE_CHARS, _MAX_TOKEN_CHARS = 6, 128
+
+# No candidate starts inside a token, which keeps the time linear. Java looks behind by whole code points only if the
+# form itself holds one beyond 16 bits.
+_WIDE_LETTER = "\U00010000"
+_CANDIDATE_FORM = rf"(?<![\p{{L}}\p{{N}}_@])(?<![\p{{L}}\p{{N}}{_WIDE_LETTER}][./+-])(?:{_SECRET_FORM}|{_TOKEN_FORM})"
+_MIN_CANDIDATE_CHARS = 6
+
+# Longer values are compared by their digest, so that the rows of the graph stay small.
+_VERBATIM_CHARS = 128
 
 _CONTEXT_CHARS = 64
 _BETWEEN_WORDS = r"\P{L}++"
@@ -79,7 +87,7 @@ def find_personal_data(
     texts = documents.select(document_key(id_column, text_column), text_or_empty(text_column).alias("text"))
     mentions = _mentions(texts)
     if known is not None:
-        listed = known.toDF("value").distinct().withColumn("listed", F.lit(True))
+        listed = known.toDF("value").select(_compact_value()).distinct().withColumn("listed", F.lit(True))
         mentions = attach(mentions, listed, ["value"], "left", spread=["key"])
         mentions = mentions.withColumn("is_seed", F.coalesce("is_seed", "listed")).drop("listed")
     mentions = materialize(mentions)
@@ -143,6 +151,13 @@ def _bounds(span: Column) -> tuple[Column, Column]:
     return span.start.alias("start"), span.end.alias("end")
 
 
+def _compact_value() -> Column:
+    """A short ``value`` itself, and a long one as its digest after a line feed, which no match holds."""
+    value = F.col("value").cast("string")
+    digest = F.concat(F.lit("\n"), F.sha2(value, 256))
+    return F.when(F.length(value) > _VERBATIM_CHARS, digest).otherwise(value).alias("value")
+
+
 def _passes_luhn(digits: Column) -> Column:
     def worth(digit: Column, from_right: Column) -> Column:
         doubled = digit.cast("int") * (from_right % 2 + 1)
@@ -195,7 +210,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     has_form = (
         F.when(is_a["card"], F.length(digits).between(14, 19))
         .when(is_a["phone"], F.length(digits).between(10, 15))
-        .when(is_a[DISCOVERED], (chars >= _MIN_CANDIDATE_CHARS) & ((chars <= _MAX_TOKEN_CHARS) | F.col("announced")))
+        .when(is_a[DISCOVERED], chars >= _MIN_CANDIDATE_CHARS)
         .otherwise(True)
     )
     is_seed = (
@@ -211,6 +226,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
         .withColumns({"is_seed": is_seed, "covered_to": F.zeroifnull(covered_to)})
         .where(~is_a[DISCOVERED] | (F.col("end") > F.col("covered_to")))
         .drop("covered_to", "announced")
+        .withColumn("value", _compact_value())
     )
 
 

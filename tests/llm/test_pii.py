@@ -126,6 +126,28 @@ def test_a_secret_is_redacted_whole_whatever_signs_it_holds(spark):
     same_rows(redact(given, find_personal_data(given)).select("doc_id", "text").collect(), rows(lines.values()))
 
 
+def test_identifiers_are_redacted_however_long_they_are(spark):
+    # These tokens and keys are made up for the test. The tokens differ only at their ends.
+    token = "madeUp0." * 40
+    lines = {f"Bearer {token}known{n}": "Bearer [IDENTIFIER]" for n in range(8)}
+    lines |= {
+        f"Bearer {token}new": "Bearer [IDENTIFIER]",
+        f"({token}new)": "([IDENTIFIER])",
+        f"Bearer {'madeUp.' * 5_000}0": "Bearer [IDENTIFIER]",
+        f"sk_live_{'X' * 200}": "[IDENTIFIER]",
+    }
+    checksum = hashlib.sha256(f"{token}new".encode()).hexdigest()
+    harmless = [f"({token}other)", checksum, f"Bearer {'word' * 50}", "a--" * 100_000, "𝐚" * 100_000, "𝐚." * 100_000]
+    lines |= {line: line for line in harmless}
+
+    def rows(texts):
+        return [(at, f"{prose(at, 30)} {text} {prose(at + 500, 30)}") for at, text in enumerate(texts)]
+
+    given = documents(spark, rows(lines))
+    known = spark.createDataFrame([(f"{token}known{n}",) for n in range(8)], "token string")
+    same_rows(redact(given, find_personal_data(given, known)).select("doc_id", "text").collect(), rows(lines.values()))
+
+
 def test_a_long_list_of_overlapping_spans_is_redacted_whole(spark):
     # Each entry has three spans, so the two that overlap also come to lie on either side of a border between runs.
     given = documents(spark, [(1, "é 1.2.3.4@example.org 😀 10.0.0.1; " * 20_000 + "end")])
