@@ -1,14 +1,19 @@
 """Large tables are worked on in bounded tasks, with few shuffles and unchanged results. All rows are made up."""
 
 import re
+import time
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loadcast.models.forecasting import Forecaster
+from loadcast.models.training import fit_forest
 from loadcast.operators import sizing
-from loadcast.plans.inputs import read_features
+from loadcast.plans.inputs import read_features, stage_split_features
+from loadcast.sources import workspace
 from tests.helpers import assert_same
 from tests.test_shapley import applied, split
 
@@ -51,3 +56,24 @@ def test_a_category_is_looked_up_once_per_tree():
     with patch.object(np, "searchsorted", wraps=np.searchsorted) as search:
         assert list(tree.shapley_values(values)["a"]) == pytest.approx([-3, 0, 3])
     assert search.call_count == 1
+
+
+def test_finished_shuffles_leave_the_disk_while_models_train(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(workspace, "RELEASE_SECONDS", 2)
+    folders = [Path(str(folder)) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def learner(examples):
+        earlier, shuffled = files(), spark.range(100).repartition(2)
+        shuffled.collect()
+        own, deadline = files() - earlier, time.monotonic() + 60
+        del shuffled
+        model = fit_forest(examples, trees=1, depth=1)
+        while own & files() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert own and not own & files()
+        return model
+
+    assert Forecaster.train(stage_split_features(spark, awkward_dir), {"forest": learner}).models
