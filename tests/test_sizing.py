@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from loadcast.models.forecasting import Forecaster
 from loadcast.models.training import fit_forest
 from loadcast.operators import sizing
+from loadcast.operators.joins import join_in_ranges
+from loadcast.operators.rows import sort_series
+from loadcast.operators.weather import pivot_sites
 from loadcast.plans.inputs import read_features, stage_split_features
 from loadcast.sources import workspace
 from tests.helpers import assert_same
+from tests.test_scale import configured
 from tests.test_shapley import applied, split
 
 
@@ -77,3 +81,22 @@ def test_finished_shuffles_leave_the_disk_while_models_train(spark, awkward_dir,
         return model
 
     assert Forecaster.train(stage_split_features(spark, awkward_dir), {"forest": learner}).models
+
+
+def test_a_join_and_the_sort_after_it_share_one_shuffle(spark):
+    left = spark.range(3000).selectExpr("nullif(id % 3, 2) AS zone_id", "id div 6 AS ts", "id AS a")
+    right = spark.range(600, 4000).selectExpr("nullif(id % 3, 2) AS zone_id", "id div 5 AS ts", "id AS b")
+    with small_tasks(50_000):
+        rows = sort_series(join_in_ranges(left, right, ["zone_id", "ts"]), ["zone_id", "ts", "b", "a"])
+    assert plan(rows).count("Exchange") == 1
+    assert rows.collect() == left.join(right, ["zone_id", "ts"]).orderBy("zone_id", "ts", "b", "a").collect()
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_sites_are_widened_across_batch_boundaries(spark, tasks):
+    ts = "timestamp_ntz '2025-01-01' + make_dt_interval(0, id % 31) AS ts"
+    keys = ["nullif(id % 3, 2) AS zone_id", ts, "int(nullif(id % 5, 0)) AS slot"]
+    rows = spark.range(700).where("id % 7 > 0").selectExpr(*keys, "double(nullif(id % 11, 0)) AS v")
+    means = (F.expr(f"avg(v) FILTER (WHERE slot = {slot}) AS v_{slot}") for slot in (1, 2, 9))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_same(pivot_sites(rows, ["v"], (1, 2, 9), tasks), rows.groupBy("zone_id", "ts").agg(*means))
