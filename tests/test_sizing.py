@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from loadcast.models.forecasting import Forecaster
 from loadcast.models.training import fit_forest
-from loadcast.operators import sizing
+from loadcast.operators import market, sizing
 from loadcast.operators.joins import join_in_ranges
 from loadcast.operators.rows import sort_series
 from loadcast.operators.weather import pivot_sites
 from loadcast.plans.inputs import read_features, stage_split_features
 from loadcast.sources import workspace
+from loadcast.sources.stored import series_table
 from tests.helpers import assert_same
 from tests.test_scale import configured
 from tests.test_shapley import applied, split
@@ -100,3 +101,27 @@ def test_sites_are_widened_across_batch_boundaries(spark, tasks):
     means = (F.expr(f"avg(v) FILTER (WHERE slot = {slot}) AS v_{slot}") for slot in (1, 2, 9))
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         assert_same(pivot_sites(rows, ["v"], (1, 2, 9), tasks), rows.groupBy("zone_id", "ts").agg(*means))
+
+
+def messages(spark):
+    ts = "timestamp_seconds(1700000000 + id * 900)"
+    key = ["id % 3 AS zone_id", "if(id % 2 = 0, 'wind', 'solar') AS series", f"{ts} AS ts"]
+    return spark.range(10_000).selectExpr(*key, "1d AS mw", f"{ts} AS fetched_at", "id AS msg_id")
+
+
+def test_current_values_are_stored_from_the_tasks_that_chose_them(spark, output_dir):
+    table = series_table(spark, output_dir, F.col("ts").cast("timestamp_ntz"), ranged=True)
+    with small_tasks():
+        table.upsert(messages(spark), market.current_values)
+    assert len(table.paths()) < len(table.read().inputFiles()) <= len(table.paths()) + 3
+    assert_same(table.read(), messages(spark))
+
+
+def test_a_refresh_looks_up_only_the_values_that_it_may_have_changed(spark):
+    before = messages(spark)
+    revised = before.where("msg_id = 9999").withColumn("mw", F.lit(2.0))
+    with patch.object(market, "join_large", wraps=market.join_large) as join:
+        changes = market.value_changes(before, before.where("msg_id < 9999").union(revised), revised)
+    assert [side.count() for side in join.call_args.args[:2]] == [1, 1]
+    outcomes = changes.groupBy("outcome", "old_mw").count().collect()
+    assert sorted(outcomes) == [("unchanged", 1, 9999), ("updated", 1, 1)]
