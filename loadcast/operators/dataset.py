@@ -11,6 +11,7 @@ from loadcast.functions.times import days, midnight, to_wall_clock
 from loadcast.operators.joins import attach, join_in_ranges, join_large
 from loadcast.operators.market import with_occurrence
 from loadcast.operators.rows import dedupe_first, first_by_id
+from loadcast.operators.sizing import reduce_in_ranges
 from loadcast.operators.spline import interpolate_cubic
 from loadcast.settings import (
     BACKTEST_START,
@@ -34,8 +35,12 @@ def observations(dataset: DataFrame, measures: Sequence[str] = MEASURES, keep: S
     """One row per zone and time, the first in file order, with the ``keep`` columns and finite or null measures."""
     columns = ["zone_id", "ts", *keep, *measures]
     rows, key = dataset.select(*dict.fromkeys(["row_id", *columns])), ["ts", "zone_id"]
-    narrow = len(measures) <= len(MARKET_COLUMNS)
-    first = first_by_id(rows, key, "row_id") if narrow else dedupe_first(rows, key, ["row_id"])
+
+    def first_rows(rows: DataFrame) -> DataFrame:
+        narrow = len(measures) <= len(MARKET_COLUMNS)
+        return first_by_id(rows, key, "row_id") if narrow else dedupe_first(rows, key, ["row_id"])
+
+    first = reduce_in_ranges(rows, ["zone_id", "ts"], first_rows) if len(measures) > 1 else first_rows(rows)
     return first.select(*columns).withColumns(finite_columns(measures))
 
 

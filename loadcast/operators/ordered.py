@@ -50,10 +50,12 @@ def with_neighbours(
     block: Column,
     before: Mapping[str, Column] | None = None,
     after: Mapping[str, Column] | None = None,
+    tasks: int = 1,
 ) -> DataFrame:
     """Add the nearest non-null value of some expressions strictly before or after each row, however far away.
 
-    ``order`` must be unique within a group and ``block`` must never decrease along it.
+    ``order`` must be unique within a group and ``block`` must never decrease along it. ``tasks`` is as in
+    :func:`join_large`.
     """
     wanted = [(name, value, F.asc, F.max_by) for name, value in (before or {}).items()]
     wanted += [(name, value, F.desc, F.min_by) for name, value in (after or {}).items()]
@@ -67,7 +69,7 @@ def with_neighbours(
     blocks = df.withColumn("_block", block)
     from_other_blocks = blocks.groupBy(*block_keys).agg(*edges).select(*block_keys, *carried)
     # The join brings each block's rows together, so the windows need no shuffle of their own.
-    return join_large(blocks, from_other_blocks, block_keys).withColumns(nearest).drop("_block")
+    return join_large(blocks, from_other_blocks, block_keys, tasks=tasks).withColumns(nearest).drop("_block")
 
 
 def with_weight_around(df: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:

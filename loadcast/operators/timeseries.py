@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loadcast.functions.times import day_number, days, midnight, step_number, step_start, time_block, time_of_day
 from loadcast.operators.joins import attach, join_large
 from loadcast.operators.ordered import with_neighbours, with_position
+from loadcast.operators.sizing import task_count
 from loadcast.settings import STEP_MINUTES, TARGET, ZONE
 from loadcast.sources.workspace import materialize
 
@@ -119,7 +120,9 @@ def interpolate_linear(
         return F.coalesce(name, y0 + (y1 - y0) * (F.col("_x") - x0) / (x1 - x0), y0)
 
     numbered = with_position(df, keys, ["ts"], "_x")
-    around = with_neighbours(numbered, keys, "_x", F.floor(F.col("_x") / block_rows), known_points(0), known_points(1))
+    before, after = known_points(0), known_points(1)
+    tasks = task_count(numbered, elements=len(before) + len(after))
+    around = with_neighbours(numbered, keys, "_x", F.floor(F.col("_x") / block_rows), before, after, tasks)
     return around.withColumns({name: filled(name) for name in cols}).select(*df.columns)
 
 

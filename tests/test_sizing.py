@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from loadcast.models.forecasting import Forecaster
 from loadcast.models.training import fit_forest
 from loadcast.operators import market, sizing
+from loadcast.operators.dataset import observations
 from loadcast.operators.joins import join_in_ranges
 from loadcast.operators.rows import sort_series
+from loadcast.operators.timeseries import interpolate_linear
 from loadcast.operators.weather import pivot_sites
 from loadcast.plans.inputs import read_features, stage_split_features
 from loadcast.sources import workspace
@@ -125,3 +127,26 @@ def test_a_refresh_looks_up_only_the_values_that_it_may_have_changed(spark):
     assert [side.count() for side in join.call_args.args[:2]] == [1, 1]
     outcomes = changes.groupBy("outcome", "old_mw").count().collect()
     assert sorted(outcomes) == [("unchanged", 1, 9999), ("updated", 1, 1)]
+
+
+def series(spark, zones: int = 1):
+    ts = "timestamp_ntz '2025-01-01' + make_dt_interval(0, id) AS ts"
+    return spark.range(6000).selectExpr(f"id % {zones} AS zone_id", ts, "double(id) AS a", "double(id % 97) AS b")
+
+
+@pytest.mark.parametrize("width", [2, 8])
+def test_scan_tasks_do_not_hold_the_observations(spark, width):
+    measures = {f"m{number}": F.col("a") for number in range(width)}
+    rows = series(spark).withColumns(measures).withColumn("row_id", F.explode(F.lit([1, 2])))
+    with small_tasks(700_000 if width > 2 else 500_000):
+        first = observations(rows.withColumn("m0", F.col("row_id").cast("double")), list(measures))
+    assert not re.search("Sort|Aggregate", plan(first).rpartition("Exchange")[2])
+    assert dict(first.groupBy("m0").count().collect()) == {1: 6000}
+
+
+def test_lines_are_drawn_in_bounded_tasks(spark):
+    holes = series(spark).withColumn("a", F.expr("if(a % 7 = 0, a, null)"))
+    with small_tasks(50_000):
+        filled = interpolate_linear(holes, ["a", "b"], block_rows=32)
+    assert max(task_sizes(filled)) < 1000
+    assert_same(filled, series(spark))
