@@ -26,13 +26,22 @@ _Step = Callable[[DataFrame], DataFrame]
 
 
 def _maintain(
-    messages: DataFrame, output_dir: str | None, name: str, resolve: _Step, derive: _Step, time_column: str
+    messages: DataFrame,
+    output_dir: str | None,
+    name: str,
+    resolve: _Step,
+    derive: _Step,
+    time_column: str,
+    row_wise: bool = False,
 ) -> DataFrame:
-    """Keep what ``resolve`` leaves in ``<name>_values``, and ``derive`` ``name`` anew for the days that get rows."""
+    """Keep what ``resolve`` leaves in ``<name>_values``, and ``derive`` ``name`` anew for the days that get rows.
+
+    ``resolve`` leaves its rows in ranges of time, and a ``row_wise`` derivation keeps the stored ones so.
+    """
     spark = messages.sparkSession
     output_dir = output_folder(spark, output_dir)
-    values = series_table(spark, f"{output_dir}/{name}_values", to_utc_clock("ts"))
-    derived = series_table(spark, f"{output_dir}/{name}", to_utc_clock(time_column))
+    values = series_table(spark, f"{output_dir}/{name}_values", to_utc_clock("ts"), ranged=True)
+    derived = series_table(spark, f"{output_dir}/{name}", to_utc_clock(time_column), ranged=row_wise)
 
     def merge(batch: DataFrame) -> None:
         parts = values.upsert(batch, resolve)
@@ -43,8 +52,8 @@ def _maintain(
 
 def stream_market_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain ``live_market``, the joined market table, without reading the whole feed again."""
-    messages = series_messages(stream_landed(spark, data_dir, "market_feed"))
-    return _maintain(as_revisions(messages), output_dir, "live_market", latest_revisions, join_market, "ts")
+    revisions = as_revisions(series_messages(stream_landed(spark, data_dir, "market_feed")))
+    return _maintain(revisions, output_dir, "live_market", latest_revisions, join_market, "ts", row_wise=True)
 
 
 def stream_hourly_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import re
 import time
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loadcast.models.forecasting import Forecaster
@@ -20,7 +22,9 @@ from loadcast.operators.weather import pivot_sites
 from loadcast.plans.inputs import read_features, stage_split_features
 from loadcast.sources import workspace
 from loadcast.sources.stored import series_table
-from tests.helpers import assert_same
+from loadcast.streaming.final_state_sql import LIVE_MARKET
+from loadcast.streaming.market import stream_market_table
+from tests.helpers import assert_same, sql
 from tests.test_scale import configured
 from tests.test_shapley import applied, split
 
@@ -150,3 +154,21 @@ def test_lines_are_drawn_in_bounded_tasks(spark):
         filled = interpolate_linear(holes, ["a", "b"], block_rows=32)
     assert max(task_sizes(filled)) < 1000
     assert_same(filled, series(spark))
+
+
+@contextmanager
+def written_plans(method: str):
+    plans, write = [], getattr(DataFrameWriter, method)
+
+    def recorded(writer, *args, **options):
+        plans.append(plan(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, method, recorded):
+        yield plans
+
+
+def test_the_live_market_table_takes_one_shuffle(spark, awkward_dir):
+    with small_tasks(), written_plans("parquet") as plans:
+        assert_same(stream_market_table(spark, awkward_dir), sql(awkward_dir, LIVE_MARKET))
+    assert not any("REBALANCE" in text for text in plans) and "Exchange" not in plans[-1]
