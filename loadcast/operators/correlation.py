@@ -18,6 +18,7 @@ from loadcast.functions.numeric import clip
 from loadcast.operators.features import CATEGORIES, NUMERIC_FEATURES, numeric_view
 from loadcast.operators.joins import attach
 from loadcast.operators.ordered import MAX_GROUP_ROWS, with_weight_around
+from loadcast.operators.sizing import task_count
 from loadcast.operators.timeseries import BLOCK_ROWS
 from loadcast.settings import TARGET, ZONE
 from loadcast.sources.workspace import materialize
@@ -34,7 +35,7 @@ _PRODUCTS = "column_a string, column_b string, n bigint, sum_a double, sum_b dou
 class _BlockRanking:
     """How a long series is ranked: ``lookup`` gives each block some rows, from which ``ranks`` ranks its values."""
 
-    lookup: Callable[[DataFrame, Sequence[str]], DataFrame]
+    lookup: Callable[[DataFrame, Sequence[str], int], DataFrame]
     ranks: Callable[[np.ndarray, pa.Table], np.ndarray]
 
 
@@ -51,7 +52,7 @@ def _own_ranks(values: np.ndarray) -> np.ndarray:
     return (2 * np.cumsum(counts) - counts - len(values))[place]
 
 
-def _value_ranks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _value_ranks(blocks: DataFrame, keys: Sequence[str], _n_columns: int) -> DataFrame:
     counts = (
         blocks.select(*keys, "block", F.posexplode("values").alias("column", "value"))
         .groupBy(*keys, "block", "column", "value")
@@ -70,13 +71,16 @@ def _looked_up_ranks(values: np.ndarray, ranked: pa.Table) -> np.ndarray:
     return rank[np.column_stack(found)]
 
 
-def _quantile_sketches(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    shares = F.expr(f"array({', '.join(f'{(i + 0.5) / SKETCH_QUANTILES}d' for i in range(SKETCH_QUANTILES))})")
-    sketches = (
-        blocks.select(*keys, F.posexplode("values").alias("column", "value"))
-        .groupBy(*keys, "column")
-        .agg(F.percentile_approx("value", shares, 4 * SKETCH_QUANTILES).alias("cuts"))
-    )
+def _quantile_sketches(blocks: DataFrame, keys: Sequence[str], n_columns: int) -> DataFrame:
+    """All columns are sketched side by side. As a row per value they would be too many groups, which Spark sorts."""
+    shares = [(i + 0.5) / SKETCH_QUANTILES for i in range(SKETCH_QUANTILES)]
+    settings = f"from_json('{shares}', 'array<double>'), {4 * SKETCH_QUANTILES}"
+    cuts = F.expr(f"array({', '.join(f'percentile_approx(`values`[{at}], {settings})' for at in range(n_columns))})")
+    # A sketch buffers its values, so a task must not get too many.
+    tasks = task_count(blocks.select(*keys), elements=n_columns)
+    bounded = blocks.repartitionByRange(tasks, *keys, "block") if blocks.rdd.getNumPartitions() < tasks else blocks
+    per_series = bounded.groupBy(*keys).agg(cuts.alias("cuts"))
+    sketches = per_series.select(*keys, F.posexplode("cuts").alias("column", "cuts"))
     return attach(sketches, blocks.select(*keys, "block").distinct(), keys, spread=["column"])
 
 
@@ -142,7 +146,7 @@ def spearman_matrix(
     block = F.pmod(F.hash("ts"), F.ceil(F.col("count") / BLOCK_ROWS))
     values = materialize(attach(values, too_long, keys, "left").withColumn("block", block))
     short, blocks, block_ranks = values.where(F.isnull("count")), values.where(F.isnotnull("count")), long_series.ranks
-    lookup = long_series.lookup(blocks, keys)
+    lookup = long_series.lookup(blocks, keys, len(cols))
     # Renaming gives the lookup's columns identities of their own, which a cogroup of related tables needs.
     by_block = blocks.groupBy(*keys, "block").cogroup(lookup.toDF(*lookup.columns).groupBy(*keys, "block"))
     of_short = short.groupBy(*keys).applyInArrow(of_series, schema)

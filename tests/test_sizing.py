@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadcast.models.forecasting import Forecaster
 from loadcast.models.training import fit_forest
 from loadcast.operators import market, sizing
+from loadcast.operators.correlation import SKETCHED, spearman_matrix
 from loadcast.operators.dataset import observations
 from loadcast.operators.joins import join_in_ranges
 from loadcast.operators.rows import sort_series
@@ -172,3 +173,10 @@ def test_the_live_market_table_takes_one_shuffle(spark, awkward_dir):
     with small_tasks(), written_plans("parquet") as plans:
         assert_same(stream_market_table(spark, awkward_dir), sql(awkward_dir, LIVE_MARKET))
     assert not any("REBALANCE" in text for text in plans) and "Exchange" not in plans[-1]
+
+
+def test_sketches_are_made_without_a_row_per_value(spark):
+    sketched = spearman_matrix(series(spark, 3), ["a", "b"], long_series=SKETCHED, max_group_rows=0)
+    assert "posexplode(values" not in plan(sketched)
+    exact = {row.zone_id: row.rho for row in spearman_matrix(series(spark, 3), ["a", "b"]).collect()}
+    assert {row.zone_id: row.rho for row in sketched.collect()} == pytest.approx(exact, abs=0.01)
