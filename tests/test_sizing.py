@@ -22,6 +22,8 @@ from loadcast.operators.rows import sort_series
 from loadcast.operators.timeseries import interpolate_linear
 from loadcast.operators.weather import pivot_sites
 from loadcast.plans.inputs import read_features, stage_split_features
+from loadcast.plans.market import market_feed_validation
+from loadcast.plans.market_sql import MARKET_FEED_VALIDATION
 from loadcast.sources import grib, workspace
 from loadcast.sources.stored import series_table
 from loadcast.streaming.final_state_sql import LIVE_MARKET
@@ -194,3 +196,9 @@ def test_fields_of_one_layout_are_unpacked_together():
     # A field whose data is cut off, made up for the test.
     with pytest.raises(ValueError):
         grib._unpack([field(0, b"\x5a\x5a"), field(0, b"")], 3)
+
+
+def test_scan_tasks_do_not_hold_the_messages_to_validate(spark, awkward_dir):
+    with patch.object(sizing, "_LEAST_TASK_BYTES", 1000), written_plans("save") as plans:
+        assert_same(market_feed_validation(spark, awkward_dir), sql(awkward_dir, MARKET_FEED_VALIDATION))
+    assert ["Aggregate" in text.rpartition("Exchange")[2] for text in plans] == [False, False]
