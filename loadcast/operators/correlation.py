@@ -18,7 +18,7 @@ from loadcast.functions.numeric import clip
 from loadcast.operators.features import CATEGORIES, NUMERIC_FEATURES, numeric_view
 from loadcast.operators.joins import attach
 from loadcast.operators.ordered import MAX_GROUP_ROWS, with_weight_around
-from loadcast.operators.sizing import task_count
+from loadcast.operators.sizing import in_tasks, task_count
 from loadcast.operators.timeseries import BLOCK_ROWS
 from loadcast.settings import TARGET, ZONE
 from loadcast.sources.workspace import materialize
@@ -138,18 +138,21 @@ def spearman_matrix(
 
     values = train.select(*keys, "ts", numeric_view(cols).alias("values"))
     schema = f"{values.select(*keys).schema.toNullable().toDDL()}, {_PRODUCTS}"
-    sizes = (train if counted is None else counted).groupBy(*keys).count()
-    too_long = materialize(sizes.where(F.col("count") > max_group_rows))
-    if too_long.isEmpty():
-        return _pearson(values.groupBy(*keys).applyInArrow(of_series, schema), keys)
+    sizes = materialize((train if counted is None else counted).groupBy(*keys).count())
+    n_rows, longest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    tasks = task_count(values, n_rows, len(cols))
+    if longest <= max_group_rows:
+        return _pearson(in_tasks(values, keys, tasks).groupBy(*keys).applyInArrow(of_series, schema), keys)
 
+    too_long = sizes.where(F.col("count") > max_group_rows)
     block = F.pmod(F.hash("ts"), F.ceil(F.col("count") / BLOCK_ROWS))
-    values = materialize(attach(values, too_long, keys, "left").withColumn("block", block))
+    values = materialize(attach(values, too_long, keys, "left", tasks=tasks).withColumn("block", block))
     short, blocks, block_ranks = values.where(F.isnull("count")), values.where(F.isnotnull("count")), long_series.ranks
     lookup = long_series.lookup(blocks, keys, len(cols))
     # Renaming gives the lookup's columns identities of their own, which a cogroup of related tables needs.
-    by_block = blocks.groupBy(*keys, "block").cogroup(lookup.toDF(*lookup.columns).groupBy(*keys, "block"))
-    of_short = short.groupBy(*keys).applyInArrow(of_series, schema)
+    lookups = lookup.toDF(*lookup.columns).groupBy(*keys, "block")
+    by_block = in_tasks(blocks, [*keys, "block"], tasks).groupBy(*keys, "block").cogroup(lookups)
+    of_short = in_tasks(short, keys, tasks).groupBy(*keys).applyInArrow(of_series, schema)
     return _pearson(of_short.unionByName(by_block.applyInArrow(of_block, schema)), keys)
 
 

@@ -202,3 +202,10 @@ def test_scan_tasks_do_not_hold_the_messages_to_validate(spark, awkward_dir):
     with patch.object(sizing, "_LEAST_TASK_BYTES", 1000), written_plans("save") as plans:
         assert_same(market_feed_validation(spark, awkward_dir), sql(awkward_dir, MARKET_FEED_VALIDATION))
     assert ["Aggregate" in text.rpartition("Exchange")[2] for text in plans] == [False, False]
+
+
+def test_series_are_ranked_in_counted_tasks(spark):
+    with small_tasks(100_000):
+        matrix = spearman_matrix(series(spark, 30), ["a", "b"])
+    assert re.search(r"hashpartitioning\(zone_id#\d+L, 4\), REPARTITION_BY_NUM", plan(matrix))
+    assert_same(matrix, spearman_matrix(series(spark, 30), ["a", "b"]))
