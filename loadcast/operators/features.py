@@ -111,7 +111,8 @@ def zscore(train: DataFrame, cols: Sequence[str], keys: Sequence[str] = ZONE) ->
     """
     rows = materialize(train.select(*keys, "ts", numeric_view(cols).alias("values")))
     scores = F.transform("values", lambda value, at: F.try_divide(value - F.col("means")[at], F.col("deviations")[at]))
-    return attach(rows, column_moments(rows, F.col("values"), keys), keys).select(*keys, "ts", scores.alias("scores"))
+    moments, tasks = column_moments(rows, F.col("values"), keys), task_count(rows, elements=len(cols))
+    return attach(rows, moments, keys, tasks=tasks).select(*keys, "ts", scores.alias("scores"))
 
 
 def feature_matrix(features: DataFrame, selection: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from loadcast.models.training import fit_forest
 from loadcast.operators import market, sizing
 from loadcast.operators.correlation import SKETCHED, spearman_matrix
 from loadcast.operators.dataset import observations
+from loadcast.operators.features import zscore
 from loadcast.operators.joins import join_in_ranges
 from loadcast.operators.rows import sort_series
 from loadcast.operators.timeseries import interpolate_linear
@@ -209,3 +210,10 @@ def test_series_are_ranked_in_counted_tasks(spark):
         matrix = spearman_matrix(series(spark, 30), ["a", "b"])
     assert re.search(r"hashpartitioning\(zone_id#\d+L, 4\), REPARTITION_BY_NUM", plan(matrix))
     assert_same(matrix, spearman_matrix(series(spark, 30), ["a", "b"]))
+
+
+def test_scores_meet_moments_too_many_to_broadcast_in_bounded_tasks(spark):
+    with small_tasks(20_000), configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = zscore(series(spark, 30), ["a", "b"])
+        assert max(task_sizes(scores)) < 800
+    assert_same(scores, zscore(series(spark, 30), ["a", "b"]))
