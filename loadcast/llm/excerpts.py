@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.llm.blocks import Blocks, key_counter
-from loadcast.llm.corpus import Columns, as_lists, map_batches, text_slices
+from loadcast.llm.corpus import Columns, arrow_schema, as_lists, map_batches, text_slices
 from loadcast.llm.hashing import gram_hashes
 from loadcast.operators.joins import attach, join_large, look_up
 from loadcast.sources.workspace import materialize, stage
@@ -26,6 +26,7 @@ from loadcast.sources.workspace import materialize, stage
 SPANS = "row long, start long, end long"
 SPAN_LIST = "array<struct<start: long, end: long>>"
 
+_PLACES = "row long, doc_id long, start long, length long, content binary"
 _CUT_FIELDS = ("key", "start", "length", "anchor_at", "first_byte", "stop_byte")
 _POSITION = np.uint64(2**32 - 1)
 
@@ -48,6 +49,7 @@ class RepeatSearch:
     ``solve`` gets all excerpts of some anchors, fewer than twice ``max_excerpts``, and returns their repeated spans.
     ``canonical`` spells equal runs of units alike. ``is_repeat`` is a SQL condition on an excerpt's ``doc_id``, its
     number of identical ``copies`` and their smallest id ``first_id``: whether these copies alone make it a repeat.
+    It must hold from the third copy on wherever ``doc_id`` is above ``first_id``; such copies may go uncounted.
     """
 
     window: int
@@ -143,22 +145,50 @@ def _whole_keys(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa
         yield held
 
 
+def _settle_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Pass on the first copies of each excerpt in a batch. The later ones are repeats whatever else the corpus holds.
+
+    Those that overlap in their text are joined into one stretch, which has no ``content``.
+    """
+    for batch in filter(len, batches):
+        text = batch["content"].dictionary_encode().indices.to_numpy()
+        ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
+        order = np.lexsort((ids, text))
+        first = text[order].searchsorted(text[order])
+        is_later = (np.arange(len(order)) >= first + 2) & (ids[order] > ids[order][first])
+        yield dict(zip(batch.column_names, batch.take(order[~is_later]).columns))
+        if is_later.any():
+            later = batch.drop_columns("content").take(order[is_later])
+            later = later.sort_by([("row", "ascending"), ("start", "ascending")])
+            row, start, length = (later[name].to_numpy() for name in ("row", "start", "length"))
+            end = start + length
+            opens = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (start[1:] > end[:-1])]))
+            stretches = dict(zip(later.column_names, later.take(opens).columns))
+            lengths = np.maximum.reduceat(end, opens) - start[opens]
+            yield stretches | {"length": lengths, "content": pa.nulls(len(opens), pa.binary())}
+
+
 def _solve_crowded(excerpts: DataFrame, search: RepeatSearch) -> DataFrame:
-    places = excerpts.withColumn("text", search.canonical("content"))
+    thinned = stage(map_batches(excerpts.select(*arrow_schema(_PLACES).names), _settle_copies, _PLACES))
+    settled = thinned.where(F.isnull("content")).selectExpr("row", "start", "start + length AS `end`")
+    places = thinned.where(F.isnotnull("content")).withColumn("text", search.canonical("content"))
     distinct = Blocks(places.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     finer = replace(search, anchor=search.window - (search.window - search.anchor) // 13)
     inside = repeated_spans(shared_excerpts(distinct, finer), finer)
-    inside = inside.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    # All windows of an excerpt hold its anchor, so the repeated ones form a single span.
+    inside = inside.groupBy("row").agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
 
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     known = distinct.rows.select("row", digest, "copies", F.col("doc_id").alias("first_id"))
     known = join_large(known, inside, ["row"], "left").drop("row")
     places = places.select(digest, "row", "doc_id", F.col("start").alias("at"), "length")
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("length").alias("end")))
+    whole = F.struct(F.lit(0).cast("long").alias("start"), F.col("length").alias("end"))
     return (
         look_up(places, known, ["digest"], ["row", "at"], "inner")
-        .select("row", "at", F.inline(F.when(F.expr(search.is_repeat), whole).otherwise(F.col("spans"))))
-        .selectExpr("row", "at + start AS start", "at + `end` AS `end`")
+        .withColumn("span", F.when(F.expr(search.is_repeat), whole).otherwise(F.col("span")))
+        .where(F.isnotnull("span"))
+        .selectExpr("row", "at + span.start AS start", "at + span.`end` AS `end`")
+        .unionByName(settled)
     )
 
 

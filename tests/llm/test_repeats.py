@@ -3,13 +3,14 @@
 import hashlib
 from collections import Counter
 from itertools import groupby
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadcast.llm import queries, queries_sql
+from loadcast.llm import excerpts, queries, queries_sql
 from loadcast.llm.substring_dedup import remove_repeated_words
 from loadcast.llm.suffix_automaton import build_automaton, matching_statistics
 from loadcast.llm.suffix_dedup import remove_repeated_bytes
@@ -76,6 +77,14 @@ def test_removed_words_match_brute_force(spark, limits):
     same_rows(found, brute_force_words(corpus()))
 
 
+def test_a_large_group_of_copies_is_settled_before_the_shuffle(spark):
+    rows = [(doc_id, prose("copied", 300)) for doc_id in range(400)]
+    with patch.object(excerpts, "look_up", wraps=excerpts.look_up) as look_up:
+        found = remove_repeated_words(documents(spark, rows), broadcast_bytes=0, shard_excerpts=64).collect()
+    assert {row.doc_id: [*map(tuple, row.spans)] for row in found} == {n: [(0, 300)] * (n > 0) for n in range(400)}
+    assert 0 < look_up.call_args.args[0].count() < len(rows)
+
+
 def test_byte_checksums_of_the_sample_match_brute_force(spark, tiny_dir):
     rows = zip(*pq.read_table(f"{tiny_dir}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values())
     expected = [
