@@ -76,10 +76,9 @@ def _quantile_sketches(blocks: DataFrame, keys: Sequence[str], n_columns: int) -
     shares = [(i + 0.5) / SKETCH_QUANTILES for i in range(SKETCH_QUANTILES)]
     settings = f"from_json('{shares}', 'array<double>'), {4 * SKETCH_QUANTILES}"
     cuts = F.expr(f"array({', '.join(f'percentile_approx(`values`[{at}], {settings})' for at in range(n_columns))})")
-    # A sketch buffers its values, so a task must not get too many.
-    tasks = task_count(blocks.select(*keys), elements=n_columns)
-    bounded = blocks.repartitionByRange(tasks, *keys, "block") if blocks.rdd.getNumPartitions() < tasks else blocks
-    per_series = bounded.groupBy(*keys).agg(cuts.alias("cuts"))
+    # A sketch buffers its values, so a task must not get too many. A series that fits one is sketched whole.
+    tasks, part = task_count(blocks.select(*keys), elements=n_columns), F.col("block") * BLOCK_ROWS / MAX_GROUP_ROWS
+    per_series = blocks.repartition(tasks, *keys, F.floor(part)).groupBy(*keys).agg(cuts.alias("cuts"))
     sketches = per_series.select(*keys, F.posexplode("cuts").alias("column", "cuts"))
     return attach(sketches, blocks.select(*keys, "block").distinct(), keys, spread=["column"])
 

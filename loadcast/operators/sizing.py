@@ -18,7 +18,7 @@ _CROWD_SAMPLE = 0.001
 
 
 def row_bytes(rows: DataFrame, elements: int = 0) -> int:
-    """About how large a row of numbers and short names is in memory, with so many ``elements`` in its nested columns."""
+    """About how large a row of numbers and short names is in memory, with so many ``elements`` in nested columns."""
     names = sum(kind == "string" for _, kind in rows.dtypes)
     return _WORD_BYTES * (2 + len(rows.columns) + 2 * names + elements)
 

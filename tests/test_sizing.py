@@ -217,3 +217,8 @@ def test_scores_meet_moments_too_many_to_broadcast_in_bounded_tasks(spark):
         scores = zscore(series(spark, 30), ["a", "b"])
         assert max(task_sizes(scores)) < 800
     assert_same(scores, zscore(series(spark, 30), ["a", "b"]))
+
+
+def test_the_sketch_of_a_short_series_does_not_depend_on_partitions(spark):
+    layouts = (series(spark).repartition(partitions) for partitions in (1, 5))
+    assert_same(*(spearman_matrix(rows, ["a", "b"], long_series=SKETCHED, max_group_rows=0) for rows in layouts))
