@@ -54,7 +54,7 @@ def test_wide_rows_meet_their_lags_without_being_sorted(spark, windy_dir, capsys
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("job", [daily.explain_fresh_forecast])
+@pytest.mark.parametrize("job", [daily.explain_fresh_forecast, daily.forecast_from_csv])
 def test_the_shuffles_of_the_ingest_are_freed_before_the_forecast(spark, monkeypatch, job):
     folders = [Path(str(folder)) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
     own = set()
