@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadcast.operators.features import NUMERIC_FEATURES
-from loadcast.plans import daily, forecast
+from loadcast.plans import daily, forecast, training
 from loadcast.plans.inputs import read_features
 from loadcast.settings import MODELS
 from loadcast.sources.workspace import shared_folder
@@ -23,6 +23,7 @@ def stop(*_):
 NO_FITS = dict.fromkeys(MODELS, stop)
 JOBS = [
     partial(forecast.run_forecast, learners=NO_FITS),
+    partial(training.model_leaderboard, learners=NO_FITS),
 ]
 
 
