@@ -8,9 +8,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from loadcast.models import encoding
 from loadcast.operators.features import NUMERIC_FEATURES
 from loadcast.plans import daily, forecast, training
 from loadcast.plans.inputs import read_features
+from loadcast.session import METHOD_LIMIT_SETTING
 from loadcast.settings import MODELS
 from loadcast.sources.workspace import shared_folder
 from tests.helpers import Stopped
@@ -76,3 +78,20 @@ def test_the_shuffles_of_the_ingest_are_freed_before_the_forecast(spark, monkeyp
     while own & files() and time.monotonic() < deadline:
         time.sleep(0.2)
     assert own and not own & files()
+
+
+@pytest.mark.parametrize(("given", "used"), [(None, "8000"), ("20000", "20000")])
+def test_features_are_selected_by_compiled_code_in_any_session(spark, windy_dir, monkeypatch, given, used):
+    session, limits = spark.newSession(), []
+    session.conf.unset(METHOD_LIMIT_SETTING)
+    if given:
+        session.conf.set(METHOD_LIMIT_SETTING, given)
+
+    def select_features(*_, **__):
+        limits.append(session.conf.get(METHOD_LIMIT_SETTING))
+        stop()
+
+    monkeypatch.setattr(encoding, "select_features", select_features)
+    with pytest.raises(Stopped):
+        forecast.forecast_timeline(session, windy_dir)
+    assert limits == [used] and session.conf.get(METHOD_LIMIT_SETTING, None) == given
