@@ -10,7 +10,7 @@ import pytest
 
 from loadcast.models import encoding
 from loadcast.operators.features import NUMERIC_FEATURES
-from loadcast.plans import daily, forecast, training
+from loadcast.plans import daily, forecast, retraining, training
 from loadcast.plans.inputs import read_features
 from loadcast.session import METHOD_LIMIT_SETTING
 from loadcast.settings import MODELS
@@ -26,6 +26,7 @@ NO_FITS = dict.fromkeys(MODELS, stop)
 JOBS = [
     partial(forecast.run_forecast, learners=NO_FITS),
     partial(training.model_leaderboard, learners=NO_FITS),
+    partial(retraining.retrain_and_promote, learners=NO_FITS),
 ]
 
 
