@@ -4,11 +4,14 @@ import time
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from loadcast.models import encoding
+from loadcast.operators.correlation import _own_ranks
 from loadcast.operators.features import NUMERIC_FEATURES
 from loadcast.plans import daily, forecast, retraining, training
 from loadcast.plans.inputs import read_features
@@ -96,3 +99,10 @@ def test_features_are_selected_by_compiled_code_in_any_session(spark, windy_dir,
     with pytest.raises(Stopped):
         forecast.forecast_timeline(session, windy_dir)
     assert limits == [used] and session.conf.get(METHOD_LIMIT_SETTING, None) == given
+
+
+def test_a_constant_column_is_ranked_without_a_sort():
+    with patch.object(np, "unique", wraps=np.unique) as sort:
+        assert list(_own_ranks(np.full(3, 2.5))) == [0, 0, 0]
+        assert list(_own_ranks(np.array([2.5, 1.0, 2.5]))) == [1, -2, 1]
+    assert sort.call_count == 1
