@@ -30,6 +30,7 @@ JOBS = [
     partial(forecast.run_forecast, learners=NO_FITS),
     partial(training.model_leaderboard, learners=NO_FITS),
     partial(retraining.retrain_and_promote, learners=NO_FITS),
+    partial(training.fit_forest_importance, learner=stop),
 ]
 
 
