@@ -9,15 +9,19 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from loadcast.models import encoding
+from loadcast.models.training import fit_forest
 from loadcast.operators.correlation import _own_ranks
 from loadcast.operators.features import NUMERIC_FEATURES
 from loadcast.plans import daily, forecast, retraining, training
 from loadcast.plans.inputs import read_features
-from loadcast.session import METHOD_LIMIT_SETTING
+from loadcast.session import METHOD_LIMIT_SETTING, concurrently
 from loadcast.settings import MODELS
-from loadcast.sources.workspace import shared_folder
+from loadcast.sources.workspace import materialize, shared_folder
 from tests.helpers import Stopped
 
 
@@ -107,3 +111,21 @@ def test_a_constant_column_is_ranked_without_a_sort():
         assert list(_own_ranks(np.full(3, 2.5))) == [0, 0, 0]
         assert list(_own_ranks(np.array([2.5, 1.0, 2.5]))) == [1, -2, 1]
     assert sort.call_count == 1
+
+
+def test_a_forest_is_the_same_without_the_job_that_writes_its_node_ids(spark):
+    features = array_to_vector(F.array(*map(F.rand, range(4))))
+    columns = {"features": features, "label": F.rint(F.rand(9) * 100), "weight": F.lit(1.0)}
+    examples = materialize(spark.range(2000, numPartitions=1).withColumns(columns))
+    plain = RandomForestRegressor(
+        numTrees=2, maxDepth=12, featureSubsetStrategy="sqrt", cacheNodeIds=True, seed=42, weightCol="weight"
+    )
+
+    def trees_and_jobs(group: str, fit) -> tuple[list[str], int]:
+        spark.sparkContext.setJobGroup(group, group)
+        trees = fit(examples).toDebugString.splitlines()[1:]
+        return trees, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    fits = {"own forest": partial(fit_forest, trees=2), "plain forest": plain.fit}
+    own, expected = concurrently(spark, [partial(trees_and_jobs, *fit) for fit in fits.items()])
+    assert own[0] == expected[0] and own[1] < expected[1]
