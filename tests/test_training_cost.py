@@ -35,6 +35,7 @@ JOBS = [
     partial(training.model_leaderboard, learners=NO_FITS),
     partial(retraining.retrain_and_promote, learners=NO_FITS),
     partial(training.fit_forest_importance, learner=stop),
+    partial(training.fit_quantile_forecast, learner=stop),
 ]
 
 
