@@ -36,6 +36,7 @@ JOBS = [
     partial(retraining.retrain_and_promote, learners=NO_FITS),
     partial(training.fit_forest_importance, learner=stop),
     partial(training.fit_quantile_forecast, learner=stop),
+    partial(training.model_backtest, learners=NO_FITS),
 ]
 
 
