@@ -17,7 +17,7 @@ from loadcast.models import encoding
 from loadcast.models.training import fit_forest
 from loadcast.operators.correlation import _own_ranks
 from loadcast.operators.features import NUMERIC_FEATURES
-from loadcast.plans import daily, forecast, retraining, training
+from loadcast.plans import daily, forecast, inputs, retraining, training
 from loadcast.plans.inputs import read_features
 from loadcast.session import METHOD_LIMIT_SETTING, concurrently
 from loadcast.settings import MODELS
@@ -131,3 +131,12 @@ def test_a_forest_is_the_same_without_the_job_that_writes_its_node_ids(spark):
     fits = {"own forest": partial(fit_forest, trees=2), "plain forest": plain.fit}
     own, expected = concurrently(spark, [partial(trees_and_jobs, *fit) for fit in fits.items()])
     assert own[0] == expected[0] and own[1] < expected[1]
+
+
+def test_the_features_of_all_folds_are_built_by_compiled_code(spark, windy_dir, monkeypatch):
+    session, limits = spark.newSession(), []
+    session.conf.unset(METHOD_LIMIT_SETTING)
+    monkeypatch.setattr(inputs, "stage", lambda *_: stop(limits.append(session.conf.get(METHOD_LIMIT_SETTING))))
+    with pytest.raises(Stopped):
+        training.walk_forward_retraining(session, windy_dir)
+    assert limits == ["8000"]
