@@ -37,6 +37,7 @@ JOBS = [
     partial(training.fit_forest_importance, learner=stop),
     partial(training.fit_quantile_forecast, learner=stop),
     partial(training.model_backtest, learners=NO_FITS),
+    partial(training.fit_squared_gbt, learner=stop),
 ]
 
 
