@@ -38,6 +38,7 @@ JOBS = [
     partial(training.fit_quantile_forecast, learner=stop),
     partial(training.model_backtest, learners=NO_FITS),
     partial(training.fit_squared_gbt, learner=stop),
+    partial(training.fit_median_gbt, learner=stop),
 ]
 
 
